@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.samples import awkward_tables, write_folder
 from tunemart.session import build_session
 
 
@@ -31,3 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())

@@ -2,15 +2,48 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, settings
+from tests.samples import write_folder
 from tunemart.plain_sql import plain_sql
 from tunemart.registry import all_queries
 
-EXACT = {name: query for name, query in all_queries().items() if plain_sql(query)}
+QUERIES = all_queries()
+EXACT = [name for name, query in QUERIES.items() if plain_sql(query)]
+
+# Makes small data take the paths of large data: nothing is broadcast, and shuffles keep several partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+}
+
+
+def check(spark, name, data_dir):
+    assert_matches_sql(QUERIES[name](spark, str(data_dir)), plain_sql(QUERIES[name]), data_dir)
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_on_the_sample_tables(spark, data_root, name):
+    check(spark, name, data_root / "sf0.01")
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_tables(spark, data_root, name, folder):
-    data_dir = str(data_root / folder)
-    assert_matches_sql(EXACT[name](spark, data_dir), plain_sql(EXACT[name]), data_dir)
+def test_on_awkward_rows(spark, awkward_dir, name):
+    check(spark, name, awkward_dir)
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", EXACT)
+def test_on_the_largest_tables_without_broadcasts(spark, data_root, name):
+    with settings(spark, AS_IF_LARGE):
+        check(spark, name, data_root / "sf0.1")
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, tmp_path, name):
+    data_dir = write_folder(tmp_path)
+    if name in EXACT:
+        check(spark, name, data_dir)
+    else:
+        assert QUERIES[name](spark, data_dir).count() == (336 if name == "hourly_play_forecast" else 0)

@@ -1,10 +1,10 @@
 """UTC times and calendar fields from epoch milliseconds.
 
 Times are ``timestamp_ntz`` values built by arithmetic, so no result depends on the session's or a
-machine's time zone. ``date_format`` and ``date_trunc`` are avoided because they pass through it.
+machine's time zone. ``date_format``, ``date_trunc`` and ``timestamp_diff`` pass through it, and are avoided.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ def time_literal(moment: datetime) -> Column:
 
 def to_epoch_ms(moment: datetime) -> int:
     """The epoch milliseconds of a naive UTC datetime, for filters that reach the ``ts`` column."""
-    return int((moment - _EPOCH).total_seconds() * SECOND_MS)
+    return (moment - _EPOCH) // timedelta(milliseconds=1)
 
 
 def utc_time(ms: ColumnOrName) -> Column:
@@ -60,8 +60,12 @@ def utc_month(ms: ColumnOrName) -> Column:
 
 def epoch_ms(time: ColumnOrName) -> Column:
     """The epoch millisecond in which a zone-free UTC time lies."""
-    micros = F.timestamp_diff("MICROSECOND", time_literal(_EPOCH), time)
-    return F.call_function("div", micros - F.pmod(micros, F.lit(1000)), F.lit(1000))
+    return F.floor(seconds_between(time_literal(_EPOCH), time) * SECOND_MS).cast("bigint")
+
+
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The exact seconds from one zone-free time to another, as a decimal."""
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
 def calendar_fields(time: ColumnOrName, sunday: int = 1) -> list[Column]:

@@ -19,7 +19,7 @@ from tunemart.storage.scratch import materialize
 _OWN_WEIGHT = 0.25
 
 
-def song_vectors(log: DataFrame, dimensions: int = 32, steps: int = 3) -> DataFrame:
+def song_vectors(log: DataFrame, dimensions: int = 32, steps: int = 6) -> DataFrame:
     """Each played ``artist`` and ``song`` with an ``embedding`` of length 1, so that dot products are cosines."""
     tracks = play_rows(log, *TRACK).select(*TRACK).distinct()
     vectors, links = run_together(

@@ -19,7 +19,7 @@ from tunemart.functions.clock import to_epoch_ms
 from tunemart.learning.scorecard import write_scorecard
 from tunemart.operators.joins import lookup, stack
 from tunemart.operators.ordered import top_per_group, with_position
-from tunemart.operators.records import TRACK, play_rows
+from tunemart.operators.records import TRACK, having, play_rows
 from tunemart.session import run_together
 from tunemart.storage.scratch import materialize
 from tunemart.storage.table import store
@@ -44,7 +44,7 @@ def recommend(log: DataFrame, cut: datetime, model_dir: str, size: int = 10) ->
     heard, related = run_together(
         spark,
         lambda: materialize(plays.where(trains).select("userid", *TRACK).distinct()),
-        lambda: store(related_artists(plays.where(trains)), f"{model_dir}/related_artists"),
+        lambda: store(related_artists(log.where(trains)), f"{model_dir}/related_artists"),
     )
     tracks = heard.groupBy(*TRACK).agg(F.count("*").alias("listeners"))
     users = heard.groupBy("userid").agg(F.count("*").alias("all_heard"))
@@ -65,10 +65,10 @@ def recommend(log: DataFrame, cut: datetime, model_dir: str, size: int = 10) ->
     return suggestions
 
 
-def related_artists(plays: DataFrame) -> DataFrame:
+def related_artists(log: DataFrame) -> DataFrame:
     """Each ``artist`` with its ``related`` ones and their ``share`` of its moves, in either direction."""
     moves = (
-        consecutive_plays(plays, "artist")
+        consecutive_plays(having(log, *TRACK), "artist")
         .where(F.col("next.artist") != F.col("artist"))
         .select(F.stack(F.lit(2), "artist", "next.artist", "next.artist", "artist").alias("artist", "related"))
         .groupBy("artist", "related")

@@ -15,7 +15,7 @@ from tunemart.storage.table import store
 SHARES = ("night_share", "morning_share", "afternoon_share", "evening_share")
 CENTRES = columns(segment=INT, **dict.fromkeys(SHARES, DOUBLE))
 
-_USERS_PER_TASK = 500_000
+_POINTS_PER_TASK = 500_000
 
 
 def segment_listeners(log: DataFrame, model_dir: str, segments: int = 4) -> DataFrame:
@@ -36,12 +36,15 @@ def daily_rhythms(log: DataFrame) -> DataFrame:
 
 def fit_centres(rhythms: DataFrame, segments: int) -> DataFrame:
     """The k-means centres of the rhythms, numbered in the order of their shares."""
-    users = rhythms.count()
-    centres = []
-    if users:
+    points = rhythms.groupBy(*SHARES).count()
+    point_count = points.count()
+    if point_count <= segments:
+        centres = sorted(points.select(*SHARES).collect())
+    else:
         # The seeding draws from each partition in turn, so the layout is made a function of the data alone.
-        points = rhythms.repartition(users // _USERS_PER_TASK + 1, "user_id").sortWithinPartitions("user_id")
-        model = KMeans(k=segments, seed=1, maxIter=100).fit(points.select(array_to_vector(F.array(*SHARES)).alias("features")))
+        laid_out = points.repartition(point_count // _POINTS_PER_TASK + 1, *SHARES).sortWithinPartitions(*SHARES)
+        k_means = KMeans(k=segments, weightCol="count", initSteps=segments, maxIter=100, seed=1)
+        model = k_means.fit(laid_out.withColumn("features", array_to_vector(F.array(*SHARES))))
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
     return literal_frame(rhythms.sparkSession, [(number, *centre) for number, centre in enumerate(centres)], CENTRES)
 

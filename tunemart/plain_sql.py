@@ -13,7 +13,10 @@ from pathlib import Path
 def plain_sql(query: Callable) -> str | None:
     """One self-contained statement for a query, or None if its result is not fixed exactly."""
     statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not statement.exists():
-        return None
-    common = Path(__file__).with_name("common_relations.sql")
-    return f"{common.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return with_common_relations(statement.read_text("utf-8")) if statement.exists() else None
+
+
+def with_common_relations(statement: str) -> str:
+    """Put the shared relations in front of a statement."""
+    common = Path(__file__).with_name("common_relations.sql").read_text("utf-8")
+    return f"{common}SELECT * FROM (\n{statement}\n)"

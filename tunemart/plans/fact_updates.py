@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.functions.clock import time_literal, utc_week, year_and_month
+from tunemart.functions.clock import seconds_between, time_literal, utc_week, year_and_month
 from tunemart.functions.keys import FINGERPRINT, fingerprint
 from tunemart.operators.records import first_deliveries, having, play_rows
 from tunemart.operators.song_match import MATCH_KEY, with_match_summary, with_song_id
@@ -163,7 +163,7 @@ class BackfilledFact:
             .agg(
                 F.count("*").alias("repaired_plays"),
                 F.count_distinct("userid").alias("listeners"),
-                F.max(F.timestamp_diff("SECOND", "arrived_at", "repaired_at")).alias("longest_wait_seconds"),
+                F.max(seconds_between("arrived_at", "repaired_at")).cast(BIGINT).alias("longest_wait_seconds"),
             )
         )
 

@@ -21,7 +21,7 @@ from tunemart.plans.warehouse import Retries, Warehouse, run_warehouse_job
 from tunemart.schemas import LOG_FIELDS, SONG_FIELDS
 from tunemart.sources.deliveries import read_log, read_songs, read_table
 from tunemart.sources.feeds import LOGS, SONGS
-from tunemart.sources.json_paths import keys_by_position
+from tunemart.sources.json_paths import keys_by_position, paths_from_table
 from tunemart.sources.raw_files import fill_key, read_texts
 from tunemart.storage.scratch import materialize, scratch_folder
 from tunemart.storage.table import store
@@ -65,8 +65,8 @@ def warehouse_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """``staging_events``, loaded from all raw log lines through the positional path mapping."""
     warehouse = _new_warehouse(spark)
-    mapping = keys_by_position(read_table(spark, data_dir, "json_paths"), LOG_FIELDS)
-    warehouse.stage_events(data_dir, mapping=mapping)
+    paths = paths_from_table(read_table(spark, data_dir, "json_paths"), len(LOG_FIELDS))
+    warehouse.stage_events(data_dir, mapping=keys_by_position(paths, LOG_FIELDS))
     return warehouse.read("staging_events").select(*LOG_FIELDS)
 
 

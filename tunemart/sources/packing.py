@@ -17,7 +17,8 @@ from tunemart.storage.parquet import sized_for_writing
 def pack_song_files(spark: SparkSession, input_dir: str, output_dir: str, replace: bool = False) -> DataFrame:
     """Store every song file, blank or broken too, as one row with its path, body and arrival time.
 
-    The number of packed files follows the size of the data. Returns the rows as stored.
+    The number of packed files follows the size of the data. A loose file of zero bytes gives no row,
+    since Spark's readers pass over it. Returns the rows as stored.
     """
     if is_packed(spark, input_dir, SONGS):
         if files.absolute(spark, input_dir) == files.absolute(spark, output_dir):

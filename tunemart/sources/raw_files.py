@@ -31,8 +31,8 @@ def read_texts(spark: SparkSession, input_dir: str, feed: Feed, prefix: str | No
     if is_packed(spark, input_dir, feed):
         texts = _unpacked(read_table(spark, input_dir, feed.packed_table))
         return texts.where(F.col("file_path").startswith(prefix)) if prefix else texts
-    if not files.exists(spark, input_dir):
-        raise FileNotFoundError(input_dir)
+    if not files.exists(spark, f"{input_dir}/{feed.prefix}"):
+        raise FileNotFoundError(f"{input_dir} holds neither {feed.prefix} nor the table {feed.packed_table}")
     key = prefix or feed.prefix
     pattern = files.escape_glob(key.rstrip("/")) + ("" if key.endswith("/") else "*")
     if not files.matching(spark, input_dir, pattern):
@@ -111,6 +111,7 @@ def _located(lines: DataFrame, input_dir: str) -> DataFrame:
 
 
 def _unpacked(packed: DataFrame) -> DataFrame:
-    if "line_no" not in packed.columns:
-        packed = packed.withColumn("line_no", F.lit(1).cast(BIGINT))
-    return packed.withColumnsRenamed({"line": "raw_text", "body": "raw_text"}).select(*RAW_TEXTS.names)
+    if "body" in packed.columns:
+        lines = packed.select("*", F.posexplode(F.split("body", r"\r\n?|\n")).alias("index", "line"))
+        packed = lines.withColumn("line_no", (F.col("index") + 1).cast(BIGINT))
+    return packed.withColumnRenamed("line", "raw_text").select(*RAW_TEXTS.names)
