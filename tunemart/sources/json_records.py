@@ -9,6 +9,9 @@ keys are ignored, and of a repeated key the last counts. Any other text keeps a
 ``too_long``    a text field is too wide for the warehouse (see ``reject_long_texts``).
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
@@ -28,22 +31,12 @@ _STRICT_JSON = {
 
 def parse_records(texts: DataFrame, feed: Feed) -> DataFrame:
     """Add the record's fields and a ``reason`` (null if readable) to each text. Blank texts go."""
-    # Numbers are read as variants, which remember how they were written.
-    lenient = columns(**{key.name: TEXT if key.dataType == TEXT else VariantType() for key in feed.keys})
-    parsed = with_json_object(texts.where(F.btrim("raw_text", F.lit(" \t")) != ""), F.col("raw_text"), lenient)
-
-    mistyped = F.col("damaged")
+    parsed = with_json_object(texts.where(F.col("raw_text").rlike(r"[^ \t]")), F.col("raw_text"), feed.keys)
     fields = []
     for key, field in zip(feed.keys, feed.record, strict=True):
         value = F.col("object")[key.name]
-        if key.dataType != TEXT:
-            mistyped |= ~_holds(value, key.dataType)
-            value = value.try_cast(key.dataType)
-        elif field.dataType != TEXT:
-            value = digits_as_id(value)
-        fields.append(value.alias(field.name))
-
-    reason = F.when(F.col("object").isNull(), "not_object").when(mistyped, "wrong_type")
+        fields.append((value if key.dataType == field.dataType else digits_as_id(value)).alias(field.name))
+    reason = F.when(F.isnull("object"), "not_object").when(F.col("damaged") & _is_mistyped(feed), "wrong_type")
     return parsed.select(*texts.columns, *fields, reason.alias("reason"))
 
 
@@ -59,7 +52,7 @@ def only_if_rejected(records: DataFrame, *names: str) -> DataFrame:
 
 
 def with_json_object(rows: DataFrame, text: Column, shape: StructType | MapType) -> DataFrame:
-    """Add ``object``, null unless the text is exactly one JSON object, and the flag ``damaged``.
+    """Add ``object``, null unless the text is exactly one JSON object, and ``damaged`` if a value did not fit.
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed as the first item
     of an array whose second item is a checksum, which is found there only if nothing came between.
@@ -76,6 +69,21 @@ def with_json_object(rows: DataFrame, text: Column, shape: StructType | MapType)
     )
 
 
+def _is_mistyped(feed: Feed) -> Column:
+    """A second, slower look at the few damaged objects, since a later value of a key mends an earlier one.
+
+    The numbers are read as variants, which remember how they were written.
+    """
+    numeric = [key for key in feed.keys if key.dataType != TEXT]
+    shape = columns(**{key.name: VariantType() for key in numeric}, damage=TEXT)
+
+    def has_misfit(values: Column) -> Column:
+        misfits = (~_holds(values[key.name], key.dataType) for key in numeric)
+        return reduce(or_, misfits, values["damage"].isNotNull())
+
+    return F.exists(F.array(F.from_json("raw_text", shape, _STRICT_JSON)), has_misfit)
+
+
 def _holds(value: Column, kind: DataType) -> Column:
     written_as = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
     if kind == DOUBLE:

@@ -30,7 +30,7 @@ def read_texts(spark: SparkSession, input_dir: str, feed: Feed, prefix: str | No
     """
     if is_packed(spark, input_dir, feed):
         texts = _unpacked(read_table(spark, input_dir, feed.packed_table))
-        return texts.where(F.col("file_path").startswith(prefix)) if prefix else texts
+        return _on_all_cores(texts.where(F.col("file_path").startswith(prefix)) if prefix else texts)
     if not files.exists(spark, f"{input_dir}/{feed.prefix}"):
         raise FileNotFoundError(f"{input_dir} holds neither {feed.prefix} nor the table {feed.packed_table}")
     key = prefix or feed.prefix
@@ -78,7 +78,7 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     put in order. No file is ever gathered in one task.
     """
     if "line_no" in lines.columns:
-        return lines
+        return _on_all_cores(lines)
     split = ["file_path", "split_start"]
     scanned = lines.withColumn("scan_position", F.monotonically_increasing_id())
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
@@ -110,6 +110,12 @@ def _located(lines: DataFrame, input_dir: str) -> DataFrame:
     )
 
 
+def _on_all_cores(texts: DataFrame) -> DataFrame:
+    """Packed JSON is small on disk but slow to parse, so a scan with too few splits is spread out first."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(cores, *PLACE.names) if 2 * texts.rdd.getNumPartitions() <= cores else texts
+
+
 def _unpacked(packed: DataFrame) -> DataFrame:
     if "body" in packed.columns:
         lines = packed.select("*", F.posexplode(F.split("body", r"\r\n?|\n")).alias("index", "line"))
