@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.samples import awkward_tables, write_folder
-from tunemart.session import build_session
+from tunemart.session import build_session, local_settings
 
 
 @pytest.fixture(scope="session")
@@ -14,14 +14,11 @@ def spark(tmp_path_factory):
     session = build_session(
         "tunemart-tests",
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            **local_settings(memory="6g"),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             # A zone with an odd offset and summer time, to show up any result that depends on it.
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")

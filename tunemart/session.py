@@ -1,5 +1,7 @@
 """Session settings, and running independent Spark jobs side by side."""
 
+import os
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -17,12 +19,33 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LINUX_JVM_OPTIONS = "-XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
+
 
 def build_session(name: str = "tunemart", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and credentials are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def local_settings(cores: int | None = None, memory: str = "8g") -> dict[str, str]:
+    """Settings for ``build_session`` that suit one machine, where small jobs are mostly overhead."""
+    cores = cores or os.cpu_count() or 1
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.extraJavaOptions": _LINUX_JVM_OPTIONS if sys.platform == "linux" else "",
+        # Without its native library Hadoop starts a process for every local file, checksum files included.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        # Generated code is then compiled once, not once per session and task class loader.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent jobs at once, so that the tail of one does not leave the cluster idle.
 
