@@ -16,7 +16,7 @@ from tunemart.storage.scratch import materialize
 
 def song_pairs(log: DataFrame, songs: DataFrame, min_sessions: int = 3) -> DataFrame:
     """The pairs of catalog songs that share at least ``min_sessions`` sessions, with their lift over chance."""
-    members = _session_baskets(with_song_id(play_rows(log, *MATCH_KEY), songs), "song_id")
+    members = _session_baskets(with_song_id(play_rows(log, *SESSION, *MATCH_KEY), songs, "inner"), "song_id")
     pairs = _with_own_counts(frequent_pairs(members, min_sessions), members, "ab")
     by_chance = F.col("sessions_a") / _basket_count(members) * F.col("sessions_b")
     return pairs.select(

@@ -7,8 +7,15 @@ from tunemart.catalog.artists import has_valid_coordinates
 from tunemart.functions.clock import utc_date, utc_time
 from tunemart.functions.numbers import floor_to, positive_sum
 from tunemart.operators.joins import lookup
-from tunemart.operators.records import distinct_plays, having, play_rows, plays_and_listeners
-from tunemart.operators.song_match import MATCH_KEY, with_match_summary
+from tunemart.operators.records import (
+    distinct_plays,
+    distinct_records,
+    fingerprinted_plays,
+    having,
+    play_rows,
+    plays_and_listeners,
+)
+from tunemart.operators.song_match import MATCH_KEY, match_plays, summary_per_key
 
 
 def listener_profiles(log: DataFrame) -> DataFrame:
@@ -58,12 +65,9 @@ def audience_cube(log: DataFrame, songs: DataFrame) -> DataFrame:
     identified = having(songs, "song_id")
     release_year = F.max(F.when(F.col("year") > 0, F.col("year")))
     decades = identified.groupBy("song_id").agg(floor_to(release_year, 10).alias("decade"))
-    plays = with_match_summary(
-        distinct_plays(log, "level", required=("userid", *MATCH_KEY)),
-        lookup(identified, decades, ["song_id"]),
-        F.min(F.struct("song_id", "decade")).alias("match"),
-    )
-    by_user = having(plays, "match").groupBy("userid", "level", F.col("match.decade").alias("decade")).count()
+    catalog = summary_per_key(lookup(identified, decades, ["song_id"]), F.min_by("decade", "song_id").alias("decade"))
+    matched = match_plays(fingerprinted_plays(log, "userid", *MATCH_KEY), catalog, "inner")
+    by_user = distinct_records(matched, "userid", "level", "decade").groupBy("userid", "level", "decade").count()
     genders = play_rows(log, "userid").groupBy("userid").agg(F.max("gender").alias("gender"))
     return (
         by_user.join(genders, "userid")
@@ -84,8 +88,8 @@ def origin_grid(log: DataFrame, songs: DataFrame, cell_degrees: int = 10) -> Dat
         return floor_to(F.floor(degrees), cell_degrees).cast("int")
 
     home = F.min(F.struct("artist_latitude", "artist_longitude")).alias("home")
-    plays = with_match_summary(distinct_plays(log, "userid", *MATCH_KEY), songs.where(has_valid_coordinates()), home)
+    cells = {"cell_latitude": cell("home.artist_latitude"), "cell_longitude": cell("home.artist_longitude")}
+    catalog = summary_per_key(songs.where(has_valid_coordinates()), home).withColumns(cells)
+    plays = distinct_records(match_plays(fingerprinted_plays(log), catalog), "userid", "artist", *cells)
     play_count, listeners = plays_and_listeners()
-    return plays.groupBy(
-        cell("home.artist_latitude").alias("cell_latitude"), cell("home.artist_longitude").alias("cell_longitude")
-    ).agg(play_count, F.count_distinct("artist").alias("artists"), listeners)
+    return plays.groupBy(*cells).agg(play_count, F.count_distinct("artist").alias("artists"), listeners)

@@ -6,14 +6,21 @@ from pyspark.sql import functions as F
 from tunemart.functions.clock import utc_week, year_and_month
 from tunemart.operators.joins import lookup
 from tunemart.operators.ordered import top_per_group, with_position
-from tunemart.operators.records import distinct_plays, having, plays_and_listeners
-from tunemart.operators.song_match import MATCH_KEY, with_song_id
+from tunemart.operators.records import (
+    distinct_plays,
+    distinct_records,
+    fingerprinted_plays,
+    having,
+    plays_and_listeners,
+)
+from tunemart.operators.song_match import MATCH_KEY, song_id_per_key, with_song_id
 from tunemart.storage.scratch import materialize
 
 
 def monthly_song_chart(log: DataFrame, songs: DataFrame, size: int = 10) -> DataFrame:
     """The most played catalog songs of each month, named as in their newest record."""
-    plays = having(with_song_id(distinct_plays(log, "userid", required=("ts", *MATCH_KEY)), songs), "song_id")
+    matched = with_song_id(fingerprinted_plays(log, "ts", *MATCH_KEY), songs, "inner")
+    plays = distinct_records(matched, "ts", "userid", "song_id")
     counts = plays.groupBy(*year_and_month("ts"), "song_id").agg(*plays_and_listeners())
     chart = top_per_group(counts, ["year", "month"], _most_played("song_id"), size, "chart_rank")
     newest = songs.groupBy("song_id").agg(F.max(F.struct("arrived_at", "title", "artist_name")).alias("record"))
@@ -78,7 +85,8 @@ def local_favourites(log: DataFrame, size: int = 3) -> DataFrame:
 def long_tail(log: DataFrame, songs: DataFrame) -> DataFrame:
     """Every catalog song with its plays, its rank and the share of all plays that the songs up to it hold."""
     by_key = distinct_plays(log, required=MATCH_KEY).groupBy(*MATCH_KEY).agg(F.count("*").alias("plays"))
-    entries = with_song_id(by_key, songs).select("song_id", "plays").union(songs.select("song_id", F.lit(0)))
+    played = by_key.join(song_id_per_key(songs), list(MATCH_KEY)).select("song_id", "plays")
+    entries = played.union(songs.select("song_id", F.lit(0)))
     counts = materialize(having(entries, "song_id").groupBy("song_id").agg(F.sum("plays").alias("plays")))
 
     # Songs with equal plays form a tier. N plays allow at most sqrt(2N) tiers, so one task can add them up.

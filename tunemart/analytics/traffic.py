@@ -1,13 +1,15 @@
 """When, and on what, the service is used."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions.clock import HOUR_MS, SECOND_MS, utc_date, utc_month, utc_time
 from tunemart.functions.numbers import floor_to, positive_sum
 from tunemart.functions.text import client_platform
+from tunemart.operators.joins import lookup
 from tunemart.operators.ordered import with_running_total
-from tunemart.operators.records import SESSION, distinct_plays, plays_and_listeners
+from tunemart.operators.records import SESSION, distinct_plays, having, plays_and_listeners
+from tunemart.storage.scratch import materialize
 
 LONGEST_TRACK_SECONDS = 86_400
 
@@ -56,9 +58,13 @@ def calendar_rollup(log: DataFrame) -> DataFrame:
 
 def platform_shares(log: DataFrame) -> DataFrame:
     """Each month's plays by the client platform that the user agent names."""
-    plays = distinct_plays(log.withColumn("platform", client_platform("useragent")), "userid", "platform", required=("ts",))
-    counts = plays.groupBy(utc_month("ts").alias("month_start"), "platform").agg(*plays_and_listeners())
-    return counts.withColumn("play_share", F.col("plays") / F.sum("plays").over(Window.partitionBy("month_start")))
+    group = {"month_start": utc_month("ts"), "platform": client_platform("useragent")}
+    plays = distinct_plays(having(log, "ts").withColumns(group), "userid", *group)
+    # Clients can name any number of platforms, so a month's total is joined in, not taken over a window.
+    counts = materialize(plays.groupBy(*group).agg(*plays_and_listeners()))
+    totals = counts.groupBy("month_start").agg(F.sum("plays").alias("month_plays"))
+    share = F.col("plays") / F.col("month_plays")
+    return lookup(counts, totals, ["month_start"]).select(*counts.columns, share.alias("play_share"))
 
 
 def concurrency_peaks(log: DataFrame) -> DataFrame:

@@ -7,17 +7,24 @@ from tunemart.functions.text import match_form
 from tunemart.operators.edit_distance import within_edit_distance
 from tunemart.operators.joins import lookup
 from tunemart.operators.nearest import with_nearest
-from tunemart.operators.records import TRACK, distinct_plays, having, plays_and_listeners
-from tunemart.operators.song_match import MATCH_KEY, by_match_key
+from tunemart.operators.records import (
+    TRACK,
+    distinct_plays,
+    distinct_records,
+    fingerprinted_plays,
+    having,
+    plays_and_listeners,
+)
+from tunemart.operators.song_match import MATCH_KEY, by_match_key, match_plays
 
 
 def unmatched_reasons(log: DataFrame, songs: DataFrame) -> DataFrame:
     """The plays that match no song record, by artist, title and the first of the three keys that fails."""
     catalog = by_match_key(songs)
-    plays = distinct_plays(log, "userid", *MATCH_KEY)
+    plays = match_plays(fingerprinted_plays(log), catalog.select(*MATCH_KEY).distinct(), "left_anti")
     incomplete = F.isnull("artist") | F.isnull("song") | F.isnull("length")
     unmatched = (
-        lookup(plays, catalog.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti")
+        distinct_records(plays, "userid", *MATCH_KEY)
         .groupBy(*TRACK, incomplete.alias("incomplete"))
         .agg(*plays_and_listeners())
     )

@@ -3,9 +3,16 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.session import parallel_tasks
+
+# No key outside the hundred most frequent can hold more than 1% of the rows.
+_SALTED_KEYS = 100
+_SAMPLED_SHARE = 0.01
+_SALTS_PER_TASK = 8
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, of which one key may hold any share, to a table. Null keys never match.
@@ -19,12 +26,41 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     hot key in one task. Joining on a hash of the keys as well gives each side its own shuffle, and
     keeps later steps from depending on the join's partitioning.
     """
-    key_hash = F.hash(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    key_hash = _key_hash(rows, on)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
     return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+    """A ``lookup`` that spreads the most frequent keys over all tasks before the shuffle.
+
+    A table under the broadcast threshold needs none of this. Otherwise a sample names the frequent
+    keys, their rows are salted by ``spread_by`` and by the task that read them, which also parts
+    exact copies, and their table rows are repeated for every salt. The sample only decides where
+    rows go, never what is returned. It costs a pass over the keys, so pass rows straight from a scan.
+    """
+    if _fits_broadcast(table):
+        return lookup(rows, table, on, how)
+    key_hash = _key_hash(rows, on)
+    sampled = rows.select(key_hash.alias("hash")).sample(_SAMPLED_SHARE, seed=0).groupBy("hash").count()
+    frequent = [row.hash for row in sampled.orderBy(F.desc("count")).head(_SALTED_KEYS)]
+    salts = F.when(key_hash.isin(frequent), _SALTS_PER_TASK * parallel_tasks(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
+
+
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """The rows of all frames, each with its frame's name in a first column. Columns a frame lacks are null."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), labelled)
+
+
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    return F.hash(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """The planner's own size check, which PySpark does not expose."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return int(plan.stats().sizeInBytes()) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -37,9 +37,14 @@ def play_rows(log: DataFrame, *required: str) -> DataFrame:
     return having(log.where(is_play()), *required)
 
 
+def fingerprinted_plays(log: DataFrame, *required: str) -> DataFrame:
+    """``play_rows`` with their fingerprint, so that copies can still be merged after a join has dropped fields."""
+    return _fingerprinted(play_rows(log, *required))
+
+
 def distinct_records(log: DataFrame, *keep: str) -> DataFrame:
     """The kept fields of each distinct record. The other fields cross the shuffle as a fingerprint."""
-    return log.select(*_identity(keep)).distinct().drop(*FINGERPRINT)
+    return _fingerprinted(log).select(*_identity(keep)).distinct().drop(*FINGERPRINT)
 
 
 def distinct_plays(log: DataFrame, *keep: str, required: Sequence[str] = ()) -> DataFrame:
@@ -49,7 +54,8 @@ def distinct_plays(log: DataFrame, *keep: str, required: Sequence[str] = ()) ->
 
 def first_deliveries(log: DataFrame, *keep: str) -> DataFrame:
     """The kept fields of each distinct record, with the ``arrived_at`` of its earliest copy."""
-    return log.groupBy(*_identity(keep)).agg(F.min("arrived_at").alias("arrived_at")).drop(*FINGERPRINT)
+    records = _fingerprinted(log).groupBy(*_identity(keep))
+    return records.agg(F.min("arrived_at").alias("arrived_at")).drop(*FINGERPRINT)
 
 
 def delivery_counts(log: DataFrame) -> DataFrame:
@@ -76,5 +82,9 @@ def missing_field_reason(*required: str) -> Column:
     return F.coalesce(*(F.when(F.col(name).isNull(), f"missing_{name}") for name in required))
 
 
-def _identity(keep: Sequence[str]) -> list[Column | str]:
-    return list(keep) if set(keep) >= set(LOG_FIELDS) else [*fingerprint(LOG_FIELDS), *keep]
+def _fingerprinted(log: DataFrame) -> DataFrame:
+    return log if set(FINGERPRINT) <= set(log.columns) else log.select("*", *fingerprint(LOG_FIELDS))
+
+
+def _identity(keep: Sequence[str]) -> Sequence[str]:
+    return keep if set(keep) >= set(LOG_FIELDS) else (*FINGERPRINT, *keep)

@@ -1,10 +1,14 @@
-"""Matching plays to the song catalog. The log has no song id, only artist, title and length."""
+"""Matching plays to the song catalog. The log has no song id, only artist, title and length.
+
+Plays are best matched as they come from the scan, before copies are removed: the titles then stay
+out of the later shuffles. A catalog too large to broadcast is joined with its hits salted.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions.numbers import drop_fraction
-from tunemart.operators.joins import lookup
+from tunemart.operators.joins import salted_lookup
 from tunemart.operators.records import having
 
 MATCH_KEY = ("artist", "song", "length")
@@ -21,27 +25,36 @@ def in_whole_seconds(records: DataFrame) -> DataFrame:
     return records.withColumn(name, drop_fraction(name))
 
 
-def with_every_match(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """One row per play and matching song record, or one with null ``song_id`` and ``artist_id``."""
-    return lookup(plays, by_match_key(songs).select(*MATCH_KEY, "song_id", "artist_id"), MATCH_KEY)
+def summary_per_key(songs: DataFrame, *aggregates: Column) -> DataFrame:
+    """The catalog reduced to one row per key, so that repeated songs never multiply plays."""
+    return by_match_key(songs).groupBy(*MATCH_KEY).agg(*aggregates)
+
+
+def song_id_per_key(songs: DataFrame) -> DataFrame:
+    """Each key's one ``song_id``: the smallest among its records."""
+    return summary_per_key(having(songs, "song_id"), F.min("song_id").alias("song_id"))
 
 
-def with_match_summary(plays: DataFrame, songs: DataFrame, *aggregates: Column) -> DataFrame:
-    """Add aggregates over each play's matching song records; they are null without a match.
+def matches_per_key(songs: DataFrame) -> DataFrame:
+    """Each key's number of song records, as ``matches``."""
+    return summary_per_key(songs, F.count("*").alias("matches"))
 
-    The catalog is reduced to one row per key first, so repeated songs never multiply plays.
-    """
-    return lookup(plays, by_match_key(songs).groupBy(*MATCH_KEY).agg(*aggregates), MATCH_KEY)
 
+def fact_rows() -> Column:
+    """The rows that a left join gives a play with its ``matches``: one even if there are none."""
+    return F.coalesce("matches", F.lit(1))
 
-def with_match_count(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """Add ``matches``, the song records a play finds, and ``fact_rows``, the rows a left join gives it."""
-    counted = with_match_summary(plays, songs, F.count("*").alias("matches"))
-    return counted.withColumns(
-        {"matches": F.coalesce("matches", F.lit(0)), "fact_rows": F.coalesce("matches", F.lit(1))}
-    )
+
+def match_plays(plays: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
+    """Join plays to a catalog whose key columns are named as in the log."""
+    return salted_lookup(plays, catalog, MATCH_KEY, "ts", how)
+
+
+def with_every_match(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """One row per play and matching song record, or one with null ``song_id`` and ``artist_id``."""
+    return match_plays(plays, by_match_key(songs).select(*MATCH_KEY, "song_id", "artist_id"))
 
 
-def with_song_id(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """Add each play's one ``song_id``: the smallest among its matches, null if there is none."""
-    return with_match_summary(plays, having(songs, "song_id"), F.min("song_id").alias("song_id"))
+def with_song_id(plays: DataFrame, songs: DataFrame, how: str = "left") -> DataFrame:
+    """Add each play's one ``song_id``. A play without a match gets null, or is left out by an inner join."""
+    return match_plays(plays, song_id_per_key(songs), how)

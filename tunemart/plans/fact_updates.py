@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.clock import seconds_between, time_literal, utc_week, year_and_month
 from tunemart.functions.keys import FINGERPRINT, fingerprint
-from tunemart.operators.records import first_deliveries, having, play_rows
-from tunemart.operators.song_match import MATCH_KEY, with_match_summary, with_song_id
+from tunemart.operators.records import fingerprinted_plays, first_deliveries, having, play_rows
+from tunemart.operators.song_match import MATCH_KEY, match_plays, summary_per_key, with_song_id
 from tunemart.plans.star import keyed_plays
 from tunemart.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, LOG_FIELDS, LOG_RECORD, TEXT, TIME, columns
 from tunemart.storage import files
@@ -56,12 +56,12 @@ class MergedFact:
         usable = plays.where(F.isnull("reason")).withColumn("week", utc_week("ts"))
         rejected = having(plays, "reason").select("start_time", "user_id", "session_id", "reason", "raw_text")
 
-        winner = F.max(F.struct("arrived_at", "ts", "user_id", "level", "song", "artist", "length"))
+        winner = F.max(F.struct("arrived_at", "ts", "user_id", "level", "song", "artist", "length", "song_id"))
         key = ("playid", "start_time", "session_id", "week")
-        latest = usable.groupBy(*key).agg(winner.alias("winner")).select(*key, "winner.*")
+        latest = with_song_id(usable, songs).groupBy(*key).agg(winner.alias("winner")).select(*key, "winner.*")
         weeks = self.table.partitions_of(usable)
         unchanged = self.table.read(weeks).join(usable.select("playid").distinct(), "playid", "left_anti")
-        merged = unchanged.unionByName(with_song_id(latest, songs).select(*self.SCHEMA.names))
+        merged = unchanged.unionByName(latest.select(*self.SCHEMA.names))
         self.table.replace_partitions(
             merged.unionByName(rejected, allowMissingColumns=True), weeks, progress=until.isoformat()
         )
@@ -140,18 +140,15 @@ class BackfilledFact:
 
     def load(self, log: DataFrame, songs: DataFrame) -> None:
         """Store each distinct play with the song that was known when the play arrived."""
-        plays = self._with_first_record(first_deliveries(play_rows(log), "ts", "userid", "sessionid", *MATCH_KEY), songs)
-        known = F.when(F.col("record.arrived_at") <= F.col("arrived_at"), F.col("record.song_id"))
+        matched = self._with_first_record(fingerprinted_plays(log), songs)
+        plays = first_deliveries(matched, "ts", "userid", "sessionid", *MATCH_KEY, "first_song_id", "known_since")
+        known = F.when(F.col("known_since") <= F.col("arrived_at"), F.col("first_song_id"))
         self.table.replace(plays.withColumns({"song_id": known, "repaired_at": F.lit(None), "waiting": known.isNull()}))
 
     def backfill(self, songs: DataFrame) -> None:
         """Give each waiting row its earliest-arriving matching song. Rows without one go on waiting."""
         repaired = self._with_first_record(self.table.read(self._WAITING), songs).withColumns(
-            {
-                "song_id": F.col("record.song_id"),
-                "repaired_at": F.col("record.arrived_at"),
-                "waiting": F.isnull("record"),
-            }
+            {"song_id": F.col("first_song_id"), "repaired_at": F.col("known_since"), "waiting": F.isnull("known_since")}
         )
         self.table.replace_partitions(repaired, self._WAITING)
 
@@ -169,5 +166,6 @@ class BackfilledFact:
 
     @staticmethod
     def _with_first_record(plays: DataFrame, songs: DataFrame) -> DataFrame:
-        first = F.min(F.struct("arrived_at", "song_id")).alias("record")
-        return with_match_summary(plays, having(songs, "song_id"), first)
+        first = F.min(F.struct("arrived_at", "song_id"))
+        record = (first["song_id"].alias("first_song_id"), first["arrived_at"].alias("known_since"))
+        return match_plays(plays, summary_per_key(having(songs, "song_id"), *record))

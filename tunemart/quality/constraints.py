@@ -11,26 +11,22 @@ from tunemart.functions.clock import utc_second, utc_time
 from tunemart.functions.keys import play_id
 from tunemart.functions.numbers import drop_fraction, whole_number
 from tunemart.operators.joins import lookup, stack
-from tunemart.operators.records import distinct_plays, distinct_songs, having, play_rows
-from tunemart.operators.song_match import MATCH_KEY, by_match_key, with_match_count
+from tunemart.operators.records import distinct_records, distinct_songs, fingerprinted_plays, having, play_rows
+from tunemart.operators.song_match import MATCH_KEY, by_match_key, fact_rows, match_plays, matches_per_key
 from tunemart.plans import star
 from tunemart.quality.rules import COPIES, null_counts
 from tunemart.schemas import DOUBLE
+from tunemart.storage.scratch import materialize
 
 
 def checkable_tables(log: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
     """The staged records, and the fact and dimensions that an exact join of them gives, for null and count rules."""
-    # Such rules only ask whether an id is null, so each key's song rows shrink to at most four.
-    kinds_of_match = (
-        by_match_key(songs)
-        .groupBy(*MATCH_KEY, F.isnull("song_id"), F.isnull("artist_id"))
-        .agg(F.min("song_id").alias("song_id"), F.min("artist_id").alias("artist_id"), F.count("*").alias(COPIES))
-    )
-    songplays = lookup(play_rows(log), kinds_of_match, MATCH_KEY).fillna(1, [COPIES])
+    plays = _by_key_and_nulls(play_rows(log), "ts", "userid", "level", "sessionid")
+    matches = _by_key_and_nulls(by_match_key(songs), "song_id", "artist_id").withColumnRenamed(COPIES, "matches")
     return {
         "log_records": log,
         "song_records": songs,
-        "songplays": songplays.select("ts", "userid", "level", "song_id", "artist_id", "sessionid", COPIES),
+        "songplays": _counted_fact(plays, matches),
         "users": star.user_rows(log),
         "songs": star.song_rows(songs),
         "artists": star.artist_rows(songs),
@@ -41,8 +37,9 @@ def not_null_violations(log: DataFrame, songs: DataFrame) -> DataFrame:
     """For each NOT NULL column of the warehouse, the table's rows and those that would be null in it."""
     log, songs = _without_fractions(log), _without_fractions(songs)
     plays = star.keyed_plays(log)
+    kinds_of_play = _by_key_and_nulls(plays, *star.TABLES["songplays"].not_null)
     tables = {
-        "songplays": with_match_count(plays, songs).withColumnRenamed("fact_rows", COPIES),
+        "songplays": _counted_fact(kinds_of_play, matches_per_key(songs)),
         "time": star.time_rows(plays),
         **_dimensions(log, songs),
     }
@@ -58,9 +55,9 @@ def repeated_keys(log: DataFrame, songs: DataFrame) -> DataFrame:
     """Each value of a declared primary key that two or more rows would hold."""
     log, songs = _without_fractions(log), _without_fractions(songs)
     counts = {
-        "songplays": with_match_count(play_rows(log, *star.FACT_NEEDS), songs)
+        "songplays": match_plays(play_rows(log, *star.FACT_NEEDS), matches_per_key(songs))
         .groupBy("sessionid", utc_second("ts").alias("start_time"))
-        .agg(F.sum("fact_rows").alias("count"))
+        .agg(F.sum(fact_rows()).alias("count"))
         .withColumn("key", play_id("sessionid", "start_time"))
     }
     for name, rows in _dimensions(log, songs).items():
@@ -94,11 +91,17 @@ def ambiguous_keys(log: DataFrame, songs: DataFrame) -> DataFrame:
 
 def orphan_keys(log: DataFrame, songs: DataFrame, known_users: DataFrame, known_songs: DataFrame) -> DataFrame:
     """The keys of the lake's fact over ``log`` and ``songs`` that the known users, songs and artists lack."""
-    plays, songs = distinct_plays(log, "userid", "ts", *MATCH_KEY), distinct_songs(songs)
-    played = plays.groupBy(*MATCH_KEY).agg(F.count("*").alias("fact_rows"), F.min("ts").alias("ts"))
-    played_songs = lookup(by_match_key(songs), played, MATCH_KEY, "inner")
+    songs = distinct_songs(songs)
+    matched = match_plays(fingerprinted_plays(log), matches_per_key(songs))
+    # One pass totals the plays both by user and by key. Each kind of total is null in the other's columns.
+    totals = materialize(
+        distinct_records(matched, "userid", "ts", "matches", *MATCH_KEY)
+        .groupingSets([("userid",), MATCH_KEY], "userid", *MATCH_KEY)
+        .agg(F.count("*").alias("plays"), F.sum(fact_rows()).alias("fact_rows"), F.min("ts").alias("ts"))
+    )
+    played_songs = lookup(by_match_key(songs), totals, MATCH_KEY, "inner").withColumn("fact_rows", F.col("plays"))
     return (
-        _orphans("users", with_match_count(plays, songs), known_users, "userid")
+        _orphans("users", totals, known_users, "userid")
         .unionByName(_orphans("songs", played_songs, known_songs, "song_id"))
         .unionByName(_orphans("artists", played_songs, known_songs, "artist_id"))
     )
@@ -114,6 +117,17 @@ def _orphans(name: str, facts: DataFrame, dimension: DataFrame, key: str) -> Dat
     )
 
 
+def _by_key_and_nulls(rows: DataFrame, *names: str) -> DataFrame:
+    """Rows counted by their match key and by which of the columns are null, which is all that a check asks."""
+    filled = (F.when(F.isnotnull(name), True).alias(name) for name in names)
+    return rows.groupBy(*MATCH_KEY, *filled).agg(F.count("*").alias(COPIES))
+
+
+def _counted_fact(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    joined = lookup(plays, catalog, MATCH_KEY)
+    return joined.withColumn(COPIES, F.col(COPIES) * fact_rows()).drop(*MATCH_KEY, "matches")
+
+
 def _dimensions(log: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
     selected = {"users": star.user_rows(log), "songs": star.song_rows(songs), "artists": star.artist_rows(songs)}
     return {name: rows.toDF(*star.TABLES[name].schema.names) for name, rows in selected.items()}

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.clock import utc_date
 from tunemart.functions.keys import fingerprint
+from tunemart.operators.joins import lookup
 from tunemart.operators.records import distinct_songs, missing_field_reason, play_rows
-from tunemart.operators.song_match import MATCH_KEY, in_whole_seconds, with_match_count
+from tunemart.operators.song_match import MATCH_KEY, in_whole_seconds, matches_per_key
 from tunemart.plans.star import FACT_NEEDS
 from tunemart.schemas import LOG_FIELDS
 
@@ -15,31 +16,30 @@ def fact_differences(log: DataFrame, songs: DataFrame) -> DataFrame:
     """Each day's plays, fact rows and matched rows on both sides, from one pass over the log.
 
     The lake counts copies once and matches exact lengths. The warehouse keeps copies, drops
-    incomplete plays and matches whole seconds.
+    incomplete plays and matches whole seconds. Plays are counted by day and key before they are joined.
     """
     complete = missing_field_reason(*FACT_NEEDS).isNull()
     plays = (
         play_rows(log)
         .groupBy(*fingerprint(LOG_FIELDS), utc_date("ts").alias("play_date"), *MATCH_KEY)
         .agg(F.count_if(complete).alias("staged_copies"))
+        .groupBy("play_date", *MATCH_KEY)
+        .agg(F.count("*").alias("lake_plays"), F.sum("staged_copies").alias("warehouse_plays"))
     )
-    in_lake = with_match_count(plays, distinct_songs(songs)).withColumnsRenamed(
-        {"matches": "lake_matches", "fact_rows": "lake_fact_rows"}
-    )
+    exact = matches_per_key(distinct_songs(songs)).withColumnRenamed("matches", "lake_matches")
+    whole = matches_per_key(in_whole_seconds(songs)).withColumnRenamed("matches", "warehouse_matches")
     return (
-        with_match_count(in_whole_seconds(in_lake), in_whole_seconds(songs))
+        lookup(in_whole_seconds(lookup(plays, exact, MATCH_KEY)), whole, MATCH_KEY)
         .groupBy("play_date")
-        .agg(
-            *_totals("lake", F.lit(1), F.col("lake_fact_rows"), F.col("lake_matches")),
-            *_totals("warehouse", F.col("staged_copies"), F.col("fact_rows"), F.col("matches")),
-        )
+        .agg(*_totals("lake"), *_totals("warehouse"))
         .withColumn("row_difference", F.col("warehouse_rows") - F.col("lake_rows"))
     )
 
 
-def _totals(side: str, copies: Column, fact_rows: Column, matches: Column) -> list[Column]:
+def _totals(side: str) -> list[Column]:
+    plays, matches = F.col(f"{side}_plays"), F.col(f"{side}_matches")
     return [
-        F.sum(copies).alias(f"{side}_plays"),
-        F.sum(copies * fact_rows).alias(f"{side}_rows"),
-        F.sum(copies * matches).alias(f"{side}_matched"),
+        F.sum(plays).alias(f"{side}_plays"),
+        F.sum(plays * F.coalesce(matches, F.lit(1))).alias(f"{side}_rows"),
+        F.sum(plays * F.coalesce(matches, F.lit(0))).alias(f"{side}_matched"),
     ]

@@ -11,16 +11,18 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Results never depend on these. Adaptive execution is what splits the hot keys of joins and writes.
+# Results never depend on these.
 SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # Skew is judged by compressed size, which understates it: the rows of one key compress well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # De-duplication has nearly as many groups as rows, so a small first-level hash map only costs time.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_LINUX_JVM_OPTIONS = "-XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
-
 
 def build_session(name: str = "tunemart", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and credentials are left to ``spark-submit``."""
@@ -30,14 +32,16 @@ def build_session(name: str = "tunemart", settings: Mapping[str, str] | None = N
 def local_settings(cores: int | None = None, memory: str = "8g") -> dict[str, str]:
     """Settings for ``build_session`` that suit one machine, where small jobs are mostly overhead."""
     cores = cores or os.cpu_count() or 1
+    fast_spawn = "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Short tasks do better reusing a little memory than touching much of it for the first time.
         "spark.buffer.pageSize": "2m",
-        "spark.driver.extraJavaOptions": _LINUX_JVM_OPTIONS if sys.platform == "linux" else "",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xmn768m {fast_spawn}",
         # Without its native library Hadoop starts a process for every local file, checksum files included.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # Generated code is then compiled once, not once per session and task class loader.
@@ -46,6 +50,11 @@ def local_settings(cores: int | None = None, memory: str = "8g") -> dict[str, st
     }
 
 
+def parallel_tasks(spark: SparkSession) -> int:
+    """Into how many tasks to cut work whose size Spark cannot judge."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent jobs at once, so that the tail of one does not leave the cluster idle.
 
