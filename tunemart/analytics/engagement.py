@@ -4,13 +4,14 @@ Most reports here first reduce the log to one row per user and day. A window ove
 bounded by the calendar, however much that user plays.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.functions.clock import HOUR_MS, utc_date, utc_month, utc_week
 from tunemart.functions.numbers import sum_if
 from tunemart.operators.joins import lookup, stack
-from tunemart.operators.records import OFFER_PAGE, SUBSCRIBE_PAGE, having, is_play, play_rows
+from tunemart.operators.records import OFFER_PAGE, SUBSCRIBE_PAGE, having, play_rows
+from tunemart.storage.scratch import materialize
 
 
 def rolling_active_users(log: DataFrame) -> DataFrame:
@@ -73,29 +74,53 @@ def streaks(log: DataFrame) -> DataFrame:
 
 
 def subscription_funnel(log: DataFrame) -> DataFrame:
-    """By month of their first free play: the users who then view the offer, subscribe and play as paying."""
+    """By month of their first free play: the users who then view the offer, subscribe and play as paying.
+
+    Of a user's plays only the first free and the last paid one matter, so plays are never joined.
+    """
     events = having(log, "userid", "ts")
-    free_plays = events.where(is_play() & (F.col("level") == "free"))
-    listened = free_plays.groupBy("userid").agg(F.min("ts").alias("began"), F.min("ts").alias("reached"))
-    viewed = _next_step(listened, events, F.col("page") == OFFER_PAGE)
-    subscribed = _next_step(viewed, events, F.col("page") == SUBSCRIBE_PAGE)
-    paid = _next_step(subscribed, events, is_play() & (F.col("level") == "paid"))
-
-    steps = {"free_listeners": listened, "viewed_offer": viewed, "subscribed": subscribed, "played_paid": paid}
-    hours_taken = (F.col("reached") - F.col("began")) / HOUR_MS
+    play_times = play_rows(events).groupBy("userid").agg(
+        F.min(F.when(F.col("level") == "free", F.col("ts"))).alias("began"),
+        F.max(F.when(F.col("level") == "paid", F.col("ts"))).alias("last_paid"),
+    )
+    listened = materialize(having(play_times, "began")).withColumn("reached", F.col("began"))
+    viewed = _next_step(listened, events, OFFER_PAGE)
+    subscribed = _next_step(viewed, events, SUBSCRIBE_PAGE)
+
+    steps = {"free_listeners": listened, "viewed_offer": viewed, "subscribed": subscribed}
+    subscribed_at = F.when(F.col("step") == "subscribed", F.col("reached"))
     return (
         stack(steps, "step")
         .groupBy(utc_month("began").alias("cohort_month"))
         .agg(
             *(F.count_if(F.col("step") == name).alias(name) for name in steps),
-            F.avg(F.when(F.col("step") == "subscribed", hours_taken)).alias("mean_hours_to_subscribe"),
+            F.count_if(F.col("last_paid") > subscribed_at).alias("played_paid"),
+            F.avg((subscribed_at - F.col("began")) / HOUR_MS).alias("mean_hours_to_subscribe"),
         )
     )
 
 
-def _next_step(users: DataFrame, events: DataFrame, step: Column) -> DataFrame:
-    later = lookup(events.where(step), users, ["userid"], "inner").where(F.col("ts") > F.col("reached"))
-    return later.groupBy("userid", "began").agg(F.min("ts").alias("reached"))
+def subscriber_movements(level_periods: DataFrame) -> DataFrame:
+    """Per month with a change, how the number of paying users came about, from the history of their levels.
+
+    ``first_seen_paying`` and ``upgrades`` add to ``paying_at_end``, and ``downgrades`` take from it.
+    """
+    gain = F.when(F.col("version") == 1, "first_seen_paying").otherwise("upgrades")
+    movements = F.stack(F.lit(2), gain, "valid_from", F.lit("downgrades"), "valid_to").alias("movement", "moved_at")
+    kinds = ("first_seen_paying", "upgrades", "downgrades")
+    net_gain = F.col("first_seen_paying") + F.col("upgrades") - F.col("downgrades")
+    return (
+        having(level_periods.where(F.col("level") == "paid").select(movements), "moved_at")
+        .groupBy(F.trunc("moved_at", "month").alias("month_start"))
+        .agg(*(F.count_if(F.col("movement") == kind).alias(kind) for kind in kinds))
+        .withColumn("paying_at_end", F.sum(net_gain).over(Window.orderBy("month_start")))  # One row per month.
+    )
+
+
+def _next_step(users: DataFrame, events: DataFrame, page: str) -> DataFrame:
+    visits = lookup(events.where(F.col("page") == page), users, ["userid"], "inner")
+    later = visits.where(F.col("ts") > F.col("reached"))
+    return later.groupBy("userid", "began", "last_paid").agg(F.min("ts").alias("reached"))
 
 
 def _active_days(log: DataFrame) -> DataFrame:

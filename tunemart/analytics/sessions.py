@@ -76,4 +76,5 @@ def simultaneous_use(log: DataFrame) -> DataFrame:
 
 
 def _spans(log: DataFrame, *more: Column) -> DataFrame:
-    return having(log, *SESSION, "ts").groupBy(*SESSION).agg(F.min("ts").alias("start"), F.max("ts").alias("end"), *more)
+    sessions = having(log, *SESSION, "ts").groupBy(*SESSION)
+    return sessions.agg(F.min("ts").alias("start"), F.max("ts").alias("end"), *more)

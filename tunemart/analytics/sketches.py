@@ -1,10 +1,10 @@
 """Estimates from summaries of bounded size, for questions that are asked too often to answer exactly."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.functions.clock import utc_date
-from tunemart.operators.records import TRACK, play_rows
+from tunemart.operators.records import TRACK, having, play_rows
 
 # HyperLogLog with 2**14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 _LOG2_REGISTERS = 14
@@ -33,14 +33,16 @@ def heavy_tracks(log: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The tracks that hold at least ``min_share`` of all delivered plays, without counting every track.
 
     A first pass keeps a fixed number of counters per task (the Misra-Gries summary behind
-    ``freqItems``), which cannot lose such a track. A second pass counts just those candidates.
+    ``freqItems``), which cannot lose such a track. A second pass counts just those candidates, and
+    all other plays as one group.
     """
     plays = play_rows(log, *TRACK).select(*TRACK, F.xxhash64(*TRACK).alias("track"))
-    candidates = plays.freqItems(["track"], min_share).select(F.explode("track_freqItems").alias("track"))
+    candidates = plays.freqItems(["track"], min_share).select(F.explode("track_freqItems").alias("candidate"))
+    # There are at most 1 / min_share candidates, which bounds the broadcast and the window.
     counts = (
-        plays.join(F.broadcast(candidates), "track", "left_semi")  # At most 1 / min_share numbers.
-        .groupBy(*TRACK)
+        plays.join(F.broadcast(candidates), F.col("track") == F.col("candidate"), "left")
+        .groupBy(*(F.when(F.isnotnull("candidate"), F.col(name)).alias(name) for name in TRACK))
         .agg(F.count("*").alias("estimated_plays"))
-        .withColumn("total_plays", plays.agg(F.count("*")).scalar())
+        .withColumn("total_plays", F.sum("estimated_plays").over(Window.partitionBy()))
     )
-    return counts.where(F.col("estimated_plays") / F.col("total_plays") >= min_share)
+    return having(counts, *TRACK).where(F.col("estimated_plays") / F.col("total_plays") >= min_share)

@@ -33,8 +33,7 @@ def to_epoch_ms(moment: datetime) -> int:
 
 def utc_time(ms: ColumnOrName) -> Column:
     """The time with its milliseconds. A value outside the calendar gives null, not a failed job."""
-    ms = as_column(ms)
-    return F.timestamp_add("MILLISECOND", F.when(ms.between(*_CALENDAR_MS), ms), time_literal(_EPOCH))
+    return F.timestamp_add("MILLISECOND", _within_calendar(ms), time_literal(_EPOCH))
 
 
 def utc_second(ms: ColumnOrName) -> Column:
@@ -45,7 +44,7 @@ def utc_second(ms: ColumnOrName) -> Column:
 
 def utc_date(ms: ColumnOrName) -> Column:
     """The calendar date."""
-    return utc_time(ms).cast("date")
+    return F.date_from_unix_date(F.floor(_within_calendar(ms) / DAY_MS).cast("int"))
 
 
 def utc_week(ms: ColumnOrName) -> Column:
@@ -84,3 +83,8 @@ def year_and_month(ms: ColumnOrName) -> list[Column]:
     """The ``year`` and ``month`` columns by which plays are stored."""
     date = utc_date(ms)
     return [F.year(date).alias("year"), F.month(date).alias("month")]
+
+
+def _within_calendar(ms: ColumnOrName) -> Column:
+    ms = as_column(ms)
+    return F.when(ms.between(*_CALENDAR_MS), ms)

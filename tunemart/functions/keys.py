@@ -27,5 +27,5 @@ def fingerprint(fields: Sequence[str]) -> list[Column]:
     the chance that any two share a digest is about 1e-15. Spark's hash passes over nulls, so the
     places of the nulls are hashed too.
     """
-    nulls = [F.isnull(name) for name in fields]
-    return [F.xxhash64(F.lit(half), *fields, *nulls).alias(half) for half in FINGERPRINT]
+    hashed = ", ".join([*(f"`{name}`" for name in fields), *(f"isnull(`{name}`)" for name in fields)])
+    return [F.expr(f"xxhash64('{half}', {hashed})").alias(half) for half in FINGERPRINT]

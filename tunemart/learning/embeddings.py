@@ -6,7 +6,9 @@ Very Sparse Random Projection", 2019). Every step is a join and a sum, so unlike
 needs no vocabulary or model in one machine's memory, and it covers songs that were played only once.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.analytics.sequences import transition_counts
@@ -18,22 +20,26 @@ from tunemart.storage.scratch import materialize
 # How much of its own vector a song keeps in each step, against a total of 1 for its neighbours.
 _OWN_WEIGHT = 0.25
 
+_NEIGHBOUR = ("next_artist", "next_song")
+
 
 def song_vectors(log: DataFrame, dimensions: int = 32, steps: int = 6) -> DataFrame:
     """Each played ``artist`` and ``song`` with an ``embedding`` of length 1, so that dot products are cosines."""
-    tracks = play_rows(log, *TRACK).select(*TRACK).distinct()
-    vectors, links = run_together(
+    tracks, links = run_together(
         log.sparkSession,
-        lambda: materialize(_normalised(tracks.withColumn("embedding", _signature(dimensions)))),
-        lambda: materialize(_neighbour_weights(log)),
+        lambda: materialize(play_rows(log, *TRACK).select(*TRACK).distinct()),
+        lambda: materialize(_links(log)),
     )
-    totals = F.array(*(F.sum(F.col("weight") * F.col("embedding")[index]) for index in range(dimensions)))
+    weights = materialize(_neighbour_weights(links).union(tracks.select(*TRACK, *TRACK, F.lit(_OWN_WEIGHT))))
+
+    # A column per axis keeps the sums in generated code, which functions over arrays are not.
+    axes = [f"x{index}" for index in range(dimensions)]
+    totals = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
+    vectors = _normalised(_signatures(tracks, axes), axes)
     for _ in range(steps):
-        of_neighbours = vectors.toDF("next_artist", "next_song", "embedding")
-        received = lookup(links, of_neighbours, ["next_artist", "next_song"], "inner").select(*TRACK, "embedding", "weight")
-        mixed = received.union(vectors.withColumn("weight", F.lit(_OWN_WEIGHT)))
-        vectors = materialize(_normalised(mixed.groupBy(*TRACK).agg(totals.alias("embedding"))))
-    return vectors
+        received = lookup(weights, vectors.toDF(*_NEIGHBOUR, *axes).hint("shuffle_hash"), _NEIGHBOUR, "inner")
+        vectors = _normalised(received.groupBy(*TRACK).agg(*totals), axes)
+    return vectors.select(*TRACK, F.array(*axes).alias("embedding"))
 
 
 def more_like_this(vectors: DataFrame, artist: str, song: str, size: int = 10) -> DataFrame:
@@ -42,35 +48,34 @@ def more_like_this(vectors: DataFrame, artist: str, song: str, size: int = 10) -
     seed = vectors.where(is_seed).first()
     if seed is None:
         raise KeyError(f"no vector for {song!r} by {artist!r}")
-    similarity = _dot(F.col("embedding"), F.lit(seed.embedding)).alias("similarity")
+    products = F.zip_with("embedding", F.lit(seed.embedding), lambda one, other: one * other)
+    similarity = F.aggregate(products, F.lit(0.0), lambda total, term: total + term).alias("similarity")
     return vectors.where(~is_seed).select(*TRACK, similarity).orderBy(F.desc("similarity"), *TRACK).limit(size)
 
 
-def _neighbour_weights(log: DataFrame) -> DataFrame:
+def _links(log: DataFrame) -> DataFrame:
+    """How often each song is played next to each other song, before or after it."""
+    both_ways = F.stack(F.lit(2), *TRACK, *_NEIGHBOUR, *_NEIGHBOUR, *TRACK).alias(*TRACK, *_NEIGHBOUR)
+    moves = transition_counts(log).select(both_ways, "transitions")
+    return moves.groupBy(*TRACK, *_NEIGHBOUR).agg(F.sum("transitions").alias("transitions"))
+
+
+def _neighbour_weights(links: DataFrame) -> DataFrame:
     """Each song's neighbours with weights that add up to 1. A hit that follows everything counts for little."""
-    other = ("next_artist", "next_song")
-    both_ways = F.stack(F.lit(2), *TRACK, *other, *other, *TRACK).alias(*TRACK, *other)
-    links = materialize(transition_counts(log).select(both_ways, "transitions"))
-    degrees = links.groupBy(*other).agg(F.sum("transitions").alias("degree"))
-    damped = lookup(links, degrees, other).withColumn("weight", F.col("transitions") / F.sqrt("degree"))
+    degrees = links.groupBy(*_NEIGHBOUR).agg(F.sum("transitions").alias("degree"))
+    damped = lookup(links, degrees, _NEIGHBOUR).withColumn("weight", F.col("transitions") / F.sqrt("degree"))
     totals = damped.groupBy(*TRACK).agg(F.sum("weight").alias("total"))
-    return lookup(damped, totals, TRACK).select(*TRACK, *other, (F.col("weight") / F.col("total")).alias("weight"))
+    share = F.col("weight") / F.col("total")
+    return lookup(damped, totals, TRACK).select(*TRACK, *_NEIGHBOUR, share.alias("weight"))
 
 
-def _signature(dimensions: int) -> Column:
+def _signatures(tracks: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Hashed signs, partly of the song and mostly of its artist, which places even a song without neighbours."""
-
-    def sign(*parts: Column | str) -> Column:
-        return F.when(F.xxhash64(*parts) < 0, -1.0).otherwise(1.0)
-
-    return F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda index: sign(index, *TRACK) + 2 * sign(index, "artist"))
-
-
-def _normalised(vectors: DataFrame) -> DataFrame:
-    norm = F.greatest(F.sqrt(_dot(F.col("embedding"), F.col("embedding"))), F.lit(1e-12))
-    unit = F.transform("embedding", lambda value: (value / F.col("norm")).cast("float"))
-    return vectors.withColumn("norm", F.explode(F.array(norm))).select(*TRACK, unit.alias("embedding"))
+    signs = (f"sign(xxhash64('{x}', artist, song)) + 2 * sign(xxhash64('{x}', artist)) AS {x}" for x in axes)
+    return tracks.selectExpr(*TRACK, *signs)
 
 
-def _dot(one: Column, other: Column) -> Column:
-    return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+def _normalised(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
+    squares = " + ".join(f"{axis} * {axis}" for axis in axes)
+    measured = vectors.withColumn("norm", F.expr(f"greatest(sqrt({squares}), 1e-12)"))
+    return measured.selectExpr(*TRACK, *(f"float({axis} / norm) AS {axis}" for axis in axes))

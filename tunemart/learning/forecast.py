@@ -36,9 +36,13 @@ def forecast_hourly_plays(log: DataFrame, cut: datetime, model_dir: str, days: i
         factor = F.try_divide(F.avg("known").over(Window.partitionBy(season)), F.avg("known").over(everything))
         expected *= F.coalesce(factor, F.lit(1.0))
     flat = F.avg(F.when(in_level, plays)).over(everything)
-    predicted = timeline.withColumns({"forecast_plays": expected, "flat_plays": flat}).where(hour >= cut_ms)
+    predicted = (
+        timeline.withColumns({"forecast_plays": expected, "flat_plays": flat})
+        .where(hour >= cut_ms)
+        .select("hour_start", "actual_plays", "forecast_plays", "flat_plays")
+    )
 
-    stored = store(predicted.select("hour_start", "actual_plays", "forecast_plays", "flat_plays"), f"{model_dir}/forecast")
+    stored = store(predicted, f"{model_dir}/forecast")
     errors = stored.agg(
         F.avg(F.abs(F.col("forecast_plays") - plays)).alias("mean_absolute_error"),
         F.avg(F.abs(F.col("flat_plays") - plays)).alias("flat_mean_absolute_error"),

@@ -107,11 +107,13 @@ def _fit_and_score(users: DataFrame, outcome: str, features: Sequence[str], cut:
         model = Pipeline(stages=stages).fit(users.where(trains))
         model.save(f"{model_dir}/model")
         # The last digits depend on the order in which tasks add up the gradient, so they are cut off.
-        scored = model.transform(users.where(~trains)).withColumn("chance", F.bround(vector_to_array("probability")[1], 6))
+        chance = F.bround(vector_to_array("probability")[1], 6)
+        scored = model.transform(users.where(~trains)).withColumn("chance", chance)
     else:
         scored = users.where(~trains).withColumn("chance", F.lit(base_rate))
 
     can_be_judged = counts["held_out_yes"] and counts["held_out_no"]
     area = BinaryClassificationEvaluator(rawPredictionCol="chance").evaluate(scored) if can_be_judged else None
-    write_scorecard(users.sparkSession, model_dir, {**counts, "base_rate": base_rate, "fitted": fitted, "roc_area": area})
+    figures = {**counts, "base_rate": base_rate, "fitted": fitted, "roc_area": area}
+    write_scorecard(users.sparkSession, model_dir, figures)
     return scored

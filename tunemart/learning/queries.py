@@ -11,6 +11,7 @@ from tunemart.learning.recommendations import recommend
 from tunemart.learning.segments import segment_listeners
 from tunemart.sources.deliveries import read_log
 from tunemart.storage.scratch import scratch_folder
+from tunemart.storage.table import store
 
 
 def song_recommendations(spark: SparkSession, data_dir: str, cut: datetime = datetime(2019, 1, 1)) -> DataFrame:
@@ -40,4 +41,4 @@ def hourly_play_forecast(spark: SparkSession, data_dir: str, cut: datetime = dat
 
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for every played song, from its neighbours in sessions, for radio and more-like-this."""
-    return song_vectors(read_log(spark, data_dir))
+    return store(song_vectors(read_log(spark, data_dir)), scratch_folder(spark, "embeddings"))

@@ -50,15 +50,16 @@ def recommend(log: DataFrame, cut: datetime, model_dir: str, size: int = 10) ->
     users = heard.groupBy("userid").agg(F.count("*").alias("all_heard"))
     personal, popular = run_together(
         spark,
-        lambda: _by_artist(heard, related, tracks, users, size),
-        lambda: _by_popularity(tracks, users, size),
+        lambda: _best_unheard(_by_artist(heard, related, tracks, users, size), heard, size),
+        lambda: materialize(_best_unheard(_by_popularity(tracks, users, size), heard, size)),
     )
-    candidates = personal.unionByName(popular).groupBy("userid", *TRACK).agg(F.max("score").alias("score"))
+    finalists = personal.union(popular).groupBy("userid", *TRACK).agg(F.max("score").alias("score"))
+    ranked = _best(finalists, size).select(F.col("userid").alias("user_id"), "suggestion_rank", *TRACK, "score")
 
-    suggestions = store(_best_unheard(candidates, heard, size), f"{model_dir}/suggestions")
-    lists = stack({"hits": suggestions, "popularity_hits": _best_unheard(popular, heard, size)}, "list")
-    later = plays.where(~trains).select(F.col("userid").alias("user_id"), *TRACK).distinct()
-    hits = lists.join(later, ["user_id", *TRACK], "left_semi").agg(
+    suggestions = store(ranked, f"{model_dir}/suggestions")
+    lists = stack({"hits": suggestions.withColumnRenamed("user_id", "userid"), "popularity_hits": popular}, "list")
+    later = plays.where(~trains).select("userid", *TRACK).distinct()
+    hits = lists.join(later, ["userid", *TRACK], "left_semi").agg(
         *(F.count_if(F.col("list") == name).alias(name) for name in ("hits", "popularity_hits"))
     )
     write_scorecard(spark, model_dir, hits.first().asDict())
@@ -85,25 +86,36 @@ def related_artists(log: DataFrame) -> DataFrame:
 def _by_artist(heard: DataFrame, related: DataFrame, tracks: DataFrame, users: DataFrame, size: int) -> DataFrame:
     shelves = with_position(tracks, ["artist", F.desc("listeners"), "song"], "place")
     artists = shelves.groupBy("artist").agg(
-        F.min("place").alias("first"), F.max("place").alias("last"), F.sum("listeners").alias("artist_listeners")
+        F.min("place").alias("first"),
+        F.max("place").alias("last"),
+        F.max("listeners").alias("top_listeners"),
+        F.sum("listeners").alias("artist_listeners"),
     )
-    own = heard.groupBy("userid", "artist").agg(F.count("*").alias("heard"))
-    stays = own.withColumn("weight", F.col("heard") * int(STAY_CHANCE * _UNIT))
-    moves = lookup(own, related, ["artist"], "inner").select(
-        "userid", "related", F.lit(0), F.col("heard") * F.floor(F.col("share") * ((1 - STAY_CHANCE) * _UNIT))
-    )
-    reached = stays.union(moves).groupBy("userid", "artist").agg(*(F.sum(name).alias(name) for name in ("heard", "weight")))
-
     per_listener = F.col("weight") / _UNIT / F.col("all_heard") / F.col("artist_listeners")
-    spans = lookup(lookup(reached, users, ["userid"]), artists, ["artist"]).select(
-        "userid", per_listener.alias("per_listener"), "first", "last", "heard"
-    )
+    reached = lookup(lookup(_reached_artists(heard, related), users, ["userid"]), artists, ["artist"])
+    reached = reached.withColumn("per_listener", per_listener)
+
+    # An artist who is new to the listener surely offers their top track, so the best few such artists are enough.
+    by_top_track = [F.desc(F.col("per_listener") * F.col("top_listeners")), "artist"]
+    new_artists = top_per_group(reached.where(F.col("heard") == 0), ["userid"], by_top_track, size, "order")
+    spans = reached.where(F.col("heard") > 0).union(new_artists.drop("order"))
     places = _with_places(spans, F.col("first"), F.least("last", F.col("first") + F.col("heard") + (size - 1)))
     return lookup(places, shelves, ["place"], "inner").select(
         "userid", *TRACK, (F.col("per_listener") * F.col("listeners")).alias("score")
     )
 
 
+def _reached_artists(heard: DataFrame, related: DataFrame) -> DataFrame:
+    """Per user and artist, the tracks ``heard`` and the ``weight`` of the walks that get there."""
+    own = heard.groupBy("userid", "artist").agg(F.count("*").alias("heard"))
+    stays = own.withColumn("weight", F.col("heard") * int(STAY_CHANCE * _UNIT))
+    moves = lookup(own, related, ["artist"], "inner").select(
+        "userid", "related", F.lit(0), F.col("heard") * F.floor(F.col("share") * ((1 - STAY_CHANCE) * _UNIT))
+    )
+    walks = stays.union(moves).groupBy("userid", "artist")
+    return walks.agg(F.sum("heard").alias("heard"), F.sum("weight").alias("weight"))
+
+
 def _by_popularity(tracks: DataFrame, users: DataFrame, size: int) -> DataFrame:
     chart = with_position(tracks, [F.desc("listeners"), *TRACK], "place")
     score = POPULARITY_WEIGHT * F.col("listeners") / users.agg(F.sum("all_heard")).scalar()
@@ -114,10 +126,13 @@ def _by_popularity(tracks: DataFrame, users: DataFrame, size: int) -> DataFrame:
 def _with_places(rows: DataFrame, first: Column, last: Column) -> DataFrame:
     """One row per ``place`` from first to last, made in blocks so that no row holds a long array."""
     blocks = rows.withColumn("block", F.explode(F.sequence(first, last, F.lit(_PLACES_PER_BLOCK))))
-    return blocks.withColumn("place", F.explode(F.sequence("block", F.least(last, F.col("block") + (_PLACES_PER_BLOCK - 1)))))
+    block_end = F.least(last, F.col("block") + (_PLACES_PER_BLOCK - 1))
+    return blocks.withColumn("place", F.explode(F.sequence("block", block_end)))
 
 
 def _best_unheard(candidates: DataFrame, heard: DataFrame, size: int) -> DataFrame:
-    unheard = candidates.join(heard, ["userid", *TRACK], "left_anti")
-    best = top_per_group(unheard, ["userid"], [F.desc("score"), *TRACK], size, "suggestion_rank")
-    return best.select(F.col("userid").alias("user_id"), "suggestion_rank", *TRACK, "score")
+    return _best(candidates.join(heard, ["userid", *TRACK], "left_anti"), size)
+
+
+def _best(candidates: DataFrame, size: int) -> DataFrame:
+    return top_per_group(candidates, ["userid"], [F.desc("score"), *TRACK], size, "suggestion_rank")

@@ -38,8 +38,8 @@ def communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
     ``links`` holds each undirected link once, as ``source``, ``target`` and an integer ``weight``.
     The search ends when no moves promise ``min_gain`` more modularity.
     """
-    both_ways = F.array(F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target")))
-    edges, graph = materialize_and_measure(links.select(F.inline(both_ways), "weight"), weight=F.sum("weight"))
+    both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "target")
+    edges, graph = materialize_and_measure(links.select(both_ways, "weight"), weight=F.sum("weight"))
     members = _singletons(edges)
     while graph["weight"] and (merged := _improve(edges, graph["weight"], min_gain)) is not None:
         members = _relabel(members, "community", merged)
@@ -47,12 +47,18 @@ def communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
         edges = materialize(contracted.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
     named = members.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("community_size"))
-    return lookup(members, named, ["community"]).select("node", "strength", F.col("name").alias("community"), "community_size")
+    return lookup(members, named, ["community"]).select(
+        "node", "strength", F.col("name").alias("community"), "community_size"
+    )
 
 
 def _improve(edges: DataFrame, total_weight: int, min_gain: float) -> DataFrame | None:
     """Sweep one graph, starting from singletons. Returns the division found, or None if none was better."""
-    start = best = _assess(edges, _singletons(edges), total_weight)
+    singletons = _singletons(edges)
+    # A node's loops add the same wherever it is, so they are left out of its worth and of the modularity.
+    outward = edges.where(F.col("source") != F.col("target")).withColumnRenamed("source", "node")
+    ties = materialize(lookup(outward, singletons.drop("community"), ["node"], "inner"))
+    start = best = _assess(ties, singletons, total_weight)
     share, setbacks = _MOVING_SHARE, 0
     for sweep in count():
         if best.promised < min_gain or setbacks > _MAX_SETBACKS:
@@ -64,7 +70,7 @@ def _improve(edges: DataFrame, total_weight: int, min_gain: float) -> DataFrame
         if setbacks == _MAX_SETBACKS:
             moves = F.col("node") == best.nodes.where(F.col("gain") == best.top_gain).agg(F.min("node")).scalar()
         moved = best.nodes.withColumn("community", F.when(moves, F.col("best")).otherwise(F.col("community")))
-        trial = _assess(edges, moved.select("node", "strength", "community"), total_weight)
+        trial = _assess(ties, moved.select("node", "strength", "community"), total_weight)
         if trial.modularity > best.modularity + _NOISE:
             stalled = trial.modularity - best.modularity < min_gain / 10
             best, setbacks = trial, 0
@@ -75,30 +81,27 @@ def _improve(edges: DataFrame, total_weight: int, min_gain: float) -> DataFrame
     return best.nodes if best.modularity - start.modularity >= min_gain / 10 else None
 
 
-def _assess(edges: DataFrame, nodes: DataFrame, total_weight: int) -> _Division:
+def _assess(ties: DataFrame, nodes: DataFrame, total_weight: int) -> _Division:
+    """Weigh each node's own community against those that it has ties to."""
     volumes = nodes.groupBy("community").agg(F.sum("strength").alias("volume"))
-    placed = lookup(nodes, volumes, ["community"], "inner")
-    neighbours = placed.select(F.col("node").alias("target"), F.col("community").alias("option"), "volume")
-    ties = (
-        lookup(edges, neighbours, ["target"], "inner")
-        .where(F.col("source") != F.col("target"))
-        .select(F.col("source").alias("node"), "option", "volume", "weight")
-        .union(placed.select("node", "community", "volume", F.lit(0)))
-        .groupBy("node", "option", "volume")
-        .agg(F.sum("weight").alias("weight"))
+    placed = lookup(nodes, volumes, ["community"], "inner").withColumnRenamed("community", "option")
+    offered = lookup(ties, placed.select(F.col("node").alias("target"), "option", "volume"), ["target"], "inner")
+    options = (
+        offered.select(*placed.columns, "weight", F.lit(False).alias("stays"))
+        .union(placed.select("*", F.lit(0), F.lit(True)))
+        .groupBy(*placed.columns)
+        .agg(F.sum("weight").alias("weight"), F.bool_or("stays").alias("stays"))
     )
 
-    # A node's loops add the same wherever it is, so they are left out of its worth and of the modularity.
-    stays = F.col("option") == F.col("community")
+    stays = F.col("stays")
     others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
     worth = (F.col("weight") - F.col("strength") / total_weight * others) / total_weight
     choice = F.max(F.struct(worth.alias("worth"), stays, "volume", "option"))
     current = F.max(F.when(stays, worth))
     is_heavier = F.struct(choice["volume"], choice["option"]) > F.struct("strength", "node")
     assessed, totals = materialize_and_measure(
-        lookup(ties, nodes, ["node"], "inner")
-        .groupBy("node", "strength", "community")
-        .agg(
+        options.groupBy("node", "strength").agg(
+            F.max(F.when(stays, F.col("option"))).alias("community"),
             current.alias("worth"),
             (2 * (choice["worth"] - current)).alias("gain"),
             choice["option"].alias("best"),

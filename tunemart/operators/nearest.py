@@ -18,7 +18,8 @@ def with_nearest(
     offers = (
         candidates.groupBy(*keys, value)
         .agg(F.min(label).alias(label))
-        .select(*keys, value, F.struct(value, label).alias("_offer"), F.explode(F.array(cell - 1, cell, cell + 1)).alias("_cell"))
+        .select(*keys, value, F.struct(value, label).alias("_offer"))
+        .withColumn("_cell", F.explode(F.array(cell - 1, cell, cell + 1)))
     )
 
     def closest(direction: Column) -> Column:

@@ -22,15 +22,14 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     """
     links = materialize(links)
     nodes, totals = materialize_and_measure(_node_weights(links), nodes=F.count("*"))
-    outgoing = lookup(links.where(F.col("weight") > 0).withColumnRenamed("source", "node"), nodes, ["node"])
-    flows = materialize(outgoing.select("node", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share")))
+    flows = materialize(_flows(links, nodes, damping))
 
     ranks, scale, total = nodes.withColumn("rank", F.lit(1.0)), 1 / (1 - damping), 1.0
     while totals["nodes"]:
         before = ranks.withColumn("rank", F.col("rank") * scale)
-        after = before
+        after = before.select("node", "rank")
         for _ in range(_STEPS_PER_CHECK):
-            after = _step(after, flows, nodes)
+            after = _step(after, flows)
         ranks, seen = materialize_and_measure(
             after.join(before.select(*nodes.columns, F.col("rank").alias("earlier")), "node"),
             change=F.max(F.abs(F.col("rank") - F.col("earlier"))),
@@ -47,15 +46,24 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
 
 
 def _node_weights(links: DataFrame) -> DataFrame:
-    leaving = links.select(F.col("source").alias("node"), "weight", F.lit(False).alias("arrives"))
-    arriving = links.where(F.isnotnull("target")).select("target", "weight", F.lit(True))
+    leaving = links.select(F.col("source").alias("node"), F.lit(0).alias("arriving"), F.col("weight").alias("leaving"))
+    arriving = links.where(F.isnotnull("target")).select("target", "weight", F.lit(0))
     return (
         leaving.union(arriving)
         .groupBy("node")
-        .agg(sum_if(F.col("arrives"), "weight").alias("in_weight"), sum_if(~F.col("arrives"), "weight").alias("out_weight"))
+        .agg(F.sum("arriving").alias("in_weight"), F.sum("leaving").alias("out_weight"))
     )
 
 
-def _step(ranks: DataFrame, flows: DataFrame, nodes: DataFrame) -> DataFrame:
-    inflow = lookup(flows, ranks.select("node", "rank"), ["node"], "inner").select("target", F.col("rank") * F.col("share"))
-    return nodes.select("node", F.lit(1.0).alias("rank")).union(inflow).groupBy("node").agg(F.sum("rank").alias("rank"))
+def _flows(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of each node's rank that goes to each target. An empty loop keeps every node in the sums."""
+    outgoing = lookup(links.where(F.col("weight") > 0).withColumnRenamed("source", "node"), nodes, ["node"])
+    shares = outgoing.select("node", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share"))
+    return shares.union(nodes.select("node", "node", F.lit(0.0)))
+
+
+def _step(ranks: DataFrame, flows: DataFrame) -> DataFrame:
+    # The flows are shuffled once for all the steps of a plan, and no step has to sort or broadcast.
+    sent = lookup(flows, ranks.hint("shuffle_hash"), ["node"], "inner")
+    inflow = F.sum(F.col("rank") * F.col("share"))
+    return sent.groupBy(F.col("target").alias("node")).agg((1 + inflow).alias("rank"))

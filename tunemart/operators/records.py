@@ -27,9 +27,7 @@ def is_play() -> Column:
 
 def having(rows: DataFrame, *required: str) -> DataFrame:
     """The rows with none of the columns null. Unlike ``dropna``, this filter reaches the scan."""
-    for name in required:
-        rows = rows.where(F.col(name).isNotNull())
-    return rows
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in required)) if required else rows
 
 
 def play_rows(log: DataFrame, *required: str) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.functions.clock import seconds_between, time_literal, utc_week, year_and_month
-from tunemart.functions.keys import FINGERPRINT, fingerprint
-from tunemart.operators.records import fingerprinted_plays, first_deliveries, having, play_rows
+from tunemart.functions.keys import FINGERPRINT, fingerprint, play_id
+from tunemart.operators.joins import lookup
+from tunemart.operators.records import fingerprinted_plays, first_deliveries, having
 from tunemart.operators.song_match import MATCH_KEY, match_plays, summary_per_key, with_song_id
 from tunemart.plans.star import keyed_plays
 from tunemart.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, LOG_FIELDS, LOG_RECORD, TEXT, TIME, columns
 from tunemart.storage import files
 from tunemart.storage.parquet import empty_frame, sized_for_writing
-from tunemart.storage.scratch import materialize
 from tunemart.storage.table import Table
 
 
@@ -40,27 +40,34 @@ class MergedFact:
         mark = self.table.progress()
         return datetime.fromisoformat(mark) if mark else None
 
-    def merge(self, log: DataFrame, songs: DataFrame, until: datetime) -> None:
-        """Merge the plays that arrived after the last run and up to ``until``. A repeated run does nothing.
+    def merge(self, log: DataFrame, songs: DataFrame, until: datetime | None = None) -> None:
+        """Merge the plays that arrived after the last run, up to ``until`` or else to the newest delivery.
 
         Among rows that share a key the one that arrived last wins, so a new row always replaces a
-        stored one. Plays that cannot be given a key or a user become the table's rejects.
+        stored one. Plays that cannot be given a key or a user become the table's rejects. A repeated
+        run does nothing.
         """
         since = self.loaded_until()
-        if since and since >= until:
+        pending = log.where(F.col("arrived_at") > time_literal(since)) if since else log
+        until = until or pending.agg(F.max("arrived_at")).first()[0]
+        if until is None or (since and since >= until):
             return
-        delivered = log.where(F.col("arrived_at") <= time_literal(until))
-        if since:
-            delivered = delivered.where(F.col("arrived_at") > time_literal(since))
+        delivered = pending.where(F.col("arrived_at") <= time_literal(until))
         plays = keyed_plays(delivered).withColumnsRenamed({"userid": "user_id", "sessionid": "session_id"})
         usable = plays.where(F.isnull("reason")).withColumn("week", utc_week("ts"))
         rejected = having(plays, "reason").select("start_time", "user_id", "session_id", "reason", "raw_text")
 
         winner = F.max(F.struct("arrived_at", "ts", "user_id", "level", "song", "artist", "length", "song_id"))
-        key = ("playid", "start_time", "session_id", "week")
-        latest = with_song_id(usable, songs).groupBy(*key).agg(winner.alias("winner")).select(*key, "winner.*")
+        # The two parts of the key shuffle and compare faster than their hash does.
+        key = ["session_id", "start_time"]
+        latest = (
+            with_song_id(usable, songs)
+            .groupBy(*key, "week")
+            .agg(winner.alias("winner"))
+            .select(play_id(*key).alias("playid"), *key, "week", "winner.*")
+        )
         weeks = self.table.partitions_of(usable)
-        unchanged = self.table.read(weeks).join(usable.select("playid").distinct(), "playid", "left_anti")
+        unchanged = self.table.read(weeks).join(usable.select(*key).distinct(), key, "left_anti")
         merged = unchanged.unionByName(latest.select(*self.SCHEMA.names))
         self.table.replace_partitions(
             merged.unionByName(rejected, allowMissingColumns=True), weeks, progress=until.isoformat()
@@ -87,14 +94,14 @@ class MonthlyPlays:
 
         Copies of stored plays gain nothing, so repeating a load writes nothing.
         """
-        plays = play_rows(log, "ts").select("*", *year_and_month("ts"))
+        plays = fingerprinted_plays(log, "ts").select("*", *year_and_month("ts"))
         known = self._stored_in(self._months_of(plays)).select(*fingerprint(LOG_FIELDS))
-        delivered = first_deliveries(plays, *LOG_FIELDS, "year", "month").select("*", *fingerprint(LOG_FIELDS))
-        gained = materialize(delivered.join(known, list(FINGERPRINT), "left_anti").drop(*FINGERPRINT))
+        gained = lookup(plays, known, FINGERPRINT, "left_anti").drop(*FINGERPRINT)
         months = self._months_of(gained)
         if months:
+            new_plays = first_deliveries(gained, *LOG_FIELDS, "year", "month")
             (
-                sized_for_writing(self._stored_in(months).unionByName(gained), ("year", "month"))
+                sized_for_writing(self._stored_in(months).unionByName(new_plays), ("year", "month"))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("year", "month")

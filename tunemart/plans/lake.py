@@ -17,7 +17,7 @@ from tunemart.operators.joins import stack
 from tunemart.operators.records import is_play
 from tunemart.operators.song_match import with_every_match
 from tunemart.schemas import BIGINT, DOUBLE, INT, TEXT, TIME, columns
-from tunemart.session import run_together
+from tunemart.session import parallel_tasks, run_together
 from tunemart.sources.feeds import LOGS, SONGS, Feed
 from tunemart.sources.json_records import only_if_rejected, parse_records
 from tunemart.sources.raw_files import PLACE, RAW_TEXTS, read_regular_texts
@@ -96,17 +96,21 @@ class Lake:
     """The lake's tables, one folder each under ``root``.
 
     Existing tables are refused unless ``replace`` is set. Replacing a table clears its whole folder,
-    so nothing of an earlier or a stopped run is left in it.
+    so nothing of an earlier or a stopped run is left in it. A large catalog has millions of artists
+    with a few songs each; without ``artist_folders`` its songs go by year alone, sorted by artist.
     """
 
     spark: SparkSession
     root: str
     replace: bool = False
+    artist_folders: bool = True
 
     def read(self, name: str) -> DataFrame:
         """A stored table with its declared types, so that all-digit ids in folder names stay text."""
-        schema = TABLES[name].schema
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}").select(*schema.names)
+        schema, path = TABLES[name].schema, f"{self.root}/{name}"
+        # Given the years, Spark lists them side by side. From the table's root it takes one after another.
+        years = [f"{path}/{year}" for year in files.matching(self.spark, path, "year=*")]
+        return self.spark.read.schema(schema).option("basePath", path).parquet(*years or [path]).select(*schema.names)
 
     def check_writable(self, names: Sequence[str]) -> None:
         """Fail before any work is done if one of the tables exists and may not be replaced."""
@@ -141,14 +145,16 @@ class Lake:
             rows.select(*table.schema.names)
             .write.mode("overwrite" if self.replace else "error")
             .option("partitionOverwriteMode", "static")
-            .partitionBy(*table.partition_by)
+            .partitionBy(*(level for level in table.partition_by if self.artist_folders or level != "artist_id"))
             .parquet(f"{self.root}/{name}")
         )
 
 
-def run_song_job(spark: SparkSession, input_dir: str, output_dir: str, replace: bool = False) -> Lake:
+def run_song_job(
+    spark: SparkSession, input_dir: str, output_dir: str, replace: bool = False, artist_folders: bool = True
+) -> Lake:
     """Turn the song files into the songs and artists tables."""
-    lake = Lake(spark, output_dir, replace)
+    lake = Lake(spark, output_dir, replace, artist_folders)
     lake.check_writable(SONG_TABLES)
     lake.write(_song_tables(_parse_once(spark, input_dir, SONGS)))
     return lake
@@ -162,15 +168,22 @@ def run_log_job(spark: SparkSession, input_dir: str, output_dir: str, replace: b
     return lake
 
 
-def run_lake_job(spark: SparkSession, input_dir: str, output_dir: str, replace: bool = False) -> Lake:
+def run_lake_job(
+    spark: SparkSession, input_dir: str, output_dir: str, replace: bool = False, artist_folders: bool = True
+) -> Lake:
     """Build all five tables, parsing each feed once."""
-    lake = Lake(spark, output_dir, replace)
+    lake = Lake(spark, output_dir, replace, artist_folders)
     lake.check_writable(SONG_TABLES + LOG_TABLES)
     logs, songs = _parse_both(spark, input_dir)
-    lake.write(_song_tables(songs) | _log_tables(logs, songs))
+    lake.write(_log_tables(logs, songs) | _song_tables(songs))
     return lake
 
 
+def user_rows(plays: DataFrame) -> DataFrame:
+    """One row of user details per play."""
+    return plays.withColumnsRenamed(STAR_NAMES).select(*TABLES["users"].schema.names)
+
+
 def time_rows(plays: DataFrame) -> DataFrame:
     """One row of calendar fields per play, arranged for writing by month. Sunday is weekday 1."""
     times = sized_for_writing(plays.select(utc_time("ts").alias("start_time"), *year_and_month("ts")), BY_MONTH)
@@ -187,13 +200,12 @@ def songplay_rows(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def _song_tables(parsed: DataFrame) -> dict[str, DataFrame]:
-    spark = parsed.sparkSession
     songs = _readable(parsed)
     # Opening a folder per artist costs more than its rows, so the task count is fixed, not left to size.
     # Ranges keep a small artist in one file and still cut a very large one into several.
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranges = songs.repartitionByRange(parallel_tasks(parsed.sparkSession), *SONG_ORDER)
     return {
-        "songs": songs.repartitionByRange(tasks, *SONG_ORDER).sortWithinPartitions(*SONG_ORDER),
+        "songs": ranges.sortWithinPartitions(*SONG_ORDER),
         "artists": songs.withColumnsRenamed(STAR_NAMES),
         "unreadable_songs": _unreadable(parsed),
     }
@@ -202,7 +214,7 @@ def _song_tables(parsed: DataFrame) -> dict[str, DataFrame]:
 def _log_tables(parsed_logs: DataFrame, parsed_songs: DataFrame) -> dict[str, DataFrame]:
     plays = _readable(parsed_logs)
     return {
-        "users": plays.withColumnsRenamed(STAR_NAMES),
+        "users": user_rows(plays),
         "time": time_rows(plays),
         "songplays": songplay_rows(plays, _readable(parsed_songs)),
         "unreadable_logs": _unreadable(parsed_logs),

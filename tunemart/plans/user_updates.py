@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.clock import HOUR_MS, utc_time
 from tunemart.functions.numbers import floor_to
-from tunemart.operators.ordered import with_next, with_running_total
+from tunemart.operators.periods import value_periods
 from tunemart.operators.records import distinct_records, having, is_play, play_rows
 from tunemart.schemas import BIGINT, TEXT, columns
 from tunemart.storage.table import Table
@@ -68,19 +68,12 @@ def level_history(log: DataFrame) -> DataFrame:
         .groupBy("userid", "ts")
         .agg(F.max("level").alias("level"), F.count_if(is_play()).alias("plays"))
     )
-    hour = floor_to("ts", HOUR_MS)
-    followed = with_next(instants, ["userid"], ["ts"], hour, ["ts", "level"])
-    changes_at = F.when(F.col("next.level") != F.col("level"), F.col("next.ts"))
-    changes = changes_at.isNotNull().cast("int")
-    counted = with_running_total(followed, ["userid"], ["ts"], hour, changes, "changes")
-    return (
-        counted.groupBy(
-            F.col("userid").alias("user_id"), (F.col("changes") - changes + 1).cast("int").alias("version"), "level"
-        )
-        .agg(
-            utc_time(F.min("ts")).alias("valid_from"),
-            utc_time(F.max(changes_at)).alias("valid_to"),
-            F.max(changes_at).isNull().alias("is_current"),
-            F.sum("plays").alias("plays"),
-        )
+    return value_periods(instants, "userid", "ts", "level", "plays", floor_to("ts", HOUR_MS)).select(
+        F.col("userid").alias("user_id"),
+        "version",
+        "level",
+        utc_time("valid_from").alias("valid_from"),
+        utc_time("valid_to").alias("valid_to"),
+        F.isnull("valid_to").alias("is_current"),
+        "plays",
     )

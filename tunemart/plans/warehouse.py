@@ -14,10 +14,11 @@ from tunemart.operators.records import missing_field_reason
 from tunemart.plans import star
 from tunemart.plans.staging import stage
 from tunemart.quality.rules import Rule, check_report, enforce, rules_frame
+from tunemart.schemas import BOOLEAN, TEXT, columns
 from tunemart.session import run_together
 from tunemart.sources.feeds import LOGS, SONGS
 from tunemart.sources.raw_files import read_texts
-from tunemart.storage.parquet import conform
+from tunemart.storage.parquet import conform, literal_frame
 from tunemart.storage.table import Table
 
 logger = logging.getLogger(__name__)
@@ -26,16 +27,17 @@ LOAD_MODES = {"truncate": Table.replace, "insert": Table.append}
 FINAL_CHECKS = (Rule("songplays", "null", "userid", expected_results=0),)
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """The warehouse's tables under ``root``. Every load is atomic, and keeps the rows that it rejects."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root
+        self._tables = {name: Table(spark, f"{root}/{name}", spec.schema) for name, spec in star.TABLES.items()}
 
     def table(self, name: str) -> Table:
         """One of the seven tables, created if it is missing."""
-        return Table(self.spark, f"{self.root}/{name}", star.TABLES[name].schema).create_if_missing()
+        return self._tables[name].create_if_missing()
 
     def create_tables(self) -> None:
         """Create whichever of the seven tables are missing."""
@@ -81,16 +83,23 @@ class Warehouse:
         judged = conform(rows, spec.schema).withColumn("reason", missing_field_reason(*spec.not_null))
         load(self.table(name), judged, load_id)
 
+    def load_select(self, name: str, select: str, mode: str = "truncate", load_id: str | None = None) -> None:
+        """Load the fact or a dimension, as ``load_dimension`` does, from Spark SQL over the warehouse's tables."""
+        self.register_views()
+        self.load_dimension(name, self.spark.sql(select), mode, load_id)
+
     def account(self) -> DataFrame:
         """The stored and the rejected rows of each table."""
-        counts = {}
-        for name in star.TABLES:
-            table = self.table(name)
-            verdicts = table.read().select(F.lit(True).alias("kept")).union(table.rejected().select(F.lit(False)))
-            counts[name] = verdicts.agg(
-                F.count_if("kept").alias("row_count"), F.count_if(~F.col("kept")).alias("rejected_rows")
-            )
-        return stack(counts, "table_name")
+        verdicts = {
+            name: self.read(name).select(F.lit(True)).union(self.table(name).rejected().select(F.lit(False)))
+            for name in star.TABLES
+        }
+        listed = literal_frame(self.spark, [(name, None) for name in verdicts], columns(table_name=TEXT, kept=BOOLEAN))
+        return (
+            listed.union(stack(verdicts, "table_name"))
+            .groupBy("table_name")
+            .agg(F.count_if("kept").alias("row_count"), F.count_if(~F.col("kept")).alias("rejected_rows"))
+        )
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Declarative null and row-count checks, and the gate that fails a run on them."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import reduce
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tunemart.functions.numbers import sum_if
 from tunemart.schemas import BIGINT, TEXT, columns
 from tunemart.sources.deliveries import SCHEMAS
+from tunemart.storage import files
 from tunemart.storage.parquet import empty_frame, literal_frame
 
 # A checked frame may have this column, to let each of its rows stand for that many equal rows.
@@ -33,6 +35,12 @@ class Rule:
     expected_results: int = 0
 
 
+def rules_from_file(spark: SparkSession, path: str) -> list[Rule]:
+    """The rules of a JSON list of objects with ``table``, ``check_type``, ``column`` and ``expected_results``."""
+    entries = json.loads(files.read_text(spark, path))
+    return [Rule(rule["table"], rule["check_type"], rule.get("column"), rule["expected_results"]) for rule in entries]
+
+
 def rules_frame(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
     """Rules written in code as a rules table, numbered in their order."""
     numbered = [(number, *astuple(rule)) for number, rule in enumerate(rules, start=1)]

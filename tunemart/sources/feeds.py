@@ -13,6 +13,7 @@ class Feed:
 
     ``keys`` and ``record`` describe the same fields in the same order, before and after parsing.
     ``layout`` matches the regular files, and leaves out strays such as backups and retry folders.
+    A feed of ``small_files`` has a record per file, so a file is read as a whole and not by lines.
     """
 
     name: str
@@ -21,8 +22,9 @@ class Feed:
     prefix: str
     layout: str
     packed_table: str
+    small_files: bool = False
 
 
 LOGS = Feed("log", LOG_KEYS, LOG_RECORD, "log_data/", "log_data/*/*/*.json", "log_lines")
-SONGS = Feed("song", SONG_RECORD, SONG_RECORD, "song_data/", "song_data/*/*/*/*.json", "song_files")
+SONGS = Feed("song", SONG_RECORD, SONG_RECORD, "song_data/", "song_data/*/*/*/*.json", "song_files", small_files=True)
 FEEDS = (LOGS, SONGS)

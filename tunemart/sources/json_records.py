@@ -31,7 +31,7 @@ _STRICT_JSON = {
 
 def parse_records(texts: DataFrame, feed: Feed) -> DataFrame:
     """Add the record's fields and a ``reason`` (null if readable) to each text. Blank texts go."""
-    parsed = with_json_object(texts.where(F.col("raw_text").rlike(r"[^ \t]")), F.col("raw_text"), feed.keys)
+    parsed = with_json_object(texts.where(F.ltrim("raw_text", F.lit(" \t")) != ""), F.col("raw_text"), feed.keys)
     fields = []
     for key, field in zip(feed.keys, feed.record, strict=True):
         value = F.col("object")[key.name]

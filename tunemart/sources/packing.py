@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunemart.sources.deliveries import read_table, table_path
 from tunemart.sources.feeds import SONGS
-from tunemart.sources.raw_files import file_origin, is_packed
+from tunemart.sources.raw_files import is_packed, read_whole_files
 from tunemart.storage import files
 from tunemart.storage.parquet import sized_for_writing
 
@@ -25,8 +25,7 @@ def pack_song_files(spark: SparkSession, input_dir: str, output_dir: str, replac
             raise ValueError("a packed table cannot be packed onto itself")
         bodies = read_table(spark, input_dir, SONGS.packed_table)
     else:
-        loose = spark.read.text(f"{input_dir}/{SONGS.prefix}", wholetext=True, recursiveFileLookup=True)
-        bodies = loose.select(*file_origin(spark, input_dir), F.col("value").alias("body"))
+        bodies = read_whole_files(spark, input_dir, SONGS.prefix)
     writer = sized_for_writing(bodies).sortWithinPartitions("file_path").write
     writer.parquet(table_path(output_dir, SONGS.packed_table), mode="overwrite" if replace else "error")
     return read_table(spark, output_dir, SONGS.packed_table)

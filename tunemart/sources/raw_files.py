@@ -37,6 +37,8 @@ def read_texts(spark: SparkSession, input_dir: str, feed: Feed, prefix: str | No
     pattern = files.escape_glob(key.rstrip("/")) + ("" if key.endswith("/") else "*")
     if not files.matching(spark, input_dir, pattern):
         return empty_frame(spark, RAW_TEXTS)
+    if feed.small_files:
+        return _unpacked(read_whole_files(spark, input_dir, pattern))
     lines = spark.read.text(f"{files.escape_glob(input_dir)}/{pattern}", recursiveFileLookup=True)
     return with_line_numbers(_located(lines, input_dir))
 
@@ -47,9 +49,13 @@ def read_regular_texts(spark: SparkSession, input_dir: str, feed: Feed) -> DataF
     return read_texts(spark, input_dir, feed, feed.prefix).where(F.col("file_path").rlike(rf"\A{layout}\z"))
 
 
-def stream_texts(
-    spark: SparkSession, input_dir: str, feed: Feed, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def read_whole_files(spark: SparkSession, input_dir: str, pattern: str) -> DataFrame:
+    """One row per loose file at or below what the pattern matches: ``file_path``, ``arrived_at`` and ``body``."""
+    loose = spark.read.text(f"{files.escape_glob(input_dir)}/{pattern}", wholetext=True, recursiveFileLookup=True)
+    return loose.select(*_file_origin(spark, input_dir), F.col("value").alias("body"))
+
+
+def stream_texts(spark: SparkSession, input_dir: str, feed: Feed, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow a feed's files as they land. Pass each batch through ``with_line_numbers``."""
     if is_packed(spark, input_dir, feed):
         return _unpacked(stream_table(spark, input_dir, feed.packed_table, files_per_batch))
@@ -91,7 +97,7 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     return numbered.select(*RAW_TEXTS.names)
 
 
-def file_origin(spark: SparkSession, input_dir: str) -> list[Column]:
+def _file_origin(spark: SparkSession, input_dir: str) -> list[Column]:
     """``file_path`` within the input folder and ``arrived_at``, for the rows of a file scan."""
     root = files.absolute(spark, input_dir).rstrip("/")
     encoded = F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", "")
@@ -104,7 +110,7 @@ def file_origin(spark: SparkSession, input_dir: str) -> list[Column]:
 
 def _located(lines: DataFrame, input_dir: str) -> DataFrame:
     return lines.select(
-        *file_origin(lines.sparkSession, input_dir),
+        *_file_origin(lines.sparkSession, input_dir),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("raw_text"),
     )

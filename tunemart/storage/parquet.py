@@ -24,8 +24,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give the columns a table's names and types by position, as ``INSERT INTO ... SELECT`` does."""
     if len(rows.columns) != len(schema):
         raise ValueError(f"cannot fit the columns {rows.columns} into {schema.names}")
-    fitted = zip(rows.columns, schema, strict=True)
-    return rows.select(*(F.col(name).cast(field.dataType).alias(field.name) for name, field in fitted))
+    pairs = zip(rows.schema, schema, strict=True)
+    mistyped = [wanted for given, wanted in pairs if given.dataType != wanted.dataType]
+    return rows.toDF(*schema.names).withColumns({f.name: F.col(f.name).cast(f.dataType) for f in mistyped})
 
 
 def sized_for_writing(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -24,10 +24,13 @@ from pyspark.sql.types import StructType
 
 from tunemart.schemas import TEXT, columns
 from tunemart.storage import files
-from tunemart.storage.parquet import empty_frame, sized_for_writing
+from tunemart.storage.parquet import conform, empty_frame, sized_for_writing
 
 REJECT_COLUMNS = columns(reason=TEXT, raw_text=TEXT)
 
+# A retry is recognised among this many loads, which keeps the version file of a long stream small.
+REMEMBERED_LOADS = 1000
+
 _ACCEPTED = "rejected=false"
 _REJECTED = "rejected=true"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -44,7 +47,6 @@ class _Version:
     progress: str | None
 
 
-@dataclass(frozen=True)
 class Table:
     """A table at ``path``. Partition columns must hold dates, integers or booleans.
 
@@ -52,14 +54,16 @@ class Table:
     kept as the table's rejects, by the same write. A load whose ``load_id`` has been applied is skipped.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partition_by: tuple[str, ...] = ()
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.partition_by = partition_by
+        self._last_seen: _Version | None = None
 
     def create_if_missing(self) -> Table:
         """Create the table empty, unless it is there already."""
-        if not self._version_files():
+        if self._newest() is None:
             self._publish(_Version(0, self._layout(), [], {}, None))
         return self
 
@@ -121,17 +125,20 @@ class Table:
         load = f"load=v{before.number + 1}-{uuid4().hex}"
         self._write(rows, f"{self.path}/data/{load}")
         folders = [folder for folder in before.folders if not superseded(folder)] + self._leaf_folders(load)
-        loads = before.loads if load_id is None else {**before.loads, load_id: load}
+        loads = before.loads if load_id is None else dict([*before.loads.items(), (load_id, load)][-REMEMBERED_LOADS:])
         self._publish(_Version(before.number + 1, before.layout, folders, loads, progress or before.progress))
 
     def _write(self, rows: DataFrame, path: str) -> None:
         notes = [name for name in REJECT_COLUMNS.names if name in rows.columns and name not in self.schema.names]
-        rejected = F.col("reason").isNotNull() if "reason" in notes else F.lit(False)
-        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        stored = rows.select(*typed, *notes, rejected.alias("rejected"))
+        schema = columns(*self.schema, *(REJECT_COLUMNS[name] for name in notes))
+        stored = conform(rows.select(*schema.names), schema)
         if self.partition_by:
             stored = sized_for_writing(stored, self.partition_by)
-        stored.write.partitionBy("rejected", *self.partition_by).parquet(path)
+        if "reason" in notes:
+            judged = stored.withColumn("rejected", F.isnotnull("reason"))
+            judged.write.partitionBy("rejected", *self.partition_by).parquet(path)
+        else:
+            stored.write.partitionBy(*self.partition_by).parquet(f"{path}/{_ACCEPTED}")
 
     def _scan(self, schema: StructType, wanted: Callable[[str], bool]) -> DataFrame:
         root = f"{self.path}/data"
@@ -153,21 +160,31 @@ class Table:
     def _layout(self) -> str:
         return f"{self.schema.simpleString()} partitioned by ({', '.join(self.partition_by)})"
 
-    def _version_files(self) -> list[str]:
-        return files.matching(self.spark, self.path, "versions/*.json")
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:08d}.json"
+
+    def _newest(self) -> _Version | None:
+        """The versions are listed once. After that only the next number is looked for."""
+        if self._last_seen is None and (listed := files.matching(self.spark, self.path, "versions/*.json")):
+            self._read_version(f"{self.path}/{listed[-1]}")
+        while self._last_seen and files.exists(self.spark, newer := self._version_file(self._last_seen.number + 1)):
+            self._read_version(newer)
+        return self._last_seen
 
     def _current(self) -> _Version:
-        versions = self._version_files()
-        if not versions:
+        version = self._newest()
+        if version is None:
             raise FileNotFoundError(f"no table has been created at {self.path}")
-        version = _Version(**json.loads(files.read_text(self.spark, f"{self.path}/{versions[-1]}")))
         if version.layout != self._layout():
             raise ValueError(f"{self.path} holds {version.layout}, not {self._layout()}")
         return version
 
+    def _read_version(self, path: str) -> None:
+        self._last_seen = _Version(**json.loads(files.read_text(self.spark, path)))
+
     def _publish(self, version: _Version) -> None:
-        path = f"{self.path}/versions/{version.number:08d}.json"
-        files.create_text(self.spark, path, json.dumps(asdict(version), indent=1))
+        files.create_text(self.spark, self._version_file(version.number), json.dumps(asdict(version), indent=1))
+        self._last_seen = version
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -111,4 +111,5 @@ def widened(days: Days, by: int) -> set[date]:
 
 
 def _is_on(days: Days) -> Column:
-    return F.col("event_date").isin(sorted(days))
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"event_date IN ({literals})") if days else F.lit(False)

@@ -48,10 +48,12 @@ def first_hours(upgrades: DataFrame, plays: DataFrame) -> DataFrame:
     upgrades = upgrades.select("userid", "ts", floor_to("ts", HOUR_MS).alias("hour")).distinct()
     own_hour = floor_to("ts", HOUR_MS)
     in_reach = plays.withColumn("hour", F.explode(F.array(own_hour - HOUR_MS, own_hour)))
-    near = lookup(in_reach, upgrades.select(*_GROUP).distinct(), _GROUP, "inner").groupBy(*_GROUP, "artist", "ts").count()
+    upgrade_hours = upgrades.select(*_GROUP).distinct()
+    near = lookup(in_reach, upgrade_hours, _GROUP, "inner").groupBy(*_GROUP, "artist", "ts").count()
 
     # An artist counts through their first play after the upgrade, so from their previous play onward.
-    artist_from = F.greatest(F.col("ts") - HOUR_MS, F.lag("ts").over(Window.partitionBy(*_GROUP, "artist").orderBy("ts")))
+    previous_play = F.lag("ts").over(Window.partitionBy(*_GROUP, "artist").orderBy("ts"))
+    artist_from = F.greatest(F.col("ts") - HOUR_MS, previous_play)
     named = F.isnotnull("artist").cast("int")
     changes = F.array(
         _change(F.col("ts") - HOUR_MS, F.col("count"), F.lit(0)),

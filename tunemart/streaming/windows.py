@@ -73,10 +73,14 @@ class TrendingSongs(StreamJob):
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         start_days = widened(self.plays.add(batch, load_id), by=-1)
-        slots = self.plays.on_days(widened(start_days, by=1)).groupBy(floor_to("ts", self.SLIDE_MS).alias("slot"), *TRACK)
         starts = F.sequence(F.col("slot") - (DAY_MS - self.SLIDE_MS), "slot", F.lit(self.SLIDE_MS))
         windows = (
-            slots.count().withColumn("start", F.explode(starts)).groupBy("start", *TRACK).agg(F.sum("count").alias("plays"))
+            self.plays.on_days(widened(start_days, by=1))
+            .groupBy(floor_to("ts", self.SLIDE_MS).alias("slot"), *TRACK)
+            .count()
+            .withColumn("start", F.explode(starts))
+            .groupBy("start", *TRACK)
+            .agg(F.sum("count").alias("plays"))
         )
         top = top_per_group(windows, ["start"], [F.desc("plays"), *TRACK], self._size, "chart_rank")
         dated = top.withColumns({"window_start": utc_time("start"), "event_date": utc_time("start").cast("date")})
