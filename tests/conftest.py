@@ -1,6 +1,7 @@
 """One local Spark session, and the folder of the sample tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -34,3 +35,26 @@ def data_root():
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def finished_sweeps():
+    return {}
+
+
+@pytest.fixture
+def sweep(request, finished_sweeps):
+    """Runs a check for every selected ``name`` of the calling test, and returns the outcomes by name.
+
+    One small query leaves most cores idle, so the first case runs them all, several at a time.
+    """
+
+    def outcomes(check):
+        if request.function not in finished_sweeps:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(min(os.cpu_count(), 6)) as pool:
+                names = (case.callspec.params["name"] for case in cases)
+                finished_sweeps[request.function] = {name: pool.submit(check, name) for name in names}
+        return finished_sweeps[request.function]
+
+    return outcomes

@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -117,11 +118,10 @@ def awkward_tables(seed=1):
         (draw.randrange(2, 12), draw.choice(["Ida", None]), draw.choice(["Moss", "moss"]), "F", draw.choice(_LEVELS))
         for _ in range(16)
     }
+    checks = product(("count", "null", "NULL"), ("userid", "artist_id", "*", "TS", None) * 2)
     rules = [
         (number, draw.choice(["songplays", "users", "artists", "Songs"]), kind, column, draw.choice([0, 1, 10**6]))
-        for number, (kind, column) in enumerate(
-            (kind, column) for kind in ("count", "null", "NULL") for column in ("userid", "artist_id", "*", "TS", None) * 2
-        )
+        for number, (kind, column) in enumerate(checks)
     ]
     return {
         "log_records": log,
@@ -134,7 +134,8 @@ def awkward_tables(seed=1):
     }
 
 
-_ARTISTS = ["Alma Reed"] * 6 + ["Bo", "Cy"] * 2 + ["alma  reed ", "Zoë", "Zoe\N{COMBINING DIAERESIS}", "\N{MUSICAL NOTE}", "\N{FULLWIDTH TILDE}", "", None]
+_ARTISTS = ["Alma Reed"] * 6 + ["Bo", "Cy"] * 2 + ["alma  reed ", "Zoë", "Zoe\N{COMBINING DIAERESIS}"]
+_ARTISTS += ["\N{MUSICAL NOTE}", "\N{FULLWIDTH TILDE}", "", None]
 _TITLES = ["Low Tide"] * 4 + ["low\ttide", "Café", "a", "", "é" * 129, None]
 _TYPOS = ["Lw Tide", "Low Tidee!", "Lox Tyde", "Cafe", "ab", "é" * 127, "Slow Ride"]
 _LENGTHS = [218.5] * 5 + [218.9, 216.5, 220.5, 1.0, 0.0, -0.5, 3600.0, 86400.0, 86400.5, None]
@@ -168,7 +169,8 @@ def _awkward_songs(draw, count):
 def _awkward_log(draw, count):
     log = []
     while len(log) < count:
-        ts = at(draw.choice(_DAYS)) + draw.randrange(-2, 7) * 30 * MINUTE_MS + draw.choice([0, 0, 0, 1, -1, 999, 109_250])
+        ts = at(draw.choice(_DAYS)) + draw.randrange(-2, 7) * 30 * MINUTE_MS
+        ts += draw.choice([0, 0, 0, 1, -1, 999, 109_250])
         record = play(
             artist=draw.choice([*_ARTISTS, "Nobody"]),
             song=draw.choice(_TITLES * 3 + _TYPOS),
@@ -205,7 +207,8 @@ def _awkward_lines(draw, log):
 
 def _awkward_files(draw, songs):
     places = ["song_data/A/B/C/{}.json"] * 6 + ["song_data/A/B/{}.json", "song_data/A/B/C/{}.json.bak", "{}.json"]
-    bodies = [(song_body(**record), record["arrived_at"]) for record in songs] + [(text, moment(NOON)) for text in _BROKEN]
+    bodies = [(song_body(**record), record["arrived_at"]) for record in songs]
+    bodies += [(text, moment(NOON)) for text in _BROKEN]
     return [
         {"file_path": draw.choice(places).format(number), "body": body, "arrived_at": arrived_at}
         for number, (body, arrived_at) in enumerate(bodies)

@@ -1,13 +1,17 @@
 """The command line, run in the tests' session."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from tests.compare import rows_of
-from tests.samples import log_line, song_body, write_files
+from tests.samples import log_line, play, song, song_body, write_files, write_folder
 from tunemart import cli
+from tunemart.learning.scorecard import read_scorecard
+from tunemart.plans.fact_updates import MergedFact
 from tunemart.plans.warehouse import Warehouse
+from tunemart.quality.rules import QualityError
 from tunemart.registry import all_queries
 from tunemart.schemas import LOG_KEYS
 from tunemart.streaming.loading import LogIngest
@@ -19,7 +23,7 @@ def run(spark, monkeypatch, capsys):
         cli.main([str(argument) for argument in arguments])
         return capsys.readouterr().out
 
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     return command
 
 
@@ -30,6 +34,7 @@ def raw(tmp_path):
         "log_data/2018/11/a.json": [log_line(userid=11)],
         "song_data/A/B/C/a.json": [song_body()],
         "paths.json": [json.dumps({"jsonpaths": [f"$['{key}']" for key in LOG_KEYS.names]})],
+        "checks.json": [json.dumps([{"table": "users", "check_type": "count", "expected_results": 3}])],
     }
     return write_files(tmp_path / "raw", files)
 
@@ -49,9 +54,35 @@ def test_the_warehouse_takes_the_folder_of_its_run_time(run, spark, raw, tmp_pat
     assert rows_of(Warehouse(spark, str(tmp_path / "out")).read("songplays"), "userid", "songid") == [(11, "SO1")]
 
 
+def test_checks_from_a_file_fail_the_run_and_sql_loads_the_tables(run, raw, tmp_path):
+    with pytest.raises(QualityError, match="count on users.*found 2, expected 3"):
+        run("warehouse", raw, tmp_path / "out", "--checks", f"{raw}/checks.json", "--retries", 0)
+    as_paying = "SELECT userid + 100, firstname, firstname, NULL, 'paid' FROM staging_events"
+    run("sql", tmp_path / "out", as_paying, "--into", "users", "--mode", "insert")
+    assert "242" in run("sql", tmp_path / "out", "SELECT sum(userid) FROM users")
+
+
+def test_updates_go_on_from_the_newest_delivery_merged(run, spark, tmp_path):
+    log = [play(), play(sessionid=11, arrived_at=datetime(2018, 11, 16))]
+    for landed in (log[:1], log, log):
+        source = write_folder(tmp_path / "in", log_records=landed, song_records=[song()])
+        run("update", source, tmp_path / "fact", "--job", "fact")
+    fact = MergedFact(spark, str(tmp_path / "fact"))
+    assert rows_of(fact.read(), "session_id", "song_id") == [(10, "SO1"), (11, "SO1")]
+    assert fact.loaded_until() == datetime(2018, 11, 16)
+
+
+def test_training_leaves_a_result_and_a_scorecard(run, spark, data_root, tmp_path):
+    run("train", data_root / "sf0.001", tmp_path, "--model", "forecast", "--cut", "2019-01-18")
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 336
+    assert "mean_absolute_error" in read_scorecard(spark, str(tmp_path))
+
+
 def test_packed_songs_feed_the_lake(run, spark, raw, tmp_path):
     assert "packed 1 song files" in run("pack", raw, tmp_path / "packed")
-    run("lake", tmp_path / "packed", tmp_path / "lake", "--part", "songs")
+    run("lake", tmp_path / "packed", tmp_path / "lake", "--part", "songs", "--no-artist-folders")
+    assert rows_of(spark.read.parquet(str(tmp_path / "lake" / "songs" / "year=1999")), "artist_id") == [("AR1",)]
+    assert not list((tmp_path / "lake").rglob("artist_id=*"))
     assert rows_of(spark.read.parquet(str(tmp_path / "lake" / "artists")), "name") == [("Alma Reed",)]
 
 

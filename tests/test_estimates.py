@@ -27,7 +27,8 @@ def test_listener_estimates_are_within_five_percent(spark, data_dir):
         WHERE artist IS NOT NULL AND userid IS NOT NULL AND ts IS NOT NULL
         GROUP BY ALL
     """
-    for found, true in zip(rows_of(queries.approx_artist_listeners(spark, data_dir)), exact(sql, data_dir), strict=True):
+    estimates = rows_of(queries.approx_artist_listeners(spark, data_dir))
+    for found, true in zip(estimates, exact(sql, data_dir), strict=True):
         assert found[:3] == true[:3]
         assert found[3] == pytest.approx(true[3], rel=0.05)
 
@@ -36,7 +37,8 @@ def test_session_percentiles_are_within_one_percent_of_their_place(spark, data_d
     sql = """
         SELECT date_trunc('month', started)::DATE, paid, list(span ORDER BY span)
         FROM (
-            SELECT min(start_time) AS started, max(ts) - min(ts) AS span, coalesce(bool_or(level = 'paid'), false) AS paid
+            SELECT
+                min(start_time) AS started, max(ts) - min(ts) AS span, coalesce(bool_or(level = 'paid'), false) AS paid
             FROM records
             WHERE userid IS NOT NULL AND sessionid IS NOT NULL AND ts IS NOT NULL
             GROUP BY userid, sessionid

@@ -2,7 +2,7 @@
 
 import hashlib
 import unicodedata
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,8 +28,15 @@ def test_times_are_utc_whatever_the_session_zone(spark):
     assert applied(spark, lambda ms: clock.epoch_ms(clock.utc_time(ms)), [in_clock_change, -1]) == [in_clock_change, -1]
 
 
+def test_dates_turn_at_midnight_on_both_sides_of_the_epoch(spark):
+    values = [-1, 0, at("2018-12-31 23:59:59.999"), at("9999-12-31 23:59:59.999"), 2**62, None]
+    expected = [date(1969, 12, 31), date(1970, 1, 1), date(2018, 12, 31), date.max, None, None]
+    assert applied(spark, clock.utc_date, values) == expected
+
+
 def test_whole_seconds_are_cut_toward_zero(spark):
-    assert applied(spark, clock.utc_second, [1999, -1500]) == [datetime(1970, 1, 1, 0, 0, 1), datetime(1969, 12, 31, 23, 59, 59)]
+    seconds = applied(spark, clock.utc_second, [1999, -1500])
+    assert seconds == [datetime(1970, 1, 1, 0, 0, 1), datetime(1969, 12, 31, 23, 59, 59)]
 
 
 @pytest.mark.parametrize("sunday", [0, 1])
@@ -56,7 +63,8 @@ def test_only_ascii_digits_make_an_id(spark):
 
 
 def test_play_id_is_the_md5_of_session_and_second(spark):
-    ids = applied(spark, lambda session: play_id(session, clock.utc_second(F.lit(at("2019-03-10 02:30:00.5")))), [42, None])
+    start = clock.utc_second(F.lit(at("2019-03-10 02:30:00.5")))
+    ids = applied(spark, lambda session: play_id(session, start), [42, None])
     assert ids == [hashlib.md5(b"422019-03-10 02:30:00").hexdigest(), None]
 
 

@@ -39,7 +39,8 @@ ARTIST_LINKS = """
 def test_components_follow_long_chains_and_hubs(spark):
     nodes = random.Random(3).sample(range(1000), 500)
     chain, star, ring = nodes[:300], nodes[300:490], nodes[490:499]
-    links = [*pairwise(chain), *((leaf, star[0]) for leaf in star), *pairwise([*ring, ring[0]]), (nodes[499], nodes[499])]
+    links = [*pairwise(chain), *((leaf, star[0]) for leaf in star), *pairwise([*ring, ring[0]])]
+    links.append((nodes[499], nodes[499]))
     expected = [(node, min(group)) for group in (chain, star, ring) for node in group if node != min(group)]
     assert rows_of(component_roots(local(spark, "one other", links))) == sorted(expected)
 
@@ -62,13 +63,15 @@ def assert_is_pagerank(rows, links):
 
 
 def test_pagerank_with_dead_ends_traps_and_a_lone_node(spark):
-    links = [(0, 1, 3), (0, 2, 1), (2, 3, 1), (3, 2, 5), (4, None, 0), *((n, n + 1, 1) for n in range(5, 20)), (20, 0, 2)]
+    links = [(0, 1, 3), (0, 2, 1), (2, 3, 1), (3, 2, 5), (4, None, 0), (20, 0, 2)]
+    links += [(n, n + 1, 1) for n in range(5, 20)]
     assert_is_pagerank(rows_of(pagerank(local(spark, "source target weight", links))), links)
 
 
 def test_artist_flow_on_the_sample_tables(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    assert_is_pagerank(rows_of(artist_flow_rank(spark, data_dir)), run_sql(with_common_relations(ARTIST_MOVES), data_dir)[1])
+    links = run_sql(with_common_relations(ARTIST_MOVES), data_dir)[1]
+    assert_is_pagerank(rows_of(artist_flow_rank(spark, data_dir)), links)
 
 
 def modularity_of(rows, links):
@@ -78,7 +81,8 @@ def modularity_of(rows, links):
         strengths.update({one: weight, other: weight})
     for node, _, community, _ in rows:
         groups[community].append(node)
-    assert rows == sorted((node, strengths[node], min(group), len(group)) for group in groups.values() for node in group)
+    expected = [(node, strengths[node], min(group), len(group)) for group in groups.values() for node in group]
+    assert rows == sorted(expected)
     assert len(rows) == len(strengths)
 
     community_of, total = {row[0]: row[2] for row in rows}, strengths.total()
@@ -97,7 +101,11 @@ def test_communities_recover_loosely_joined_cliques(spark):
 
 def test_communities_do_not_depend_on_the_order_of_the_links(spark):
     draw = random.Random(5)
-    links = [(a, b, draw.randint(1, 4)) for a, b in combinations(range(60), 2) if draw.random() < (0.4 if a % 3 == b % 3 else 0.04)]
+    links = [
+        (a, b, draw.randint(1, 4))
+        for a, b in combinations(range(60), 2)
+        if draw.random() < (0.4 if a % 3 == b % 3 else 0.04)
+    ]
     one = communities(local(spark, "source target weight", links))
     other = communities(local(spark, "source target weight", links[::-1]).repartition(5))
     assert rows_of(one) == rows_of(other)

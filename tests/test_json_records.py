@@ -70,7 +70,8 @@ READABLE = [
 
 
 def texts(spark, lines):
-    return local(spark, "line_no raw_text arrived_at", [(n, line, datetime(2018, 11, 1, 0, n)) for n, line in enumerate(lines)])
+    rows = [(n, line, datetime(2018, 11, 1, 0, n)) for n, line in enumerate(lines)]
+    return local(spark, "line_no raw_text arrived_at", rows)
 
 
 def parsed(spark, lines):

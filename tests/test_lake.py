@@ -47,7 +47,8 @@ def test_five_tables_are_built_from_loose_files(spark, input_dir, tmp_path):
     assert rows_of(lake.read("users")) == [(None, "Ida", "Moss", "F", "free"), (1, "Ida", "Moss", "F", "free")]
     assert rows_of(lake.read("time")) == [(None,) * 8, (start, "2018-11-15", 12, 15, 46, 11, 2018, 5)]
     assert rows_of(lake.read("songplays"), "start_time", "song_id") == [(None, None), (start, "SO1"), (start, "SO2")]
-    assert rows_of(lake.read("unreadable_logs")) == [("log_data/2018/11/events.json", 5, "not_object", '{"page": "NextS')]
+    cut_off_line = ("log_data/2018/11/events.json", 5, "not_object", '{"page": "NextS')
+    assert rows_of(lake.read("unreadable_logs")) == [cut_off_line]
     assert rows_of(lake.read("unreadable_songs"), "file_path") == [("song_data/A/A/B/broken.json",)]
     assert folders(tmp_path) >= {
         "songs/year=1999/artist_id=007",

@@ -114,7 +114,8 @@ def test_fewer_rhythms_than_segments(spark, tmp_path):
 def test_the_forecast_beats_a_flat_one_and_ignores_later_rows(spark, log, data_dir, tmp_path):
     cut = datetime(2019, 1, 18)
     rows = rows_of(forecast_hourly_plays(log, cut, str(tmp_path / "all")))
-    counts = dict(exact("SELECT date_trunc('hour', start_time), count(*) FROM plays WHERE ts IS NOT NULL GROUP BY 1", data_dir))
+    by_hour = "SELECT date_trunc('hour', start_time), count(*) FROM plays WHERE ts IS NOT NULL GROUP BY 1"
+    counts = dict(exact(by_hour, data_dir))
     flat = sum(count for hour, count in counts.items() if datetime(2018, 12, 21) <= hour < cut) / (28 * 24)
     error, flat_error = np.mean([(abs(forecast - actual), abs(flat - actual)) for _, actual, forecast in rows], axis=0)
 
@@ -127,8 +128,10 @@ def test_the_forecast_beats_a_flat_one_and_ignores_later_rows(spark, log, data_d
 
 
 def test_without_earlier_plays_the_forecast_is_zero(spark, tmp_path):
-    forecast = forecast_hourly_plays(frame(spark, "log_records", [play(), play(ts=None)]), datetime(2018, 11, 15), str(tmp_path))
-    assert forecast.agg(F.sum("actual_plays"), F.max("forecast_plays"), F.count("forecast_plays")).first() == (1, 0, 336)
+    log = frame(spark, "log_records", [play(), play(ts=None)])
+    forecast = forecast_hourly_plays(log, datetime(2018, 11, 15), str(tmp_path))
+    totals = forecast.agg(F.sum("actual_plays"), F.max("forecast_plays"), F.count("forecast_plays"))
+    assert totals.first() == (1, 0, 336)
 
 
 def heard_tracks(data_dir, comparison):
@@ -170,7 +173,8 @@ def test_suggestions_are_what_scoring_every_track_would_give(spark, awkward_dir,
         artists = Counter(artist for artist, _ in own)
         moved = sum(artists[source] * share for source, target, share in related if target == track[0])
         reach = recommendations.STAY_CHANCE * artists[track[0]] + (1 - recommendations.STAY_CHANCE) * moved
-        return listeners[track] * max(reach / len(own) / by_artist[track[0]], recommendations.POPULARITY_WEIGHT / listeners.total())
+        floor = recommendations.POPULARITY_WEIGHT / listeners.total()
+        return listeners[track] * max(reach / len(own) / by_artist[track[0]], floor)
 
     rows = rows_of(recommendations.recommend(log, CUT, str(tmp_path), size=3))
 
@@ -185,7 +189,10 @@ def test_vectors_foretell_new_neighbours_of_other_artists(log, data_dir):
     vectors = {(artist, title): vector for artist, title, vector in song_vectors(before(log, "2019-01-01")).collect()}
     sql = """
         SELECT least([artist, song], following), greatest([artist, song], following)
-        FROM (SELECT *, lead([artist, song]) OVER (PARTITION BY userid, sessionid ORDER BY ts) AS following FROM session_plays)
+        FROM (
+            SELECT *, lead([artist, song]) OVER (PARTITION BY userid, sessionid ORDER BY ts) AS following
+            FROM session_plays
+        )
         WHERE following[1] <> artist
         GROUP BY ALL
         HAVING min(start_time) >= '2019-01-01'
@@ -199,10 +206,15 @@ def test_vectors_foretell_new_neighbours_of_other_artists(log, data_dir):
 
 def test_every_song_gets_a_unit_vector_and_its_company_comes_first(spark):
     sessions = {1: "abcabc", 2: "xyzxzy", 3: "q", None: "n"}
-    rows = [play(sessionid=key, iteminsession=n, artist=name, song=name) for key, names in sessions.items() for n, name in enumerate(names)]
+    rows = [
+        play(sessionid=key, iteminsession=n, artist=name, song=name)
+        for key, names in sessions.items()
+        for n, name in enumerate(names)
+    ]
     vectors = song_vectors(frame(spark, "log_records", [*rows, play(song=None)]))
 
-    assert {row.song: np.linalg.norm(row.embedding) for row in vectors.collect()} == pytest.approx(dict.fromkeys("abcxyzqn", 1))
+    lengths = {row.song: np.linalg.norm(row.embedding) for row in vectors.collect()}
+    assert lengths == pytest.approx(dict.fromkeys("abcxyzqn", 1))
     assert {row.song for row in more_like_this(vectors, "a", "a", size=2).collect()} == {"b", "c"}
     with pytest.raises(KeyError):
         more_like_this(vectors, "a", "unheard")

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import accumulate, combinations, product
+from itertools import accumulate, combinations, groupby, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,9 +13,10 @@ from tests.compare import assert_same_rows, final_plan, rows_of, settings
 from tests.samples import local
 from tunemart.operators.cooccurrence import frequent_pairs, frequent_pairs_and_triples
 from tunemart.operators.edit_distance import within_edit_distance
-from tunemart.operators.joins import lookup
+from tunemart.operators.joins import lookup, salted_lookup
 from tunemart.operators.nearest import with_nearest
 from tunemart.operators.ordered import top_per_group, with_next, with_running_total, write_in_order
+from tunemart.operators.periods import value_periods
 from tunemart.operators.quantiles import exact_percentiles
 from tunemart.operators.similarity import band_layout, similar_sets
 
@@ -40,8 +41,36 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_table(spark, how):
         assert "skew=true" in final_plan(joined.groupBy("key").agg(*map(F.max, joined.columns)))
 
 
+def test_salting_spreads_a_third_of_the_rows_and_changes_no_result(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 5000)
+    rows = spark.range(0, 60_000, 1, 6).withColumn("key", key)
+    table = spark.range(2000).select((F.col("id") % 1000).alias("key"), F.col("id").alias("match"))
+    expected = rows_of(rows.join(table, "key", "left").groupBy("key", "match").agg(F.sum("id")))
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, shuffled):
+        joined = salted_lookup(rows, table, ["key"], "id")
+        assert rows_of(joined.groupBy("key", "match").agg(F.sum("id"))) == expected
+        per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 5
+
+
+@pytest.mark.parametrize("width", [1, 7, 1000])
+def test_periods_run_on_across_buckets(spark, draw, width):
+    rows, expected = [], []
+    for key, size in enumerate([1, 2, 15, 150]):
+        series = [(key, at, draw.choice("aaaab"), 1) for at in sorted(draw.sample(range(-50, 150), size))]
+        runs = [list(run) for _, run in groupby(series, key=lambda row: row[2])]
+        ends = [*(run[0][1] for run in runs[1:]), None]
+        rows += series
+        expected += [(key, n + 1, run[0][2], run[0][1], ends[n], len(run)) for n, run in enumerate(runs)]
+
+    instants = local(spark, "key at value amount", rows)
+    assert rows_of(value_periods(instants, "key", "at", "value", "amount", F.floor(F.col("at") / width))) == expected
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark):
-    top = top_per_group(spark.range(0, 1000, 1, 4).withColumn("key", F.col("id") % 2), ["key"], [F.desc("id")], 2, "rank")
+    rows = spark.range(0, 1000, 1, 4).withColumn("key", F.col("id") % 2)
+    top = top_per_group(rows, ["key"], [F.desc("id")], 2, "rank")
     assert "Partial" in final_plan(top)
     assert rows_of(top, "key", "rank", "id") == [(0, 1, 998), (0, 2, 996), (1, 1, 999), (1, 2, 997)]
 
@@ -63,8 +92,9 @@ def test_next_rows_and_running_totals_cross_buckets(spark, draw, width):
 def test_sorted_files_read_in_name_order_give_the_numbered_rows(spark, draw, tmp_path):
     values = [draw.choice([None, draw.randrange(300)]) for _ in range(2000)]
     ordered = sorted(values, key=lambda value: -1 if value is None else value)
+    rows = local(spark, "value", [(value,) for value in values])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = write_in_order(local(spark, "value", [(v,) for v in values]), ["value"], str(tmp_path / "out"), "place")
+        numbered = write_in_order(rows, ["value"], str(tmp_path / "out"), "place")
 
     files = sorted((tmp_path / "out").glob("*.parquet"))
     assert len(files) > 3
@@ -73,7 +103,8 @@ def test_sorted_files_read_in_name_order_give_the_numbered_rows(spark, draw, tmp
 
 
 def test_percentiles_are_exact(spark, draw):
-    groups = {key: sorted(draw.randrange(-40, 400) for _ in range(size)) for key, size in enumerate([1, 2, 100, 101, 900])}
+    sizes = [1, 2, 100, 101, 900]
+    groups = {key: sorted(draw.randrange(-40, 400) for _ in range(size)) for key, size in enumerate(sizes)}
     rows = local(spark, "key value", [(key, value) for key, values in groups.items() for value in values])
     wanted = {"low": 1, "median": 50, "high": 99, "top": 100}
     assert rows_of(exact_percentiles(rows, "key", "value", wanted, cell_width=25)) == [
@@ -90,7 +121,8 @@ def test_the_nearest_candidate_wins_and_ties_go_to_the_smallest_label(spark, dra
         close = [(abs(at - value), label) for other, at, label in candidates if other == key and abs(at - value) <= 2]
         return min(close)[1] if close else None
 
-    found = with_nearest(local(spark, "key value", rows), local(spark, "key value label", candidates), ["key"], "value", "label", 2.0)
+    offers = local(spark, "key value label", candidates)
+    found = with_nearest(local(spark, "key value", rows), offers, ["key"], "value", "label", 2.0)
     assert_same_rows(rows_of(found), [(key, value, nearest(key, value)) for key, value in rows])
 
 
@@ -109,9 +141,8 @@ def test_the_edit_distance_join_misses_no_pair(spark, draw, max_edits):
         return {"".join(draw.choices("ab\U0001f3b5", k=draw.randrange(11))) for _ in range(200)}
 
     typed, titles = words(), words()
-    joined = within_edit_distance(
-        local(spark, "typed", [(w,) for w in typed]), local(spark, "title", [(w,) for w in titles]), [], "typed", "title", max_edits
-    )
+    rows, candidates = local(spark, "typed", [(w,) for w in typed]), local(spark, "title", [(w,) for w in titles])
+    joined = within_edit_distance(rows, candidates, [], "typed", "title", max_edits)
     distances = ((a, b, edit_distance(a, b)) for a, b in product(typed, titles))
     assert set(rows_of(joined, "typed", "title", "distance")) == {pair for pair in distances if pair[2] <= max_edits}
 
@@ -127,7 +158,8 @@ def members_of(spark, baskets, names="basket item"):
 
 @pytest.mark.parametrize(("min_baskets", "tile_size"), [(1, 4), (3, 4), (3, 100), (6, 2)])
 def test_pair_counts_are_exact_with_large_baskets(spark, draw, min_baskets, tile_size):
-    baskets = [draw.sample(range(40), draw.choice([1, 2, 3, 4, 5, 9, 15])) for _ in range(60)] + [range(60), range(5, 50)]
+    baskets = [draw.sample(range(40), draw.choice([1, 2, 3, 4, 5, 9, 15])) for _ in range(60)]
+    baskets += [range(60), range(5, 50)]
     found = frequent_pairs(members_of(spark, baskets), min_baskets, tile_size)
     assert rows_of(found) == frequent_sets(baskets, 2, min_baskets)
 
@@ -154,7 +186,8 @@ def test_similar_sets_are_exact_and_nearly_complete(spark, draw):
         if min(len(one), len(other)) >= 10 and len(one & other) / len(one | other) >= 0.4:
             expected[a, b] = (len(one & other), len(one & other) / len(one | other))
 
-    found = {(a, b): (shared, jaccard) for a, b, shared, jaccard in similar_sets(members_of(spark, sets, "owner item"), 0.4, 10).collect()}
+    pairs = similar_sets(members_of(spark, sets, "owner item"), 0.4, 10)
+    found = {(a, b): (shared, jaccard) for a, b, shared, jaccard in pairs.collect()}
 
     assert found.items() <= expected.items()
     assert len(found) >= 0.97 * len(expected) > 150

@@ -1,5 +1,7 @@
 """Every query that has a plain SQL statement returns exactly that statement's rows."""
 
+from functools import partial
+
 import pytest
 
 from tests.compare import assert_matches_sql, settings
@@ -22,28 +24,31 @@ def check(spark, name, data_dir):
     assert_matches_sql(QUERIES[name](spark, str(data_dir)), plain_sql(QUERIES[name]), data_dir)
 
 
+def check_empty(spark, name, data_dir):
+    if name in EXACT:
+        check(spark, name, data_dir)
+    else:
+        assert QUERIES[name](spark, data_dir).count() == (336 if name == "hourly_play_forecast" else 0)
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
+def test_on_the_sample_tables(spark, data_root, sweep, name):
+    sweep(partial(check, spark, data_dir=data_root / "sf0.01"))[name].result()
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+def test_on_awkward_rows(spark, awkward_dir, sweep, name):
+    sweep(partial(check, spark, data_dir=awkward_dir))[name].result()
 
 
 @pytest.mark.slow
 @pytest.mark.parametrize("name", EXACT)
-def test_on_the_largest_tables_without_broadcasts(spark, data_root, name):
+def test_on_the_largest_tables_without_broadcasts(spark, data_root, sweep, name):
     with settings(spark, AS_IF_LARGE):
-        check(spark, name, data_root / "sf0.1")
+        sweep(partial(check, spark, data_dir=data_root / "sf0.1"))[name].result()
 
 
 @pytest.mark.slow
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, tmp_path, name):
-    data_dir = write_folder(tmp_path)
-    if name in EXACT:
-        check(spark, name, data_dir)
-    else:
-        assert QUERIES[name](spark, data_dir).count() == (336 if name == "hourly_play_forecast" else 0)
+def test_on_empty_tables(spark, tmp_path, sweep, name):
+    sweep(partial(check_empty, spark, data_dir=write_folder(tmp_path)))[name].result()

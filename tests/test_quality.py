@@ -29,7 +29,9 @@ def test_the_gate_names_the_first_check_that_did_not_pass(spark, tables):
         enforce(report)
 
 
-@pytest.mark.parametrize("rule", [Rule("users", "freshness", "level"), Rule("users", "null", "USERID"), Rule("albums", "count")])
+@pytest.mark.parametrize(
+    "rule", [Rule("users", "freshness", "level"), Rule("users", "null", "USERID"), Rule("albums", "count")]
+)
 def test_a_rule_that_cannot_be_run_never_passes(spark, tables, rule):
     with pytest.raises(QualityError, match="invalid"):
         enforce(check_report(rules_frame(spark, [rule]), tables))
@@ -43,7 +45,8 @@ def test_the_gate_lets_a_clean_report_through(spark, tables, rules):
 def test_fact_rows_are_counted_without_being_produced(spark):
     copies = F.explode(F.sequence(F.lit(1), F.lit(100_000)))
     log = frame(spark, "log_records", [play()]).withColumn("copy", copies).drop("copy")
-    songs = frame(spark, "song_records", [song()]).withColumn("copy", copies).withColumn("song_id", F.col("copy").cast("string"))
+    songs = frame(spark, "song_records", [song()]).withColumn("copy", copies)
+    songs = songs.withColumn("song_id", F.col("copy").cast("string"))
 
     report = check_report(rules_frame(spark, [Rule("songplays", "count")]), constraints.checkable_tables(log, songs))
     assert report.first().actual == 10**10

@@ -55,7 +55,8 @@ def test_only_files_under_the_prefix_are_opened(spark, input_dir):
 
 
 def test_the_layout_leaves_out_strays(spark, input_dir):
-    assert {row.raw_text for row in read_regular_texts(spark, input_dir, LOGS).collect()} == {"one", "", "three", "four", "seven"}
+    lines = {row.raw_text for row in read_regular_texts(spark, input_dir, LOGS).collect()}
+    assert lines == {"one", "", "three", "four", "seven"}
 
 
 def test_a_missing_feed_is_an_error_not_an_empty_load(spark, input_dir):
@@ -78,7 +79,8 @@ def test_packing_loses_nothing_and_reads_like_the_loose_files(spark, tmp_path):
     packed = pack_song_files(spark, source, target, replace=True)
 
     assert len(packed.inputFiles()) == 1
-    assert dict(rows_of(packed, "file_path", "body")) == {path: (tmp_path / "loose" / path).read_text() for path in loose}
+    bodies = {path: (tmp_path / "loose" / path).read_text() for path in loose}
+    assert dict(rows_of(packed, "file_path", "body")) == bodies
     assert rows_of(folder_account(packed), "folder", "file_count", "distinct_bodies") == [
         ("song_data", 2, 2),
         ("song_data/A/0", 20, 5),

@@ -65,7 +65,23 @@ def test_replacing_partitions_can_empty_one_and_leaves_the_others_files(spark, t
     assert rows_of(table.read()) == [("b", 11), ("d", 1)]
     assert table.read([(11,)]).inputFiles() == untouched
     assert table.progress() == "mark"
-    assert sorted(Path(folder).name for folder in table.unused_folders()) == ["part=1", "part=__HIVE_DEFAULT_PARTITION__"]
+    unused = sorted(Path(folder).name for folder in table.unused_folders())
+    assert unused == ["part=1", "part=__HIVE_DEFAULT_PARTITION__"]
+
+
+def test_a_reader_sees_the_loads_of_another_writer(spark, table):
+    writer = Table(spark, table.path, SCHEMA, ("part",))
+    for name in "de":
+        writer.append(local(spark, "name part", [(name, 1)]), name)
+    assert rows_of(table.read([(1,)]), "name") == [("a",), ("d",), ("e",)]
+
+
+def test_only_the_newest_load_ids_are_remembered(spark, table, monkeypatch):
+    monkeypatch.setattr("tunemart.storage.table.REMEMBERED_LOADS", 2)
+    for name in "def":
+        table.append(local(spark, "name part", [(name, 1)]), name)
+    assert [table.has_load(name) for name in "def"] == [False, True, True]
+    assert table.read().count() == 6
 
 
 def test_rows_with_a_reason_become_rejects(spark, table):

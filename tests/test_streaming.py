@@ -16,6 +16,7 @@ from tunemart.sources.raw_files import stream_texts
 from tunemart.storage import files
 from tunemart.streaming import queries
 from tunemart.streaming.loading import LiveSongplays, LiveUsers, LogIngest
+from tunemart.streaming.monitor import DeliveryMonitor
 from tunemart.streaming.spells import ListeningSpells
 from tunemart.streaming.upgrades import PlaysAfterUpgrade
 from tunemart.streaming.windows import HourlyPlays, TrendingSongs
@@ -28,6 +29,7 @@ JOBS = {
     TrendingSongs: queries.stream_trending_songs,
     ListeningSpells: queries.stream_listening_sessions,
     PlaysAfterUpgrade: queries.stream_plays_after_upgrade,
+    DeliveryMonitor: queries.stream_delivery_monitor,
 }
 
 
@@ -78,7 +80,8 @@ def test_cuts_disorder_and_a_crash_within_a_batch_change_nothing(spark, awkward_
 
 def test_a_late_play_joins_two_spells_across_a_week_boundary(spark, landing, tmp_path):
     job = ListeningSpells(spark, str(tmp_path / "job"))
-    assert job.catch_up(landing.deliver([play(ts=at("2018-11-04 23:20")), play(ts=at("2018-11-05 00:20"))])).count() == 2
+    an_hour_apart = [play(ts=at("2018-11-04 23:20")), play(ts=at("2018-11-05 00:20"))]
+    assert job.catch_up(landing.deliver(an_hour_apart)).count() == 2
     landing.deliver([play(page="Home")])
     assert rows_of(job.catch_up(landing.deliver([play(ts=at("2018-11-04 23:50"), length=-1.0)]))) == [
         (1, datetime(2018, 11, 4, 23, 20), datetime(2018, 11, 5, 0, 20), 3, 437.0)
@@ -114,7 +117,8 @@ def test_an_upgrade_and_its_plays_may_arrive_in_either_order(spark, landing, tmp
 def test_loose_log_files_are_ingested_as_they_land(spark, tmp_path):
     job = LogIngest(spark, str(tmp_path / "job"))
     # The line that is not JSON is made up for the test.
-    for delivery in ({"log_data/2018/11/a.json": [log_line(), "", "oops", log_line()]}, {"log_data/2018/12/b.json": [log_line()]}):
+    november = {"log_data/2018/11/a.json": [log_line(), "", "oops", log_line()]}
+    for delivery in (november, {"log_data/2018/12/b.json": [log_line()]}):
         job.catch_up(stream_texts(spark, write_files(tmp_path / "raw", delivery), LOGS))
 
     assert rows_of(job.staging.read(), "file_path", "line_no") == [

@@ -36,7 +36,8 @@ def test_only_months_that_gain_a_play_are_rewritten(spark, tmp_path):
         return {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
 
     plays = MonthlyPlays(spark, str(tmp_path / "plays"))
-    assert plays.load(frame(spark, "log_records", [play(ts=OCTOBER, userid=None), play(), play(ts=None)])) == [201810, 201811]
+    delivery = frame(spark, "log_records", [play(ts=OCTOBER, userid=None), play(), play(ts=None)])
+    assert plays.load(delivery) == [201810, 201811]
     first = files()
 
     delivery = frame(spark, "log_records", [play(ts=OCTOBER, userid=None), play(userid=2), play(ts=at("2019-01-01"))])
@@ -92,4 +93,5 @@ def test_an_older_song_version_never_replaces_a_newer_one(spark, tmp_path):
     catalog.merge_records(frame(spark, "song_records", [song(title="Outdated", arrived_at=FIRST_RUN)]))
 
     assert rows_of(catalog.read(), "song_id", "title", "outcome") == [("SO1", "Low Tide", "kept")]
-    assert rows_of(catalog.set_aside.read(), "file_path", "reason") == [(None, "missing_song_id"), ("cut.json", "not_object")]
+    set_aside = rows_of(catalog.set_aside.read(), "file_path", "reason")
+    assert set_aside == [(None, "missing_song_id"), ("cut.json", "not_object")]

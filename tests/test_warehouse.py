@@ -5,7 +5,7 @@ import pytest
 from tests.compare import rows_of
 from tests.samples import NOON, local, log_line, song_body, write_files
 from tunemart.plans import star
-from tunemart.plans.staging import UnreadableInputError, stage_whole_files
+from tunemart.plans.staging import UnreadableInputError, replay_rejects, stage_whole_files
 from tunemart.plans.warehouse import Retries, Warehouse, run_warehouse_job
 from tunemart.quality.rules import QualityError, Rule
 from tunemart.schemas import LOG_FIELDS
@@ -56,7 +56,8 @@ def test_a_run_keeps_every_rejected_row_with_its_reason(spark, input_dir, tmp_pa
     assert rows_of(warehouse.table("songs").rejected(), "title", "reason") == [("Low Tide", "missing_songid")]
 
     warehouse.register_views("wh_")
-    assert rows_of(spark.sql("SELECT DISTINCT month, weekday FROM wh_songplays JOIN wh_time USING (start_time)")) == [("11", "4")]
+    calendar = spark.sql("SELECT DISTINCT month, weekday FROM wh_songplays JOIN wh_time USING (start_time)")
+    assert rows_of(calendar) == [("11", "4")]
 
 
 def test_a_step_is_retried_three_times_and_a_stopped_run_resumes(spark, input_dir, warehouse, monkeypatch):
@@ -78,8 +79,9 @@ def test_a_step_is_retried_three_times_and_a_stopped_run_resumes(spark, input_di
     assert {name: warehouse.read(name).inputFiles() for name in finished} == finished
     assert rows_of(warehouse.account()) == ACCOUNT
 
+    checks = [Rule("songplays", "null", "songid")]
     with pytest.raises(QualityError, match=r"songplays\.songid.*found 2, expected 0"):
-        run_warehouse_job(spark, input_dir, warehouse.root, "second", checks=[Rule("songplays", "null", "songid")], retries=AT_ONCE)
+        run_warehouse_job(spark, input_dir, warehouse.root, "second", checks=checks, retries=AT_ONCE)
     assert warehouse.read("songplays").inputFiles() != finished["songplays"]
     assert rows_of(warehouse.account()) == ACCOUNT
 
@@ -105,7 +107,8 @@ def test_staging_a_prefix_leaves_nothing_of_the_run_before(input_dir, warehouse)
 def test_paths_fill_the_columns_by_position(input_dir, warehouse):
     paths = ["$['song']", "$['status']", "$['firstname']", "gender", "$['level']", "$['lastName']", "$['sessionId']"]
     warehouse.stage_events(input_dir, "log_data/2018/12/", keys_by_position(paths, LOG_FIELDS))
-    assert rows_of(warehouse.read("staging_events"), *LOG_FIELDS) == [("Low Tide", "200", None, None, None, "Moss", 10, *[None] * 11)]
+    staged = rows_of(warehouse.read("staging_events"), *LOG_FIELDS)
+    assert staged == [("Low Tide", "200", None, None, None, "Moss", 10, *[None] * 11)]
 
 
 def test_load_modes(spark, warehouse):
@@ -133,3 +136,17 @@ def test_an_all_or_nothing_load_leaves_the_table_unchanged(spark, input_dir, war
     with pytest.raises(UnreadableInputError, match=r"line 3 of log_data/2018/12/bad\.json"):
         stage_whole_files(table, read_texts(spark, input_dir, LOGS), LOGS, all_or_nothing=True)
     assert table.read().inputFiles() == stored
+
+
+def test_a_replay_unquotes_numbers_clears_misfits_and_counts_once(warehouse, tmp_path):
+    # The faulty lines are made up for the test.
+    lines = [log_line(), log_line(status="404", length="NaN"), log_line(song="x" * 257, status=1.5), '{"song": "cut']
+    warehouse.stage_events(write_files(tmp_path / "raw", {"log_data/a.json": lines}))
+    table = warehouse.table("staging_events")
+
+    replay_rejects(table, LOGS, "replay")
+    replayed = replay_rejects(table, LOGS, "replay")
+
+    assert rows_of(replayed, "song", "status", "length") == [(None, None, 218), ("Low Tide", 404, None)]
+    assert rows_of(table.read(), "line_no") == [(1,), (2,), (3,)]
+    assert rows_of(table.rejected(), "line_no", "raw_text") == list(enumerate(lines, start=1))[1:]

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunemart.analytics import affinity, audience, charts, engagement, sequences, sessions, sketches, traffic
+from tunemart.analytics import affinity, audience, charts, engagement, payouts, sequences, sessions, sketches, traffic
+from tunemart.plans.user_updates import level_history
 from tunemart.sources.deliveries import read_log, read_songs
 from tunemart.storage.scratch import scratch_folder
 from tunemart.storage.table import store
@@ -83,6 +84,16 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.subscription_funnel(read_log(spark, data_dir))
 
 
+def subscription_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's upgrades and downgrades, and the paying users that they leave at its end."""
+    return engagement.subscriber_movements(level_history(read_log(spark, data_dir)))
+
+
+def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's monthly share of subscription revenue, by plays and by listeners."""
+    return payouts.payout_shares(read_log(spark, data_dir))
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session, with its span, plays, errors, and entry and exit pages."""
     return sessions.summaries(read_log(spark, data_dir))

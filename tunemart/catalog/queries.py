@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.catalog import artists, matching
-from tunemart.catalog.songs import SongCatalog
+from tunemart.catalog.songs import SongCatalog, version_history
 from tunemart.sources.deliveries import read_log, read_songs
 from tunemart.sources.feeds import SONGS
 from tunemart.sources.raw_files import read_texts
@@ -19,6 +19,11 @@ def songs_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read()
 
 
+def songs_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slowly changing song dimension: each song's corrections, and when each version was current."""
+    return store(version_history(read_songs(spark, data_dir)), scratch_folder(spark, "versions"))
+
+
 def artists_one_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored artist dimension with one best row per artist id."""
     return store(artists.best_rows(read_songs(spark, data_dir)), scratch_folder(spark, "artists"))

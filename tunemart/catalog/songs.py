@@ -1,8 +1,9 @@
-"""The song catalog: one row per song id, holding its newest version."""
+"""The song catalog: the newest version of each song id, and the history of its corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemart.operators.periods import value_periods
 from tunemart.operators.records import having, missing_field_reason
 from tunemart.schemas import DOUBLE, INT, SONG_FIELDS, TEXT, TIME, columns
 from tunemart.session import run_together
@@ -64,6 +65,22 @@ class SongCatalog:
         )
 
 
+def version_history(songs: DataFrame) -> DataFrame:
+    """The periods in which each song id had one set of details, to read a past report as it was made.
+
+    Where the records of one delivery disagree the greatest details count, as they do in the catalog.
+    ``records`` counts the delivered rows of a period, repeats included.
+    """
+    deliveries = (
+        having(songs, "song_id")
+        .groupBy("song_id", "arrived_at")
+        .agg(F.max(F.struct(*_DETAILS)).alias("details"), F.count("*").alias("records"))
+    )
+    periods = value_periods(deliveries, "song_id", "arrived_at", "details", "records", F.col("arrived_at").cast("date"))
+    is_current = F.isnull("valid_to").alias("is_current")
+    return periods.select("song_id", "version", "details.*", "valid_from", "valid_to", is_current, "records")
+
+
 def _judged(records: DataFrame) -> DataFrame:
     judged = records.withColumn("reason", F.coalesce("reason", missing_field_reason("song_id")))
     return only_if_rejected(judged, "raw_text")

@@ -1,28 +1,37 @@
-"""The command line. Spark itself is configured as usual, through ``spark-submit`` or ``spark-defaults.conf``."""
+"""The command line. Master, memory and credentials are set as usual, through ``spark-submit``."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tunemart.catalog.songs import SongCatalog
+from tunemart.learning.forecast import forecast_hourly_plays
+from tunemart.learning.propensity import predict_churn, predict_upgrades
+from tunemart.learning.recommendations import recommend
+from tunemart.learning.segments import segment_listeners
 from tunemart.plans import lake
-from tunemart.plans.warehouse import Retries, run_warehouse_job
+from tunemart.plans.fact_updates import MergedFact, MonthlyPlays
+from tunemart.plans.user_updates import CurrentUsers
+from tunemart.plans.warehouse import FINAL_CHECKS, LOAD_MODES, Retries, Warehouse, run_warehouse_job
+from tunemart.quality.gate import DailyGate
+from tunemart.quality.rules import rules_from_file
 from tunemart.registry import all_queries
 from tunemart.schemas import LOG_FIELDS
 from tunemart.session import build_session
-from tunemart.sources.deliveries import read_songs, stream_table
+from tunemart.sources.deliveries import read_log, read_songs, stream_table
 from tunemart.sources.feeds import LOGS, SONGS
 from tunemart.sources.json_paths import keys_by_position, paths_from_file
 from tunemart.sources.packing import pack_song_files
-from tunemart.sources.raw_files import fill_key, stream_texts
+from tunemart.sources.raw_files import fill_key, read_texts, stream_texts
 from tunemart.streaming.loading import LiveSongplays, LiveUsers, LogIngest
+from tunemart.streaming.monitor import DeliveryMonitor
 from tunemart.streaming.spells import ListeningSpells
 from tunemart.streaming.upgrades import PlaysAfterUpgrade
 from tunemart.streaming.windows import HourlyPlays, TrendingSongs
 
-LAKE_JOBS = {"all": lake.run_lake_job, "songs": lake.run_song_job, "logs": lake.run_log_job}
 STREAM_JOBS = {
     "ingest": LogIngest,
     "songplays": LiveSongplays,
@@ -31,6 +40,15 @@ STREAM_JOBS = {
     "trending": TrendingSongs,
     "spells": ListeningSpells,
     "upgrades": PlaysAfterUpgrade,
+    "monitor": DeliveryMonitor,
+}
+UPDATE_JOBS = ("fact", "months", "users", "catalog", "gate")
+MODELS = {
+    "recommendations": recommend,
+    "forecast": forecast_hourly_plays,
+    "churn": lambda log, cut, folder: predict_churn(log, cut.date(), folder),
+    "upgrades": lambda log, cut, folder: predict_upgrades(log, cut.date(), folder),
+    "segments": lambda log, cut, folder: segment_listeners(log, folder),
 }
 
 
@@ -43,33 +61,64 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tunemart").setLevel(logging.INFO)
-    options.run(build_session(f"tunemart-{options.command}"), options)
+    options.run(build_session(f"tunemart-{options.command}", dict(options.conf)), options)
+
+
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    _deliver(all_queries()[options.name](spark, options.input), options.output)
 
 
 def _run_lake(spark: SparkSession, options: argparse.Namespace) -> None:
-    built = LAKE_JOBS[options.part](spark, options.input, options.output, options.replace)
-    if options.part == "all":
-        built.account().show()
+    arguments = (spark, options.input, options.output, options.replace)
+    if options.part == "logs":
+        lake.run_log_job(*arguments)
+    elif options.part == "songs":
+        lake.run_song_job(*arguments, options.artist_folders)
+    else:
+        lake.run_lake_job(*arguments, options.artist_folders).account().show()
 
 
 def _run_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
-    run_time = options.run_time or datetime.now(UTC)
-    if run_time.tzinfo:
-        run_time = run_time.astimezone(UTC)
     paths_file = options.json_paths
     warehouse = run_warehouse_job(
         spark,
         options.input,
         options.output,
-        run_id=f"{run_time:%Y-%m-%dT%H:%M:%S}",
-        log_prefix=fill_key(options.log_prefix, run_time),
-        song_prefix=fill_key(options.song_prefix, run_time),
+        run_id=f"{options.run_time:%Y-%m-%dT%H:%M:%S}",
+        log_prefix=fill_key(options.log_prefix, options.run_time),
+        song_prefix=fill_key(options.song_prefix, options.run_time),
         log_mapping=keys_by_position(paths_from_file(spark, paths_file), LOG_FIELDS) if paths_file else None,
+        checks=rules_from_file(spark, options.checks) if options.checks else FINAL_CHECKS,
         retries=Retries(options.retries, options.retry_delay),
     )
     warehouse.account().show()
 
 
+def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.into:
+        warehouse.load_select(options.into, options.select, options.mode)
+    else:
+        warehouse.register_views()
+        _deliver(spark.sql(options.select), options.output)
+
+
+def _run_update(spark: SparkSession, options: argparse.Namespace) -> None:
+    source, target = options.input, options.output
+    match options.job:
+        case "fact":
+            MergedFact(spark, target).merge(read_log(spark, source), read_songs(spark, source), options.until)
+        case "months":
+            print("rewritten months:", MonthlyPlays(spark, target).load(read_log(spark, source)))
+        case "users":
+            CurrentUsers(spark, target).merge(read_log(spark, source))
+        case "catalog":
+            SongCatalog(spark, target).merge_files(read_texts(spark, source, SONGS))
+        case "gate":
+            audit = DailyGate(spark, target, options.allowed_share).run(read_log(spark, source))
+            audit.orderBy("status", "batch_date").show()
+
+
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     catalog = [read_songs(spark, options.input)] if options.job == "songplays" else []
     job = STREAM_JOBS[options.job](spark, options.output, *catalog)
@@ -80,53 +129,88 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job.start(source, options.every).awaitTermination()
 
 
+def _run_train(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = MODELS[options.model](read_log(spark, options.input), options.cut, options.output)
+    _deliver(result, f"{options.output}/result")
+
+
 def _run_pack(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"packed {pack_song_files(spark, options.input, options.output, options.replace).count()} song files")
 
 
-def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](spark, options.input)
-    if options.output:
-        result.write.parquet(options.output)
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
 
+def _utc(text: str) -> datetime:
+    """An ISO time, or 'now', as a naive UTC datetime. A time without an offset is taken as UTC."""
+    moment = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tunemart", description="Load, check and analyse music streaming logs.")
     commands = parser.add_subparsers(dest="command", required=True)
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("input", help="the folder of raw files or Parquet tables")
-    folders.add_argument("output", help="the folder to write to")
-
     commands.add_parser("list", help="list the ready-made queries")
-
-    command = commands.add_parser("query", help="run a ready-made query")
-    command.add_argument("name", choices=all_queries(), metavar="name", help="as shown by 'list'")
-    command.add_argument("input", help="the folder of Parquet tables")
-    command.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
-    command.set_defaults(run=_run_query)
-
-    command = commands.add_parser("lake", parents=[folders], help="build the lake's Parquet star tables")
-    command.add_argument("--part", choices=LAKE_JOBS, default="all", help="which tables to build")
-    command.add_argument("--replace", action="store_true", help="replace existing tables")
-    command.set_defaults(run=_run_lake)
-
-    command = commands.add_parser("warehouse", parents=[folders], help="stage, load and check the warehouse")
-    command.add_argument("--run-time", type=datetime.fromisoformat, help="the run's time; repeat it to resume a run")
-    command.add_argument("--log-prefix", default=LOGS.prefix, help="a key template such as log_data/{year}/{month}/")
-    command.add_argument("--song-prefix", default=SONGS.prefix, help="a key template such as song_data/A/")
-    command.add_argument("--json-paths", help="a JSONPaths file that maps log keys to columns by position")
-    command.add_argument("--retries", type=int, default=Retries.times, help="further tries of a failed step")
-    command.add_argument("--retry-delay", type=float, default=Retries.delay_seconds, help="seconds between tries")
-    command.set_defaults(run=_run_warehouse)
-
-    command = commands.add_parser("stream", parents=[folders], help="run or resume a streaming job")
-    command.add_argument("--job", choices=STREAM_JOBS, required=True)
-    command.add_argument("--every", help="keep running, with a batch this often ('5 minutes'); else stop when caught up")
-    command.set_defaults(run=_run_stream)
-
-    command = commands.add_parser("pack", parents=[folders], help="pack the song files into a few large files")
-    command.add_argument("--replace", action="store_true", help="replace an existing packed table")
-    command.set_defaults(run=_run_pack)
+    whole_result = "a new folder for the whole result; without it the first rows are shown"
+
+    def command(name: str, run: Callable, summary: str, folders: bool = True) -> Callable:
+        """Add a command, and return the function that adds its own arguments."""
+        added = commands.add_parser(name, help=summary, description=summary)
+        added.set_defaults(run=run)
+        added.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as key=value")
+        if folders:
+            added.add_argument("input", help="the folder of raw files or Parquet tables")
+            added.add_argument("output", help="the folder to write to")
+        return added.add_argument
+
+    add = command("query", _run_query, "run a ready-made query", folders=False)
+    add("name", choices=all_queries(), metavar="name", help="as shown by 'list'")
+    add("input", help="the folder of Parquet tables")
+    add("--output", help=whole_result)
+
+    add = command("lake", _run_lake, "build the lake's Parquet star tables")
+    add("--part", choices=("all", "songs", "logs"), default="all", help="which tables to build")
+    add("--replace", action="store_true", help="replace existing tables")
+    add("--no-artist-folders", dest="artist_folders", action="store_false", help="partition songs by year alone")
+
+    add = command("warehouse", _run_warehouse, "stage, load and check the warehouse")
+    add("--run-time", type=_utc, default="now", help="the run's time; repeat it to resume a run")
+    add("--log-prefix", default=LOGS.prefix, help="a key template such as log_data/{year}/{month}/")
+    add("--song-prefix", default=SONGS.prefix, help="a key template such as song_data/A/")
+    add("--json-paths", help="a JSONPaths file that maps log keys to columns by position")
+    add("--checks", help="a JSON file of the null and count checks that end the run")
+    add("--retries", type=int, default=Retries.times, help="further tries of a failed step")
+    add("--retry-delay", type=float, default=Retries.delay_seconds, help="seconds between tries")
+
+    add = command("sql", _run_sql, "query the warehouse, or load one of its star tables from a query", folders=False)
+    add("warehouse", help="the warehouse's folder")
+    add("select", help="a Spark SQL query over the warehouse's tables")
+    add("--into", choices=lake.STAR_KEYS, help="the table to load, by column position")
+    add("--mode", choices=LOAD_MODES, default="truncate", help="whether the load replaces rows or adds them")
+    add("--output", help=whole_result)
+
+    add = command("update", _run_update, "apply deliveries to a stored table without reloading it")
+    add("--job", choices=UPDATE_JOBS, required=True)
+    add("--until", type=_utc, help="for 'fact': the last arrival to merge; by default the newest that has landed")
+    add("--allowed-share", type=float, default=0.01, help="for 'gate': the share of plays that may lack a user")
+
+    add = command("stream", _run_stream, "run or resume a streaming job")
+    add("--job", choices=STREAM_JOBS, required=True)
+    add("--every", help="keep running, with a batch this often ('5 minutes'); else stop when caught up")
+
+    add = command("train", _run_train, "train a model into a new folder, with its result and its scorecard")
+    add("--model", choices=MODELS, required=True)
+    add("--cut", type=_utc, default="now", help="earlier events train the model, and later ones judge it")
+
+    add = command("pack", _run_pack, "pack the song files into a few large files")
+    add("--replace", action="store_true", help="replace an existing packed table")
     return parser

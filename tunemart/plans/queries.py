@@ -15,7 +15,7 @@ from tunemart.operators.ordered import write_in_order
 from tunemart.operators.records import distinct_plays, distinct_songs, is_play, play_rows
 from tunemart.plans import lake, star
 from tunemart.plans.fact_updates import BackfilledFact, MergedFact, MonthlyPlays
-from tunemart.plans.staging import quarantine, stage_whole_files
+from tunemart.plans.staging import quarantine, replay_rejects, stage_whole_files
 from tunemart.plans.user_updates import CurrentUsers, level_history
 from tunemart.plans.warehouse import Retries, Warehouse, run_warehouse_job
 from tunemart.schemas import LOG_FIELDS, SONG_FIELDS
@@ -50,6 +50,13 @@ def lake_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read("time")
 
 
+def lake_users_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake's users table, with the user's details as they stood at each distinct play."""
+    target = lake.Lake(spark, scratch_folder(spark, "lake"))
+    target.write({"users": lake.user_rows(distinct_plays(read_log(spark, data_dir), *star.USER_FIELDS))})
+    return target.read("users")
+
+
 def songs_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs, exported in one global order by year and artist and numbered in that order."""
     songs = distinct_songs(read_songs(spark, data_dir)).select(*lake.TABLES["songs"].schema.names)
@@ -104,6 +111,13 @@ def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine(spark, data_dir, scratch_folder(spark, "quarantine"))
 
 
+def replay_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the raw log lines, repair and replay the rejected ones, and return the rows that this adds."""
+    warehouse = _new_warehouse(spark)
+    warehouse.stage_events(data_dir)
+    return replay_rejects(warehouse.table("staging_events"), LOGS, "replay")
+
+
 def load_songplays_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's fact: plays with a hash key, matched to songs on whole seconds."""
     warehouse = _new_warehouse(spark)

@@ -12,6 +12,7 @@ from tunemart.schemas import DOUBLE, WHOLE
 from tunemart.sources.feeds import FEEDS, Feed
 from tunemart.sources.json_records import only_if_rejected, parse_records, reject_long_texts
 from tunemart.sources.raw_files import PLACE, read_texts
+from tunemart.sources.repair import repaired_texts
 from tunemart.storage.parquet import sized_for_writing
 from tunemart.storage.scratch import materialize
 from tunemart.storage.table import REJECT_COLUMNS, Table, store
@@ -65,6 +66,17 @@ def stage_whole_files(table: Table, texts: DataFrame, feed: Feed, all_or_nothing
     )
 
 
+def replay_rejects(table: Table, feed: Feed, load_id: str, mapping: Mapping[str, str] | None = None) -> DataFrame:
+    """Repair a staging table's rejected texts where possible and add their records to it. Returns those rows.
+
+    The rejects stay as they are, as the record of what was changed. A repeated ``load_id`` adds nothing.
+    """
+    texts = repaired_texts(table.rejected().select(*PLACE.names, "raw_text"), feed)
+    records = only_if_rejected(parse_records(texts, feed), "raw_text")
+    table.append(_staged(records, table, feed, mapping), load_id)
+    return table.read_load(load_id)
+
+
 def quarantine(spark: SparkSession, input_dir: str, path: str) -> DataFrame:
     """Store every text of both feeds that staging would refuse, with its source, place and reason."""
     refused = {

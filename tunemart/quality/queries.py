@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.functions.clock import time_literal
+from tunemart.operators.joins import stack
 from tunemart.operators.records import delivery_counts
 from tunemart.quality import constraints, delivery
 from tunemart.quality.gate import DailyGate
+from tunemart.quality.profile import column_profile
 from tunemart.quality.reconcile import fact_differences
 from tunemart.quality.rules import check_report
 from tunemart.sources.deliveries import read_log, read_songs, read_table
@@ -21,6 +23,12 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_report(read_table(spark, data_dir, "check_rules"), tables)
 
 
+def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls, distinct values, skew and width of every field of the typed deliveries."""
+    tables = {name: read_table(spark, data_dir, name).drop("arrived_at") for name in ("log_records", "song_records")}
+    return stack({name: column_profile(rows) for name, rows in tables.items()}, "table_name")
+
+
 def not_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that would break each of the warehouse's seven NOT NULL declarations."""
     return constraints.not_null_violations(read_log(spark, data_dir), read_songs(spark, data_dir))

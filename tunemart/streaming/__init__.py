@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current from the live log.
 
 Records can come weeks late, or even before their own time, and copies can follow at any distance.
-A watermark would drop some of them, and operator state without one would grow for ever. So these
-jobs hold no state in the stream. What they must remember lies in Parquet tables by event date, and
-each batch reads and rewrites only the dates that it touches.
+A watermark would drop some of them, and state per record without one would grow for ever. So what
+these jobs must remember of records and users lies in Parquet tables, mostly by event date, and each
+batch reads and rewrites only the partitions that it touches.
 """

@@ -13,13 +13,15 @@ class StreamJob(ABC):
     id of every table the batch writes, so whatever it had already committed is not applied again.
     """
 
+    OUTPUT_MODE = "append"
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
 
     @abstractmethod
     def select(self, source: DataFrame) -> DataFrame:
-        """The rows and columns of the source that the job needs. This part is pushed into the scan."""
+        """The streaming part of the job. Its filters and its choice of columns are pushed into the scan."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, load_id: str) -> None:
@@ -35,6 +37,7 @@ class StreamJob(ABC):
         return (
             self.select(source)
             .writeStream.foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
+            .outputMode(self.OUTPUT_MODE)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
             .start()

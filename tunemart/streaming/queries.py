@@ -7,6 +7,7 @@ from tunemart.sources.feeds import LOGS
 from tunemart.sources.raw_files import stream_texts
 from tunemart.storage.scratch import scratch_folder
 from tunemart.streaming.loading import LiveSongplays, LiveUsers, LogIngest
+from tunemart.streaming.monitor import DeliveryMonitor
 from tunemart.streaming.spells import ListeningSpells
 from tunemart.streaming.upgrades import PlaysAfterUpgrade
 from tunemart.streaming.windows import HourlyPlays, TrendingSongs
@@ -48,5 +49,10 @@ def stream_plays_after_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     return PlaysAfterUpgrade(spark, scratch_folder(spark, "upgrades")).catch_up(_live_log(spark, data_dir))
 
 
+def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows, unloadable plays and late rows of each hourly delivery."""
+    return DeliveryMonitor(spark, scratch_folder(spark, "monitor")).catch_up(_live_log(spark, data_dir))
+
+
 def _live_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "log_records")
