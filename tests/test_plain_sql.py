@@ -41,6 +41,12 @@ def test_on_awkward_rows(spark, awkward_dir, sweep, name):
     sweep(partial(check, spark, data_dir=awkward_dir))[name].result()
 
 
+@pytest.mark.parametrize("name", EXACT)
+def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, sweep, name):
+    with settings(spark, AS_IF_LARGE):
+        sweep(partial(check, spark, data_dir=awkward_dir))[name].result()
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("name", EXACT)
 def test_on_the_largest_tables_without_broadcasts(spark, data_root, sweep, name):

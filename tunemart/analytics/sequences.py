@@ -1,5 +1,7 @@
 """What follows what within a session: skips, song-to-song transitions and the flow between artists."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,22 +9,24 @@ from tunemart.functions.clock import HOUR_MS, SECOND_MS
 from tunemart.functions.numbers import floor_to
 from tunemart.operators.ordered import top_per_group, with_next
 from tunemart.operators.pagerank import pagerank
-from tunemart.operators.records import SESSION, TRACK, distinct_plays, having
+from tunemart.operators.records import SESSION, TRACK, distinct_plays, having, play_rows
 from tunemart.storage.scratch import materialize
 
 
 def consecutive_plays(log: DataFrame, *fields: str) -> DataFrame:
-    """Each play of a session with the given fields, and the time and fields of the ``next`` play.
+    """The plays of each session that have the given fields, each with those of the ``next`` play.
 
-    Plays are ordered by time, then item number, then the fields. Long sessions are split by hour.
+    This serves questions about changes from play to play. Plays that agree in time, item number and
+    the fields make no change, so they count once, and the rest of the record is never read.
     """
-    plays = distinct_plays(log, "iteminsession", *fields, required=(*SESSION, "ts"))
-    return with_next(plays, SESSION, ["ts", "iteminsession", *fields], floor_to("ts", HOUR_MS), ["ts", *fields])
+    plays = play_rows(log, *SESSION, "ts", *fields).select(*SESSION, "ts", "iteminsession", *fields)
+    return _with_next_play(plays.distinct(), fields, fields)
 
 
 def skip_rates(log: DataFrame) -> DataFrame:
     """How often each song is followed by another play before half of its length has passed."""
-    judged = having(consecutive_plays(log, *TRACK, "length"), *TRACK, "next").where(F.col("length") > 0)
+    plays = distinct_plays(log, "iteminsession", *TRACK, "length", required=(*SESSION, "ts"))
+    judged = having(_with_next_play(plays, (*TRACK, "length"), ["ts"]), *TRACK, "next").where(F.col("length") > 0)
     skipped = F.col("next.ts") - F.col("ts") < F.col("length") * (SECOND_MS / 2)
     return (
         judged.groupBy(*TRACK)
@@ -35,7 +39,7 @@ def transition_counts(log: DataFrame) -> DataFrame:
     """How often each track is directly followed by each other track."""
     changes = (F.col("next.artist") != F.col("artist")) | (F.col("next.song") != F.col("song"))
     return (
-        consecutive_plays(having(log, *TRACK), *TRACK)
+        consecutive_plays(log, *TRACK)
         .where(changes)
         .groupBy(*TRACK, F.col("next.artist").alias("next_artist"), F.col("next.song").alias("next_song"))
         .agg(F.count("*").alias("transitions"))
@@ -58,8 +62,13 @@ def artist_flow(log: DataFrame) -> DataFrame:
     # A play that leads to no other artist has a null target, which keeps its artist in the graph.
     target = F.nullif(F.col("next.artist"), F.col("artist"))
     moves = (
-        consecutive_plays(having(log, "artist"), "artist")
+        consecutive_plays(log, "artist")
         .groupBy(F.col("artist").alias("source"), target.alias("target"))
         .agg(F.count(target).alias("weight"))
     )
     return pagerank(moves).withColumnRenamed("node", "artist")
+
+
+def _with_next_play(plays: DataFrame, tie_breaks: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Plays follow each other by time, then item number. Long sessions are split by hour."""
+    return with_next(plays, SESSION, ["ts", "iteminsession", *tie_breaks], floor_to("ts", HOUR_MS), fields)

@@ -8,10 +8,10 @@ needs no vocabulary or model in one machine's memory, and it covers songs that w
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.analytics.sequences import transition_counts
+from tunemart.analytics.sequences import consecutive_plays
 from tunemart.operators.joins import lookup
 from tunemart.operators.records import TRACK, play_rows
 from tunemart.session import run_together
@@ -20,26 +20,27 @@ from tunemart.storage.scratch import materialize
 # How much of its own vector a song keeps in each step, against a total of 1 for its neighbours.
 _OWN_WEIGHT = 0.25
 
-_NEIGHBOUR = ("next_artist", "next_song")
-
 
 def song_vectors(log: DataFrame, dimensions: int = 32, steps: int = 6) -> DataFrame:
     """Each played ``artist`` and ``song`` with an ``embedding`` of length 1, so that dot products are cosines."""
+    # Songs travel as a 64-bit hash. Should two ever share one, they would only share a vector.
+    plays = play_rows(log, *TRACK).withColumn("track", F.xxhash64(*TRACK))
     tracks, links = run_together(
         log.sparkSession,
-        lambda: materialize(play_rows(log, *TRACK).select(*TRACK).distinct()),
-        lambda: materialize(_links(log)),
+        lambda: materialize(plays.select("track", *TRACK).distinct().withColumn("signature", _signature(dimensions))),
+        lambda: materialize(_links(plays)),
     )
-    weights = materialize(_neighbour_weights(links).union(tracks.select(*TRACK, *TRACK, F.lit(_OWN_WEIGHT))))
+    weights = materialize(_neighbour_weights(links).union(tracks.select("track", "track", F.lit(_OWN_WEIGHT))))
 
     # A column per axis keeps the sums in generated code, which functions over arrays are not.
     axes = [f"x{index}" for index in range(dimensions)]
     totals = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
-    vectors = _normalised(_signatures(tracks, axes), axes)
+    signatures = tracks.selectExpr("track", *(f"signature[{index}] AS {axis}" for index, axis in enumerate(axes)))
+    vectors = _normalised(signatures, axes)
     for _ in range(steps):
-        received = lookup(weights, vectors.toDF(*_NEIGHBOUR, *axes).hint("shuffle_hash"), _NEIGHBOUR, "inner")
-        vectors = _normalised(received.groupBy(*TRACK).agg(*totals), axes)
-    return vectors.select(*TRACK, F.array(*axes).alias("embedding"))
+        received = lookup(weights, vectors.withColumnRenamed("track", "neighbour"), ["neighbour"], "inner")
+        vectors = materialize(_normalised(received.groupBy("track").agg(*totals), axes))
+    return tracks.join(vectors, "track").select(*TRACK, F.array(*axes).alias("embedding"))
 
 
 def more_like_this(vectors: DataFrame, artist: str, song: str, size: int = 10) -> DataFrame:
@@ -53,29 +54,31 @@ def more_like_this(vectors: DataFrame, artist: str, song: str, size: int = 10) -
     return vectors.where(~is_seed).select(*TRACK, similarity).orderBy(F.desc("similarity"), *TRACK).limit(size)
 
 
-def _links(log: DataFrame) -> DataFrame:
+def _links(plays: DataFrame) -> DataFrame:
     """How often each song is played next to each other song, before or after it."""
-    both_ways = F.stack(F.lit(2), *TRACK, *_NEIGHBOUR, *_NEIGHBOUR, *TRACK).alias(*TRACK, *_NEIGHBOUR)
-    moves = transition_counts(log).select(both_ways, "transitions")
-    return moves.groupBy(*TRACK, *_NEIGHBOUR).agg(F.sum("transitions").alias("transitions"))
+    both_ways = F.stack(F.lit(2), "track", "next.track", "next.track", "track").alias("track", "neighbour")
+    changes = consecutive_plays(plays, "track").where(F.col("next.track") != F.col("track"))
+    return changes.select(both_ways).groupBy("track", "neighbour").count()
 
 
 def _neighbour_weights(links: DataFrame) -> DataFrame:
     """Each song's neighbours with weights that add up to 1. A hit that follows everything counts for little."""
-    degrees = links.groupBy(*_NEIGHBOUR).agg(F.sum("transitions").alias("degree"))
-    damped = lookup(links, degrees, _NEIGHBOUR).withColumn("weight", F.col("transitions") / F.sqrt("degree"))
-    totals = damped.groupBy(*TRACK).agg(F.sum("weight").alias("total"))
+    degrees = links.groupBy("neighbour").agg(F.sum("count").alias("degree"))
+    damped = lookup(links, degrees, ["neighbour"]).withColumn("weight", F.col("count") / F.sqrt("degree"))
+    totals = damped.groupBy("track").agg(F.sum("weight").alias("total"))
     share = F.col("weight") / F.col("total")
-    return lookup(damped, totals, TRACK).select(*TRACK, *_NEIGHBOUR, share.alias("weight"))
+    return lookup(damped, totals, ["track"]).select("track", "neighbour", share.alias("weight"))
 
 
-def _signatures(tracks: DataFrame, axes: Sequence[str]) -> DataFrame:
+def _signature(dimensions: int) -> Column:
     """Hashed signs, partly of the song and mostly of its artist, which places even a song without neighbours."""
-    signs = (f"sign(xxhash64('{x}', artist, song)) + 2 * sign(xxhash64('{x}', artist)) AS {x}" for x in axes)
-    return tracks.selectExpr(*TRACK, *signs)
+    return F.transform(
+        F.sequence(F.lit(1), F.lit(dimensions)),
+        lambda axis: F.signum(F.xxhash64(axis, *TRACK)) + 2 * F.signum(F.xxhash64(axis, "artist")),
+    )
 
 
 def _normalised(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
     squares = " + ".join(f"{axis} * {axis}" for axis in axes)
-    measured = vectors.withColumn("norm", F.expr(f"greatest(sqrt({squares}), 1e-12)"))
-    return measured.selectExpr(*TRACK, *(f"float({axis} / norm) AS {axis}" for axis in axes))
+    scaled = vectors.withColumn("scale", F.expr(f"1 / greatest(sqrt({squares}), 1e-12)"))
+    return scaled.selectExpr("track", *(f"float({axis} * scale) AS {axis}" for axis in axes))

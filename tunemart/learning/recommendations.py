@@ -98,7 +98,7 @@ def _by_artist(heard: DataFrame, related: DataFrame, tracks: DataFrame, users: D
     # An artist who is new to the listener surely offers their top track, so the best few such artists are enough.
     by_top_track = [F.desc(F.col("per_listener") * F.col("top_listeners")), "artist"]
     new_artists = top_per_group(reached.where(F.col("heard") == 0), ["userid"], by_top_track, size, "order")
-    spans = reached.where(F.col("heard") > 0).union(new_artists.drop("order"))
+    spans = reached.where(F.col("heard") > 0).union(new_artists.drop("order")).drop("artist")
     places = _with_places(spans, F.col("first"), F.least("last", F.col("first") + F.col("heard") + (size - 1)))
     return lookup(places, shelves, ["place"], "inner").select(
         "userid", *TRACK, (F.col("per_listener") * F.col("listeners")).alias("score")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.clock import seconds_between, time_literal, utc_week, year_and_month
 from tunemart.functions.keys import FINGERPRINT, fingerprint, play_id
-from tunemart.operators.joins import lookup
 from tunemart.operators.records import fingerprinted_plays, first_deliveries, having
 from tunemart.operators.song_match import MATCH_KEY, match_plays, summary_per_key, with_song_id
 from tunemart.plans.star import keyed_plays
@@ -96,10 +95,11 @@ class MonthlyPlays:
         """
         plays = fingerprinted_plays(log, "ts").select("*", *year_and_month("ts"))
         known = self._stored_in(self._months_of(plays)).select(*fingerprint(LOG_FIELDS))
-        gained = lookup(plays, known, FINGERPRINT, "left_anti").drop(*FINGERPRINT)
-        months = self._months_of(gained)
+        identities = plays.select(*FINGERPRINT, "year", "month").distinct()
+        months = self._months_of(identities.join(known, list(FINGERPRINT), "left_anti"))
         if months:
-            new_plays = first_deliveries(gained, *LOG_FIELDS, "year", "month")
+            delivered = first_deliveries(plays, *LOG_FIELDS, "year", "month").select("*", *fingerprint(LOG_FIELDS))
+            new_plays = delivered.join(known, list(FINGERPRINT), "left_anti").drop(*FINGERPRINT)
             (
                 sized_for_writing(self._stored_in(months).unionByName(new_plays), ("year", "month"))
                 .write.mode("overwrite")

@@ -1,9 +1,13 @@
 """A report of the keys and types that a raw feed really holds, to notice drift from its schema."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from tunemart.functions.keys import fingerprint
+from tunemart.functions.numbers import sum_if
 from tunemart.schemas import TEXT
 from tunemart.sources.json_records import with_json_object
 
@@ -24,29 +28,43 @@ def key_profile(texts: DataFrame) -> DataFrame:
     for name, bit in _KIND_BITS.items():
         inferred = inferred.when(kinds == bit, name)
     return (
-        _keys_and_kinds(texts)
+        _keys_and_kinds(_one_per_shape(texts))
         .groupBy("json_key")
         .agg(
-            F.count("*").alias("objects"),
-            F.count_if(F.col("kind").isNull()).alias("null_values"),
+            F.sum("texts").alias("objects"),
+            sum_if(F.isnull("kind"), "texts").alias("null_values"),
             F.min("arrived_at").alias("first_arrived_at"),
             inferred.otherwise("string").alias("inferred_type"),
         )
     )
 
 
-def _keys_and_kinds(texts: DataFrame) -> DataFrame:
+def _one_per_shape(texts: DataFrame) -> DataFrame:
+    """One example of the ``texts`` that have the same keys and kinds of value, so that few are taken apart.
+
+    A text that a variant cannot hold, such as one with a repeated key, is a shape of its own. The
+    random last key is only reached if the text does not end the enclosing object early.
+    """
+    enclosed = F.concat(F.lit('{"text":'), "raw_text", F.lit(f',"end_{uuid4().hex}":0}}'))
+    return (
+        texts.withColumn("shape", F.coalesce(F.schema_of_variant(F.try_parse_json(enclosed)), "raw_text"))
+        .groupBy(*fingerprint(["shape"]))
+        .agg(F.first("raw_text").alias("example"), F.count("*").alias("texts"), F.min("arrived_at").alias("arrived_at"))
+    )
+
+
+def _keys_and_kinds(shapes: DataFrame) -> DataFrame:
     # Read as text, "12" and 12 would look alike, so every JSON string is given a leading 's' first.
-    marked = F.regexp_replace("raw_text", _JSON_STRING, '"s$1"')
-    objects = with_json_object(texts.select("arrived_at", marked.alias("json")), F.col("json"), MapType(TEXT, TEXT))
+    marked = F.regexp_replace("example", _JSON_STRING, '"s$1"')
+    objects = with_json_object(shapes.withColumn("json", marked), F.col("json"), MapType(TEXT, TEXT))
 
     keys, entries = F.map_keys("object"), F.map_entries("object")
     last_of_each_key = F.filter(
         entries, lambda entry, index: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - index
     )
     counted = F.when(F.size(F.array_distinct(keys)) < F.size(keys), last_of_each_key).otherwise(entries)
-    return objects.select("arrived_at", F.inline(counted)).select(
-        "arrived_at", F.substr("key", F.lit(2)).alias("json_key"), _kind_bit(F.col("value")).alias("kind")
+    return objects.select("texts", "arrived_at", F.inline(counted)).select(
+        "texts", "arrived_at", F.substr("key", F.lit(2)).alias("json_key"), _kind_bit(F.col("value")).alias("kind")
     )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.sql("VALUES (0)").selectExpr(*nulls).limit(0)
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

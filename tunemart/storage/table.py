@@ -67,6 +67,10 @@ class Table:
             self._publish(_Version(0, self._layout(), [], {}, None))
         return self
 
+    def is_new(self) -> bool:
+        """Whether no load has been applied yet."""
+        return self._current().number == 0
+
     def has_load(self, load_id: str) -> bool:
         """Whether the load with this id has been applied."""
         return load_id in self._current().loads

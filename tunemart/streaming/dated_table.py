@@ -73,15 +73,17 @@ class Ledger(DatedTable):
         super().__init__(spark, path, columns(*fields, *FINGERPRINT_COLUMNS), period)
 
     def add(self, records: DataFrame, load_id: str) -> set[date]:
-        """Append the records not seen before, as selected by ``ledger_entries``. Returns the days of all of them."""
-        entries = self._stored_form(records).persist()
-        try:
-            days = days_of(entries)
-            seen = self.on_days(days).select(*FINGERPRINT)
-            self.table.append(entries.distinct().join(seen, list(FINGERPRINT), "left_anti"), load_id)
-            return days
-        finally:
-            entries.unpersist()
+        """Append the records not seen before, as selected by ``ledger_entries``, and return their days."""
+        entries = self._stored_form(records).distinct()
+        if self.table.is_new():
+            self.table.append(entries, load_id)
+        elif not self.table.has_load(load_id):
+            try:
+                seen = self.on_days(days_of(entries.persist())).select(*FINGERPRINT)
+                self.table.append(entries.join(seen, list(FINGERPRINT), "left_anti"), load_id)
+            finally:
+                entries.unpersist()
+        return days_of(self.added_by(load_id))
 
     def added_by(self, load_id: str) -> DataFrame:
         """The records that were new in one load."""

@@ -54,7 +54,7 @@ class LiveSongplays(StreamJob):
         self._songs = songs
 
     def select(self, source: DataFrame) -> DataFrame:
-        fields = ("userid", "level", "sessionid", "location", "useragent", *MATCH_KEY)
+        fields = ("ts", "userid", "level", "sessionid", "location", "useragent", *MATCH_KEY)
         plays = ledger_entries(play_rows(source), utc_time("ts").alias("start_time"), *fields)
         return plays.withColumnsRenamed(STAR_NAMES)
 
