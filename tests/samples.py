@@ -134,6 +134,23 @@ def awkward_tables(seed=1):
     }
 
 
+def extreme_tables(seed=1):
+    """The awkward tables with a fifth of their numbers moved to the ends of their types and of the calendar."""
+    draw, tables = random.Random(seed), awkward_tables(seed)
+    ints, longs, doubles = [-(2**31), 2**31 - 1], [-(2**63), 2**63 - 1, 0, -1], [1.7e308, -1.7e308, 5e-324, 1e18, -0.0]
+    extremes = {
+        **dict.fromkeys(("iteminsession", "status", "year", "num_songs"), ints),
+        **dict.fromkeys(("length", "registration", "duration", "artist_latitude", "artist_longitude"), doubles),
+        **dict.fromkeys(("userid", "sessionid"), longs),
+        "ts": [*longs, at("0001-01-01"), at("1582-10-10"), at("9999-12-31 23:59:59.999")],
+        "arrived_at": [datetime(1900, 1, 1), datetime(2999, 12, 31, 23, 59, 59, 999_999)],
+    }
+    for name in ("log_records", "song_records"):
+        for row in tables[name]:
+            row.update({key: draw.choice(extremes[key]) for key in row if key in extremes and draw.random() < 0.2})
+    return tables | {"log_lines": _awkward_lines(draw, tables["log_records"][:600])}
+
+
 _ARTISTS = ["Alma Reed"] * 6 + ["Bo", "Cy"] * 2 + ["alma  reed ", "Zoë", "Zoe\N{COMBINING DIAERESIS}"]
 _ARTISTS += ["\N{MUSICAL NOTE}", "\N{FULLWIDTH TILDE}", "", None]
 _TITLES = ["Low Tide"] * 4 + ["low\ttide", "Café", "a", "", "é" * 129, None]

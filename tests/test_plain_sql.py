@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 
 from tests.compare import assert_matches_sql, settings
-from tests.samples import write_folder
+from tests.samples import extreme_tables, write_folder
 from tunemart.plain_sql import plain_sql
 from tunemart.registry import all_queries
 
@@ -58,3 +58,14 @@ def test_on_the_largest_tables_without_broadcasts(spark, data_root, sweep, name)
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, tmp_path, sweep, name):
     sweep(partial(check_empty, spark, data_dir=write_folder(tmp_path)))[name].result()
+
+
+@pytest.fixture(scope="module")
+def extreme_dir(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("extreme"), **extreme_tables())
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", QUERIES)
+def test_extreme_values_fail_no_job(spark, extreme_dir, sweep, name):
+    sweep(lambda name: QUERIES[name](spark, extreme_dir).write.format("noop").mode("append").save())[name].result()

@@ -95,7 +95,7 @@ def subscription_funnel(log: DataFrame) -> DataFrame:
         .agg(
             *(F.count_if(F.col("step") == name).alias(name) for name in steps),
             F.count_if(F.col("last_paid") > subscribed_at).alias("played_paid"),
-            F.avg((subscribed_at - F.col("began")) / HOUR_MS).alias("mean_hours_to_subscribe"),
+            F.avg(F.try_subtract(subscribed_at, "began") / HOUR_MS).alias("mean_hours_to_subscribe"),
         )
     )
 

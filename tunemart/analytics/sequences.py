@@ -27,7 +27,7 @@ def skip_rates(log: DataFrame) -> DataFrame:
     """How often each song is followed by another play before half of its length has passed."""
     plays = distinct_plays(log, "iteminsession", *TRACK, "length", required=(*SESSION, "ts"))
     judged = having(_with_next_play(plays, (*TRACK, "length"), ["ts"]), *TRACK, "next").where(F.col("length") > 0)
-    skipped = F.col("next.ts") - F.col("ts") < F.col("length") * (SECOND_MS / 2)
+    skipped = F.try_subtract("next.ts", "ts") < F.col("length") * (SECOND_MS / 2)
     return (
         judged.groupBy(*TRACK)
         .agg(F.count("*").alias("judged_plays"), F.count_if(skipped).alias("skipped_plays"))

@@ -34,7 +34,7 @@ def summaries(log: DataFrame) -> DataFrame:
 def span_percentiles(log: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of session length by starting month and subscription, from sketches of bounded size."""
     sessions = _spans(log, F.bool_or(F.col("level").eqNullSafe("paid")).alias("paid"))
-    sketch = F.percentile_approx(F.col("end") - F.col("start"), [p / 100 for p in percentiles], _SKETCH_ACCURACY)
+    sketch = F.percentile_approx(F.try_subtract("end", "start"), [p / 100 for p in percentiles], _SKETCH_ACCURACY)
     return (
         sessions.groupBy(utc_month("start").alias("month_start"), "paid")
         .agg(F.count("*").alias("sessions"), sketch.alias("spans"))

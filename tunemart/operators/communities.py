@@ -40,7 +40,9 @@ def communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """
     both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "target")
     edges, graph = materialize_and_measure(links.select(both_ways, "weight"), weight=F.sum("weight"))
-    members = _singletons(edges)
+    # The search runs on hashes, which are narrower than names. Nodes that shared one would only share a community.
+    members = _singletons(edges).withColumn("community", F.xxhash64("node"))
+    edges = edges.withColumns({end: F.xxhash64(end) for end in ("source", "target")})
     while graph["weight"] and (merged := _improve(edges, graph["weight"], min_gain)) is not None:
         members = _relabel(members, "community", merged)
         contracted = _relabel(_relabel(edges, "source", merged), "target", merged)

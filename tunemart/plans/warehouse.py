@@ -13,7 +13,7 @@ from tunemart.operators.joins import stack
 from tunemart.operators.records import missing_field_reason
 from tunemart.plans import star
 from tunemart.plans.staging import stage
-from tunemart.quality.rules import Rule, check_report, enforce, rules_frame
+from tunemart.quality.rules import QualityError, Rule, check_report, enforce, rules_frame
 from tunemart.schemas import BOOLEAN, TEXT, columns
 from tunemart.session import run_together
 from tunemart.sources.feeds import LOGS, SONGS
@@ -110,10 +110,12 @@ class Retries:
     delay_seconds: float = 300.0
 
     def run(self, name: str, step: Callable[[], None]) -> None:
-        """Run a step, raising its last failure once the retries are used up."""
+        """Run a step, raising its last failure once the retries are used up. Bad data is not tried again."""
         for attempt in range(1, self.times + 1):
             try:
                 return step()
+            except QualityError:
+                raise
             except Exception:
                 logger.exception("step %s failed; retry %d of %d follows", name, attempt, self.times)
                 time.sleep(self.delay_seconds)
@@ -149,6 +151,9 @@ def run_warehouse_job(
     def load_dimension(name: str, select: Callable[[DataFrame], DataFrame], source: str) -> None:
         warehouse.load_dimension(name, select(warehouse.read(source)), load_id=run_id)
 
+    def check() -> None:
+        enforce(check_report(rules_frame(spark, checks), {name: warehouse.read(name) for name in star.TABLES}))
+
     run_steps(create_tables=warehouse.create_tables)
     run_steps(
         staging_events=partial(warehouse.stage_events, input_dir, log_prefix, log_mapping, run_id),
@@ -161,5 +166,5 @@ def run_warehouse_job(
         artists=partial(load_dimension, "artists", star.artist_rows, "staging_songs"),
         time=partial(load_dimension, "time", star.time_rows, "songplays"),
     )
-    enforce(check_report(rules_frame(spark, checks), {name: warehouse.read(name) for name in star.TABLES}))
+    run_steps(checks=check)
     return warehouse

@@ -33,7 +33,9 @@ def build_session(name: str = "tunemart", settings: Mapping[str, str] | None = N
 def local_settings(cores: int | None = None, memory: str = "8g") -> dict[str, str]:
     """Settings for ``build_session`` that suit one machine, where small jobs are mostly overhead."""
     cores = cores or os.cpu_count() or 1
-    fast_spawn = "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
+    java_options = ["-XX:+UseParallelGC", "-Xmn768m", "-XX:ReservedCodeCacheSize=512m"]
+    if sys.platform == "linux":
+        java_options += ["-XX:+UseTransparentHugePages", "-Djdk.lang.Process.launchMechanism=vfork"]
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
@@ -41,7 +43,7 @@ def local_settings(cores: int | None = None, memory: str = "8g") -> dict[str, st
         "spark.ui.showConsoleProgress": "false",
         # Short tasks do better reusing a little memory than touching much of it for the first time.
         "spark.buffer.pageSize": "2m",
-        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xmn768m {fast_spawn}",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
         # Without its native library Hadoop starts a process for every local file, checksum files included.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # Generated code is then compiled once, not once per session and task class loader.

@@ -51,6 +51,12 @@ class DatedTable:
         """The rows of some days."""
         return self.table.read(self._partitions(days)).where(_is_on(days))
 
+    def days_from(self, first: date) -> set[date]:
+        """The days that have rows, from a first one onward."""
+        start = F.expr(f"DATE '{first}'")
+        in_later_period = F.array(*self._period.fields.names) >= F.array(*self._period.of_dates(start))
+        return days_of(self.table.read().where(in_later_period & (F.col("event_date") >= start)))
+
     def replace_days(self, rows: DataFrame, days: Days, load_id: str) -> None:
         """Make the rows that lie on the given days the whole content of those days."""
         partitions = self._partitions(days)
@@ -80,7 +86,9 @@ class Ledger(DatedTable):
         elif not self.table.has_load(load_id):
             try:
                 seen = self.on_days(days_of(entries.persist())).select(*FINGERPRINT)
-                self.table.append(entries.join(seen, list(FINGERPRINT), "left_anti"), load_id)
+                # An anti join always shuffles a large right side. Asked this way, a small batch only scans the days.
+                copies = seen.join(entries, list(FINGERPRINT), "left_semi")
+                self.table.append(entries.join(copies, list(FINGERPRINT), "left_anti"), load_id)
             finally:
                 entries.unpersist()
         return days_of(self.added_by(load_id))

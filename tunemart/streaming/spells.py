@@ -1,7 +1,5 @@
 """Live listening spells: a user's plays, grouped until a pause of more than half an hour."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from tunemart.functions.clock import MINUTE_MS, utc_date, utc_time
 from tunemart.functions.numbers import floor_to, positive_sum
 from tunemart.operators.records import play_rows
 from tunemart.schemas import BIGINT, DOUBLE, columns
-from tunemart.streaming.dated_table import DatedTable, Ledger, days_of, ledger_entries, log_fields, widened
+from tunemart.streaming.dated_table import DatedTable, Ledger, ledger_entries, log_fields, widened
 from tunemart.streaming.job import StreamJob
 
 IDLE_MS = 30 * MINUTE_MS
@@ -36,7 +34,7 @@ class ListeningSpells(StreamJob):
         play_days = self.plays.add(batch, load_id)
         if not play_days:
             return
-        days = play_days | self._stored_days_from(min(widened(play_days, by=-1)))
+        days = play_days | self.spells.days_from(min(widened(play_days, by=-1)))
         # Plays within one half hour of the clock surely share a spell, which leaves a user 48 rows a day.
         pieces = (
             self.plays.added_by(load_id)
@@ -56,10 +54,6 @@ class ListeningSpells(StreamJob):
             "track_seconds",
         )
 
-    def _stored_days_from(self, first: date) -> set[date]:
-        later = (F.col("week") >= F.trunc(F.lit(first), "week")) & (F.col("event_date") >= first)
-        return days_of(self.spells.table.read().where(later))
-
 
 def _join_close_pieces(pieces: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("userid").orderBy("first_ts")
