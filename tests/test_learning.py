@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.samples import at, frame, play
+from tunemart.functions.clock import HOUR_MS
 from tunemart.learning import recommendations, segments
 from tunemart.learning.embeddings import more_like_this, song_vectors
 from tunemart.learning.forecast import forecast_hourly_plays
@@ -127,6 +128,13 @@ def test_the_forecast_beats_a_flat_one_and_ignores_later_rows(spark, log, data_d
     assert [row[2] for row in blind] == [row[2] for row in rows]
 
 
+def test_one_burst_does_not_distort_the_forecast(spark, tmp_path):
+    steady = [play(ts=at("2018-12-04") + hour * HOUR_MS, userid=user) for hour in range(28 * 24) for user in range(5)]
+    burst = [play(ts=at("2018-12-20 03:00") + offset) for offset in range(1, 2000)]
+    forecast = forecast_hourly_plays(frame(spark, "log_records", steady + burst), CUT, str(tmp_path))
+    assert [plays for (plays,) in rows_of(forecast, "forecast_plays")] == pytest.approx([5] * 336, rel=0.3)
+
+
 def test_without_earlier_plays_the_forecast_is_zero(spark, tmp_path):
     log = frame(spark, "log_records", [play(), play(ts=None)])
     forecast = forecast_hourly_plays(log, datetime(2018, 11, 15), str(tmp_path))

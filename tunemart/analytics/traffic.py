@@ -1,25 +1,27 @@
 """When, and on what, the service is used."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.functions.clock import HOUR_MS, SECOND_MS, utc_date, utc_month, utc_time
 from tunemart.functions.numbers import floor_to, positive_sum
 from tunemart.functions.text import client_platform
 from tunemart.operators.joins import lookup
-from tunemart.operators.ordered import with_running_total
 from tunemart.operators.records import SESSION, distinct_plays, having, plays_and_listeners
 from tunemart.storage.scratch import materialize
 
 LONGEST_TRACK_SECONDS = 86_400
 
+_WEEK_HOURS = 7 * 24
+_EPOCH_HOUR_OF_WEEK = 4 * 24  # The epoch began on a Thursday, four days after a Sunday began.
+
 
 def weekly_rhythm(log: DataFrame) -> DataFrame:
     """Plays in each of the week's 168 hours, empty ones included, free and paid side by side. Sunday is 1."""
-    start = utc_time("ts")
+    hour_of_week = F.pmod(F.floor(F.col("ts") / HOUR_MS) + _EPOCH_HOUR_OF_WEEK, F.lit(_WEEK_HOURS))
     counts = (
         distinct_plays(log, "userid", "level", required=("ts",))
-        .groupBy(F.dayofweek(start).alias("weekday"), F.hour(start).alias("hour"))
+        .groupBy(hour_of_week.alias("slot"))
         .agg(
             F.count("*").alias("plays"),
             F.count_if(F.col("level") == "free").alias("free_plays"),
@@ -27,10 +29,11 @@ def weekly_rhythm(log: DataFrame) -> DataFrame:
             F.count_distinct("userid").alias("listeners"),
         )
     )
-    slots = log.sparkSession.range(7 * 24, numPartitions=1).select(
-        (F.col("id") / 24 + 1).cast("int").alias("weekday"), (F.col("id") % 24).cast("int").alias("hour")
+    slot = F.col("id")
+    slots = log.sparkSession.range(_WEEK_HOURS, numPartitions=1).select(
+        slot.alias("slot"), (slot / 24 + 1).cast("int").alias("weekday"), (slot % 24).cast("int").alias("hour")
     )
-    filled = slots.join(counts, ["weekday", "hour"], "left").fillna(0)
+    filled = slots.join(counts, "slot", "left").drop("slot").fillna(0)
     return filled.withColumn("paid_share", F.try_divide("paid_plays", "plays"))
 
 
@@ -81,14 +84,20 @@ def concurrency_peaks(log: DataFrame) -> DataFrame:
         .groupBy("ts")
         .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("started"))
     )
-    hour = floor_to("ts", HOUR_MS)
-    return (
-        with_running_total(instants, [], ["ts"], hour, F.col("step"), "running")
-        .where(F.col("started") > 0)
-        .groupBy(utc_time(hour).alias("hour_start"))
+    hours = (
+        instants.withColumn("hour", floor_to("ts", HOUR_MS))
+        .withColumn("gain", F.sum("step").over(Window.partitionBy("hour").orderBy("ts")))
+        .groupBy("hour")
         .agg(
             F.sum("started").alias("plays_started"),
-            F.max("running").alias("peak_plays"),
-            utc_time(F.min_by("ts", F.struct(-F.col("running"), "ts"))).alias("peak_at"),
+            F.sum("step").alias("net_gain"),
+            F.min(F.when(F.col("started") > 0, F.struct(-F.col("gain"), "ts", "gain"))).alias("peak"),
         )
     )
+    running_before = F.sum("net_gain").over(Window.orderBy("hour")) - F.col("net_gain")  # One row per hour.
+    return hours.select(
+        utc_time("hour").alias("hour_start"),
+        "plays_started",
+        (running_before + F.col("peak.gain")).alias("peak_plays"),
+        utc_time("peak.ts").alias("peak_at"),
+    ).where(F.col("plays_started") > 0)

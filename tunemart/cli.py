@@ -198,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--mode", choices=LOAD_MODES, default="truncate", help="whether the load replaces rows or adds them")
     add("--output", help=whole_result)
 
-    add = command("update", _run_update, "apply deliveries to a stored table without reloading it")
+    add = command("update", _run_update, "bring a stored table up to date with the deliveries")
     add("--job", choices=UPDATE_JOBS, required=True)
     add("--until", type=_utc, help="for 'fact': the last arrival to merge; by default the newest that has landed")
     add("--allowed-share", type=float, default=0.01, help="for 'gate': the share of plays that may lack a user")

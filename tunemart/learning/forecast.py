@@ -14,12 +14,17 @@ from tunemart.storage.table import store
 SHAPE_DAYS = 84
 LEVEL_DAYS = 28
 
+# An hour teaches the model at most this many times the median of its time of day, plus a few plays for quiet times.
+_BURST_FACTOR = 3
+_BURST_MARGIN = 20
+
 
 def forecast_hourly_plays(log: DataFrame, cut: datetime, model_dir: str, days: int = 14) -> DataFrame:
     """Each hour of the days after the cut, with its ``forecast_plays`` and its ``actual_plays``.
 
     The forecast is the level of the last four weeks, times a factor for the hour of the day and one
-    for the weekday, both learned from twelve weeks. It is judged against that level taken flat.
+    for the weekday, both learned from twelve weeks. Bursts are damped, so that one runaway client
+    does not raise what is expected for weeks. The forecast is judged against the plain mean taken flat.
     """
     cut_ms = to_epoch_ms(cut)
     hour, plays = F.col("hour"), F.col("actual_plays")
@@ -27,8 +32,11 @@ def forecast_hourly_plays(log: DataFrame, cut: datetime, model_dir: str, days: i
     everything = Window.partitionBy()
     in_level = hour.between(cut_ms - LEVEL_DAYS * DAY_MS, cut_ms - 1)
     first_day = floor_to(F.min(F.when((plays > 0) & (hour < cut_ms), hour)).over(everything), DAY_MS)
-    timeline = _hourly_plays(log, cut_ms - SHAPE_DAYS * DAY_MS, cut_ms + days * DAY_MS).withColumn(
-        "known", F.when((hour >= first_day) & (hour < cut_ms), plays)
+    burst = _BURST_FACTOR * F.median("known").over(Window.partitionBy(F.hour("hour_start"))) + _BURST_MARGIN
+    timeline = (
+        _hourly_plays(log, cut_ms - SHAPE_DAYS * DAY_MS, cut_ms + days * DAY_MS)
+        .withColumn("known", F.when((hour >= first_day) & (hour < cut_ms), plays))
+        .withColumn("known", F.when(F.col("known") > burst, burst).otherwise(F.col("known")))
     )
 
     expected = F.coalesce(F.avg(F.when(in_level, F.col("known"))).over(everything), F.lit(0.0))

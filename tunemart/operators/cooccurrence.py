@@ -48,22 +48,16 @@ def frequent_pairs_and_triples(members: DataFrame, min_baskets: int, tile_size:
 def pairs_in_tiles(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """(``basket``, ``item_a`` < ``item_b``) for members that carry their basket's ``size`` (null if small).
 
-    A basket is hashed into tiles of about ``tile_size`` items. Each two tiles form a group of their
+    A basket is hashed into tiles of about ``tile_size`` items. Each two tiles are a join key of their
     own, so no task ever holds a large basket.
     """
     tiles = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
-    groups = (
-        members.withColumn("tile", F.pmod(F.xxhash64("item"), tiles))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .groupBy("basket", F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high"))
-        .agg(F.sort_array(F.collect_list(F.struct("item", "tile"))).alias("entries"))
-    )
-    return (
-        groups.select("*", F.posexplode("entries").alias("place", "a"))
-        .withColumn("b", F.explode(F.slice("entries", F.col("place") + 2, F.size("entries"))))
-        .where((F.col("low") == F.col("high")) | (F.col("a.tile") != F.col("b.tile")))
-        .select("basket", F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
-    )
+    own_tile, other_tile = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    placed = members.select(*_MEMBER, own_tile, other_tile)
+    one = placed.toDF("basket", "item_a", "tile_a", "tile_b")
+    other = placed.toDF("basket", "item_b", "tile_b", "tile_a").hint("merge")
+    paired = lookup(one, other, ["basket", "tile_a", "tile_b"], "inner")
+    return paired.where(F.col("item_a") < F.col("item_b")).select("basket", *_PAIR)
 
 
 def _frequent(meetings: DataFrame, min_baskets: int) -> DataFrame:

@@ -24,11 +24,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     Spark can only cut a join that reads both sides straight from a shuffle. A table that was just
     grouped by the join keys, as lookup tables are, is not shuffled again, which silently leaves the
     hot key in one task. Joining on a hash of the keys as well gives each side its own shuffle, and
-    keeps later steps from depending on the join's partitioning.
+    keeps later steps from depending on the join's partitioning. It also sorts faster than text does.
     """
     key_hash = _key_hash(rows, on)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
-    return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
+    return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:

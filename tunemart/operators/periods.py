@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemart.storage.scratch import materialize
+
 
 def value_periods(instants: DataFrame, key: str, time: str, value: str, amount: str, bucket: Column) -> DataFrame:
     """Each key's runs of one value, with ``version``, ``valid_from``, ``valid_to`` and the sum of ``amount``.
@@ -12,7 +14,7 @@ def value_periods(instants: DataFrame, key: str, time: str, value: str, amount:
     row per bucket, so a key that holds much of the data is never sorted in one task.
     """
     within = Window.partitionBy(key, "bucket").orderBy(time)
-    pieces = (
+    pieces = materialize(
         instants.withColumn("bucket", bucket)
         .withColumn("ends_at", F.when(F.lead(value).over(within) != F.col(value), F.lead(time).over(within)))
         .withColumn("piece", F.count("ends_at").over(within.rowsBetween(Window.unboundedPreceding, -1)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunemart.operators.cooccurrence import pairs_in_tiles
 from tunemart.operators.joins import lookup
+from tunemart.session import parallel_tasks
 from tunemart.storage.scratch import materialize
 
 # The Jaccard similarity that two unrelated sets are taken to have when the bands are sized.
@@ -51,7 +52,8 @@ def band_layout(sets: int, min_jaccard: float, miss_rate: float) -> tuple[int, i
 def _candidates(members: DataFrame, width: int, bands: int, min_jaccard: float) -> DataFrame:
     # With a set's items in one task its minima are taken before the shuffle. Huge sets are sliced.
     hashed = members.select("owner", "items", F.xxhash64("item").alias("hash"))
-    together = hashed.repartition("owner", F.pmod("hash", F.ceil(F.col("items") / _ITEMS_PER_SLICE)))
+    slices = F.ceil(F.col("items") / _ITEMS_PER_SLICE)
+    together = hashed.repartition(parallel_tasks(members.sparkSession), "owner", F.pmod("hash", slices))
     minima = (F.min(F.xxhash64(F.col("band") * width + row, "hash")) for row in range(width))
     buckets = materialize(
         together.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))

@@ -44,7 +44,7 @@ class MergedFact:
 
         Among rows that share a key the one that arrived last wins, so a new row always replaces a
         stored one. Plays that cannot be given a key or a user become the table's rejects. A repeated
-        run does nothing.
+        run does nothing. All that arrived by ``until`` must have landed, since no later run looks back.
         """
         since = self.loaded_until()
         pending = log.where(F.col("arrived_at") > time_literal(since)) if since else log
