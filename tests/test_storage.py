@@ -76,6 +76,23 @@ def test_a_reader_sees_the_loads_of_another_writer(spark, table):
     assert rows_of(table.read([(1,)]), "name") == [("a",), ("d",), ("e",)]
 
 
+def test_compaction_joins_crowded_folders_once_and_keeps_the_rejects(spark, table, monkeypatch):
+    monkeypatch.setattr("tunemart.storage.table.CROWDED_FOLDERS", 2)
+    for name in "de":
+        table.append(local(spark, "name part reason", [(name, 1, None), (name.upper(), 1, "odd")]), name)
+    before = rows_of(table.read()), rows_of(table.rejected()), table.read([(11,)]).inputFiles()
+
+    table.compact()
+
+    assert (rows_of(table.read()), rows_of(table.rejected()), table.read([(11,)]).inputFiles()) == before
+    (joined,) = table.read([(1,)]).inputFiles()
+    for name in "efg":
+        table.append(local(spark, "name part", [(name, 1)]), name)
+        table.compact()
+    assert joined in table.read().inputFiles()
+    assert "".join(name for name, _ in rows_of(table.read([(1,)]))) == "adefg"
+
+
 def test_only_the_newest_load_ids_are_remembered(spark, table, monkeypatch):
     monkeypatch.setattr("tunemart.storage.table.REMEMBERED_LOADS", 2)
     for name in "def":

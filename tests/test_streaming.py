@@ -60,6 +60,7 @@ def test_cuts_disorder_and_a_crash_within_a_batch_change_nothing(spark, awkward_
     random.Random(2).shuffle(rows)
     landing = Landing(spark, tmp_path / "landing", table)
     create_text = files.create_text
+    monkeypatch.setattr("tunemart.storage.table.CROWDED_FOLDERS", 2)
 
     def restarted():
         return job_type(spark, str(tmp_path / "job"), *catalog)

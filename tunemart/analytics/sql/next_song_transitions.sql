@@ -8,7 +8,9 @@ WITH moves AS (
 SELECT
     artist,
     song,
-    row_number() OVER (PARTITION BY artist, song ORDER BY transitions DESC, next_artist, next_song)::INTEGER AS next_rank,
+    row_number() OVER (
+        PARTITION BY artist, song ORDER BY transitions DESC, next_artist, next_song
+    )::INTEGER AS next_rank,
     next_artist,
     next_song,
     transitions,

@@ -6,6 +6,7 @@ SELECT
     count(DISTINCT userid) AS listeners
 FROM plays_with_song
 JOIN (SELECT userid, max(gender) AS gender FROM plays GROUP BY userid) users USING (userid)
-JOIN (SELECT song_id, max(year) FILTER (year > 0) // 10 * 10 AS decade FROM song_records GROUP BY song_id) USING (song_id)
+JOIN (SELECT song_id, max(year) FILTER (year > 0) // 10 * 10 AS decade FROM song_records GROUP BY song_id)
+    USING (song_id)
 GROUP BY CUBE (users.gender, level, decade)
 HAVING count(*) > 0

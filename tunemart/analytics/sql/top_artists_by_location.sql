@@ -5,7 +5,8 @@ SELECT
     artist,
     plays,
     listeners,
-    plays / sum(plays) OVER (PARTITION BY location) / (sum(plays) OVER (PARTITION BY artist) / sum(plays) OVER ()) AS lift
+    plays / sum(plays) OVER (PARTITION BY location)
+        / (sum(plays) OVER (PARTITION BY artist) / sum(plays) OVER ()) AS lift
 FROM (
     SELECT location, artist, count(*) AS plays, count(DISTINCT userid) AS listeners
     FROM plays

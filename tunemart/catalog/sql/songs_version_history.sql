@@ -1,6 +1,6 @@
 -- Each song's runs of equal details, in the order of delivery.
 WITH deliveries AS (
-    SELECT song_id, arrived_at, title, artist_id, year, duration, count(*) OVER (PARTITION BY song_id, arrived_at) AS copies
+    SELECT *, count(*) OVER (PARTITION BY song_id, arrived_at) AS copies
     FROM song_records
     WHERE song_id IS NOT NULL
     QUALIFY row_number() OVER (

@@ -60,7 +60,8 @@ mistyped_texts AS (
         WHEN json_type(doc, json_key) = 'NULL' THEN false
         WHEN json_type(doc, json_key) = 'DOUBLE' THEN bits IS NOT NULL
         WHEN json_type(doc, json_key) IN ('BIGINT', 'UBIGINT')
-            THEN TRY_CAST(doc ->> json_key AS HUGEINT) NOT BETWEEN -(1::HUGEINT << bits - 1) AND (1::HUGEINT << bits - 1) - 1
+            THEN TRY_CAST(doc ->> json_key AS HUGEINT)
+                NOT BETWEEN -(1::HUGEINT << bits - 1) AND (1::HUGEINT << bits - 1) - 1
         ELSE json_type(doc, json_key) IS NOT NULL
     END
 ),

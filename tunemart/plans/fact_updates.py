@@ -74,7 +74,11 @@ class MergedFact:
 
 
 class MonthlyPlays:
-    """Distinct plays as plain Parquet by year and month. A load rewrites only months that gain a play."""
+    """Distinct plays as plain Parquet by year and month. A load rewrites only months that gain a play.
+
+    Any tool can read these folders. In return, Spark swaps a month's folder in two steps: after a
+    crash right there, load that month's earlier deliveries again too.
+    """
 
     SCHEMA = columns(*LOG_RECORD, arrived_at=TIME, year=INT, month=INT)
 

@@ -1,6 +1,7 @@
 -- The last delivered play of each hash key, with its song.
 SELECT playid, start_time, userid AS user_id, sessionid AS session_id, level, (
-    SELECT min(song_id) FROM song_records s WHERE s.title = p.song AND s.artist_name = p.artist AND s.duration = p.length
+    SELECT min(song_id) FROM song_records s
+    WHERE s.title = p.song AND s.artist_name = p.artist AND s.duration = p.length
 ) AS song_id
 FROM staged_plays p
 WHERE complete

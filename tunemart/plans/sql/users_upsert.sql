@@ -2,7 +2,9 @@
 WITH stored AS (
     SELECT userid, [first_name, last_name, gender, level] AS before
     FROM stored_users
-    QUALIFY row_number() OVER (PARTITION BY userid ORDER BY level DESC, last_name DESC, first_name DESC, gender DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY userid ORDER BY level DESC, last_name DESC, first_name DESC, gender DESC
+    ) = 1
 ),
 latest AS (
     SELECT userid, [firstname, lastname, gender, level] AS after

@@ -12,7 +12,9 @@ WITH cells AS (
         SELECT COLUMNS(* EXCLUDE (arrived_at))::VARCHAR
         FROM (
             SELECT * REPLACE (
-                artist_latitude + 0 AS artist_latitude, artist_longitude + 0 AS artist_longitude, duration + 0 AS duration
+                artist_latitude + 0 AS artist_latitude,
+                artist_longitude + 0 AS artist_longitude,
+                duration + 0 AS duration
             )
             FROM song_records
         )

@@ -14,6 +14,7 @@ A table has one writer at a time. Nothing is ever deleted: see ``Table.unused_fo
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from uuid import uuid4
@@ -31,6 +32,10 @@ REJECT_COLUMNS = columns(reason=TEXT, raw_text=TEXT)
 # A retry is recognised among this many loads, which keeps the version file of a long stream small.
 REMEMBERED_LOADS = 1000
 
+# A partition is compacted once appends have given it this many folders.
+CROWDED_FOLDERS = 48
+
+_COMPACTED = "compacted"
 _ACCEPTED = "rejected=false"
 _REJECTED = "rejected=true"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -85,13 +90,13 @@ class Table:
         return self._scan(self.schema, wanted)
 
     def read_load(self, load_id: str) -> DataFrame:
-        """The rows that one load added."""
+        """The rows that one load added, until they are replaced or compacted."""
         prefix = self._current().loads[load_id]
         return self._scan(self.schema, lambda folder: folder.startswith(prefix) and _is_accepted(folder))
 
     def rejected(self) -> DataFrame:
         """The rows that were kept out of the table, with their ``reason`` and ``raw_text``."""
-        return self._scan(columns(*self.schema, *REJECT_COLUMNS), lambda folder: _REJECTED in folder)
+        return self._scan(self._with_notes(REJECT_COLUMNS.names), lambda folder: _REJECTED in folder)
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Swap the whole content. ``rows`` may be computed from the table itself."""
@@ -107,6 +112,15 @@ class Table:
         """Drop the stored rows of some partitions, add ``rows`` and record ``progress``, in one step."""
         self._load(rows, load_id, self._within(partitions), progress)
 
+    def compact(self) -> None:
+        """Join up the folders of partitions that many appends have crowded. No row is rewritten twice."""
+        partition_of = {f: f.partition("/")[2] for f in self._current().folders if _COMPACTED not in f}
+        counts = Counter(partition_of.values())
+        crowded = {folder for folder, partition in partition_of.items() if counts[partition] >= CROWDED_FOLDERS}
+        if crowded:
+            rows = self._scan(self._with_notes(REJECT_COLUMNS.names), lambda folder: folder in crowded)
+            self._load(rows, None, superseded=lambda folder: folder in crowded, label=_COMPACTED)
+
     def partitions_of(self, rows: DataFrame) -> list[tuple]:
         """The distinct partition values among the rows, one tuple per partition."""
         return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
@@ -122,28 +136,33 @@ class Table:
         load_id: str | None,
         superseded: Callable[[str], bool],
         progress: str | None = None,
+        label: str = "v",
     ) -> None:
         before = self._current()
         if load_id in before.loads:
             return
-        load = f"load=v{before.number + 1}-{uuid4().hex}"
+        load = f"load={label}{before.number + 1}-{uuid4().hex}"
         self._write(rows, f"{self.path}/data/{load}")
         folders = [folder for folder in before.folders if not superseded(folder)] + self._leaf_folders(load)
         loads = before.loads if load_id is None else dict([*before.loads.items(), (load_id, load)][-REMEMBERED_LOADS:])
         self._publish(_Version(before.number + 1, before.layout, folders, loads, progress or before.progress))
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        notes = [name for name in REJECT_COLUMNS.names if name in rows.columns and name not in self.schema.names]
-        schema = columns(*self.schema, *(REJECT_COLUMNS[name] for name in notes))
+        schema = self._with_notes(rows.columns)
         stored = conform(rows.select(*schema.names), schema)
         if self.partition_by:
             stored = sized_for_writing(stored, self.partition_by)
-        if "reason" in notes:
+        if "reason" in schema.names and "reason" not in self.schema.names:
             judged = stored.withColumn("rejected", F.isnotnull("reason"))
             judged.write.partitionBy("rejected", *self.partition_by).parquet(path)
         else:
             stored.write.partitionBy(*self.partition_by).parquet(f"{path}/{_ACCEPTED}")
 
+    def _with_notes(self, offered: Collection[str]) -> StructType:
+        """The table's schema, followed by the offered reject columns that are not its own."""
+        notes = (field for field in REJECT_COLUMNS if field.name in offered and field.name not in self.schema.names)
+        return columns(*self.schema, *notes)
+
     def _scan(self, schema: StructType, wanted: Callable[[str], bool]) -> DataFrame:
         root = f"{self.path}/data"
         paths = [f"{root}/{folder}" for folder in self._current().folders if wanted(folder)]

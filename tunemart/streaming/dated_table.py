@@ -84,6 +84,7 @@ class Ledger(DatedTable):
         if self.table.is_new():
             self.table.append(entries, load_id)
         elif not self.table.has_load(load_id):
+            self.table.compact()
             try:
                 seen = self.on_days(days_of(entries.persist())).select(*FINGERPRINT)
                 # An anti join always shuffles a large right side. Asked this way, a small batch only scans the days.

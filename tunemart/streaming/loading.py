@@ -27,6 +27,7 @@ class LogIngest(StreamJob):
         return source
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
+        self.staging.compact()
         self.staging.append(only_if_rejected(parse_records(with_line_numbers(batch), LOGS), "raw_text"), load_id)
 
     def result(self) -> DataFrame:

@@ -8,6 +8,7 @@ from tunemart.functions.numbers import floor_to, positive_sum
 from tunemart.operators.ordered import top_per_group
 from tunemart.operators.records import TRACK, play_rows
 from tunemart.schemas import BIGINT, DOUBLE, INT, TEXT, TIME, columns
+from tunemart.session import run_together
 from tunemart.sources.deliveries import SCHEMAS
 from tunemart.storage.parquet import sized_for_writing
 from tunemart.storage.table import Table
@@ -35,8 +36,13 @@ class HourlyPlays(StreamJob):
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         is_late = F.col("arrived_at") > utc_time(F.try_add("ts", F.lit(self._lateness_ms)))
-        self.too_late.append(sized_for_writing(batch.where(is_late)), load_id)
-        days = self.plays.add(ledger_entries(batch.where(~is_late), "ts", "level", "userid", "length"), load_id)
+        in_time = ledger_entries(batch.where(~is_late), "ts", "level", "userid", "length")
+        self.too_late.compact()
+        days, _ = run_together(
+            self.spark,
+            lambda: self.plays.add(in_time, load_id),
+            lambda: self.too_late.append(sized_for_writing(batch.where(is_late)), load_id),
+        )
 
         key = ("event_date", "hour_start", "level")
         gained = (
