@@ -150,3 +150,12 @@ def test_a_replay_unquotes_numbers_clears_misfits_and_counts_once(warehouse, tmp
     assert rows_of(replayed, "song", "status", "length") == [(None, None, 218), ("Low Tide", 404, None)]
     assert rows_of(table.read(), "line_no") == [(1,), (2,), (3,)]
     assert rows_of(table.rejected(), "line_no", "raw_text") == list(enumerate(lines, start=1))[1:]
+
+
+def test_repaired_records_reach_the_fact(spark, tmp_path):
+    # The faulty values are made up for the test.
+    faulty = {"log_data/a.json": [log_line(status="OK")], "song_data/a.json": [song_body(year="unknown")]}
+    input_dir = write_files(tmp_path / "raw", faulty)
+    warehouse = run_warehouse_job(spark, input_dir, str(tmp_path / "out"), "first", repair=True, retries=AT_ONCE)
+    assert rows_of(warehouse.read("songplays"), "userid", "songid") == [(1, "SO1")]
+    assert rows_of(warehouse.read("songs"), "songid", "year") == [("SO1", None)]

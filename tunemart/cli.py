@@ -88,6 +88,7 @@ def _run_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
         log_prefix=fill_key(options.log_prefix, options.run_time),
         song_prefix=fill_key(options.song_prefix, options.run_time),
         log_mapping=keys_by_position(paths_from_file(spark, paths_file), LOG_FIELDS) if paths_file else None,
+        repair=options.repair,
         checks=rules_from_file(spark, options.checks) if options.checks else FINAL_CHECKS,
         retries=Retries(options.retries, options.retry_delay),
     )
@@ -187,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--log-prefix", default=LOGS.prefix, help="a key template such as log_data/{year}/{month}/")
     add("--song-prefix", default=SONGS.prefix, help="a key template such as song_data/A/")
     add("--json-paths", help="a JSONPaths file that maps log keys to columns by position")
+    add("--repair", action="store_true", help="stage rejected records after all, with their bad values cleared")
     add("--checks", help="a JSON file of the null and count checks that end the run")
     add("--retries", type=int, default=Retries.times, help="further tries of a failed step")
     add("--retry-delay", type=float, default=Retries.delay_seconds, help="seconds between tries")

@@ -79,15 +79,16 @@ def _meetings(members: DataFrame, min_baskets: int, tile_size: int) -> DataFrame
 
     candidates = proposed.select(*_PAIR).distinct()
     found_by_a = _probe(candidates, resting, in_large, "item_a", "item_b")
-    found_by_b = _probe(candidates, resting, in_large, "item_b", "item_a")
-    return proposed.unionByName(found_by_a.unionByName(found_by_b).distinct())
+    # A basket that both items sat out has just been found, so the second probe passes over it.
+    found_by_b = _probe(candidates, resting, in_large.join(resting, list(_MEMBER), "left_anti"), "item_b", "item_a")
+    return proposed.unionByName(found_by_a).unionByName(found_by_b)
 
 
 def _large_baskets(members: DataFrame, tile_size: int) -> DataFrame:
     return members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > tile_size)
 
 
-def _probe(candidates: DataFrame, resting: DataFrame, in_large: DataFrame, rester: str, partner: str) -> DataFrame:
-    """The baskets that one item of a candidate pair sat out and that hold the other item too."""
+def _probe(candidates: DataFrame, resting: DataFrame, present: DataFrame, rester: str, partner: str) -> DataFrame:
+    """The baskets that one item of a candidate pair sat out and in which the other is ``present``."""
     sat_out = lookup(candidates, resting.withColumnRenamed("item", rester), [rester], "inner")
-    return lookup(sat_out, in_large.withColumnRenamed("item", partner), ["basket", partner], "left_semi")
+    return lookup(sat_out, present.withColumnRenamed("item", partner), ["basket", partner], "left_semi")

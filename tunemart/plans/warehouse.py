@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tunemart.operators.joins import stack
 from tunemart.operators.records import missing_field_reason
 from tunemart.plans import star
-from tunemart.plans.staging import stage
+from tunemart.plans.staging import replay_rejects, stage
 from tunemart.quality.rules import QualityError, Rule, check_report, enforce, rules_frame
 from tunemart.schemas import BOOLEAN, TEXT, columns
 from tunemart.session import run_together
@@ -131,6 +131,7 @@ def run_warehouse_job(
     log_prefix: str | None = None,
     song_prefix: str | None = None,
     log_mapping: Mapping[str, str] | None = None,
+    repair: bool = False,
     checks: Sequence[Rule] = FINAL_CHECKS,
     retries: Retries | None = None,
 ) -> Warehouse:
@@ -138,6 +139,7 @@ def run_warehouse_job(
 
     Each table records the ``run_id`` that loaded it. Starting a stopped run again with the same id
     therefore resumes it, and a new id reloads everything. A check that fails raises ``QualityError``.
+    With ``repair``, records that staging rejected for a bad value are staged after all, without it.
     """
     warehouse = Warehouse(spark, target)
     retries = retries or Retries()
@@ -145,6 +147,10 @@ def run_warehouse_job(
     def run_steps(**steps: Callable[[], None]) -> None:
         run_together(spark, *(partial(retries.run, name, step) for name, step in steps.items()))
 
+    def replay() -> None:
+        replay_rejects(warehouse.table("staging_events"), LOGS, f"{run_id}-replay", log_mapping)
+        replay_rejects(warehouse.table("staging_songs"), SONGS, f"{run_id}-replay")
+
     def load_fact() -> None:
         warehouse.load_fact(warehouse.read("staging_events"), warehouse.read("staging_songs"), run_id)
 
@@ -159,6 +165,8 @@ def run_warehouse_job(
         staging_events=partial(warehouse.stage_events, input_dir, log_prefix, log_mapping, run_id),
         staging_songs=partial(warehouse.stage_songs, input_dir, song_prefix, run_id),
     )
+    if repair:
+        run_steps(replay=replay)
     run_steps(songplays=load_fact)
     run_steps(
         users=partial(load_dimension, "users", star.user_rows, "staging_events"),
