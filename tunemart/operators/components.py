@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.operators.joins import lookup
-from tunemart.storage.scratch import materialize
+from tunemart.storage.scratch import materialize, supersede
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     downward = links.where(F.col(one) != F.col(other)).select(F.greatest(one, other), F.least(one, other))
     pointers = materialize(downward.toDF("node", "root").distinct())
     while not _only_stars(pointers):
-        pointers = materialize(_small_star(_large_star(pointers)))
+        pointers = supersede(pointers, _small_star(_large_star(pointers)))
     return pointers
 
 

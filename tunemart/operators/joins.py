@@ -5,9 +5,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tunemart.session import parallel_tasks
 
+BROADCAST_BYTES = 32 << 20
+
 # No key outside the hundred most frequent can hold more than 1% of the rows.
 _SALTED_KEYS = 100
 _SAMPLED_SHARE = 0.01
@@ -31,16 +34,32 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
+def measured_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``lookup`` that spares wide rows the shuffle if the table ``fits_broadcast``."""
+    return rows.join(F.broadcast(table), list(on), how) if fits_broadcast(table) else lookup(rows, table, on, how)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the rows take at most ``BROADCAST_BYTES`` in memory, and the session allows broadcasts.
+
+    The rows are measured, not estimated from compressed files. That costs a pass, so give a stored table.
+    """
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    total = table.agg(F.sum(_bytes_in_memory(F.struct(*table.columns), table.schema))).first()[0]
+    return (total or 0) <= BROADCAST_BYTES
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
     """A ``lookup`` that spreads the most frequent keys over all tasks before the shuffle.
 
-    A table under the broadcast threshold needs none of this. Otherwise a sample names the frequent
+    A table that ``fits_broadcast`` needs none of this. Otherwise a sample names the frequent
     keys, their rows are salted by ``spread_by`` and by the task that read them, which also parts
     exact copies, and their table rows are repeated for every salt. The sample only decides where
     rows go, never what is returned. It costs a pass over the keys, so pass rows straight from a scan.
     """
-    if _fits_broadcast(table):
-        return lookup(rows, table, on, how)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
     key_hash = _key_hash(rows, on)
     sampled = rows.select(key_hash.alias("hash")).sample(_SAMPLED_SHARE, seed=0).groupBy("hash").count()
     frequent = [row.hash for row in sampled.orderBy(F.desc("count")).head(_SALTED_KEYS)]
@@ -60,7 +79,14 @@ def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
     return F.hash(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """The planner's own size check, which PySpark does not expose."""
-    plan = table._jdf.queryExecution().optimizedPlan()
-    return int(plan.stats().sizeInBytes()) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    """An upper bound: each value has a slot of 8 bytes, and those of varying size a header or padding too."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), 2 * slot)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, slot, lambda total, item: total + 1 + _bytes_in_memory(item, kind.elementType))
+        return 2 * slot + F.coalesce(items, slot)
+    if isinstance(kind, (StringType, BinaryType)):
+        return 2 * slot + F.coalesce(F.octet_length(value), F.lit(0))
+    return slot

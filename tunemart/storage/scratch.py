@@ -2,6 +2,7 @@
 
 import tempfile
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -9,10 +10,12 @@ from tunemart.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return files.create_temporary_folder(spark, _shared_folder(spark), f"tunemart-{label}")
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -21,9 +24,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage. Unlike a cache or an RDD checkpoint it also lets later readers prune
     columns, and gives the planner a true size to check before it broadcasts.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(rows.sparkSession, "step")
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folders[stored] = folder
+    return stored
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -32,6 +37,24 @@ def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[Data
     return stored, stored.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
 
 
+def release(*frames: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again. Other frames are left alone."""
+    for frame in frames:
+        if folder := _folders.pop(frame, None):
+            folder.remove()
+
+
+def supersede(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """``materialize`` the next step of a loop, then ``release`` the step that it was computed from."""
+    stored = materialize(rows)
+    release(earlier)
+    return stored
+
+
+def _new_folder(spark: SparkSession, label: str) -> files.TemporaryFolder:
+    return files.TemporaryFolder(spark, _shared_folder(spark), f"tunemart-{label}")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
