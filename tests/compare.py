@@ -7,8 +7,6 @@ from pathlib import Path
 
 import duckdb
 
-from tunemart.sources.deliveries import SCHEMAS
-
 
 def rows_of(frame, *columns):
     """The rows as tuples, in a fixed order."""
@@ -18,10 +16,8 @@ def rows_of(frame, *columns):
 def run_sql(sql, data_dir):
     """The column names and rows that a statement gives on the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         relation = connection.sql(sql)
         return list(relation.columns), relation.fetchall()
 

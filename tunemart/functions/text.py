@@ -13,9 +13,14 @@ def nfc(text: ColumnOrName) -> Column:
     return F.when(F.octet_length(text) > F.length(text), composed).otherwise(text)
 
 
+def lower(text: ColumnOrName) -> Column:
+    """Lower-case by the rules of Unicode alone. Spark's plain ``lower`` follows the locale of the JVM."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def fold_name(text: ColumnOrName, blanks: str = " ") -> Column:
     """Lower-case a text, make each run of ``blanks`` one space and drop the spaces at its ends."""
-    return F.trim(F.regexp_replace(F.lower(text), f"[{blanks}]+", " "))
+    return F.trim(F.regexp_replace(lower(text), f"[{blanks}]+", " "))
 
 
 def match_form(text: ColumnOrName) -> Column:

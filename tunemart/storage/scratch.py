@@ -1,6 +1,8 @@
 """Working space on the cluster's shared storage, so that losing an executor loses no result."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -9,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tunemart.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folders: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
 
@@ -51,6 +54,17 @@ def supersede(earlier: DataFrame, rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, so that stored steps never hold theirs all at once."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _new_folder(spark: SparkSession, label: str) -> files.TemporaryFolder:
     return files.TemporaryFolder(spark, _shared_folder(spark), f"tunemart-{label}")
 
