@@ -67,14 +67,6 @@ def hash_spans(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return np.add.reduceat(scramble(scramble(values) + left * GOLDEN), np.flatnonzero(place == 0))
 
 
-def cut_spans(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Each span of bytes as a binary value."""
-    lengths = ends - starts
-    taken = content[np.repeat(starts, lengths) + count_up(lengths)]
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(taken)])
-
-
 def dense_ids(values: np.ndarray | pa.Array) -> np.ndarray:
     """Number the distinct values from 0 in the order in which they first appear."""
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
