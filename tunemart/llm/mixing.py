@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.functions.numbers import sum_if
 from tunemart.llm.expressions import or_empty
 from tunemart.operators.joins import lookup, measured_lookup
 from tunemart.operators.ordered import with_position
@@ -57,8 +58,9 @@ def plan_mix(
     units = materialize(documents.groupBy("doc_id", "source", _size().alias("size")).agg(F.count("*").alias("rows")))
     targets = materialize(_targets(units, weights, volume, max_repeats))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    blocks = F.ceil(F.col("units") / block_rows)
     undecided = measured_lookup(units.withColumn("stratum", _stratum()), targets, ["stratum"]).select(
-        *units.columns, "source_size", "target", rate.alias("copies"), F.ceil(F.col("units") / block_rows).alias("blocks")
+        *units.columns, "source_size", "target", rate.alias("copies"), blocks.alias("blocks")
     )
 
     decided, is_whole = [], F.col("copies") % 1 == 0
@@ -108,8 +110,8 @@ def _targets(units: DataFrame, weights: DataFrame, volume: float, max_repeats: i
     limit, level = F.col("source_size") * float(max_repeats), 0.0
     while True:
         is_full = limit <= level * F.col("weight")
-        spent, open_weight = sources.agg(F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, F.col("weight")))).first()
-        raised = (volume * totals["words"] - (spent or 0)) / open_weight if open_weight else level
+        spent, open_weight = sources.agg(sum_if(is_full, limit), sum_if(~is_full, "weight")).first()
+        raised = (volume * totals["words"] - spent) / open_weight if open_weight else level
         if raised <= level:
             return sources.withColumn("target", F.least(limit, level * F.col("weight"))).drop("weight")
         level = raised

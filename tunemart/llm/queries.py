@@ -1,15 +1,23 @@
 """The text operators applied to the corpus tables of a data folder, with results that are easy to audit."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.llm.decontamination import find_contamination
+from tunemart.llm.expressions import covered_length
 from tunemart.llm.mixing import cycled_weights, plan_mix
 from tunemart.llm.near_duplicates import Similarity, group_near_duplicates
 from tunemart.llm.pii import find_personal_data
-from tunemart.llm.tables import read_table
+from tunemart.llm.quality import score_quality, train_quality_model
+from tunemart.llm.repeats import remove_repeats
+from tunemart.llm.tables import is_held_out, read_table, training_labels
+from tunemart.llm.toxicity import score_toxicity, train_toxicity_model
 from tunemart.llm.url_filter import RULE_SCHEMA, judge_pages
 
+BENCHMARK_CONTAMINATION_SQL = (resources.files(__package__) / "sql/benchmark_contamination.sql").read_text("utf-8")
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 SOURCE_WEIGHTS = (3, 1, 2)
 URL_RULES = (
@@ -69,6 +77,36 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, by a lexicon learned from the labels that are not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    model = train_toxicity_model(documents, training_labels(spark, data_dir, "toxic"))
+    return score_toxicity(documents, model).select(*_prediction(threshold=0.7))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, by a classifier trained on the labels that are not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    model = train_quality_model(documents, training_labels(spark, data_dir, "quality"))
+    return score_quality(documents, model).select(*_prediction(threshold=0.5))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 50 bytes that an earlier one has too are removed."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), length=50).select(
+        "doc_id",
+        "n_bytes",
+        covered_length("removed_spans").alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by ``URL_RULES`` or else by its host's place in the link graph."""
     return judge_pages(read_table(spark, data_dir, "pages"), spark.createDataFrame(URL_RULES, RULE_SCHEMA))
+
+
+def _prediction(threshold: float) -> list[Column]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return [F.col("doc_id"), is_held_out().alias("held_out"), F.col("score"), predicted.alias("predicted")]

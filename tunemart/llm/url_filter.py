@@ -39,7 +39,8 @@ def judge_pages(
     return (
         measured_lookup(ruled, materialize(scores), ["host"])
         .fillna(0.0, ["trust", "distrust"])
-        .select("page_id", "host", "path", "rule", F.coalesce("verdict", by_links).alias("verdict"), "trust", "distrust")
+        .withColumn("verdict", F.coalesce("verdict", by_links))
+        .select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
     )
 
 
