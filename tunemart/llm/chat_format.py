@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.llm.expressions import or_empty, running
+from tunemart.functions.arrays import running
+from tunemart.llm.expressions import or_empty
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,11 @@
 """Column expressions that several text operators share."""
 
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tunemart.functions.arrays import let, running
 from tunemart.functions.numbers import ColumnOrName
 
 
@@ -24,24 +24,6 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64(or_empty("text")).alias("version"))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Spark shares no subexpressions inside array functions."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each number combined with all before it, in n log n steps. ``combine`` is associative, and 0 changes nothing."""
-
-    def widen(sums: Column, level: Column) -> Column:
-        reach = F.pow(F.lit(2), level).cast("int")
-        return F.transform(sums, lambda own, place: combine(own, F.coalesce(F.get(sums, place - reach), F.lit(0))))
-
-    def scan(values: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, widen)
-
-    return let(numbers, scan)
-
-
 def merge_spans(spans: Column) -> Column:
     """The maximal runs that an array of (``start``, ``end``) covers, in order. Spans that touch are joined."""
 

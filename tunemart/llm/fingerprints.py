@@ -12,8 +12,9 @@ The width guards against accidents, not against someone who searches for a colli
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.functions.arrays import let
 from tunemart.functions.numbers import ColumnOrName
-from tunemart.llm.expressions import let, or_empty
+from tunemart.llm.expressions import or_empty
 
 HASH_LANES = 32
 SKETCH_LANES = 96

@@ -13,7 +13,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.llm.expressions import let, or_empty, running
+from tunemart.functions.arrays import let, running
+from tunemart.llm.expressions import or_empty
 
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.35
