@@ -12,7 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tunemart.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, to_epoch_ms
 from tunemart.schemas import LOG_KEYS, SONG_FIELDS
-from tunemart.sources.deliveries import SCHEMAS
+from tunemart.sources.deliveries import SCHEMAS, stream_table
+from tunemart.sources.feeds import LOGS
+from tunemart.sources.raw_files import stream_texts
 
 NOON = to_epoch_ms(datetime(2018, 11, 15, 12))
 
@@ -110,6 +112,20 @@ def write_files(folder, files):
     return str(folder)
 
 
+class Landing:
+    """A folder in which deliveries land one by one, each read as a batch of its own."""
+
+    def __init__(self, spark, folder, table="log_records"):
+        self.spark, self.folder, self.table, self.deliveries = spark, folder, table, 0
+
+    def deliver(self, rows):
+        self.deliveries += 1
+        write_table(self.folder / f"{self.table}.parquet" / f"{self.deliveries}.parquet", self.table, rows)
+        if self.table == "log_lines":
+            return stream_texts(self.spark, str(self.folder), LOGS, files_per_batch=1)
+        return stream_table(self.spark, str(self.folder), self.table, files_per_batch=1)
+
+
 def awkward_tables(seed=1):
     """Tables drawn from so few values that ties, copies, nulls and exact boundaries occur everywhere."""
     draw = random.Random(seed)

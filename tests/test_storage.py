@@ -9,7 +9,7 @@ from tests.compare import rows_of
 from tests.samples import local
 from tunemart.schemas import BIGINT, INT, TEXT, columns
 from tunemart.storage.parquet import conform
-from tunemart.storage.scratch import materialize
+from tunemart.storage.scratch import materialize, release, supersede
 from tunemart.storage.table import Table
 
 SCHEMA = columns(name=TEXT, part=INT)
@@ -93,12 +93,15 @@ def test_compaction_joins_crowded_folders_once_and_keeps_the_rejects(spark, tabl
     assert "".join(name for name, _ in rows_of(table.read([(1,)]))) == "adefg"
 
 
-def test_only_the_newest_load_ids_are_remembered(spark, table, monkeypatch):
-    monkeypatch.setattr("tunemart.storage.table.REMEMBERED_LOADS", 2)
-    for name in "def":
-        table.append(local(spark, "name part", [(name, 1)]), name)
-    assert [table.has_load(name) for name in "def"] == [False, True, True]
+def test_a_retry_is_recognised_after_any_number_of_loads_until_the_content_is_replaced(spark, table):
+    for name in "defd":
+        Table(spark, table.path, SCHEMA, ("part",)).append(local(spark, "name part", [(name, 1)]), name)
     assert table.read().count() == 6
+    assert rows_of(table.read_load("d")) == [("d", 1)]
+    assert '"d"' not in max(Path(table.path).glob("versions/*.json")).read_text()
+
+    table.replace(table.read(), "whole")
+    assert [table.has_load(name) for name in ("d", "f", "whole")] == [False, False, True]
 
 
 def test_rows_with_a_reason_become_rejects(spark, table):
@@ -116,3 +119,12 @@ def test_conform_goes_by_position(spark):
 def test_scratch_lies_in_the_shared_folder_of_the_session(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
+
+
+def test_only_superseded_scratch_is_released(spark, table):
+    first = materialize(table.read())
+    files = [Path(file.removeprefix("file:")) for file in first.inputFiles()]
+    second = supersede(first, first.where("part = 1"))
+    release(first, table.read(), second.select("*"))
+    assert not any(file.exists() for file in files)
+    assert (second.count(), table.read().count()) == (1, 3)

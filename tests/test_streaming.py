@@ -7,10 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, rows_of
-from tests.samples import NOON, at, awkward_tables, log_line, moment, play, write_files, write_table
+from tests.samples import NOON, Landing, at, awkward_tables, log_line, moment, play, write_files
 from tunemart.functions.clock import DAY_MS, HOUR_MS
 from tunemart.plain_sql import plain_sql
-from tunemart.sources.deliveries import read_songs, stream_table
+from tunemart.sources.deliveries import read_songs
 from tunemart.sources.feeds import LOGS
 from tunemart.sources.raw_files import stream_texts
 from tunemart.storage import files
@@ -33,20 +33,6 @@ JOBS = {
 }
 
 
-class Landing:
-    """A folder in which deliveries land one by one, each read as a batch of its own."""
-
-    def __init__(self, spark, folder, table="log_records"):
-        self.spark, self.folder, self.table, self.deliveries = spark, folder, table, 0
-
-    def deliver(self, rows):
-        self.deliveries += 1
-        write_table(self.folder / f"{self.table}.parquet" / f"{self.deliveries}.parquet", self.table, rows)
-        if self.table == "log_lines":
-            return stream_texts(self.spark, str(self.folder), LOGS, files_per_batch=1)
-        return stream_table(self.spark, str(self.folder), self.table, files_per_batch=1)
-
-
 @pytest.fixture
 def landing(spark, tmp_path):
     return Landing(spark, tmp_path / "landing")

@@ -12,7 +12,7 @@ OCTOBER = at("2018-10-05")
 FIRST_RUN, SECOND_RUN = datetime(2018, 11, 20), datetime(2018, 12, 20)
 
 
-def test_a_merge_takes_only_new_rows_and_rewrites_only_their_weeks(spark, tmp_path):
+def test_a_merge_takes_only_new_rows_and_rewrites_only_their_days(spark, tmp_path):
     rows = [play(ts=OCTOBER), play(ts=NOON + 900), play(userid=None), play(level="paid", arrived_at=SECOND_RUN)]
     log, songs = frame(spark, "log_records", rows), frame(spark, "song_records", [song()])
     MergedFact(spark, str(tmp_path)).merge(log, songs, FIRST_RUN)
@@ -26,11 +26,18 @@ def test_a_merge_takes_only_new_rows_and_rewrites_only_their_weeks(spark, tmp_pa
 
     assert rows_of(fact.read(), "level") == [("free",), ("paid",)]
     (kept,) = files_before & set(fact.table.read().inputFiles())
-    assert "week=2018-10-01" in kept
+    assert "day=2018-10-05" in kept
     assert rows_of(fact.table.rejected(), "reason") == [("missing_userid",)]
     assert fact.loaded_until() == SECOND_RUN
 
 
+def test_the_rest_of_a_half_landed_delivery_is_merged_by_the_next_run(spark, tmp_path):
+    fact, songs = MergedFact(spark, str(tmp_path)), frame(spark, "song_records", [song()])
+    for landed in ([play()], [play(), play(sessionid=11)]):
+        fact.merge(frame(spark, "log_records", landed), songs)
+    assert rows_of(fact.read(), "session_id") == [(10,), (11,)]
+
+
 def test_only_months_that_gain_a_play_are_rewritten(spark, tmp_path):
     def files():
         return {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}

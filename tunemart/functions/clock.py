@@ -9,16 +9,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tunemart.functions.numbers import ColumnOrName, as_column
+from tunemart.functions.numbers import ColumnOrName, as_column, floor_to
 
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
-# The first and last millisecond of the years 1 to 9999.
-_CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
+# Spark holds a time as 64 bits of microseconds. A month is spared, so that every week and month has its start.
+FARTHEST_MS = 2**63 // 1000 - 31 * DAY_MS
+
 _EPOCH = datetime(1970, 1, 1)
+_LAST_FILING_DAY = datetime(2099, 12, 31)
 
 
 def time_literal(moment: datetime) -> Column:
@@ -31,8 +33,13 @@ def to_epoch_ms(moment: datetime) -> int:
     return (moment - _EPOCH) // timedelta(milliseconds=1)
 
 
+def is_time(ms: ColumnOrName) -> Column:
+    """Whether Spark can hold the value as a time, which it can for some 292,000 years around 1970."""
+    return as_column(ms).between(-FARTHEST_MS, FARTHEST_MS)
+
+
 def utc_time(ms: ColumnOrName) -> Column:
-    """The time with its milliseconds. A value outside the calendar gives null, not a failed job."""
+    """The time with its milliseconds. A value that ``is_time`` refuses gives null, not a failed job."""
     return F.timestamp_add("MILLISECOND", _within_calendar(ms), time_literal(_EPOCH))
 
 
@@ -44,7 +51,16 @@ def utc_second(ms: ColumnOrName) -> Column:
 
 def utc_date(ms: ColumnOrName) -> Column:
     """The calendar date."""
-    return F.date_from_unix_date(F.floor(_within_calendar(ms) / DAY_MS).cast("int"))
+    return F.date_from_unix_date((floor_to(_within_calendar(ms), DAY_MS) / DAY_MS).cast("int"))
+
+
+def filing_date(ms: ColumnOrName) -> Column:
+    """The date under which a row is stored: its own, or for one outside 1970 to 2099 the nearer of those ends.
+
+    Rows keep their true time. A client with a broken clock just cannot open a partition per row.
+    """
+    ms, last = as_column(ms), to_epoch_ms(_LAST_FILING_DAY)
+    return utc_date(F.when(ms < 0, 0).when(ms > last, last).otherwise(ms))
 
 
 def utc_week(ms: ColumnOrName) -> Column:
@@ -64,7 +80,7 @@ def epoch_ms(time: ColumnOrName) -> Column:
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The exact seconds from one zone-free time to another, as a decimal."""
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
+    return (as_column(end) - as_column(start)).cast("decimal(19,6)")
 
 
 def calendar_fields(time: ColumnOrName, sunday: int = 1) -> list[Column]:
@@ -86,5 +102,4 @@ def year_and_month(ms: ColumnOrName) -> list[Column]:
 
 
 def _within_calendar(ms: ColumnOrName) -> Column:
-    ms = as_column(ms)
-    return F.when(ms.between(*_CALENDAR_MS), ms)
+    return F.when(is_time(ms), as_column(ms))

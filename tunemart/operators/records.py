@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.functions.clock import is_time
 from tunemart.functions.keys import FINGERPRINT, fingerprint
 from tunemart.schemas import LOG_FIELDS, SONG_FIELDS
 
@@ -80,6 +81,17 @@ def missing_field_reason(*required: str) -> Column:
     return F.coalesce(*(F.when(F.col(name).isNull(), f"missing_{name}") for name in required))
 
 
+def timed(log: DataFrame) -> DataFrame:
+    """The records that have a place in the calendar. The loads keep the others as rejects."""
+    return log.where(is_time("ts"))
+
+
+def impossible_time_notes() -> list[Column]:
+    """The ``reason`` and ``raw_text`` that reject a record whose ``ts`` is beyond any time; null for the others."""
+    notes = {"reason": F.lit("impossible_time"), "raw_text": F.to_json(F.struct(*LOG_FIELDS))}
+    return [F.when(~is_time("ts"), note).alias(name) for name, note in notes.items()]
+
+
 def _fingerprinted(log: DataFrame) -> DataFrame:
     return log if set(FINGERPRINT) <= set(log.columns) else log.select("*", *fingerprint(LOG_FIELDS))
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.functions.clock import seconds_between, time_literal, utc_week, year_and_month
+from tunemart.functions.clock import filing_date, seconds_between, time_literal, year_and_month
 from tunemart.functions.keys import FINGERPRINT, fingerprint, play_id
 from tunemart.operators.records import fingerprinted_plays, first_deliveries, having
 from tunemart.operators.song_match import MATCH_KEY, match_plays, summary_per_key, with_song_id
@@ -13,26 +13,27 @@ from tunemart.plans.star import keyed_plays
 from tunemart.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, LOG_FIELDS, LOG_RECORD, TEXT, TIME, columns
 from tunemart.storage import files
 from tunemart.storage.parquet import empty_frame, sized_for_writing
+from tunemart.storage.scratch import materialize, release
 from tunemart.storage.table import Table
 
 
 class MergedFact:
     """A fact with one row per ``playid``, into which each run merges only the newly delivered plays.
 
-    A key contains its start time, so it always lies in the same week, and a run rewrites only the
-    weeks of its plays. The rows and the mark of how far they reach are committed together.
+    A key contains its start time, so it always lies in the same day. A run appends its new keys, and
+    rewrites a day only if a stored row changes. The rows and the mark of how far they reach are committed together.
     """
 
     SCHEMA = columns(
-        playid=TEXT, start_time=TIME, user_id=BIGINT, session_id=BIGINT, level=TEXT, song_id=TEXT, week=DATE
+        playid=TEXT, start_time=TIME, user_id=BIGINT, session_id=BIGINT, level=TEXT, song_id=TEXT, day=DATE
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, self.SCHEMA, ("week",)).create_if_missing()
+        self.table = Table(spark, path, self.SCHEMA, ("day",)).create_if_missing()
 
     def read(self) -> DataFrame:
         """The stored fact."""
-        return self.table.read().drop("week")
+        return self.table.read().drop("day")
 
     def loaded_until(self) -> datetime | None:
         """The arrival time up to which deliveries have been merged."""
@@ -43,34 +44,38 @@ class MergedFact:
         """Merge the plays that arrived after the last run, up to ``until`` or else to the newest delivery.
 
         Among rows that share a key the one that arrived last wins, so a new row always replaces a
-        stored one. Plays that cannot be given a key or a user become the table's rejects. A repeated
-        run does nothing. All that arrived by ``until`` must have landed, since no later run looks back.
+        stored one. Plays that cannot be given a key or a user become the table's rejects, each once.
+        The last delivery of the run before is read again, as it may have been only half there. A repeated
+        run changes nothing.
         """
         since = self.loaded_until()
-        pending = log.where(F.col("arrived_at") > time_literal(since)) if since else log
+        pending = log.where(F.col("arrived_at") >= time_literal(since)) if since else log
         until = until or pending.agg(F.max("arrived_at")).first()[0]
-        if until is None or (since and since >= until):
+        if until is None or (since and since > until):
             return
         delivered = pending.where(F.col("arrived_at") <= time_literal(until))
         plays = keyed_plays(delivered).withColumnsRenamed({"userid": "user_id", "sessionid": "session_id"})
-        usable = plays.where(F.isnull("reason")).withColumn("week", utc_week("ts"))
+        usable = plays.where(F.isnull("reason")).withColumn("day", filing_date("ts"))
         rejected = having(plays, "reason").select("start_time", "user_id", "session_id", "reason", "raw_text")
 
         winner = F.max(F.struct("arrived_at", "ts", "user_id", "level", "song", "artist", "length", "song_id"))
         # The two parts of the key shuffle and compare faster than their hash does.
         key = ["session_id", "start_time"]
-        latest = (
+        latest = materialize(
             with_song_id(usable, songs)
-            .groupBy(*key, "week")
+            .groupBy(*key, "day")
             .agg(winner.alias("winner"))
-            .select(play_id(*key).alias("playid"), *key, "week", "winner.*")
-        )
-        weeks = self.table.partitions_of(usable)
-        unchanged = self.table.read(weeks).join(usable.select(*key).distinct(), key, "left_anti")
-        merged = unchanged.unionByName(latest.select(*self.SCHEMA.names))
-        self.table.replace_partitions(
-            merged.unionByName(rejected, allowMissingColumns=True), weeks, progress=until.isoformat()
+            .select(play_id(*key).alias("playid"), *key, "day", "winner.*")
+            .select(*self.SCHEMA.names)
         )
+        rivals = materialize(self.table.read(self.table.partitions_of(latest)).join(latest, key, "left_semi"))
+        days = self.table.partitions_of(rivals.select(latest.columns).subtract(latest))
+        unchanged = self.table.read(days).join(latest, key, "left_anti")
+        fresh = latest.join(rivals.where(~F.col("day").isin([day for (day,) in days])), key, "left_anti")
+        set_aside = rejected.distinct().join(self.table.rejected(), "raw_text", "left_anti")
+        merged = unchanged.unionByName(fresh).unionByName(set_aside, allowMissingColumns=True)
+        self.table.replace_partitions(merged, days, progress=until.isoformat())
+        release(latest, rivals)
 
 
 class MonthlyPlays:

@@ -7,7 +7,7 @@ from tunemart.functions.clock import DAY_MS, MINUTE_MS, epoch_ms, utc_date
 from tunemart.functions.numbers import floor_to
 from tunemart.operators.ordered import with_next
 from tunemart.operators.quantiles import exact_percentiles
-from tunemart.operators.records import first_deliveries, having
+from tunemart.operators.records import first_deliveries, having, timed
 from tunemart.storage.scratch import materialize
 
 _ITEMS_PER_BUCKET = 65_536
@@ -34,7 +34,7 @@ def item_gaps(log: DataFrame) -> DataFrame:
 
 def arrival_delays(log: DataFrame) -> DataFrame:
     """Per event date, how long its records took to first arrive, with exact median and 99th percentile."""
-    records = first_deliveries(having(log, "ts"), "ts")
+    records = first_deliveries(timed(log), "ts")
     delay = F.try_subtract(epoch_ms("arrived_at"), "ts")
     delays = materialize(records.select(utc_date("ts").alias("event_date"), delay.alias("delay")))
     counts = delays.groupBy("event_date").agg(

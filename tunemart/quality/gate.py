@@ -5,18 +5,20 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemart.functions.keys import FINGERPRINT, fingerprint
+from tunemart.operators.joins import stack
 from tunemart.operators.records import first_deliveries, play_rows
 from tunemart.schemas import DATE, LOG_FIELDS, LOG_RECORD, TIME, columns
-from tunemart.session import run_together
-from tunemart.storage.scratch import materialize
-from tunemart.storage.table import Table
+from tunemart.storage.scratch import materialize_and_measure, release, supersede
+from tunemart.storage.table import Partitions, Table
 
 
 class DailyGate:
     """Sends each day's batch of plays, whole, to the ``published`` or the ``held`` table.
 
     A play belongs to the day on which its first copy arrived. A batch is held if more than
-    ``allowed_share`` of its plays lack a user.
+    ``allowed_share`` of its plays lack a user. Deliveries may be given one by one or with all earlier
+    ones: copies of stored plays are dropped, and only days that gain a play are audited and written anew.
     """
 
     SCHEMA = columns(*LOG_RECORD, arrived_at=TIME, batch_date=DATE)
@@ -24,32 +26,42 @@ class DailyGate:
     def __init__(self, spark: SparkSession, root: str, allowed_share: float = 0.01) -> None:
         if not 0 <= allowed_share <= 1:
             raise ValueError(f"the allowed share must lie between 0 and 1, not {allowed_share}")
-        self.published = Table(spark, f"{root}/published", self.SCHEMA).create_if_missing()
-        self.held = Table(spark, f"{root}/held", self.SCHEMA).create_if_missing()
+        self.published = Table(spark, f"{root}/published", self.SCHEMA, ("batch_date",)).create_if_missing()
+        self.held = Table(spark, f"{root}/held", self.SCHEMA, ("batch_date",)).create_if_missing()
         self._allowed_share = Decimal(str(allowed_share))
 
     def run(self, log: DataFrame) -> DataFrame:
-        """Audit all batches of the log and replace both tables. Returns the audit with the stored counts."""
-        plays = first_deliveries(play_rows(log), *LOG_FIELDS)
-        batches = materialize(plays.withColumn("batch_date", F.col("arrived_at").cast("date")))
-        audit = self._audit(batches)
-        held_days = [row.batch_date for row in audit.where(F.col("status") == "held").collect()]
-        is_held = F.col("batch_date").isin(held_days)
-        run_together(
-            log.sparkSession,
-            lambda: self.held.replace(batches.where(is_held)),
-            lambda: self.published.replace(batches.where(~is_held)),
-        )
-        for name, table in (("published_rows", self.published), ("held_rows", self.held)):
-            stored = table.read().groupBy("batch_date").agg(F.count("*").alias(name))
-            audit = audit.join(stored, "batch_date", "left").fillna(0, [name])
-        return audit
-
-    def _audit(self, batches: DataFrame) -> DataFrame:
-        plays, null_users = F.count("*"), F.count_if(F.isnull("userid"))
-        return batches.groupBy("batch_date").agg(
-            plays.alias("plays"), null_users.alias("null_users"), self._status(plays, null_users).alias("status")
-        )
+        """Take in the plays of a log. Returns the audit of its days, measured on the stored tables."""
+        plays = first_deliveries(play_rows(log), *LOG_FIELDS).withColumn("batch_date", F.col("arrived_at").cast("date"))
+        delivered, times = materialize_and_measure(plays, first=F.min("ts"), last=F.max("ts"))
+        delivered_days = self.held.partitions_of(delivered)
+        in_reach = self._stored().where(F.col("ts").between(times["first"], times["last"]) | F.isnull("ts"))
+        identified = delivered.select("*", *fingerprint(LOG_FIELDS))
+        copies = in_reach.select(*fingerprint(LOG_FIELDS)).join(identified, list(FINGERPRINT), "left_semi")
+        gained = supersede(delivered, identified.join(copies, list(FINGERPRINT), "left_anti").select(plays.columns))
+
+        # A run that stopped halfway leaves a day in both tables, never in neither.
+        sides = (set(table.partitions_of(table.read(delivered_days))) for table in (self.published, self.held))
+        if days := {*self.held.partitions_of(gained), *set.intersection(*sides)}:
+            self._file(self._stored(days).drop("side").distinct().unionByName(gained), days)
+        release(gained)
+        counts = (F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in ("published", "held"))
+        return self._stored(delivered_days).groupBy("batch_date").agg(*self._audit(), *counts)
+
+    def _file(self, batches: DataFrame, days: set[tuple]) -> None:
+        audit = batches.groupBy("batch_date").agg(*self._audit())
+        failing = self.held.partitions_of(audit.where(F.col("status") == "held"))
+        cleared = self.held.partitions_of(self.held.read(days.difference(failing)))
+        is_held = F.col("batch_date").isin([day for (day,) in failing])
+        self.held.replace_partitions(batches.where(is_held), failing)
+        self.published.replace_partitions(batches.where(~is_held), days)
+        if cleared:
+            self.held.replace_partitions(batches.limit(0), cleared)
 
-    def _status(self, plays: Column, null_users: Column) -> Column:
-        return F.when(null_users > plays * self._allowed_share, "held").otherwise("published")
+    def _stored(self, days: Partitions | None = None) -> DataFrame:
+        return stack({"published": self.published.read(days), "held": self.held.read(days)}, "side")
+
+    def _audit(self) -> list[Column]:
+        plays, null_users = F.count("*"), F.count_if(F.isnull("userid"))
+        status = F.when(null_users > plays * self._allowed_share, "held").otherwise("published")
+        return [plays.alias("plays"), null_users.alias("null_users"), status.alias("status")]

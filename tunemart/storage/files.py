@@ -60,16 +60,22 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder that lasts until ``remove`` or the end of the application."""
+class OwnFolder:
+    """A folder under a name that nothing had before. Only such folders are ever deleted, by whoever made them."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
-        self._system, self._location = _locate(spark, self.path)
-        self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
+        self._spark = spark
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+
+    def make_temporary(self) -> None:
+        """Create the folder now, and have it removed when the application ends."""
+        system, location = _locate(self._spark, self.path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
 
     def remove(self) -> None:
         """Delete the folder with all that was written to it."""
-        self._system.delete(self._location, True)
-        self._system.cancelDeleteOnExit(self._location)
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

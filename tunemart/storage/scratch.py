@@ -13,7 +13,7 @@ from tunemart.storage import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_folders: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
+_folders: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -65,8 +65,10 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def _new_folder(spark: SparkSession, label: str) -> files.TemporaryFolder:
-    return files.TemporaryFolder(spark, _shared_folder(spark), f"tunemart-{label}")
+def _new_folder(spark: SparkSession, label: str) -> files.OwnFolder:
+    folder = files.OwnFolder(spark, _shared_folder(spark), f"tunemart-{label}")
+    folder.make_temporary()
+    return folder
 
 
 def _shared_folder(spark: SparkSession) -> str:

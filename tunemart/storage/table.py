@@ -7,8 +7,9 @@ to a folder of its own, and a small file written afterwards names the folders th
     <table>/data/load=<token>/rejected=false/[<partition>/]part-*.parquet
     <table>/data/load=<token>/rejected=true/[<partition>/]part-*.parquet
     <table>/versions/00000007.json
+    <table>/applied/<generation>/<hash of a load id>
 
-A table has one writer at a time. Nothing is ever deleted: see ``Table.unused_folders``.
+A table has one writer at a time. No load deletes anything: see ``Table.unused_folders``.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
-from uuid import uuid4
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,6 @@ from tunemart.storage.parquet import conform, empty_frame, sized_for_writing
 
 REJECT_COLUMNS = columns(reason=TEXT, raw_text=TEXT)
 
-# A retry is recognised among this many loads, which keeps the version file of a long stream small.
-REMEMBERED_LOADS = 1000
-
 # A partition is compacted once appends have given it this many folders.
 CROWDED_FOLDERS = 48
 
@@ -50,13 +48,15 @@ class _Version:
     folders: list[str]
     loads: dict[str, str]
     progress: str | None
+    generation: int = 0
 
 
 class Table:
     """A table at ``path``. Partition columns must hold dates, integers or booleans.
 
     Loaded rows may carry ``reason`` and ``raw_text`` beside the table's columns. Those with a reason are
-    kept as the table's rejects, by the same write. A load whose ``load_id`` has been applied is skipped.
+    kept as the table's rejects, by the same write. A load whose ``load_id`` has been applied is skipped,
+    however long ago, unless the whole content has been replaced since.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> None:
@@ -65,6 +65,7 @@ class Table:
         self.schema = schema
         self.partition_by = partition_by
         self._last_seen: _Version | None = None
+        self._own_loads: dict[str, files.OwnFolder] = {}
 
     def create_if_missing(self) -> Table:
         """Create the table empty, unless it is there already."""
@@ -72,13 +73,13 @@ class Table:
             self._publish(_Version(0, self._layout(), [], {}, None))
         return self
 
-    def is_new(self) -> bool:
-        """Whether no load has been applied yet."""
-        return self._current().number == 0
+    def load_count(self) -> int:
+        """How many loads have been applied."""
+        return self._current().number
 
     def has_load(self, load_id: str) -> bool:
         """Whether the load with this id has been applied."""
-        return load_id in self._current().loads
+        return self._folder_of(load_id) is not None
 
     def progress(self) -> str | None:
         """How far the source has been loaded, as last recorded by ``replace_partitions``."""
@@ -91,7 +92,7 @@ class Table:
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load added, until they are replaced or compacted."""
-        prefix = self._current().loads[load_id]
+        prefix = self._folder_of(load_id)
         return self._scan(self.schema, lambda folder: folder.startswith(prefix) and _is_accepted(folder))
 
     def rejected(self) -> DataFrame:
@@ -100,17 +101,22 @@ class Table:
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Swap the whole content. ``rows`` may be computed from the table itself."""
-        self._load(rows, load_id, superseded=lambda folder: True)
+        self._load(rows, load_id, superseded=_everything)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows, leaving the earlier ones in place."""
         self._load(rows, load_id, superseded=lambda folder: False)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Partitions, load_id: str | None = None, progress: str | None = None
+        self,
+        rows: DataFrame,
+        partitions: Partitions,
+        load_id: str | None = None,
+        progress: str | None = None,
+        with_rejects: bool = False,
     ) -> None:
         """Drop the stored rows of some partitions, add ``rows`` and record ``progress``, in one step."""
-        self._load(rows, load_id, self._within(partitions), progress)
+        self._load(rows, load_id, self._within(partitions, with_rejects), progress)
 
     def compact(self) -> None:
         """Join up the folders of partitions that many appends have crowded. No row is rewritten twice."""
@@ -130,6 +136,12 @@ class Table:
         unused = set(self._leaf_folders("load=*")) - set(self._current().folders)
         return [f"{self.path}/data/{folder}" for folder in sorted(unused)]
 
+    def erase_own_unused(self) -> None:
+        """Delete the superseded and failed loads that this very object wrote. Earlier runs' files are not touched."""
+        in_use = {folder.partition("/")[0] for folder in self._current().folders}
+        for load in self._own_loads.keys() - in_use:
+            self._own_loads.pop(load).remove()
+
     def _load(
         self,
         rows: DataFrame,
@@ -138,14 +150,31 @@ class Table:
         progress: str | None = None,
         label: str = "v",
     ) -> None:
-        before = self._current()
-        if load_id in before.loads:
+        if load_id is not None and self.has_load(load_id):
             return
-        load = f"load={label}{before.number + 1}-{uuid4().hex}"
-        self._write(rows, f"{self.path}/data/{load}")
-        folders = [folder for folder in before.folders if not superseded(folder)] + self._leaf_folders(load)
-        loads = before.loads if load_id is None else dict([*before.loads.items(), (load_id, load)][-REMEMBERED_LOADS:])
-        self._publish(_Version(before.number + 1, before.layout, folders, loads, progress or before.progress))
+        before = self._current()
+        made = files.OwnFolder(self.spark, f"{self.path}/data", f"load={label}{before.number + 1}")
+        self._own_loads[made.name] = made
+        self._write(rows, made.path)
+        folders = [folder for folder in before.folders if not superseded(folder)] + self._leaf_folders(made.name)
+
+        # A version names only its own load. That of the version before gets a marker first, so none is forgotten.
+        for earlier_id, folder in before.loads.items():
+            if superseded is not _everything and not files.exists(self.spark, marker := self._marker(earlier_id)):
+                files.create_text(self.spark, marker, folder)
+        loads = {} if load_id is None else {load_id: made.name}
+        generation = before.generation + (superseded is _everything)
+        progress = progress or before.progress
+        self._publish(_Version(before.number + 1, before.layout, folders, loads, progress, generation))
+
+    def _folder_of(self, load_id: str) -> str | None:
+        if load_id in (newest := self._current().loads):
+            return newest[load_id]
+        marker = self._marker(load_id)
+        return files.read_text(self.spark, marker) if files.exists(self.spark, marker) else None
+
+    def _marker(self, load_id: str) -> str:
+        return f"{self.path}/applied/{self._current().generation}/{sha256(load_id.encode()).hexdigest()}"
 
     def _write(self, rows: DataFrame, path: str) -> None:
         schema = self._with_notes(rows.columns)
@@ -170,10 +199,9 @@ class Table:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.names)
 
-    def _within(self, partitions: Partitions) -> Callable[[str], bool]:
-        endings = tuple(
-            "/".join([_ACCEPTED, *map(_partition_folder, self.partition_by, values)]) for values in partitions
-        )
+    def _within(self, partitions: Partitions, with_rejects: bool = False) -> Callable[[str], bool]:
+        side = "" if with_rejects else _ACCEPTED
+        endings = tuple("/".join([side, *map(_partition_folder, self.partition_by, values)]) for values in partitions)
         return lambda folder: folder.endswith(endings)
 
     def _leaf_folders(self, load: str) -> list[str]:
@@ -217,6 +245,10 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def _everything(folder: str) -> bool:
+    return True
+
+
 def _is_accepted(folder: str) -> bool:
     return _ACCEPTED in folder
 

@@ -1,6 +1,6 @@
 """Tables that a stream reads and writes by event date."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunemart.functions.clock import utc_date
+from tunemart.functions.clock import filing_date
 from tunemart.functions.keys import FINGERPRINT, FINGERPRINT_COLUMNS, fingerprint
-from tunemart.operators.records import having
+from tunemart.operators.records import having, impossible_time_notes
 from tunemart.schemas import DATE, INT, LOG_FIELDS, LOG_RECORD, columns
-from tunemart.storage.table import Table
+from tunemart.storage.scratch import materialize, release
+from tunemart.storage.table import REJECT_COLUMNS, Table
 
 Days = Collection[date]
 
@@ -26,6 +27,7 @@ class Period:
     of_day: Callable[[date], tuple]
 
 
+DAY = Period(columns(day=DATE), lambda dates: (dates,), lambda day: (day,))
 WEEK = Period(
     columns(week=DATE), lambda dates: (F.trunc(dates, "week"),), lambda day: (day - timedelta(day.weekday()),)
 )
@@ -35,7 +37,7 @@ MONTH = Period(
 
 
 class DatedTable:
-    """A table of rows with an ``event_date``, of which a batch opens only the periods that it needs."""
+    """A table of rows with their ``filing_date`` as ``event_date``. A batch opens only the periods that it needs."""
 
     def __init__(self, spark: SparkSession, path: str, fields: StructType, period: Period = WEEK) -> None:
         schema = columns(*columns(*fields, event_date=DATE), *period.fields)
@@ -57,6 +59,11 @@ class DatedTable:
         in_later_period = F.array(*self._period.fields.names) >= F.array(*self._period.of_dates(start))
         return days_of(self.table.read().where(in_later_period & (F.col("event_date") >= start)))
 
+    def append(self, rows: DataFrame, load_id: str) -> None:
+        """Add rows, leaving the stored ones in place."""
+        self.table.compact()
+        self.table.append(self._stored_form(rows), load_id)
+
     def replace_days(self, rows: DataFrame, days: Days, load_id: str) -> None:
         """Make the rows that lie on the given days the whole content of those days."""
         partitions = self._partitions(days)
@@ -64,9 +71,21 @@ class DatedTable:
         fresh = self._stored_form(rows.where(_is_on(days)))
         self.table.replace_partitions(fresh.unionByName(others), partitions, load_id)
 
-    def _stored_form(self, rows: DataFrame) -> DataFrame:
+    def revise(self, before: DataFrame, after: DataFrame, compared: Sequence[str], load_id: str) -> None:
+        """Put ``after`` in the place of some stored rows. Only periods that lose or change a row are rewritten."""
+        if not self.table.load_count():
+            self.append(after, load_id)
+        elif not self.table.has_load(load_id):
+            after = materialize(self._stored_form(after))
+            outdated = materialize(_without(before, after, compared))
+            partitions = self.table.partitions_of(outdated)
+            rows = _without(self.table.read(partitions), outdated, compared).union(_without(after, before, compared))
+            self.table.replace_partitions(rows, partitions, load_id)
+            release(after, outdated)
+
+    def _stored_form(self, rows: DataFrame, *notes: str) -> DataFrame:
         periods = zip(self._period.fields.names, self._period.of_dates(F.col("event_date")), strict=True)
-        return rows.withColumns(dict(periods)).select(*self.table.schema.names)
+        return rows.withColumns(dict(periods)).select(*self.table.schema.names, *notes)
 
     def _partitions(self, days: Days) -> set[tuple]:
         return {self._period.of_day(day) for day in days}
@@ -80,8 +99,8 @@ class Ledger(DatedTable):
 
     def add(self, records: DataFrame, load_id: str) -> set[date]:
         """Append the records not seen before, as selected by ``ledger_entries``, and return their days."""
-        entries = self._stored_form(records).distinct()
-        if self.table.is_new():
+        entries = self._stored_form(records, *REJECT_COLUMNS.names).distinct()
+        if not self.table.load_count():
             self.table.append(entries, load_id)
         elif not self.table.has_load(load_id):
             self.table.compact()
@@ -105,9 +124,12 @@ def log_fields(*names: str) -> StructType:
 
 
 def ledger_entries(log: DataFrame, *keep: Column | str) -> DataFrame:
-    """The kept columns of the records that have a time, with each record's date and fingerprint."""
-    entries = having(log, "ts").select(*keep, utc_date("ts").alias("event_date"), *fingerprint(LOG_FIELDS))
-    return having(entries, "event_date")
+    """The kept columns of the records that have a time, with each record's date and fingerprint.
+
+    Those whose ``ts`` no time can hold get a ``reason``, and so become the ledger's rejects.
+    """
+    dated = filing_date("ts").alias("event_date")
+    return having(log, "ts").select(*keep, dated, *fingerprint(LOG_FIELDS), *impossible_time_notes())
 
 
 def days_of(rows: DataFrame) -> set[date]:
@@ -117,8 +139,12 @@ def days_of(rows: DataFrame) -> set[date]:
 
 def widened(days: Days, by: int) -> set[date]:
     """The days together with the day after each (``by=1``) or before each (``by=-1``)."""
-    edge = date.max if by > 0 else date.min
-    return {*days, *(day + timedelta(by) for day in days if day != edge)}
+    return {*days, *(day + timedelta(by) for day in days)}
+
+
+def _without(rows: DataFrame, others: DataFrame, compared: Sequence[str]) -> DataFrame:
+    identity = F.struct(*compared).alias("_identity")
+    return rows.select("*", identity).join(others.select(identity), "_identity", "left_anti").drop("_identity")
 
 
 def _is_on(days: Days) -> Column:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.functions.clock import utc_time
-from tunemart.operators.records import having, is_play, play_rows
+from tunemart.operators.records import having, impossible_time_notes, is_play, play_rows
 from tunemart.operators.song_match import MATCH_KEY, with_song_id
 from tunemart.plans.lake import STAR_NAMES
-from tunemart.schemas import BIGINT, BOOLEAN, INT, LOG_RECORD, TEXT, TIME, columns
+from tunemart.schemas import BIGINT, BOOLEAN, LOG_RECORD, TEXT, TIME, columns
 from tunemart.sources.feeds import LOGS
 from tunemart.sources.json_records import only_if_rejected, parse_records
 from tunemart.sources.raw_files import PLACE, with_line_numbers
-from tunemart.storage.table import Table
+from tunemart.storage.table import REJECT_COLUMNS, Table
 from tunemart.streaming.dated_table import MONTH, Ledger, ledger_entries
 from tunemart.streaming.job import StreamJob
 
@@ -63,14 +63,14 @@ class LiveSongplays(StreamJob):
         self.fact.add(with_song_id(batch, self._songs), load_id)
 
     def result(self) -> DataFrame:
-        return self.fact.table.read().select(*self.FIELDS.names, "year", "month")
+        return self.fact.read().withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
 
 
 class LiveUsers(StreamJob):
     """Keeps each user's newest details. Event time decides, so a late record never undoes newer ones.
 
-    Users are stored in ``buckets`` hash buckets, and a batch rewrites those in which it has a user.
-    The number of buckets must stay the same for the life of the table.
+    A batch appends one row for each of its own users, and reading merges a user's rows. Every
+    ``fold_every`` batches the table is rewritten with one row per user.
     """
 
     FIELDS = columns(
@@ -79,40 +79,37 @@ class LiveUsers(StreamJob):
         last_name=TEXT,
         gender=TEXT,
         level=TEXT,
-        first_seen=TIME,
-        last_seen=TIME,
+        first_ts=BIGINT,
+        last_ts=BIGINT,
         ever_paid=BOOLEAN,
     )
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16) -> None:
+    def __init__(self, spark: SparkSession, root: str, fold_every: int = 48) -> None:
         super().__init__(spark, root)
-        self._bucket = f"bucket_of_{buckets}"
-        self._buckets = buckets
-        schema = columns(*self.FIELDS, **{self._bucket: INT})
-        self.users = Table(spark, f"{root}/users", schema, (self._bucket,)).create_if_missing()
+        self.users = Table(spark, f"{root}/users", self.FIELDS).create_if_missing()
+        self._fold_every = fold_every
 
     def select(self, source: DataFrame) -> DataFrame:
-        derived = {
-            "first_seen": utc_time("ts"),
-            "last_seen": utc_time("ts"),
-            "ever_paid": F.col("level").eqNullSafe("paid"),
-            self._bucket: F.pmod(F.hash("userid"), F.lit(self._buckets)),
-        }
-        records = having(source, "userid", "ts").withColumns(derived).withColumnsRenamed(STAR_NAMES)
-        return records.select(*self.users.schema.names)
+        derived = {"first_ts": F.col("ts"), "last_ts": F.col("ts"), "ever_paid": F.col("level").eqNullSafe("paid")}
+        records = having(source, "userid", "ts").select("*", *impossible_time_notes()).withColumns(derived)
+        return records.withColumnsRenamed(STAR_NAMES).select(*self.FIELDS.names, *REJECT_COLUMNS.names)
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        buckets = self.users.partitions_of(batch)
-        merged = (
-            batch.unionByName(self.users.read(buckets))
-            .groupBy("user_id", self._bucket)
-            .agg(
-                F.max(F.struct("last_seen", "level", "last_name", "first_name", "gender")).alias("newest"),
-                F.min("first_seen").alias("first_seen"),
-                F.bool_or("ever_paid").alias("ever_paid"),
-            )
-        )
-        self.users.replace_partitions(merged.select("*", "newest.*"), buckets, load_id)
+        if (self.users.load_count() + 1) % self._fold_every:
+            self.users.append(self._merged(batch, *REJECT_COLUMNS.names), load_id)
+        else:
+            stored = self.users.rejected().unionByName(self.users.read(), allowMissingColumns=True)
+            self.users.replace(self._merged(batch.unionByName(stored), *REJECT_COLUMNS.names), load_id)
 
     def result(self) -> DataFrame:
-        return self.users.read().drop(self._bucket)
+        times = {name: utc_time(name) for name in ("first_ts", "last_ts")}
+        users = self._merged(self.users.read()).withColumns(times)
+        return users.withColumnsRenamed({"first_ts": "first_seen", "last_ts": "last_seen"})
+
+    def _merged(self, rows: DataFrame, *notes: str) -> DataFrame:
+        merged = rows.groupBy("user_id", *notes).agg(
+            F.max(F.struct("last_ts", "level", "last_name", "first_name", "gender")).alias("newest"),
+            F.min("first_ts").alias("first_ts"),
+            F.bool_or("ever_paid").alias("ever_paid"),
+        )
+        return merged.select("*", "newest.*").select(*self.FIELDS.names, *notes)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunemart.functions.clock import MINUTE_MS, utc_date, utc_time
+from tunemart.functions.clock import MINUTE_MS, filing_date, utc_time
 from tunemart.functions.numbers import floor_to, positive_sum
 from tunemart.operators.records import play_rows
 from tunemart.schemas import BIGINT, DOUBLE, columns
-from tunemart.streaming.dated_table import DatedTable, Ledger, ledger_entries, log_fields, widened
+from tunemart.streaming.dated_table import DAY, DatedTable, Ledger, ledger_entries, log_fields, widened
 from tunemart.streaming.job import StreamJob
 
 IDLE_MS = 30 * MINUTE_MS
@@ -16,8 +16,8 @@ IDLE_MS = 30 * MINUTE_MS
 class ListeningSpells(StreamJob):
     """Keeps one row per spell, open ones included. A late play can extend a spell, or join two into one.
 
-    Spells are stored under the date on which they end, so those that a batch can reach are the ones
-    stored from the day before its earliest play onward.
+    Spells are stored under the date on which they end, so those that a batch can reach are its own
+    users' from the day before its earliest play onward. Only days on which one of them changes are rewritten.
     """
 
     FIELDS = columns(userid=BIGINT, first_ts=BIGINT, last_ts=BIGINT, plays=BIGINT, track_seconds=DOUBLE)
@@ -25,7 +25,7 @@ class ListeningSpells(StreamJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.plays = Ledger(spark, f"{root}/plays", log_fields("userid", "ts", "length"))
-        self.spells = DatedTable(spark, f"{root}/spells", self.FIELDS)
+        self.spells = DatedTable(spark, f"{root}/spells", self.FIELDS, DAY)
 
     def select(self, source: DataFrame) -> DataFrame:
         return ledger_entries(play_rows(source, "userid"), "userid", "ts", "length")
@@ -42,8 +42,10 @@ class ListeningSpells(StreamJob):
             .agg(F.min("ts"), F.max("ts"), F.count("*"), positive_sum("length"))
             .drop("half_hour")
         )
-        joined = _join_close_pieces(self.spells.on_days(days).select(*self.FIELDS.names).union(pieces))
-        self.spells.replace_days(joined.withColumn("event_date", utc_date("last_ts")), days, load_id)
+        before = self.spells.on_days(days).join(pieces, "userid", "left_semi")
+        joined = _join_close_pieces(before.select(*self.FIELDS.names).union(pieces))
+        after = joined.withColumn("event_date", filing_date("last_ts"))
+        self.spells.revise(before, after, ("userid", "first_ts", "plays"), load_id)
 
     def result(self) -> DataFrame:
         return self.spells.read().select(

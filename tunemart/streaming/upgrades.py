@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunemart.functions.clock import HOUR_MS, utc_time
+from tunemart.functions.clock import HOUR_MS, epoch_ms, filing_date, utc_time
 from tunemart.functions.numbers import floor_to
 from tunemart.operators.joins import lookup
 from tunemart.operators.records import PLAY_PAGE, SUBSCRIBE_PAGE, having, play_rows
@@ -30,9 +30,12 @@ class PlaysAfterUpgrade(StreamJob):
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         days = widened(self.events.add(batch, load_id), by=-1)
-        upgrades = self.events.on_days(days).where(F.col("page") == SUBSCRIBE_PAGE)
-        hours = first_hours(upgrades, play_rows(self.events.on_days(widened(days, by=1))))
-        self.upgrades.replace_days(hours.withColumn("event_date", F.col("upgraded_at").cast("date")), days, load_id)
+        users = self.events.added_by(load_id).select("userid").distinct()
+        upgrades = self.events.on_days(days).where(F.col("page") == SUBSCRIBE_PAGE).join(users, "userid", "left_semi")
+        plays = play_rows(self.events.on_days(widened(days, by=1))).join(users, "userid", "left_semi")
+        after = first_hours(upgrades, plays).withColumn("event_date", filing_date(epoch_ms("upgraded_at")))
+        before = self.upgrades.on_days(days).join(users.toDF("user_id"), "user_id", "left_semi")
+        self.upgrades.revise(before, after, self.FIELDS.names, load_id)
 
     def result(self) -> DataFrame:
         return self.upgrades.read()

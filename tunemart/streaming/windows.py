@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.functions.clock import DAY_MS, HOUR_MS, utc_time
+from tunemart.functions.clock import DAY_MS, HOUR_MS, filing_date, utc_time
 from tunemart.functions.numbers import floor_to, positive_sum
 from tunemart.operators.ordered import top_per_group
 from tunemart.operators.records import TRACK, play_rows
@@ -35,7 +35,8 @@ class HourlyPlays(StreamJob):
         return play_rows(source, "ts")
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
-        is_late = F.col("arrived_at") > utc_time(F.try_add("ts", F.lit(self._lateness_ms)))
+        deadline = utc_time(F.try_add("ts", F.lit(self._lateness_ms)))
+        is_late = F.coalesce(F.col("arrived_at") > deadline, F.lit(False))
         in_time = ledger_entries(batch.where(~is_late), "ts", "level", "userid", "length")
         self.too_late.compact()
         days, _ = run_together(
@@ -62,7 +63,8 @@ class HourlyPlays(StreamJob):
 class TrendingSongs(StreamJob):
     """Charts the most played tracks of 24-hour windows that start every six hours.
 
-    A batch charts again every window that one of its plays can lie in, however old that window is.
+    A batch adds its counts per six-hour slot and track. From those counts, not from the plays, it charts
+    again every window that one of its plays can lie in, however old that window is.
     """
 
     SLIDE_MS = 6 * HOUR_MS
@@ -71,6 +73,7 @@ class TrendingSongs(StreamJob):
     def __init__(self, spark: SparkSession, root: str, size: int = 5) -> None:
         super().__init__(spark, root)
         self.plays = Ledger(spark, f"{root}/plays", log_fields("ts", *TRACK))
+        self.slots = DatedTable(spark, f"{root}/slots", columns(slot=BIGINT, artist=TEXT, song=TEXT, count=BIGINT))
         self.chart = DatedTable(spark, f"{root}/chart", self.FIELDS)
         self._size = size
 
@@ -79,17 +82,17 @@ class TrendingSongs(StreamJob):
 
     def apply(self, batch: DataFrame, load_id: str) -> None:
         start_days = widened(self.plays.add(batch, load_id), by=-1)
+        slot = floor_to("ts", self.SLIDE_MS).alias("slot")
+        self.slots.append(self.plays.added_by(load_id).groupBy("event_date", slot, *TRACK).count(), load_id)
         starts = F.sequence(F.col("slot") - (DAY_MS - self.SLIDE_MS), "slot", F.lit(self.SLIDE_MS))
         windows = (
-            self.plays.on_days(widened(start_days, by=1))
-            .groupBy(floor_to("ts", self.SLIDE_MS).alias("slot"), *TRACK)
-            .count()
+            self.slots.on_days(widened(start_days, by=1))
             .withColumn("start", F.explode(starts))
             .groupBy("start", *TRACK)
             .agg(F.sum("count").alias("plays"))
         )
         top = top_per_group(windows, ["start"], [F.desc("plays"), *TRACK], self._size, "chart_rank")
-        dated = top.withColumns({"window_start": utc_time("start"), "event_date": utc_time("start").cast("date")})
+        dated = top.withColumns({"window_start": utc_time("start"), "event_date": filing_date("start")})
         self.chart.replace_days(dated, start_days, load_id)
 
     def result(self) -> DataFrame:
