@@ -135,6 +135,24 @@ def test_one_burst_does_not_distort_the_forecast(spark, tmp_path):
     assert [plays for (plays,) in rows_of(forecast, "forecast_plays")] == pytest.approx([5] * 336, rel=0.3)
 
 
+def test_the_oldest_plays_still_shape_the_forecast(spark, tmp_path):
+    # One play two years before the cut and one in its last week, on the same weekday, count alike without decay.
+    log = frame(spark, "log_records", [play(ts=at("2017-01-03 05:00")), play(ts=at("2018-12-25 09:00"))])
+    forecast = forecast_hourly_plays(log, CUT, str(tmp_path), days=7, half_life_weeks=1e9).where("forecast_plays > 0")
+    assert rows_of(forecast) == [(datetime(2019, 1, 1, hour), 0, pytest.approx(1 / 8)) for hour in (5, 9)]
+
+
+def test_moves_made_only_once_lead_to_suggestions(spark, tmp_path):
+    def session(user, *artists):
+        return [play(userid=user, sessionid=user, artist=name, iteminsession=item) for item, name in enumerate(artists)]
+
+    rare_moves = [row for user in range(60) for row in session(user, "Hub", f"Rare {user}")]
+    chart = [row for user in range(100, 103) for row in session(user, "Hit")]
+    log = frame(spark, "log_records", rare_moves + chart + session(999, "Hub"))
+    suggested = rows_of(recommendations.recommend(log, CUT, str(tmp_path)).where("user_id = 999"), "artist")
+    assert [name.split()[0] for (name,) in suggested] == ["Rare"] * 10
+
+
 def test_without_earlier_plays_the_forecast_is_zero(spark, tmp_path):
     log = frame(spark, "log_records", [play(), play(ts=None)])
     forecast = forecast_hourly_plays(log, datetime(2018, 11, 15), str(tmp_path))
@@ -173,7 +191,8 @@ def test_suggestions_beat_popularity_and_ignore_later_rows(spark, log, data_dir,
 
 def test_suggestions_are_what_scoring_every_track_would_give(spark, awkward_dir, tmp_path):
     log, heard = read_log(spark, awkward_dir), heard_tracks(awkward_dir, "<")
-    related = rows_of(recommendations.related_artists(before(log, "2019-01-01").dropna(subset="song")))
+    links = rows_of(recommendations.related_artists(before(log, "2019-01-01").dropna(subset="song")))
+    related = [(one, other, moves / sum(link[2] for link in links if link[0] == one)) for one, other, moves in links]
     listeners = Counter(track for tracks in heard.values() for track in tracks)
     by_artist = Counter(artist for tracks in heard.values() for artist, _ in tracks)
 

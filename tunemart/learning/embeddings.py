@@ -15,7 +15,7 @@ from tunemart.analytics.sequences import consecutive_plays
 from tunemart.operators.joins import lookup
 from tunemart.operators.records import TRACK, play_rows
 from tunemart.session import run_together
-from tunemart.storage.scratch import materialize
+from tunemart.storage.scratch import materialize, supersede
 
 # How much of its own vector a song keeps in each step, against a total of 1 for its neighbours.
 _OWN_WEIGHT = 0.25
@@ -39,7 +39,7 @@ def song_vectors(log: DataFrame, dimensions: int = 32, steps: int = 6) -> DataFr
     vectors = _normalised(signatures, axes)
     for _ in range(steps):
         received = lookup(weights, vectors.withColumnRenamed("track", "neighbour"), ["neighbour"], "inner")
-        vectors = materialize(_normalised(received.groupBy("track").agg(*totals), axes))
+        vectors = supersede(vectors, _normalised(received.groupBy("track").agg(*totals), axes))
     return tracks.join(vectors, "track").select(*TRACK, F.array(*axes).alias("embedding"))
 
 

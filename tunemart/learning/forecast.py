@@ -2,68 +2,84 @@
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.functions.clock import DAY_MS, HOUR_MS, to_epoch_ms, utc_time
-from tunemart.functions.numbers import floor_to
+from tunemart.functions.numbers import sum_if
 from tunemart.learning.scorecard import write_scorecard
-from tunemart.operators.records import distinct_plays
+from tunemart.operators.records import distinct_plays, timed
+from tunemart.storage.scratch import materialize
 from tunemart.storage.table import store
 
-SHAPE_DAYS = 84
-LEVEL_DAYS = 28
+LEVEL_WEEKS = 4
 
+_WEEK_HOURS = 7 * 24
 # An hour teaches the model at most this many times the median of its time of day, plus a few plays for quiet times.
 _BURST_FACTOR = 3
 _BURST_MARGIN = 20
 
 
-def forecast_hourly_plays(log: DataFrame, cut: datetime, model_dir: str, days: int = 14) -> DataFrame:
+def forecast_hourly_plays(
+    log: DataFrame, cut: datetime, model_dir: str, days: int = 14, half_life_weeks: float = 8.0
+) -> DataFrame:
     """Each hour of the days after the cut, with its ``forecast_plays`` and its ``actual_plays``.
 
     The forecast is the level of the last four weeks, times a factor for the hour of the day and one
-    for the weekday, both learned from twelve weeks. Bursts are damped, so that one runaway client
-    does not raise what is expected for weeks. The forecast is judged against the plain mean taken flat.
+    for the weekday. The factors are learned from all earlier plays, whose weight halves every
+    ``half_life_weeks``. Bursts are damped, so that one runaway client does not raise what is expected
+    for weeks. The forecast is judged against the plain mean taken flat.
     """
-    cut_ms = to_epoch_ms(cut)
-    hour, plays = F.col("hour"), F.col("actual_plays")
-    # The timeline has a fixed length of a few thousand hours, so windows over all of it are safe.
-    everything = Window.partitionBy()
-    in_level = hour.between(cut_ms - LEVEL_DAYS * DAY_MS, cut_ms - 1)
-    first_day = floor_to(F.min(F.when((plays > 0) & (hour < cut_ms), hour)).over(everything), DAY_MS)
-    burst = _BURST_FACTOR * F.median("known").over(Window.partitionBy(F.hour("hour_start"))) + _BURST_MARGIN
-    timeline = (
-        _hourly_plays(log, cut_ms - SHAPE_DAYS * DAY_MS, cut_ms + days * DAY_MS)
-        .withColumn("known", F.when((hour >= first_day) & (hour < cut_ms), plays))
-        .withColumn("known", F.when(F.col("known") > burst, burst).otherwise(F.col("known")))
-    )
-
-    expected = F.coalesce(F.avg(F.when(in_level, F.col("known"))).over(everything), F.lit(0.0))
-    for season in (F.hour("hour_start"), F.dayofweek("hour_start")):
-        factor = F.try_divide(F.avg("known").over(Window.partitionBy(season)), F.avg("known").over(everything))
-        expected *= F.coalesce(factor, F.lit(1.0))
-    flat = F.avg(F.when(in_level, plays)).over(everything)
-    predicted = (
-        timeline.withColumns({"forecast_plays": expected, "flat_plays": flat})
-        .where(hour >= cut_ms)
-        .select("hour_start", "actual_plays", "forecast_plays", "flat_plays")
+    cut_ms, hour, plays = to_epoch_ms(cut), F.col("hour"), F.col("actual_plays")
+    counts = materialize(
+        distinct_plays(timed(log).where(F.col("ts") < cut_ms + days * DAY_MS), "ts")
+        .groupBy(F.floor((F.col("ts") - cut_ms) / HOUR_MS).alias("hour"))
+        .agg(F.count("*").alias("actual_plays"))
     )
+    week, flat = _typical_week(counts.where(hour < 0), decay=0.5 ** (1 / half_life_weeks))
+    coming = log.sparkSession.range(24 * days, numPartitions=1).toDF("hour").join(counts, "hour", "left").fillna(0)
+    expected = F.lit(week)[(hour % _WEEK_HOURS).cast("int")].alias("forecast_plays")
+    predicted = coming.select(utc_time(cut_ms + hour * HOUR_MS).alias("hour_start"), plays, expected)
 
     stored = store(predicted, f"{model_dir}/forecast")
     errors = stored.agg(
         F.avg(F.abs(F.col("forecast_plays") - plays)).alias("mean_absolute_error"),
-        F.avg(F.abs(F.col("flat_plays") - plays)).alias("flat_mean_absolute_error"),
+        F.avg(F.abs(flat - plays)).alias("flat_mean_absolute_error"),
     )
     write_scorecard(log.sparkSession, model_dir, errors.first().asDict())
-    return stored.drop("flat_plays")
+    return stored
 
 
-def _hourly_plays(log: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
-    counts = (
-        distinct_plays(log.where(F.col("ts").between(start_ms, end_ms - 1)), "ts")
-        .groupBy((start_ms + floor_to(F.col("ts") - start_ms, HOUR_MS)).alias("hour"))
-        .agg(F.count("*").alias("actual_plays"))
+def _typical_week(counts: DataFrame, decay: float) -> tuple[list[float], float]:
+    """The expected plays in each hour of a week that starts at the cut, and the plain recent mean.
+
+    ``counts`` has the hours with plays, numbered back from the cut. The empty ones since the first day
+    need no rows, as it is enough to know their total weight.
+    """
+    hour, plays = F.col("hour"), F.col("actual_plays")
+    weeks_ago = F.floor((-1 - hour) / _WEEK_HOURS)
+    burst = _BURST_FACTOR * F.median(plays).over(Window.partitionBy(F.pmod(hour, 24))) + _BURST_MARGIN
+    slots = (
+        counts.withColumn("damped", F.least(plays, burst))
+        .groupBy(F.pmod(hour, _WEEK_HOURS).alias("slot"))
+        .agg(
+            F.sum(F.col("damped") * F.pow(F.lit(decay), weeks_ago)).alias("weighted"),
+            sum_if(weeks_ago < LEVEL_WEEKS, "damped").alias("recent_damped"),
+            sum_if(weeks_ago < LEVEL_WEEKS, plays).alias("recent"),
+            F.min(hour).alias("first_hour"),
+        )
+        .collect()
     )
-    hours = log.sparkSession.range(start_ms, end_ms, HOUR_MS, numPartitions=1).toDF("hour")
-    return hours.join(counts, "hour", "left").fillna(0).withColumn("hour_start", utc_time("hour"))
+    if not any(row.recent for row in slots):
+        return [0.0] * _WEEK_HOURS, 0.0
+
+    known_hours = -24 * (min(row.first_hour for row in slots) // 24)
+    weights = (1 - decay ** ((known_hours + np.arange(_WEEK_HOURS)) // _WEEK_HOURS)).reshape(7, 24) / (1 - decay)
+    sums = np.bincount([row.slot for row in slots], [row.weighted for row in slots], _WEEK_HOURS).reshape(7, 24)
+    expected = sum(row.recent_damped for row in slots) / min(known_hours, LEVEL_WEEKS * _WEEK_HOURS)
+    for axis in (0, 1):
+        if_even = weights.sum(axis, keepdims=True) * sums.sum() / weights.sum()
+        factors = np.divide(sums.sum(axis, keepdims=True), if_even, out=np.ones_like(if_even), where=if_even > 0)
+        expected = expected * factors
+    return expected.ravel().tolist(), sum(row.recent for row in slots) / (LEVEL_WEEKS * _WEEK_HOURS)

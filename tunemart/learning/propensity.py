@@ -29,22 +29,25 @@ CHURN_FEATURES = ("log_recent_plays", "log_recent_days", "log_idle_days", "log_v
 UPGRADE_FEATURES = ("log_offer_views", "log_offer_rate", "log_idle_days", "log_visit_rate")
 
 
-def predict_churn(log: DataFrame, cut: date, model_dir: str) -> DataFrame:
+def predict_churn(log: DataFrame, cut: date, model_dir: str, training_months: int = TRAINING_MONTHS) -> DataFrame:
     """For each user who played in the month before the cut, the chance of no play in the month after it."""
-    listeners = snapshots(log, cut).where(F.col("recent_plays") > 0)
+    listeners = snapshots(log, cut, training_months).where(F.col("recent_plays") > 0)
     scored = _fit_and_score(listeners, "churned", CHURN_FEATURES, cut, model_dir)
     return scored.select("user_id", "recent_plays", "churned", F.col("chance").alias("churn_probability"))
 
 
-def predict_upgrades(log: DataFrame, cut: date, model_dir: str) -> DataFrame:
+def predict_upgrades(log: DataFrame, cut: date, model_dir: str, training_months: int = TRAINING_MONTHS) -> DataFrame:
     """For each user who ended the month before the cut as free, the chance of subscribing in the next."""
-    free_users = snapshots(log, cut).where(F.col("recent_level") == "free")
+    free_users = snapshots(log, cut, training_months).where(F.col("recent_level") == "free")
     scored = _fit_and_score(free_users, "upgraded", UPGRADE_FEATURES, cut, model_dir)
     return scored.select("user_id", "offer_views", "upgraded", F.col("chance").alias("upgrade_probability"))
 
 
-def snapshots(log: DataFrame, cut: date) -> DataFrame:
-    """Features and outcomes per user ``as_of`` the cut and each of the training months before it."""
+def snapshots(log: DataFrame, cut: date, training_months: int = TRAINING_MONTHS) -> DataFrame:
+    """Features and outcomes per user ``as_of`` the cut and each of the ``training_months`` before it.
+
+    That number bounds the labelled examples, one per user and month. Their features cover all earlier records.
+    """
     day, as_of = F.col("date"), F.col("as_of")
     past = day < as_of
     recent = past & (day >= F.add_months(as_of, -1))
@@ -54,7 +57,7 @@ def snapshots(log: DataFrame, cut: date) -> DataFrame:
     offer_views = sum_if(past, "offer_views")
     days_known = F.datediff(as_of, F.min(F.when(past, day)))
     idle_days = F.coalesce(F.datediff(as_of, F.max(F.when(past & played, day))), days_known)
-    starts = F.array(*(F.add_months(F.lit(cut), -back) for back in range(TRAINING_MONTHS + 1)))
+    starts = F.array(*(F.add_months(F.lit(cut), -back) for back in range(training_months + 1)))
     return (
         _user_days(log)
         .withColumn("as_of", F.explode(starts))

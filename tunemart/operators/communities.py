@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.operators.joins import lookup
-from tunemart.storage.scratch import materialize, materialize_and_measure
+from tunemart.storage.scratch import materialize, materialize_and_measure, release, supersede
 
 _MOVING_SHARE = 0.75
 _MAX_SETBACKS = 4
@@ -46,7 +46,7 @@ def communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
     while graph["weight"] and (merged := _improve(edges, graph["weight"], min_gain)) is not None:
         members = _relabel(members, "community", merged)
         contracted = _relabel(_relabel(edges, "source", merged), "target", merged)
-        edges = materialize(contracted.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+        edges = supersede(edges, contracted.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
     named = members.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("community_size"))
     return lookup(members, named, ["community"]).select(
@@ -75,11 +75,14 @@ def _improve(edges: DataFrame, total_weight: int, min_gain: float) -> DataFrame
         trial = _assess(ties, moved.select("node", "strength", "community"), total_weight)
         if trial.modularity > best.modularity + _NOISE:
             stalled = trial.modularity - best.modularity < min_gain / 10
+            release(best.nodes)
             best, setbacks = trial, 0
             if stalled:
                 break
         else:
+            release(trial.nodes)
             share, setbacks = share / 2, setbacks + 1
+    release(ties)
     return best.nodes if best.modularity - start.modularity >= min_gain / 10 else None
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tunemart.operators.joins import lookup
 from tunemart.operators.ordered import top_per_group
-from tunemart.storage.scratch import materialize
+from tunemart.storage.scratch import materialize, supersede
 
 TILE_SIZE = 128
 
@@ -34,12 +34,12 @@ def frequent_pairs_and_triples(members: DataFrame, min_baskets: int, tile_size:
     A triple (a, b, c) is the frequent pairs (a, b) and (a, c) meeting in a basket, so triples are
     mined as pairs of pairs, and only from pairs that are frequent themselves.
     """
-    meetings = _meetings(members, min_baskets, tile_size)
+    meetings = materialize(_meetings(members, min_baskets, tile_size))
     pairs = materialize(_frequent(meetings, min_baskets))
     pairs_as_items = lookup(meetings, pairs, _PAIR, "left_semi").select(
         F.struct("basket", "item_a").alias("basket"), F.struct(*_PAIR).alias("item")
     )
-    triples = frequent_pairs(materialize(pairs_as_items), min_baskets, tile_size).select(
+    triples = frequent_pairs(supersede(meetings, pairs_as_items), min_baskets, tile_size).select(
         "item_a.*", F.col("item_b.item_b").alias("item_c"), "baskets"
     )
     return triples.unionByName(pairs, allowMissingColumns=True)
@@ -52,12 +52,12 @@ def pairs_in_tiles(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     own, so no task ever holds a large basket.
     """
     tiles = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
-    own_tile, other_tile = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    placed = members.select(*_MEMBER, own_tile, other_tile)
-    one = placed.toDF("basket", "item_a", "tile_a", "tile_b")
-    other = placed.toDF("basket", "item_b", "tile_b", "tile_a").hint("merge")
-    paired = lookup(one, other, ["basket", "tile_a", "tile_b"], "inner")
-    return paired.where(F.col("item_a") < F.col("item_b")).select("basket", *_PAIR)
+    own = F.pmod(F.xxhash64("item"), tiles)
+    one = members.select(*_MEMBER, own, F.explode(F.sequence(own, tiles - 1))).toDF("basket", "one", "low", "high")
+    other = members.select(*_MEMBER, F.explode(F.sequence(F.lit(0), own)), own).toDF("basket", "other", "low", "high")
+    paired = lookup(one, other.hint("merge"), ["basket", "low", "high"], "inner")
+    once = paired.where((F.col("low") < F.col("high")) | (F.col("one") < F.col("other")))
+    return once.select("basket", F.least("one", "other"), F.greatest("one", "other")).toDF("basket", *_PAIR)
 
 
 def _frequent(meetings: DataFrame, min_baskets: int) -> DataFrame:

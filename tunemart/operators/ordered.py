@@ -67,6 +67,27 @@ def with_running_total(
     )
 
 
+def with_latest(
+    rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, bucket: Column, name: str
+) -> DataFrame:
+    """An as-of join: add the greatest ``name`` among the key's versions up to and including each row's ``time``.
+
+    ``versions`` has the keys, the time, and in ``name`` a struct that starts with that time. Rows and
+    versions are sorted together, so a key with many of both never multiplies them.
+    """
+    both = rows.unionByName(versions, allowMissingColumns=True).withColumn("_bucket", bucket)
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    closings = both.groupBy(*keys, "_bucket").agg(F.max(name).alias(name))
+    openings = closings.withColumn(name, F.max(name).over(earlier)).where(F.isnotnull(name))
+    so_far = Window.partitionBy(*keys, "_bucket").orderBy(F.asc_nulls_first(time))
+    return (
+        both.unionByName(openings, allowMissingColumns=True)
+        .withColumn("_latest", F.max(name).over(so_far))
+        .where(F.isnull(name))
+        .select(*rows.columns, F.col("_latest").alias(name))
+    )
+
+
 def write_in_order(rows: DataFrame, order: Sequence[ColumnOrName], path: str, position: str) -> DataFrame:
     """Write Parquet files whose name order is the rows' order, and read them back numbered from 1.
 
@@ -79,7 +100,8 @@ def write_in_order(rows: DataFrame, order: Sequence[ColumnOrName], path: str, po
         .parquet(path)
         .select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_index"))
     )
-    rows_before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
+    part = F.regexp_extract("_file", r"part-(\d+)", 1).cast("int")
+    rows_before = F.sum("count").over(Window.orderBy(part, F.length("_file"), "_file")) - F.col("count")
     starts = stored.groupBy("_file").count().select("_file", (rows_before + 1).alias("_start"))
     numbered = stored.join(F.broadcast(starts), "_file")  # One row per task of the sort.
     return numbered.select((F.col("_start") + F.col("_index")).alias(position), *rows.columns)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.numbers import sum_if
 from tunemart.operators.joins import lookup
-from tunemart.storage.scratch import materialize, materialize_and_measure
+from tunemart.storage.scratch import materialize, materialize_and_measure, release
 
 _STEPS_PER_CHECK = 6
 
@@ -26,7 +26,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
 
     ranks, scale, total = nodes.withColumn("rank", F.lit(1.0)), 1 / (1 - damping), 1.0
     while totals["nodes"]:
-        before = ranks.withColumn("rank", F.col("rank") * scale)
+        previous, before = ranks, ranks.withColumn("rank", F.col("rank") * scale)
         after = before.select("node", "rank")
         for _ in range(_STEPS_PER_CHECK):
             after = _step(after, flows)
@@ -36,12 +36,14 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
             total=F.sum("rank"),
             at_dead_ends=sum_if(F.col("out_weight") == 0, "rank"),
         )
+        release(previous)
         total = seen["total"]
         # Dividing by the total can double the error of a rank.
         if seen["change"] <= tolerance / (2 + tolerance):
             break
         # At the limit as much jumps away as the equation adds. Scaling to that removes the slowest error.
         scale = totals["nodes"] / ((1 - damping) * total + damping * seen["at_dead_ends"])
+    release(links, flows)
     return ranks.select("node", (F.col("rank") / total).alias("score"), "in_weight", "out_weight")
 
 

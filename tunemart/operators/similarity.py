@@ -1,6 +1,7 @@
 """Pairs of similar sets, by MinHash banding followed by an exact comparison."""
 
 import math
+from bisect import bisect_left
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ from tunemart.storage.scratch import materialize
 _BACKGROUND_SIMILARITY = 0.05
 _ITEMS_PER_SLICE = 10_000
 
+# A set is hashed once, to this many minima. Every band is a draw from them.
+SIGNATURE_SIZE = 128
+_MINIMA_PER_ROW = 16
+
 
 def similar_sets(members: DataFrame, min_jaccard: float, min_size: int = 1, miss_rate: float = 0.01) -> DataFrame:
     """``owner_a`` < ``owner_b``, their ``shared`` items and ``jaccard``, from (``owner``, ``item``) rows.
@@ -44,22 +49,36 @@ def band_layout(sets: int, min_jaccard: float, miss_rate: float) -> tuple[int, i
     unrelated set per band however many there are. Fixed bands would make the candidates quadratic.
     """
     width = max(2, math.ceil(math.log(max(sets, 1), 1 / _BACKGROUND_SIMILARITY)))
-    if min_jaccard >= 1:
-        return width, 1
-    return width, math.ceil(math.log(miss_rate) / math.log1p(-(min_jaccard**width)))
 
+    def missed(bands: int) -> float:
+        size = SIGNATURE_SIZE
+        chances = (math.comb(size, n) * min_jaccard**n * (1 - min_jaccard) ** (size - n) for n in range(size + 1))
+        return sum(chance * (1 - (agreeing / size) ** width) ** bands for agreeing, chance in enumerate(chances))
 
-def _candidates(members: DataFrame, width: int, bands: int, min_jaccard: float) -> DataFrame:
+    return width, bisect_left(range(1 << 30), True, key=lambda bands: missed(bands) <= miss_rate)
+
+
+def _signatures(members: DataFrame) -> DataFrame:
     # With a set's items in one task its minima are taken before the shuffle. Huge sets are sliced.
     hashed = members.select("owner", "items", F.xxhash64("item").alias("hash"))
     slices = F.ceil(F.col("items") / _ITEMS_PER_SLICE)
     together = hashed.repartition(parallel_tasks(members.sparkSession), "owner", F.pmod("hash", slices))
-    minima = (F.min(F.xxhash64(F.col("band") * width + row, "hash")) for row in range(width))
+    minima = (F.min(F.xxhash64(F.col("first") + step, "hash")) for step in range(_MINIMA_PER_ROW))
+    return (
+        together.withColumn("first", F.explode(F.lit(list(range(0, SIGNATURE_SIZE, _MINIMA_PER_ROW)))))
+        .groupBy("owner", "items", "first")
+        .agg(F.array(*minima).alias("minima"))
+        .groupBy("owner", "items")
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("first", "minima")))["minima"]).alias("signature"))
+    )
+
+
+def _candidates(members: DataFrame, width: int, bands: int, min_jaccard: float) -> DataFrame:
+    drawn = (F.col("signature")[F.pmod(F.hash("band", F.lit(row)), SIGNATURE_SIZE)] for row in range(width))
     buckets = materialize(
-        together.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("owner", "items", "band")
-        .agg(F.xxhash64(*minima).alias("basket"))
-        .select("basket", F.struct("owner", "items").alias("item"))
+        _signatures(members)
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .select(F.xxhash64("band", *drawn).alias("basket"), F.struct("owner", "items").alias("item"))
     )
     shared_buckets = buckets.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     size_a, size_b = F.col("item_a.items"), F.col("item_b.items")
