@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.compare import final_plan, settings
+from tests.samples import log_line, write_files
 from tunemart.analytics import engagement, sequences, traffic
 from tunemart.operators.records import distinct_plays
 from tunemart.plans import star
@@ -48,9 +49,10 @@ def test_copies_are_merged_in_one_narrow_shuffle(log):
     assert set(re.findall(r"(\w+)#", shuffle)) == {"fingerprint_high", "fingerprint_low", "ts"}
 
 
-def test_the_catalog_is_broadcast_only_while_it_is_small(spark, log, data_dir):
+def test_the_catalog_is_broadcast_only_while_it_is_small(spark, log, data_dir, monkeypatch):
     songs = read_songs(spark, data_dir)
     assert "Exchange hashpartitioning" not in final_plan(star.songplay_rows(log, songs))
+    monkeypatch.setattr("tunemart.operators.joins.BROADCAST_BYTES", 100)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
         plan = final_plan(star.songplay_rows(log, songs))
     assert "Broadcast" not in plan
@@ -68,3 +70,11 @@ def test_a_key_prefix_reaches_the_scan_and_filters_do_not_parse_a_text_again(spa
     plan = final_plan(records.where("page = 'NextSong' AND userid IS NOT NULL").select("song", "ts"))
     assert "StringStartsWith(file_path,log_data/2018/11/)" in plan
     assert plan.count("from_json") == 1
+
+
+def test_loose_lines_are_numbered_and_parsed_without_a_shuffle(spark, tmp_path):
+    input_dir = write_files(tmp_path, {"log_data/a.json": [log_line()] * 3})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(parse_records(read_texts(spark, input_dir, LOGS), LOGS))
+    from_parse_to_scan = plan[plan.index("from_json") : plan.index("FileScan text")]
+    assert "Exchange" not in from_parse_to_scan

@@ -8,7 +8,7 @@ from tests.compare import rows_of, settings
 from tests.samples import write_files
 from tunemart.sources.feeds import LOGS, SONGS
 from tunemart.sources.packing import folder_account, pack_song_files
-from tunemart.sources.raw_files import fill_key, read_regular_texts, read_texts
+from tunemart.sources.raw_files import fill_key, read_objects, read_regular_texts, read_texts
 
 FILES = {
     "log_data/2018/10/a.json": ["one", "", "three"],
@@ -66,8 +66,21 @@ def test_a_missing_feed_is_an_error_not_an_empty_load(spark, input_dir):
 
 def test_key_templates_are_filled_with_padded_fields():
     assert fill_key("log_data/{year}/{month}/{date}", datetime(2019, 1, 5, 7)) == "log_data/2019/01/2019-01-05"
-    with pytest.raises(ValueError, match="week"):
-        fill_key("log_data/{week}/", datetime(2019, 1, 5))
+    assert fill_key("{execution_date.month:02d}/{run_time:%j}", datetime(2019, 2, 5)) == "02/036"
+    for unknown in ("log_data/{week}/", "{execution_date.week}"):
+        with pytest.raises(ValueError, match="week"):
+            fill_key(unknown, datetime(2019, 1, 5))
+
+
+def test_objects_may_span_lines_and_follow_one_another(spark, tmp_path):
+    # The texts, the broken ones too, are made up for the test.
+    first, second = '{\n"a": "}\\"{",\n"b": {"c": 1}\n}', '{"a": "\\\\"}'
+    loose = {"song_data/a.json": [first + second, "oops"], "song_data/b.json": ['{"cut', "{}"]}
+    input_dir = write_files(tmp_path, loose)
+    texts = rows_of(read_texts(spark, input_dir, SONGS), "file_path", "line_no", "raw_text")
+    assert [text.strip() for _, _, text in texts] == [first, second, "oops", '{"cut', "{}", ""]
+    objects = rows_of(read_objects(spark, input_dir), "file_path", "line_no", "raw_text")
+    assert objects == [*texts[:3], ("song_data/b.json", 1, '{"cut\n{}\n')]
 
 
 def test_packing_loses_nothing_and_reads_like_the_loose_files(spark, tmp_path):

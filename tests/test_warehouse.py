@@ -1,16 +1,22 @@
 """The warehouse job and its loads: rejects, modes, retries and resuming."""
 
+from datetime import datetime
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import rows_of
 from tests.samples import NOON, local, log_line, song_body, write_files
 from tunemart.plans import star
-from tunemart.plans.staging import UnreadableInputError, replay_rejects, stage_whole_files
+from tunemart.plans.backfill import MONTH_FOLDERS, Backfill, months_with_logs
+from tunemart.plans.retention import purge_users
+from tunemart.plans.staging import UnreadableInputError, replay_rejects, stage_by_paths, stage_whole_files
 from tunemart.plans.warehouse import Retries, Warehouse, run_warehouse_job
 from tunemart.quality.rules import QualityError, Rule
-from tunemart.schemas import LOG_FIELDS
+from tunemart.schemas import BIGINT, BOOLEAN, LOG_FIELDS, TEXT, columns
 from tunemart.sources.feeds import LOGS
-from tunemart.sources.json_paths import keys_by_position
+from tunemart.sources.json_paths import keys_by_position, strict_keys_by_position
 from tunemart.sources.raw_files import read_texts
 
 # The line that is not JSON is made up for the test.
@@ -146,6 +152,7 @@ def test_a_replay_unquotes_numbers_clears_misfits_and_counts_once(warehouse, tmp
 
     replay_rejects(table, LOGS, "replay")
     replayed = replay_rejects(table, LOGS, "replay")
+    assert replay_rejects(table, LOGS, "another replay").count() == 0
 
     assert rows_of(replayed, "song", "status", "length") == [(None, None, 218), ("Low Tide", 404, None)]
     assert rows_of(table.read(), "line_no") == [(1,), (2,), (3,)]
@@ -159,3 +166,76 @@ def test_repaired_records_reach_the_fact(spark, tmp_path):
     warehouse = run_warehouse_job(spark, input_dir, str(tmp_path / "out"), "first", repair=True, retries=AT_ONCE)
     assert rows_of(warehouse.read("songplays"), "userid", "songid") == [(1, "SO1")]
     assert rows_of(warehouse.read("songs"), "songid", "year") == [("SO1", None)]
+
+
+def test_a_run_that_is_started_again_after_another_reloads_its_own_data(spark, input_dir, warehouse):
+    def run(month):
+        run_warehouse_job(spark, input_dir, warehouse.root, month, log_prefix=f"log_data/2018/{month}/")
+        return warehouse.read("songplays").count()
+
+    warehouse.stage_events(input_dir, "log_data/2018/11/", load_id="11")
+    assert [run(month) for month in ("12", "11", "12")] == [0, 3, 0]
+
+
+def test_a_select_sees_earlier_loads_and_a_bad_one_changes_nothing(warehouse):
+    warehouse.load_select("users", "SELECT '7', '{Ida}', NULL, NULL, 1;")
+    warehouse.load_select("users", "WITH old AS (FROM users) SELECT userid + 1, first_name, 'x', 'x', level FROM old")
+    for select in ("SELECT 1", "SELECT 'nobody', 2, 3, 4, 5", "DROP TABLE users"):
+        with pytest.raises(Exception, match="cannot fit|CAST_INVALID_INPUT|PARSE_SYNTAX_ERROR"):
+            warehouse.load_select("users", select)
+    assert rows_of(warehouse.read("users")) == [(8, "{Ida}", "x", "x", "1")]
+
+
+def test_a_repeated_backfill_run_replaces_only_its_own_rows_and_rejects(spark, tmp_path):
+    logs = {f"log_data/2018/{month}/a.json": [log_line(userid=month), log_line(userid=None)] for month in (11, 12)}
+    input_dir = write_files(tmp_path / "raw", logs | {"song_data/a.json": [song_body()]})
+    backfill, months = Backfill(spark, str(tmp_path / "out")), months_with_logs(spark, input_dir)
+    with pytest.raises(ValueError, match="unknown field"):
+        backfill.run(input_dir, "log_data/{nonsense}/", months)
+    assert backfill.songs.load_count() == 0
+
+    backfill.run(input_dir, MONTH_FOLDERS, months)
+    files = set(backfill.read().inputFiles())
+    backfill.run(input_dir, MONTH_FOLDERS, months[:1])
+    assert rows_of(backfill.read(), "run_time", "userid") == [(datetime(2018, 11, 1), 11), (datetime(2018, 12, 1), 12)]
+    assert len(files & set(backfill.read().inputFiles())) == 1
+    assert backfill.fact.rejected().count() == 2
+
+
+def test_nested_paths_take_what_fits_and_reject_the_rest(spark, tmp_path):
+    # The lines are made up for the test.
+    lines = ['{"t": {"p": "x", "p": "y", "a": ["z", 2]}, "on": true, "p": 1}', '{"t": {"p": [1], "a": [1]}, "T": 1}']
+    lines += ['{"t": "flat", "on": false}', '{"t": {"a": [1, "2"]}}', '{"on": 1}', '{"t": {"a": [0, 2.0]}}', "[]", ""]
+    texts = read_texts(spark, write_files(tmp_path / "raw", {"log_data/a.json": lines}), LOGS)
+    target, folder = columns(page=TEXT, arm=BIGINT, on=BOOLEAN), tmp_path / "out"
+    for path in ("$.t.*", "$..p", "$.t.a[?(@ > 1)]", "$.t.a[-1]", "$[0]", "t"):
+        with pytest.raises(ValueError, match="unsupported JSON path"):
+            stage_by_paths(str(folder), texts, ["$.t.p", path, "$.on"], target)
+    assert not folder.exists()
+
+    table = stage_by_paths(str(folder), texts, ["$.t.p", "$['t'].a[1]", "$.on"], target)
+    assert [row[2:] for row in rows_of(table.read())] == [("y", 2, True), ("[1]", None, None), (None, None, False)]
+    assert rows_of(table.rejected(), "reason") == [("not_object",), *[("wrong_type",)] * 3]
+
+
+def test_a_paths_file_for_log_records_takes_dots_and_refuses_depth():
+    assert strict_keys_by_position(["$.artist", "$['song']"], ["a", "b"]) == {"a": "artist", "b": "song"}
+    with pytest.raises(ValueError, match="flat"):
+        strict_keys_by_position(["$.trial.page"], ["a"])
+
+
+def test_a_purge_leaves_no_trace_in_its_own_files_and_names_those_of_earlier_runs(spark, tmp_path):
+    dormant = [log_line(userid=2, ts=1, sessionid=20), log_line(userid=2, ts=None)]
+    input_dir = write_files(tmp_path / "raw", {"log_data/a.json": [log_line(), *dormant], "song_data/a.json": ["{}"]})
+    run_warehouse_job(spark, input_dir, str(tmp_path / "out"), "earlier")
+    warehouse = run_warehouse_job(spark, input_dir, str(tmp_path / "out"), "own")
+    tables = [warehouse.table(name) for name in ("staging_events", "songplays", "users")]
+    of_earlier_run = [folder for table in tables for folder in table.unused_folders()]
+
+    for _ in range(2):
+        assert sorted(purge_users(*tables, datetime(2018, 11, 1))) == sorted(of_earlier_run)
+
+    assert rows_of(warehouse.read("songplays"), "userid", "sessionid") == [(None, None), (1, 10)]
+    files = [file for table in tables for file in Path(table.path).rglob("*.parquet")]
+    with_traces = {str(file.parent) for file in files if 2 in pq.read_table(file)["userid"].to_pylist()}
+    assert with_traces == set(of_earlier_run)

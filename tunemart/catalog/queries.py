@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.catalog import artists, matching
-from tunemart.catalog.songs import SongCatalog, version_history
+from tunemart.catalog.songs import SongCatalog, plays_as_of, version_history
 from tunemart.sources.deliveries import read_log, read_songs
 from tunemart.sources.feeds import SONGS
 from tunemart.sources.raw_files import read_texts
@@ -24,6 +24,11 @@ def songs_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(version_history(read_songs(spark, data_dir)), scratch_folder(spark, "versions"))
 
 
+def songplays_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each play with the version of its song that was current when it was played."""
+    return plays_as_of(read_log(spark, data_dir), read_songs(spark, data_dir))
+
+
 def artists_one_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored artist dimension with one best row per artist id."""
     return store(artists.best_rows(read_songs(spark, data_dir)), scratch_folder(spark, "artists"))

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemart.functions.clock import utc_time
+from tunemart.operators.ordered import with_latest
 from tunemart.operators.periods import value_periods
-from tunemart.operators.records import having, missing_field_reason
+from tunemart.operators.records import distinct_records, fingerprinted_plays, having, missing_field_reason
+from tunemart.operators.song_match import with_song_id
 from tunemart.schemas import DOUBLE, INT, SONG_FIELDS, TEXT, TIME, columns
 from tunemart.session import run_together
 from tunemart.sources.feeds import SONGS
@@ -81,6 +84,26 @@ def version_history(songs: DataFrame) -> DataFrame:
     return periods.select("song_id", "version", "details.*", "valid_from", "valid_to", is_current, "records")
 
 
+def plays_as_of(log: DataFrame, songs: DataFrame) -> DataFrame:
+    """Each distinct play with its song's details as they were known when it started.
+
+    Later corrections therefore never restate a past report. ``status`` is 'known', 'not_yet_known' if
+    the song's first record came after the play, or 'unmatched'.
+    """
+    matched = with_song_id(fingerprinted_plays(log, "ts"), songs)
+    plays = distinct_records(matched, "ts", "userid", "sessionid", "song_id").withColumn("ts", utc_time("ts"))
+    version = F.struct("arrived_at", *_DETAILS).alias("version")
+    versions = having(songs, "song_id").select("song_id", F.col("arrived_at").alias("start_time"), version)
+    hour = F.struct(F.col("start_time").cast("date"), F.hour("start_time"))
+    named = materialize(plays.toDF("start_time", "user_id", "session_id", "song_id"))
+    status = F.when(F.isnull("song_id"), "unmatched").when(F.isnull("version"), "not_yet_known").otherwise("known")
+    return (
+        with_latest(named, versions, ["song_id"], "start_time", hour, "version")
+        .select(*named.columns, *(f"version.{name}" for name in _DETAILS), status.alias("status"))
+        .withColumnRenamed("year", "release_year")
+    )
+
+
 def _judged(records: DataFrame) -> DataFrame:
     judged = records.withColumn("reason", F.coalesce("reason", missing_field_reason("song_id")))
     return only_if_rejected(judged, "raw_text")

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tunemart.catalog.songs import SongCatalog
 from tunemart.learning.forecast import forecast_hourly_plays
@@ -13,7 +14,10 @@ from tunemart.learning.propensity import predict_churn, predict_upgrades
 from tunemart.learning.recommendations import recommend
 from tunemart.learning.segments import segment_listeners
 from tunemart.plans import lake
+from tunemart.plans.backfill import MONTH_FOLDERS, Backfill, months_with_logs
 from tunemart.plans.fact_updates import MergedFact, MonthlyPlays
+from tunemart.plans.retention import purge_users
+from tunemart.plans.staging import stage_by_paths
 from tunemart.plans.user_updates import CurrentUsers
 from tunemart.plans.warehouse import FINAL_CHECKS, LOAD_MODES, Retries, Warehouse, run_warehouse_job
 from tunemart.quality.gate import DailyGate
@@ -23,7 +27,7 @@ from tunemart.schemas import LOG_FIELDS
 from tunemart.session import build_session
 from tunemart.sources.deliveries import read_log, read_songs, stream_table
 from tunemart.sources.feeds import LOGS, SONGS
-from tunemart.sources.json_paths import keys_by_position, paths_from_file
+from tunemart.sources.json_paths import paths_from_file, strict_keys_by_position
 from tunemart.sources.packing import pack_song_files
 from tunemart.sources.raw_files import fill_key, read_texts, stream_texts
 from tunemart.streaming.loading import LiveSongplays, LiveUsers, LogIngest
@@ -87,7 +91,7 @@ def _run_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
         run_id=f"{options.run_time:%Y-%m-%dT%H:%M:%S}",
         log_prefix=fill_key(options.log_prefix, options.run_time),
         song_prefix=fill_key(options.song_prefix, options.run_time),
-        log_mapping=keys_by_position(paths_from_file(spark, paths_file), LOG_FIELDS) if paths_file else None,
+        log_mapping=strict_keys_by_position(paths_from_file(spark, paths_file), LOG_FIELDS) if paths_file else None,
         repair=options.repair,
         checks=rules_from_file(spark, options.checks) if options.checks else FINAL_CHECKS,
         retries=Retries(options.retries, options.retry_delay),
@@ -95,13 +99,27 @@ def _run_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse.account().show()
 
 
+def _run_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    run_times = options.run_time or months_with_logs(spark, options.input)
+    Backfill(spark, options.output).run(options.input, options.log_prefix, run_times)
+
+
+def _run_stage(spark: SparkSession, options: argparse.Namespace) -> None:
+    paths, target = paths_from_file(spark, options.json_paths), StructType.fromDDL(options.columns)
+    stage_by_paths(options.output, read_texts(spark, options.input, LOGS), paths, target).read().show()
+
+
+def _run_purge(spark: SparkSession, options: argparse.Namespace) -> None:
+    tables = map(Warehouse(spark, options.warehouse).table, ("staging_events", "songplays", "users"))
+    print("remove these superseded folders to complete the erasure:", *purge_users(*tables, options.cutoff), sep="\n")
+
+
 def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     if options.into:
         warehouse.load_select(options.into, options.select, options.mode)
     else:
-        warehouse.register_views()
-        _deliver(spark.sql(options.select), options.output)
+        _deliver(warehouse.select(options.select), options.output)
 
 
 def _run_update(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -193,6 +211,18 @@ def _parser() -> argparse.ArgumentParser:
     add("--retries", type=int, default=Retries.times, help="further tries of a failed step")
     add("--retry-delay", type=float, default=Retries.delay_seconds, help="seconds between tries")
 
+    add = command("backfill", _run_backfill, "load a fact run by run, each replacing only its own rows")
+    add("--log-prefix", default=MONTH_FOLDERS, help="a key template over the run's time")
+    add("--run-time", type=_utc, action="append", help="a run to do; by default one for each month folder")
+
+    add = command("stage", _run_stage, "stage the logs into a table of your own, through paths of any depth")
+    add("--json-paths", required=True, help="a JSONPaths file with one path per column")
+    add("--columns", required=True, help="the columns, as in 'ts bigint, trial_page string'")
+
+    add = command("purge", _run_purge, "erase the warehouse's users who have long been inactive", folders=False)
+    add("warehouse", help="the warehouse's folder")
+    add("--cutoff", type=_utc, required=True, help="users without an event since this time are erased")
+
     add = command("sql", _run_sql, "query the warehouse, or load one of its star tables from a query", folders=False)
     add("warehouse", help="the warehouse's folder")
     add("select", help="a Spark SQL query over the warehouse's tables")

@@ -67,6 +67,9 @@ TABLES = {
     "unreadable_songs": LakeTable(columns(*PLACE, *REJECT_COLUMNS)),
     "unreadable_logs": LakeTable(columns(*PLACE, *REJECT_COLUMNS)),
 }
+# Fields that only help to tell copies apart.
+_UNUSED_LOG_FIELDS = ("auth", "iteminsession", "method", "page", "registration", "status")
+
 SONG_TABLES = ("songs", "artists", "unreadable_songs")
 LOG_TABLES = ("users", "time", "songplays", "unreadable_logs")
 STAR_KEYS = {
@@ -230,7 +233,7 @@ def _parse_once(spark: SparkSession, input_dir: str, feed: Feed) -> DataFrame:
     records = parse_records(read_regular_texts(spark, input_dir, feed), feed)
     if feed is LOGS:
         records = records.where(is_play() | F.col("reason").isNotNull())
-    return materialize(only_if_rejected(records, *RAW_TEXTS.names).distinct())
+    return materialize(only_if_rejected(records, *RAW_TEXTS.names).distinct().drop(*_UNUSED_LOG_FIELDS))
 
 
 def _readable(parsed: DataFrame) -> DataFrame:

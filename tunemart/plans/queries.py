@@ -9,22 +9,52 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.functions.clock import time_literal, utc_date
+from tunemart.functions.clock import FARTHEST_MS, time_literal, utc_date
 from tunemart.operators.joins import stack
 from tunemart.operators.ordered import write_in_order
 from tunemart.operators.records import distinct_plays, distinct_songs, is_play, play_rows
 from tunemart.plans import lake, star
+from tunemart.plans.backfill import MONTH_FOLDERS, Backfill, months_with_logs
 from tunemart.plans.fact_updates import BackfilledFact, MergedFact, MonthlyPlays
-from tunemart.plans.staging import quarantine, replay_rejects, stage_whole_files
+from tunemart.plans.retention import census, purge_users
+from tunemart.plans.staging import quarantine, replay_rejects, stage_by_paths, stage_whole_files
 from tunemart.plans.user_updates import CurrentUsers, level_history
 from tunemart.plans.warehouse import Retries, Warehouse, run_warehouse_job
-from tunemart.schemas import LOG_FIELDS, SONG_FIELDS
+from tunemart.schemas import BIGINT, BOOLEAN, LOG_FIELDS, SONG_FIELDS, TEXT, columns
 from tunemart.sources.deliveries import read_log, read_songs, read_table
 from tunemart.sources.feeds import LOGS, SONGS
 from tunemart.sources.json_paths import keys_by_position, paths_from_table
 from tunemart.sources.raw_files import fill_key, read_texts
+from tunemart.storage.parquet import literal_frame
 from tunemart.storage.scratch import materialize, scratch_folder
-from tunemart.storage.table import store
+from tunemart.storage.table import Table, store
+
+SONGPLAYS_SELECT = f"""
+WITH plays AS (
+    SELECT *, timestampadd(SECOND, ts DIV 1000, TIMESTAMP_NTZ '1970-01-01 00:00:00') AS start_time
+    FROM staging_events
+    WHERE page = 'NextSong' AND userid IS NOT NULL AND sessionid IS NOT NULL
+        AND ts BETWEEN -{FARTHEST_MS} AND {FARTHEST_MS}
+)
+SELECT md5(sessionid || start_time), start_time, userid, level, song_id, artist_id, sessionid, location, useragent
+FROM plays LEFT JOIN staging_songs ON song = title AND artist = artist_name AND length = duration
+"""
+TIME_SELECT = """
+SELECT start_time, hour(start_time), day(start_time), weekofyear(start_time), month(start_time), year(start_time),
+    dayofweek(start_time) - 1
+FROM songplays
+"""
+# The columns of a table about client trials, each with its type and its path in a log line.
+TRIAL_COLUMNS = {
+    "ts": (BIGINT, "$.ts"),
+    "sessionid": (BIGINT, "$['sessionId']"),
+    "page": (TEXT, "$.page"),
+    "artist": (TEXT, "$.artist"),
+    "app_version": (TEXT, "$.appVersion"),
+    "offline": (BOOLEAN, "$.offline"),
+    "trial_page": (TEXT, "$.trial.page"),
+    "trial_arm": (BIGINT, "$['trial']['arms'][1]"),
+}
 
 
 def lake_song_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +99,29 @@ def warehouse_full_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_warehouse_job(spark, data_dir, target, "first-load", retries=Retries(delay_seconds=1)).account()
 
 
+def warehouse_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the fact with a run per month folder, repeat the first, and count each run's rows by play date."""
+    backfill, months = Backfill(spark, scratch_folder(spark, "backfill")), months_with_logs(spark, data_dir)
+    backfill.run(data_dir, MONTH_FOLDERS, months)
+    backfill.run(data_dir, MONTH_FOLDERS, months[:1])
+    dates = {"execution_date": F.col("run_time").cast("date"), "play_date": F.col("start_time").cast("date")}
+    return backfill.read().withColumns(dates).groupBy(*dates).agg(
+        F.count("*").alias("fact_rows"),
+        F.count("songid").alias("matched_rows"),
+        F.count_distinct("userid").alias("listeners"),
+    )
+
+
+def load_from_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time table, a row per fact row, after SELECT texts have loaded the fact from staging and time from it."""
+    warehouse = _new_warehouse(spark)
+    warehouse.stage_records("staging_events", read_log(spark, data_dir))
+    warehouse.stage_records("staging_songs", read_songs(spark, data_dir))
+    warehouse.load_select("songplays", SONGPLAYS_SELECT)
+    warehouse.load_select("time", TIME_SELECT)
+    return warehouse.read("time")
+
+
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """``staging_events``, loaded from all raw log lines through the positional path mapping."""
     warehouse = _new_warehouse(spark)
@@ -100,6 +153,13 @@ def stage_events_for_run(
     )
 
 
+def stage_nested_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log lines, staged through paths that reach into nested objects and arrays."""
+    target = columns(**{name: kind for name, (kind, _) in TRIAL_COLUMNS.items()})
+    paths = [path for _, path in TRIAL_COLUMNS.values()]
+    return stage_by_paths(scratch_folder(spark, "trials"), read_texts(spark, data_dir, LOGS), paths, target).read()
+
+
 def stage_strict_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage only the log files without an unreadable line, and report on every file."""
     table = _new_warehouse(spark).table("staging_events")
@@ -207,6 +267,24 @@ def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(level_history(read_log(spark, data_dir)), scratch_folder(spark, "levels"))
 
 
+def purge_dormant_users(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2018, 11, 1)) -> DataFrame:
+    """Store events, plays and users, erase those inactive since the cutoff, and count before and after."""
+    log, root = read_log(spark, data_dir), scratch_folder(spark, "retention")
+    plays = play_rows(log).select("ts", "userid", "level", "song", "artist", "sessionid", "location", "useragent")
+    contents = {"staging_events": log, "songplays": plays, "users": read_table(spark, data_dir, "stored_users")}
+    tables = {name: Table(spark, f"{root}/{name}", rows.schema).create_if_missing() for name, rows in contents.items()}
+    for name, rows in contents.items():
+        tables[name].replace(rows)
+
+    before = {name: census(table)[:2] for name, table in tables.items()}
+    purge_users(*tables.values(), cutoff)
+    counts = dict.fromkeys(("rows_before", "users_before", "rows_after", "users_after", "traceable_rows_after"), BIGINT)
+    report = [(name, *before[name], *census(table)) for name, table in tables.items()]
+    return literal_frame(spark, report, columns(table_name=TEXT, **counts)).select(
+        "table_name", "rows_before", "rows_after", "users_before", "users_after", "traceable_rows_after"
+    )
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 

@@ -1,15 +1,16 @@
 """Bulk loads of raw JSON texts into typed staging tables, and the quarantine of what they refuse."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from tunemart.functions.numbers import whole_number
 from tunemart.operators.joins import lookup, stack
-from tunemart.schemas import DOUBLE, WHOLE
+from tunemart.schemas import DOUBLE, WHOLE, columns
 from tunemart.sources.feeds import FEEDS, Feed
+from tunemart.sources.json_paths import map_paths
 from tunemart.sources.json_records import only_if_rejected, parse_records, reject_long_texts
 from tunemart.sources.raw_files import PLACE, read_texts
 from tunemart.sources.repair import repaired_texts
@@ -38,6 +39,17 @@ def stage(
     table.replace(_staged(only_if_rejected(records, "raw_text"), table, feed, mapping), load_id)
 
 
+def stage_by_paths(path: str, texts: DataFrame, paths: Sequence[str], target: StructType) -> Table:
+    """Replace the table at ``path`` by the values that JSON paths of any depth find, one for each target column.
+
+    Rows keep their file and line, and texts that do not fit become the rejects. Paths are checked first.
+    """
+    records = only_if_rejected(map_paths(texts, paths, target), "raw_text")
+    table = Table(texts.sparkSession, path, columns(*PLACE, *target)).create_if_missing()
+    table.replace(records)
+    return table
+
+
 def stage_whole_files(table: Table, texts: DataFrame, feed: Feed, all_or_nothing: bool = False) -> DataFrame:
     """Replace a staging table by the records of the files that have no unreadable line.
 
@@ -69,9 +81,11 @@ def stage_whole_files(table: Table, texts: DataFrame, feed: Feed, all_or_nothing
 def replay_rejects(table: Table, feed: Feed, load_id: str, mapping: Mapping[str, str] | None = None) -> DataFrame:
     """Repair a staging table's rejected texts where possible and add their records to it. Returns those rows.
 
-    The rejects stay as they are, as the record of what was changed. A repeated ``load_id`` adds nothing.
+    The rejects stay as they are, as the record of what was changed. No line is added twice.
     """
-    texts = repaired_texts(table.rejected().select(*PLACE.names, "raw_text"), feed)
+    rejects = table.rejected().select(*PLACE.names, "raw_text")
+    replayed = table.read().join(rejects, PLACE.names, "left_semi")
+    texts = repaired_texts(rejects.join(replayed, PLACE.names, "left_anti"), feed)
     records = only_if_rejected(parse_records(texts, feed), "raw_text")
     table.append(_staged(records, table, feed, mapping), load_id)
     return table.read_load(load_id)

@@ -58,16 +58,19 @@ class CurrentUsers:
         self.table.replace(versions.select("user_id", "latest.*", outcome.alias("outcome")))
 
 
-def level_history(log: DataFrame) -> DataFrame:
+def level_history(log: DataFrame, skip_conflicts: bool = False) -> DataFrame:
     """The periods in which each user kept one level, without gaps or overlaps, and the plays in each.
 
-    Records of every page count. Where records of one instant disagree, the greatest level is taken.
+    Records of every page count. Where records of one instant disagree, the greatest level is taken;
+    with ``skip_conflicts`` the instant is passed over, so that the level before it goes on.
     """
     instants = (
         distinct_records(having(log, "userid", "ts", "level"), "userid", "ts", "level", "page")
         .groupBy("userid", "ts")
-        .agg(F.max("level").alias("level"), F.count_if(is_play()).alias("plays"))
+        .agg(F.max("level").alias("level"), F.min("level").alias("least"), F.count_if(is_play()).alias("plays"))
     )
+    if skip_conflicts:
+        instants = instants.where(F.col("level") == F.col("least"))
     return value_periods(instants, "userid", "ts", "level", "plays", floor_to("ts", HOUR_MS)).select(
         F.col("userid").alias("user_id"),
         "version",

@@ -17,7 +17,7 @@ from tunemart.quality.rules import QualityError, Rule, check_report, enforce, ru
 from tunemart.schemas import BOOLEAN, TEXT, columns
 from tunemart.session import run_together
 from tunemart.sources.feeds import LOGS, SONGS
-from tunemart.sources.raw_files import read_texts
+from tunemart.sources.raw_files import PLACE, read_texts
 from tunemart.storage.parquet import conform, literal_frame
 from tunemart.storage.table import Table
 
@@ -53,6 +53,17 @@ class Warehouse:
         for name in star.TABLES:
             self.read(name).createOrReplaceTempView(prefix + name)
 
+    def select(self, select: str) -> DataFrame:
+        """Run a Spark SQL query in which the tables, as they are now, go by their names. No view is left behind."""
+        tables = ", ".join(f"`{name}` AS (SELECT * FROM {{{name}}})" for name in star.TABLES)
+        query = select.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        frames = {name: self.read(name) for name in star.TABLES}
+        return self.spark.sql(f"WITH {tables} SELECT * FROM (\n{query}\n)", **frames)
+
+    def stage_records(self, name: str, records: DataFrame) -> None:
+        """Replace a staging table by typed records, which have no file or line."""
+        self.table(name).replace(star.as_staged(records).withColumns(dict.fromkeys(PLACE.names, F.lit(None))))
+
     def stage_events(
         self,
         input_dir: str,
@@ -85,8 +96,7 @@ class Warehouse:
 
     def load_select(self, name: str, select: str, mode: str = "truncate", load_id: str | None = None) -> None:
         """Load the fact or a dimension, as ``load_dimension`` does, from Spark SQL over the warehouse's tables."""
-        self.register_views()
-        self.load_dimension(name, self.spark.sql(select), mode, load_id)
+        self.load_dimension(name, self.select(select), mode, load_id)
 
     def account(self) -> DataFrame:
         """The stored and the rejected rows of each table."""
@@ -137,8 +147,8 @@ def run_warehouse_job(
 ) -> Warehouse:
     """Reload the warehouse at ``target`` from the raw files under the two prefixes of ``input_dir``.
 
-    Each table records the ``run_id`` that loaded it. Starting a stopped run again with the same id
-    therefore resumes it, and a new id reloads everything. A check that fails raises ``QualityError``.
+    Each table records the ``run_id`` that last loaded it. Starting a stopped run again with the same id
+    therefore resumes it, and any other id reloads everything. A check that fails raises ``QualityError``.
     With ``repair``, records that staging rejected for a bad value are staged after all, without it.
     """
     warehouse = Warehouse(spark, target)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from tunemart.functions.numbers import digits_as_id
-from tunemart.schemas import DOUBLE, TEXT, columns
+from tunemart.schemas import BOOLEAN, DOUBLE, TEXT, columns
 from tunemart.sources.feeds import Feed
 
 MAX_TEXT_BYTES = 256
@@ -31,7 +31,7 @@ _STRICT_JSON = {
 
 def parse_records(texts: DataFrame, feed: Feed) -> DataFrame:
     """Add the record's fields and a ``reason`` (null if readable) to each text. Blank texts go."""
-    parsed = with_json_object(texts.where(F.ltrim("raw_text", F.lit(" \t")) != ""), F.col("raw_text"), feed.keys)
+    parsed = with_json_object(without_blanks(texts), F.col("raw_text"), feed.keys)
     fields = []
     for key, field in zip(feed.keys, feed.record, strict=True):
         value = F.col("object")[key.name]
@@ -40,6 +40,11 @@ def parse_records(texts: DataFrame, feed: Feed) -> DataFrame:
     return parsed.select(*texts.columns, *fields, reason.alias("reason"))
 
 
+def without_blanks(texts: DataFrame) -> DataFrame:
+    """The texts that hold more than spaces and tabs."""
+    return texts.where(F.ltrim("raw_text", F.lit(" \t")) != "")
+
+
 def reject_long_texts(records: DataFrame, feed: Feed) -> DataFrame:
     """Give the reason ``too_long`` to readable records with a text field over 256 UTF-8 bytes."""
     widest = F.greatest(*(F.octet_length(field.name) for field in feed.record if field.dataType == TEXT))
@@ -69,6 +74,15 @@ def with_json_object(rows: DataFrame, text: Column, shape: StructType | MapType)
     )
 
 
+def holds(value: Column, kind: DataType) -> Column:
+    """Whether a variant is null, or was written as a double, boolean or integer of the given type."""
+    written_as = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    if kind == DOUBLE:
+        return written_as.rlike(r"\A(VOID|BIGINT|DECIMAL|DOUBLE)")
+    wanted = "BOOLEAN" if kind == BOOLEAN else "BIGINT"
+    return written_as == F.when(value.try_cast(kind).isNull(), "VOID").otherwise(wanted)
+
+
 def _is_mistyped(feed: Feed) -> Column:
     """A second, slower look at the few damaged objects, since a later value of a key mends an earlier one.
 
@@ -78,14 +92,7 @@ def _is_mistyped(feed: Feed) -> Column:
     shape = columns(**{key.name: VariantType() for key in numeric}, damage=TEXT)
 
     def has_misfit(values: Column) -> Column:
-        misfits = (~_holds(values[key.name], key.dataType) for key in numeric)
+        misfits = (~holds(values[key.name], key.dataType) for key in numeric)
         return reduce(or_, misfits, values["damage"].isNotNull())
 
     return F.exists(F.array(F.from_json("raw_text", shape, _STRICT_JSON)), has_misfit)
-
-
-def _holds(value: Column, kind: DataType) -> Column:
-    written_as = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
-    if kind == DOUBLE:
-        return written_as.rlike(r"\A(VOID|BIGINT|DECIMAL|DOUBLE)")
-    return written_as == F.when(value.try_cast(kind).isNull(), "VOID").otherwise("BIGINT")

@@ -12,16 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunemart.functions.clock import utc_time
-from tunemart.operators.joins import lookup
+from tunemart.operators.joins import BROADCAST_BYTES, lookup
 from tunemart.schemas import BIGINT, TEXT, TIME, columns
 from tunemart.sources.deliveries import FILES_PER_BATCH, read_table, stream_table, table_path
 from tunemart.sources.feeds import Feed
+from tunemart.sources.json_objects import file_texts, top_level_values
 from tunemart.storage import files
 from tunemart.storage.parquet import empty_frame
 
 PLACE = columns(file_path=TEXT, line_no=BIGINT)
 RAW_TEXTS = columns(*PLACE, raw_text=TEXT, arrived_at=TIME)
 
+_BYTES_PER_SPLIT = 32
+
 
 def read_texts(spark: SparkSession, input_dir: str, feed: Feed, prefix: str | None = None) -> DataFrame:
     """A feed's texts: all of them, or those whose path starts with a key prefix.
@@ -55,6 +58,12 @@ def read_whole_files(spark: SparkSession, input_dir: str, pattern: str) -> DataF
     return loose.select(*_file_origin(spark, input_dir), F.col("value").alias("body"))
 
 
+def read_objects(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The JSON objects of all files below a folder, wherever their lines break. ``line_no`` counts a file's objects."""
+    values = F.posexplode(top_level_values(F.col("body"))).alias("index", "raw_text")
+    return _numbered(read_whole_files(spark, input_dir, "").select("*", values))
+
+
 def stream_texts(spark: SparkSession, input_dir: str, feed: Feed, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow a feed's files as they land. Pass each batch through ``with_line_numbers``."""
     if is_packed(spark, input_dir, feed):
@@ -69,32 +78,42 @@ def is_packed(spark: SparkSession, input_dir: str, feed: Feed) -> bool:
 
 
 def fill_key(template: str, run_time: datetime) -> str:
-    """Fill ``{year}``, ``{month}``, ``{day}``, ``{hour}`` and ``{date}`` from a scheduled run's time."""
+    """Fill a key template from a scheduled run's time, or refuse it if it names anything else.
+
+    It may use the padded ``{year}``, ``{month}``, ``{day}``, ``{hour}`` and ``{date}``, and the time itself
+    as ``run_time`` or ``execution_date``: ``{run_time:%Y/%j}``, ``{execution_date.month:02d}``.
+    """
     formats = {"year": "%Y", "month": "%m", "day": "%d", "hour": "%H", "date": "%Y-%m-%d"}
+    padded = {name: run_time.strftime(code) for name, code in formats.items()}
     try:
-        return template.format_map({name: run_time.strftime(code) for name, code in formats.items()})
-    except KeyError as unknown:
-        raise ValueError(f"the key template {template!r} names the unknown field {unknown}") from None
+        return template.format(**padded, run_time=run_time, execution_date=run_time)
+    except (LookupError, AttributeError) as unknown:
+        raise ValueError(f"the key template {template!r} names an unknown field: {unknown}") from None
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
     """Number the lines of loose files from 1. Packed lines have their numbers already.
 
-    A large file is read by many tasks, so lines are counted per split, and only those counts are
-    put in order. No file is ever gathered in one task.
+    A large file is read by many tasks, so a first pass counts the lines of each split, and only those
+    counts are put in order. Up to a million splits they are broadcast, and no line is shuffled.
     """
     if "line_no" in lines.columns:
         return _on_all_cores(lines)
-    split = ["file_path", "split_start"]
+    split = F.xxhash64("file_path", "split_start").alias("split")
     scanned = lines.withColumn("scan_position", F.monotonically_increasing_id())
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = (
-        scanned.groupBy(*split)
+        scanned.groupBy("file_path", "split_start")
         .agg(F.count("*").alias("lines"), F.max("scan_position").alias("last_position"))
-        .select(*split, (lines_so_far - F.col("last_position")).alias("shift"))
+        .select(split, (lines_so_far - F.col("last_position")).alias("shift"))
     )
-    numbered = lookup(scanned, shifts, split).withColumn("line_no", F.col("scan_position") + F.col("shift"))
-    return numbered.select(*RAW_TEXTS.names)
+    # A file has at most one split that does not fill a task.
+    most_splits, keyed = len(lines.inputFiles()) + lines.rdd.getNumPartitions(), scanned.select("*", split)
+    if most_splits * _BYTES_PER_SPLIT <= BROADCAST_BYTES:
+        shifted = keyed.join(F.broadcast(shifts), "split", "left")
+    else:
+        shifted = lookup(keyed, shifts, ["split"])
+    return shifted.withColumn("line_no", F.col("scan_position") + F.col("shift")).select(*RAW_TEXTS.names)
 
 
 def _file_origin(spark: SparkSession, input_dir: str) -> list[Column]:
@@ -124,6 +143,9 @@ def _on_all_cores(texts: DataFrame) -> DataFrame:
 
 def _unpacked(packed: DataFrame) -> DataFrame:
     if "body" in packed.columns:
-        lines = packed.select("*", F.posexplode(F.split("body", r"\r\n?|\n")).alias("index", "line"))
-        packed = lines.withColumn("line_no", (F.col("index") + 1).cast(BIGINT))
+        return _numbered(packed.select("*", F.posexplode(file_texts(F.col("body"))).alias("index", "raw_text")))
     return packed.withColumnRenamed("line", "raw_text").select(*RAW_TEXTS.names)
+
+
+def _numbered(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("line_no", (F.col("index") + 1).cast(BIGINT)).select(*RAW_TEXTS.names)
