@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.local_spark import local_settings
 from tests.samples import awkward_tables, write_folder
-from tunemart.session import build_session, local_settings
+from tunemart.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

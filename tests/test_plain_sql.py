@@ -54,7 +54,6 @@ def test_on_the_largest_tables_without_broadcasts(spark, data_root, sweep, name)
         sweep(partial(check, spark, data_dir=data_root / "sf0.1"))[name].result()
 
 
-@pytest.mark.slow
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, tmp_path, sweep, name):
     sweep(partial(check_empty, spark, data_dir=write_folder(tmp_path)))[name].result()

@@ -12,6 +12,7 @@ from tunemart.operators.records import (
     fingerprinted_plays,
     having,
     plays_and_listeners,
+    timed,
 )
 from tunemart.operators.song_match import MATCH_KEY, song_id_per_key, with_song_id
 from tunemart.storage.scratch import materialize
@@ -19,7 +20,7 @@ from tunemart.storage.scratch import materialize
 
 def monthly_song_chart(log: DataFrame, songs: DataFrame, size: int = 10) -> DataFrame:
     """The most played catalog songs of each month, named as in their newest record."""
-    matched = with_song_id(fingerprinted_plays(log, "ts", *MATCH_KEY), songs, "inner")
+    matched = with_song_id(fingerprinted_plays(timed(log), *MATCH_KEY), songs, "inner")
     plays = distinct_records(matched, "ts", "userid", "song_id")
     counts = plays.groupBy(*year_and_month("ts"), "song_id").agg(*plays_and_listeners())
     chart = top_per_group(counts, ["year", "month"], _most_played("song_id"), size, "chart_rank")
@@ -34,7 +35,7 @@ def weekly_artist_chart(log: DataFrame, size: int = 20) -> DataFrame:
 
     That earlier rank is found by counting who was ahead, so no week's artists are ever sorted whole.
     """
-    plays = distinct_plays(log, required=("ts", "artist"))
+    plays = distinct_plays(timed(log), required=("ts", "artist"))
     counts = materialize(plays.groupBy(utc_week("ts").alias("week_start"), "artist").agg(F.count("*").alias("plays")))
     totals = counts.groupBy("week_start").agg(F.sum("plays").alias("week_plays"))
     chart = top_per_group(counts, ["week_start"], _most_played("artist"), size, "chart_rank")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tunemart.functions.clock import HOUR_MS, utc_date, utc_month, utc_week
 from tunemart.functions.numbers import sum_if
 from tunemart.operators.joins import lookup, stack
-from tunemart.operators.records import OFFER_PAGE, SUBSCRIBE_PAGE, having, play_rows
+from tunemart.operators.records import OFFER_PAGE, SUBSCRIBE_PAGE, having, play_rows, timed
 from tunemart.storage.scratch import materialize
 
 
@@ -45,7 +45,7 @@ def rolling_active_users(log: DataFrame) -> DataFrame:
 
 def weekly_retention(log: DataFrame) -> DataFrame:
     """Of the listeners first seen in a week, how many play in that week and in each later one."""
-    weeks = play_rows(log, "userid", "ts").select("userid", utc_week("ts").alias("week")).distinct()
+    weeks = play_rows(timed(log), "userid").select("userid", utc_week("ts").alias("week")).distinct()
     return (
         weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("userid")))
         .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"))
@@ -78,7 +78,7 @@ def subscription_funnel(log: DataFrame) -> DataFrame:
 
     Of a user's plays only the first free and the last paid one matter, so plays are never joined.
     """
-    events = having(log, "userid", "ts")
+    events = having(timed(log), "userid")
     play_times = play_rows(events).groupBy("userid").agg(
         F.min(F.when(F.col("level") == "free", F.col("ts"))).alias("began"),
         F.max(F.when(F.col("level") == "paid", F.col("ts"))).alias("last_paid"),
@@ -124,4 +124,4 @@ def _next_step(users: DataFrame, events: DataFrame, page: str) -> DataFrame:
 
 
 def _active_days(log: DataFrame) -> DataFrame:
-    return having(play_rows(log, "userid", "ts").select("userid", utc_date("ts").alias("date")), "date").distinct()
+    return play_rows(timed(log), "userid").select("userid", utc_date("ts").alias("date")).distinct()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.clock import utc_month
 from tunemart.operators.joins import lookup
-from tunemart.operators.records import distinct_plays
+from tunemart.operators.records import distinct_plays, timed
 from tunemart.storage.scratch import materialize
 
 
@@ -15,7 +15,7 @@ def payout_shares(log: DataFrame) -> DataFrame:
     ``pro_rata_share`` weighs every play alike, so an account that plays all day moves much money.
     ``user_centric_share`` gives every paying listener the same weight, and divides it by what they played.
     """
-    plays = distinct_plays(log.where(F.col("level") == "paid"), required=("ts", "userid", "artist"))
+    plays = distinct_plays(timed(log).where(F.col("level") == "paid"), required=("ts", "userid", "artist"))
     heard = materialize(plays.groupBy(utc_month("ts").alias("month_start"), "userid", "artist").count())
     users = heard.groupBy("month_start", "userid").agg(F.sum("count").alias("user_plays"))
     months = users.groupBy("month_start").agg(F.sum("user_plays").alias("all_plays"), F.count("*").alias("all_users"))

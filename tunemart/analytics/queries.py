@@ -86,7 +86,7 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's upgrades and downgrades, and the paying users that they leave at its end."""
-    return engagement.subscriber_movements(level_history(read_log(spark, data_dir)))
+    return engagement.subscriber_movements(level_history(read_log(spark, data_dir), skip_conflicts=True))
 
 
 def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunemart.functions.clock import HOUR_MS, utc_month, utc_time
 from tunemart.functions.numbers import floor_to
 from tunemart.operators.ordered import with_next, with_running_total
-from tunemart.operators.records import SESSION, distinct_records, having, is_play
+from tunemart.operators.records import SESSION, distinct_records, having, is_play, timed
 from tunemart.storage.scratch import materialize
 
 # Spark's quantile sketch is off by at most one place in this many.
@@ -33,7 +33,7 @@ def summaries(log: DataFrame) -> DataFrame:
 
 def span_percentiles(log: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of session length by starting month and subscription, from sketches of bounded size."""
-    sessions = _spans(log, F.bool_or(F.col("level").eqNullSafe("paid")).alias("paid"))
+    sessions = _spans(timed(log), F.bool_or(F.col("level").eqNullSafe("paid")).alias("paid"))
     sketch = F.percentile_approx(F.try_subtract("end", "start"), [p / 100 for p in percentiles], _SKETCH_ACCURACY)
     return (
         sessions.groupBy(utc_month("start").alias("month_start"), "paid")

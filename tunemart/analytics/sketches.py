@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.functions.clock import utc_date
-from tunemart.operators.records import TRACK, having, play_rows
+from tunemart.operators.records import TRACK, having, play_rows, timed
 
 # HyperLogLog with 2**14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 _LOG2_REGISTERS = 14
@@ -13,7 +13,7 @@ _LOG2_REGISTERS = 14
 def daily_listener_sketches(log: DataFrame) -> DataFrame:
     """One mergeable sketch of the listeners of each artist and day. Repeated rows change nothing."""
     return (
-        play_rows(log, "artist", "userid", "ts")
+        play_rows(timed(log), "artist", "userid")
         .groupBy("artist", utc_date("ts").alias("date"))
         .agg(F.hll_sketch_agg("userid", _LOG2_REGISTERS).alias("sketch"))
     )

@@ -4,6 +4,7 @@ WITH instants AS (
     FROM records
     WHERE userid IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL
     GROUP BY userid, start_time
+    HAVING count(DISTINCT level) = 1
 ),
 months AS (
     SELECT

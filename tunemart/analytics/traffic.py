@@ -7,7 +7,7 @@ from tunemart.functions.clock import HOUR_MS, SECOND_MS, utc_date, utc_month, ut
 from tunemart.functions.numbers import floor_to, positive_sum
 from tunemart.functions.text import client_platform
 from tunemart.operators.joins import lookup
-from tunemart.operators.records import SESSION, distinct_plays, having, plays_and_listeners
+from tunemart.operators.records import SESSION, distinct_plays, plays_and_listeners, timed
 from tunemart.storage.scratch import materialize
 
 LONGEST_TRACK_SECONDS = 86_400
@@ -40,7 +40,7 @@ def weekly_rhythm(log: DataFrame) -> DataFrame:
 def calendar_rollup(log: DataFrame) -> DataFrame:
     """Plays, listeners and sessions by day, by month, by year and in total, each counted exactly."""
     session_days = (
-        distinct_plays(log, *SESSION, "length", required=("ts",))
+        distinct_plays(timed(log), *SESSION, "length", required=("ts",))
         .groupBy(utc_date("ts").alias("date"), *SESSION)
         .agg(F.count("*").alias("plays"), positive_sum("length").alias("track_seconds"))
         .withColumns({"year": F.year("date"), "month": F.month("date"), "day": F.dayofmonth("date")})
@@ -62,7 +62,7 @@ def calendar_rollup(log: DataFrame) -> DataFrame:
 def platform_shares(log: DataFrame) -> DataFrame:
     """Each month's plays by the client platform that the user agent names."""
     group = {"month_start": utc_month("ts"), "platform": client_platform("useragent")}
-    plays = distinct_plays(having(log, "ts").withColumns(group), "userid", *group)
+    plays = distinct_plays(timed(log).withColumns(group), "userid", *group)
     # Clients can name any number of platforms, so a month's total is joined in, not taken over a window.
     counts = materialize(plays.groupBy(*group).agg(*plays_and_listeners()))
     totals = counts.groupBy("month_start").agg(F.sum("plays").alias("month_plays"))
@@ -76,7 +76,7 @@ def concurrency_peaks(log: DataFrame) -> DataFrame:
     A play runs for the whole seconds of its length. Its start adds one and its end takes one away,
     so a running total over time gives the concurrency without comparing plays with each other.
     """
-    plays = distinct_plays(log.where(F.col("length").between(1, LONGEST_TRACK_SECONDS)), "length", required=("ts",))
+    plays = distinct_plays(timed(log).where(F.col("length").between(1, LONGEST_TRACK_SECONDS)), "ts", "length")
     end = F.try_add("ts", F.floor("length") * SECOND_MS)
     edges = F.array(F.struct("ts", F.lit(1).alias("step")), F.struct(end.alias("ts"), F.lit(-1).alias("step")))
     instants = (

@@ -1,7 +1,5 @@
 """Session settings, and running independent Spark jobs side by side."""
 
-import os
-import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -30,28 +28,6 @@ def build_session(name: str = "tunemart", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_settings(cores: int | None = None, memory: str = "8g") -> dict[str, str]:
-    """Settings for ``build_session`` that suit one machine, where small jobs are mostly overhead."""
-    cores = cores or os.cpu_count() or 1
-    java_options = ["-XX:+UseParallelGC", "-Xmn768m", "-XX:ReservedCodeCacheSize=512m"]
-    if sys.platform == "linux":
-        java_options += ["-XX:+UseTransparentHugePages", "-Djdk.lang.Process.launchMechanism=vfork"]
-    return {
-        "spark.master": f"local[{cores}]",
-        "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.showConsoleProgress": "false",
-        # Short tasks do better reusing a little memory than touching much of it for the first time.
-        "spark.buffer.pageSize": "2m",
-        "spark.driver.extraJavaOptions": " ".join(java_options),
-        # Without its native library Hadoop starts a process for every local file, checksum files included.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        # Generated code is then compiled once, not once per session and task class loader.
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-    }
-
-
 def parallel_tasks(spark: SparkSession) -> int:
     """Into how many tasks to cut work whose size Spark cannot judge."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
