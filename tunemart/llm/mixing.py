@@ -2,18 +2,18 @@
 
 A source that is to give 1.3 times its words gives every document once, and once more with probability
 0.3. Drawing those independently would miss the target by chance. Instead the probabilities take random
-steps that change neither the expected words nor the expected documents, until all but two are 0 or 1.
+steps that change neither the expected words nor the expected documents, until nearly all are 0 or 1.
 
 Sources are cut into blocks that fly alone, whatever their size. The undecided documents of many blocks
-are pooled and fly again, so that only two per source are left for the landing.
+are pooled and fly again, so that only a dozen per source are left for the landing.
 """
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
+from numpy.random import Generator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from tunemart.operators.ordered import with_position
 from tunemart.storage.scratch import materialize, materialize_and_measure
 
 _TOTALS = 2
-_FINAL_FLIGHTS = 16
+_LANDING_SIZE = 12
 _EPSILON = 1e-9
 
 
@@ -118,28 +118,26 @@ def _targets(units: DataFrame, weights: DataFrame, volume: float, max_repeats: i
 
 
 def _decide_block(block: pa.Table) -> pa.Table:
-    """Fly a block. The last one of a source also lands, and takes the closest of a few tries."""
+    """Fly a block. The last one of a source stops a little earlier, and lands."""
     block = block.sort_by([("size", "descending"), ("doc_id", "ascending")])
     random = np.random.default_rng(abs(block["seed"][0].as_py()))
     chances, whole = np.modf(block["copies"].to_numpy())
     rows = block["rows"].to_numpy().astype(float)
     words = rows * block["size"].to_numpy()
     if block["blocks"][0].as_py() > 1:
-        drawn = _fly(chances, rows, words, random)
+        drawn = _fly(chances, rows, words, random, _TOTALS)
     else:
-        flights = (_fly(chances, rows, words, random) for _ in range(_FINAL_FLIGHTS))
-        corners = (corner for flight in flights for corner in _corners(flight))
-        drawn = min(corners, key=lambda corner: (abs((corner - chances) @ words), abs((corner - chances) @ rows)))
+        drawn = _land(_fly(chances, rows, words, random, _LANDING_SIZE), rows, words)
     return block.set_column(block.column_names.index("copies"), block.field("copies"), pa.array(whole + drawn))
 
 
-def _fly(chances: np.ndarray, rows: np.ndarray, words: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def _fly(chances: np.ndarray, rows: np.ndarray, words: np.ndarray, random: Generator, left_open: int) -> np.ndarray:
     """Move triples of open chances along the null space of both totals until one of each triple is 0 or 1.
 
     A triple goes forth or back with the odds that keep the expectation of every chance.
     """
     chances = chances.copy()
-    while len(undecided := np.flatnonzero(chances % 1)) > _TOTALS:
+    while len(undecided := np.flatnonzero(chances % 1)) > left_open:
         triples = undecided[: len(undecided) // 3 * 3].reshape(-1, 3)
         direction, own = np.cross(rows[triples], words[triples]), chances[triples]
         same_size = ~direction.any(axis=1)
@@ -153,9 +151,11 @@ def _fly(chances: np.ndarray, rows: np.ndarray, words: np.ndarray, random: np.ra
     return chances
 
 
-def _corners(chances: np.ndarray) -> np.ndarray:
-    """All ways to round the few chances that a flight leaves open."""
+def _land(chances: np.ndarray, rows: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Of all roundings of the open chances that keep the number of documents, the one nearest in words."""
     undecided = np.flatnonzero(chances % 1)
-    corners = np.tile(chances, (2 ** len(undecided), 1))
-    corners[:, undecided] = list(product((0.0, 1.0), repeat=len(undecided)))
-    return corners
+    corners = np.arange(2 ** len(undecided))[:, None] >> np.arange(len(undecided)) & 1
+    moves = corners - chances[undecided]
+    miscounted = abs(moves @ rows[undecided]) > rows.max()
+    chances[undecided] = corners[np.lexsort((abs(moves @ words[undecided]), miscounted))[0]]
+    return chances
