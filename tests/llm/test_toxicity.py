@@ -2,6 +2,7 @@
 
 import random
 from itertools import product
+from statistics import mean
 
 from tests.llm.corpus import documents, prose, table_rows
 from tunemart.llm.queries import toxicity_scores
@@ -68,8 +69,12 @@ def test_a_learned_lexicon_knows_terms_stems_and_harmless_neighbours(spark):
 
 def test_held_out_accuracy(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    labels = dict(table_rows(data_dir, "labels", "doc_id", "toxic"))
-    held_out = [row for row in toxicity_scores(spark, data_dir).collect() if row.held_out and row.doc_id in labels]
-    toxic, clean = ([row.predicted for row in held_out if labels[row.doc_id] == label] for label in (1, 0))
-    print("TOX", sum(toxic), len(toxic), sum(clean), len(clean))
-    assert sum(toxic) >= 0.95 * len(toxic) and sum(clean) <= 0.02 * len(clean)
+    predicted = {row.doc_id: row.predicted for row in toxicity_scores(spark, data_dir).collect() if row.held_out}
+    labels = [row for row in table_rows(data_dir, "labels", "doc_id", "toxic", "quality") if row[0] in predicted]
+
+    def flagged(toxic, qualities):
+        return mean(predicted[doc_id] for doc_id, label, quality in labels if label == toxic and quality in qualities)
+
+    # Some junk keeps the toxic label of the prose that it was made from, but none of its words.
+    assert flagged(1, [1]) >= 0.95 and flagged(1, [0, 1]) >= 0.9
+    assert flagged(0, [0, 1]) <= 0.01
