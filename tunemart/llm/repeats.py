@@ -50,9 +50,11 @@ def remove_repeats(documents: DataFrame, length: int = 50, crowd: int = 256) ->
         )
         tasks = max(parallel_tasks(documents.sparkSession), math.ceil((seen["size"] or 0) / _POSITIONS_PER_TASK))
         ranked = _repeats_by_rank(opened.where("NOT crowded").repartition(tasks, "anchor"), length)
-        starts = ranked.union(_repeats_by_bytes(opened.where("crowded"), length)).withColumn("strings", F.lit(1))
-        span = F.struct("start", (F.col("start") + F.col("strings") + length - 1).alias("end"))
-        repeats = starts.union(segments.where("copy").select(starts.columns))
+        copies = segments.where("copy").select(*_TEXT, "start", F.lit(0), F.col("strings") - 1)
+        repeats = ranked.union(_repeats_by_bytes(opened.where("crowded"), length)).union(copies)
+        # All strings of a segment overlap, so its first and last repeat cover whatever lies between them.
+        start = F.col("start")
+        span = F.struct((start + F.col("first")).alias("start"), (start + F.col("last") + length).alias("end"))
         removed = materialize(repeats.groupBy(*_TEXT).agg(merge_spans(F.collect_list(span)).alias("removed_spans")))
     release(segments, opened)
 
@@ -82,27 +84,31 @@ def _with_bytes(segments: DataFrame, texts: DataFrame, length: int, crowd: int)
     return placed.withColumn("bytes", stretch).drop("content")
 
 
+def _suffixes(segments: DataFrame, width: int) -> DataFrame:
+    """Each ``place`` of a segment with the ``leading`` bytes from there."""
+    places = segments.withColumn("place", F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - width)))
+    return places.withColumn("leading", F.substring("bytes", F.col("place") + 1, width)).drop("bytes")
+
+
 def _repeats_by_rank(segments: DataFrame, length: int) -> DataFrame:
-    """The ``start`` of each string of the segments that a smaller document has too."""
+    """The places of each segment's ``first`` and ``last`` string that a smaller document has too."""
     steps = []
     while (known := LEADING_BYTES + sum(steps)) < length:
         steps.append(min(known, length - known))
 
-    places = segments.withColumn("place", F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - LEADING_BYTES)))
-    leading = F.substring("bytes", F.col("place") + 1, LEADING_BYTES)
-    ranks = _reranked(places.where(_is_needed(steps)).withColumn("leading", leading).drop("bytes"), "leading")
+    ranks = _reranked(_suffixes(segments, LEADING_BYTES).where(_is_needed(steps)), "leading")
     for done, step in enumerate(steps, 1):
         ahead = Window.partitionBy("anchor", *_TEXT, "start").orderBy("place").rangeBetween(step, step)
         pairs = ranks.withColumn("rank_ahead", F.first("rank").over(ahead))
         ranks = _reranked(pairs.where(F.isnotnull("rank_ahead") & _is_needed(steps[done:])), "rank", "rank_ahead")
-    later = ranks.where(F.col("doc_id") > F.col("smallest"))
-    return later.select(*_TEXT, (F.col("start") + F.col("place")).alias("start"))
+    later = ranks.where(F.col("doc_id") > F.col("smallest")).groupBy("anchor", *_TEXT, "start")
+    return later.agg(F.min("place").alias("first"), F.max("place").alias("last")).drop("anchor")
 
 
 def _reranked(positions: DataFrame, *keys: str) -> DataFrame:
     """Sort each anchor's positions and rank them, leaving out those whose rank only one document has."""
     in_order = Window.partitionBy("anchor").orderBy(*keys)
-    equals = Window.partitionBy("anchor", *keys)
+    equals = in_order.rangeBetween(Window.currentRow, Window.currentRow)
     ranked = positions.withColumns(
         {
             "rank": F.dense_rank().over(in_order),
@@ -120,14 +126,21 @@ def _is_needed(steps: list[int]) -> Column:
 
 
 def _repeats_by_bytes(segments: DataFrame, length: int) -> DataFrame:
-    strings = segments.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("strings") - 1))).select(
-        *_TEXT,
-        (F.col("start") + F.col("place")).alias("start"),
-        F.substring("bytes", F.col("place") + 1, length).alias("string"),
+    """As ``_repeats_by_rank``. A string is sent only to its smallest document, so no key of the join is hot."""
+    originals = (
+        _suffixes(segments, length)
+        .groupBy("anchor", "leading")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("anchor", "doc_id")
+        .agg(F.collect_list("leading").alias("originals"))
     )
-    smallest = strings.groupBy("string").agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("largest"))
-    shared = lookup(strings, smallest.where("smallest < largest"), ["string"], "inner")
-    return shared.where(F.col("doc_id") > F.col("smallest")).select(*_TEXT, "start")
+
+    def is_repeat(place: Column) -> Column:
+        return ~F.array_contains("originals", F.substring("bytes", place + 1, length)).eqNullSafe(True)
+
+    places = F.filter(F.sequence(F.lit(0), F.col("strings") - 1), is_repeat)
+    found = lookup(segments, originals, ["anchor", "doc_id"]).withColumn("places", places).where(F.size("places") > 0)
+    return found.select(*_TEXT, "start", F.array_min("places"), F.array_max("places"))
 
 
 def _outside(spans: Column) -> Column:

@@ -1,9 +1,9 @@
 """Narrowing a search for repeated strings of one length down to the places where one can be.
 
 The anchor of a string is the least hash among its substrings of half that length. Equal strings have
-equal anchors. A segment is a run of consecutive strings with one anchor, so a text has one for about
-every quarter of the length. A segment whose anchor occurs nowhere else holds no repeat, and one that
-a smaller document has too is a repeat as a whole. Only the others stay open.
+equal anchors. A segment is a run of consecutive strings that have one anchor and all overlap, so a text
+has one for about every quarter of the length. A segment whose anchor occurs nowhere else holds no repeat,
+and one that a smaller document has too is a repeat as a whole. Only the others stay open.
 
 There is a segment for every dozen or so bytes of the corpus. They travel as packed records, because as
 rows they would outweigh the texts several times.
@@ -34,7 +34,6 @@ _RECORD = np.dtype(
         ("state", "u1"),
     ]
 )
-_MOST_STRINGS = 256
 _BYTES_PER_BUCKET = 8 << 20
 _BYTES_PER_PARCEL = 8 << 20
 # A parcel sends this many open segments of an anchor to its bucket at most. The rest stay open unseen.
@@ -93,12 +92,12 @@ def _segments(texts: pa.RecordBatch, length: int, buckets: int) -> np.ndarray:
     owners = np.searchsorted(bounds, firsts, "right") - 1
     stops = np.minimum(np.append(firsts[1:], len(anchors)), bounds[owners + 1] - length + 1)
 
-    pieces = np.maximum(stops - firsts + _MOST_STRINGS - 1, 0) // _MOST_STRINGS
-    starts, owners = np.repeat(firsts, pieces) + _MOST_STRINGS * count_up(pieces), np.repeat(owners, pieces)
+    pieces = np.maximum(stops - firsts + length - 1, 0) // length
+    starts, owners = np.repeat(firsts, pieces) + length * count_up(pieces), np.repeat(owners, pieces)
     records = np.zeros(len(starts), _RECORD)
     records["anchor"] = scramble(anchors[starts]) % np.uint64(buckets << 32)
     records["start"] = starts - bounds[owners]
-    records["strings"] = np.minimum(np.repeat(stops, pieces) - starts, _MOST_STRINGS)
+    records["strings"] = np.minimum(np.repeat(stops, pieces) - starts, length)
     records["digest"] = hash_spans(content, starts, starts + records["strings"] + length - 1)
     for name in ("doc_id", "version"):
         records[name] = texts[name].to_numpy()[owners]
