@@ -58,7 +58,7 @@ def remove_repeats(documents: DataFrame, length: int = 50, crowd: int = 256) ->
         removed = materialize(repeats.groupBy(*_TEXT).agg(merge_spans(F.collect_list(span)).alias("removed_spans")))
     release(segments, opened)
 
-    cut = measured_lookup(texts, removed, _TEXT).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
+    cut = lookup(texts, removed, _TEXT).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
     size = F.octet_length("content").cast("long")
     return cut.select("doc_id", size.alias("n_bytes"), "removed_spans", _outside(F.col("removed_spans")).alias("kept"))
 
@@ -79,7 +79,7 @@ def _with_bytes(segments: DataFrame, texts: DataFrame, length: int, crowd: int)
     contested = lookup(segments, anchors.where("contested"), ["anchor"], "inner")
     segment = F.struct("anchor", "crowded", "start", "strings")
     wanted = contested.groupBy(*_TEXT).agg(F.collect_list(segment).alias("own"))
-    placed = measured_lookup(texts, materialize(wanted), _TEXT, "inner").select(*_TEXT, "content", F.inline("own"))
+    placed = lookup(texts, wanted, _TEXT, "inner").select(*_TEXT, "content", F.inline("own"))
     stretch = F.substring("content", F.col("start") + 1, F.col("strings") + length - 1)
     return placed.withColumn("bytes", stretch).drop("content")
 
