@@ -25,6 +25,7 @@ from tunemart.storage.scratch import materialize, materialize_and_measure
 
 _TOTALS = 2
 _LANDING_SIZE = 12
+_LANDING_TRIES = 8
 _EPSILON = 1e-9
 
 
@@ -118,7 +119,7 @@ def _targets(units: DataFrame, weights: DataFrame, volume: float, max_repeats: i
 
 
 def _decide_block(block: pa.Table) -> pa.Table:
-    """Fly a block. The last one of a source stops a little earlier, and lands."""
+    """Fly a block. The last one of a source stops a little earlier and lands, the closest of a few tries."""
     block = block.sort_by([("size", "descending"), ("doc_id", "ascending")])
     random = np.random.default_rng(abs(block["seed"][0].as_py()))
     chances, whole = np.modf(block["copies"].to_numpy())
@@ -127,7 +128,8 @@ def _decide_block(block: pa.Table) -> pa.Table:
     if block["blocks"][0].as_py() > 1:
         drawn = _fly(chances, rows, words, random, _TOTALS)
     else:
-        drawn = _land(_fly(chances, rows, words, random, _LANDING_SIZE), rows, words)
+        flights = (_fly(chances, rows, words, random, _LANDING_SIZE) for _ in range(_LANDING_TRIES))
+        drawn = min((_land(flight, rows, words) for flight in flights), key=lambda one: abs((one - chances) @ words))
     return block.set_column(block.column_names.index("copies"), block.field("copies"), pa.array(whole + drawn))
 
 
