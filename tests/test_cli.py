@@ -9,6 +9,7 @@ from tests.compare import rows_of
 from tests.samples import log_line, play, song, song_body, write_files, write_folder
 from tunemart import cli
 from tunemart.learning.scorecard import read_scorecard
+from tunemart.plans.backfill import Backfill
 from tunemart.plans.fact_updates import MergedFact
 from tunemart.plans.warehouse import Warehouse
 from tunemart.quality.rules import QualityError
@@ -89,3 +90,16 @@ def test_packed_songs_feed_the_lake(run, spark, raw, tmp_path):
 def test_a_stream_stops_when_it_has_caught_up(run, spark, raw, tmp_path):
     run("stream", raw, tmp_path / "out", "--job", "ingest")
     assert LogIngest(spark, str(tmp_path / "out")).staging.read().count() == 2
+
+
+def test_backfill_stage_and_purge(spark, run, tmp_path):
+    raw = write_files(tmp_path / "raw", {"log_data/2018/11/a.json": [log_line()], "song_data/a.json": [song_body()]})
+    run("backfill", raw, tmp_path / "backfill")
+    assert rows_of(Backfill(spark, str(tmp_path / "backfill")).read(), "songid") == [("SO1",)]
+
+    (paths := tmp_path / "paths.json").write_text(json.dumps({"jsonpaths": ["$.song"]}))
+    assert "Low Tide" in run("stage", raw, tmp_path / "titles", "--json-paths", paths, "--columns", "title string")
+
+    run("warehouse", raw, tmp_path / "warehouse")
+    assert "users/data/load=" in run("purge", tmp_path / "warehouse", "--cutoff", "2019-01-01")
+    assert rows_of(Warehouse(spark, str(tmp_path / "warehouse")).read("songplays"), "userid") == [(None,)]
