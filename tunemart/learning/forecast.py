@@ -60,11 +60,13 @@ def _typical_week(counts: DataFrame, decay: float) -> tuple[list[float], float]:
     hour, plays = F.col("hour"), F.col("actual_plays")
     weeks_ago = F.floor((-1 - hour) / _WEEK_HOURS)
     burst = _BURST_FACTOR * F.median(plays).over(Window.partitionBy(F.pmod(hour, 24))) + _BURST_MARGIN
+    # Decimals add up alike in any order.
+    weighted = (F.col("damped") * F.pow(F.lit(decay), weeks_ago)).cast("decimal(28, 15)")
     slots = (
         counts.withColumn("damped", F.least(plays, burst))
         .groupBy(F.pmod(hour, _WEEK_HOURS).alias("slot"))
         .agg(
-            F.sum(F.col("damped") * F.pow(F.lit(decay), weeks_ago)).alias("weighted"),
+            F.sum(weighted).cast("double").alias("weighted"),
             sum_if(weeks_ago < LEVEL_WEEKS, "damped").alias("recent_damped"),
             sum_if(weeks_ago < LEVEL_WEEKS, plays).alias("recent"),
             F.min(hour).alias("first_hour"),

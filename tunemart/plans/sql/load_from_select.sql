@@ -8,3 +8,4 @@ SELECT
     year(start_time)::INT AS year,
     dayofweek(start_time)::VARCHAR AS weekday
 FROM staged_facts
+WHERE complete

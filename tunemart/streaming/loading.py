@@ -63,7 +63,7 @@ class LiveSongplays(StreamJob):
         self.fact.add(with_song_id(batch, self._songs), load_id)
 
     def result(self) -> DataFrame:
-        return self.fact.read().withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
+        return self.fact.read().select("*", F.year("start_time").alias("year"), F.month("start_time").alias("month"))
 
 
 class LiveUsers(StreamJob):
