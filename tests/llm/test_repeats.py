@@ -51,5 +51,15 @@ def test_periodic_crowded_and_odd_texts_match_brute_force(spark, length, crowd,
     assert_same_rows(actual, list(brute_force(rows, length)))
 
 
+def test_a_segment_stays_open_when_all_its_waiting_company_turn_out_to_be_copies(spark, monkeypatch):
+    # Each text is a parcel of its own. The second has a line in one setting many times over, and in others once.
+    monkeypatch.setattr("tunemart.llm.segments._RECORDS_AT_ONCE", 0)
+    line = prose(5, 12)
+    usual = f"{prose(6, 12)} {line} {prose(7, 12)}"
+    rows = [(1, usual), (2, " ".join([usual] * 300 + [f"{prose(seed, 12)} {line}" for seed in range(10, 14)]))]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert_same_rows(rows_of(remove_repeats(documents(spark, rows))), list(brute_force(rows, 50)))
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

@@ -22,7 +22,8 @@ from tunemart.session import parallel_tasks
 
 SHORTEST_LENGTH = 16
 
-_UNSEEN, _OPEN, _COPY = 0, 1, 2
+# A segment waits, alone with its anchor or not, until it is settled as open or as a copy.
+_ALONE, _ACCOMPANIED, _OPEN, _COPY = range(4)
 _RECORD = np.dtype(
     [
         ("anchor", "i8"),
@@ -36,8 +37,10 @@ _RECORD = np.dtype(
 )
 _BYTES_PER_BUCKET = 8 << 20
 _BYTES_PER_PARCEL = 8 << 20
-# A parcel sends this many open segments of an anchor to its bucket at most. The rest stay open unseen.
-_CROWD = 16
+_BUCKETS_PER_TASK = 8
+_RECORDS_AT_ONCE = 1 << 20
+# Of one anchor, only this many segments wait to meet further ones. The rest are open in any case, and just go on.
+_WAITING = 16
 
 
 def shared_segments(texts: DataFrame, length: int) -> DataFrame:
@@ -47,26 +50,18 @@ def shared_segments(texts: DataFrame, length: int) -> DataFrame:
     whether it is a ``copy`` of a segment in a smaller document, by a 64-bit digest.
     """
     total = texts.agg(F.sum(F.octet_length("content"))).first()[0] or 0
-    tasks = max(parallel_tasks(texts.sparkSession), math.ceil(total / _BYTES_PER_BUCKET / 8))
-    buckets = 8 * tasks
+    tasks = max(parallel_tasks(texts.sparkSession), math.ceil(total / _BYTES_PER_BUCKET / _BUCKETS_PER_TASK))
+    buckets = _BUCKETS_PER_TASK * tasks
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for parcel in (batch[rows] for rows in blocks(batch["content"], _BYTES_PER_PARCEL)):
                 parts = [_segments(parcel[rows], length, buckets) for rows in blocks(parcel["content"])]
-                yield _dealt(np.concatenate(parts), buckets)
-
-    def receive(parcels: pa.Table) -> pa.Table:
-        records = np.concatenate([_unpacked(parcel.as_buffer()) for parcel in parcels["records"]])
-        unseen = records["state"] == _UNSEEN
-        records = np.concatenate([records[~unseen], _compared(records[unseen])])
-        records = records[records["state"] != _UNSEEN]
-        fields = {name: records[name].copy() for name in ("anchor", "doc_id", "version", "start", "strings")}
-        return pa.table({**fields, "copy": records["state"] == _COPY})
+                yield _dealt(_sifted(np.concatenate(parts)), buckets)
 
     parcels = texts.select("doc_id", "version", "content").mapInArrow(send, "bucket bigint, records binary")
     schema = "anchor bigint, doc_id bigint, version bigint, start int, strings int, copy boolean"
-    return parcels.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(receive, schema)
+    return parcels.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_settle_bucket, schema)
 
 
 def _anchors(content: np.ndarray, length: int) -> np.ndarray:
@@ -104,34 +99,52 @@ def _segments(texts: pa.RecordBatch, length: int, buckets: int) -> np.ndarray:
     return records
 
 
-def _compared(records: np.ndarray) -> np.ndarray:
-    """The records with the state that they have among themselves: the copies, then the others by anchor."""
-    identity = records["digest"] ^ scramble(records["anchor"].astype(np.uint64))
-    distinct, kind = np.unique(identity, return_inverse=True)
+def _sifted(records: np.ndarray) -> np.ndarray:
+    """Compare waiting records with each other. Each anchor keeps one waiting at least, which remembers its company."""
+    accompanied = records["anchor"][records["state"] == _ACCOMPANIED]
+    distinct, kind = np.unique(records["digest"] ^ scramble(records["anchor"].astype(np.uint64)), return_inverse=True)
     smallest = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(smallest, kind, records["doc_id"])
-    is_copy = records["doc_id"] > smallest[kind]
-
-    copies, others = records[is_copy], records[~is_copy]
-    others = others.take(np.argsort(others["anchor"], kind="stable"))
-    counts = np.unique(others["anchor"], return_counts=True)[1]
-    copies["state"], others["state"] = _COPY, np.where(np.repeat(counts, counts) > 1, _OPEN, _UNSEEN)
-    return np.concatenate([copies, others])
+    originals = np.flatnonzero(records["doc_id"] == smallest[kind])
+    originals = originals[np.argsort(records["anchor"][originals])]
+
+    anchors, counts = np.unique(records["anchor"][originals], return_counts=True)
+    waits_as = np.where(counts > 1, _ACCOMPANIED, _ALONE)
+    waits_as[np.searchsorted(anchors, accompanied)] = _ACCOMPANIED
+    records["state"] = _COPY
+    records["state"][originals] = np.where(count_up(counts) < _WAITING, np.repeat(waits_as, counts), _OPEN)
+    return records
 
 
 def _dealt(records: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Pack records for the buckets of their anchors. Copies and crowds are settled here and spread evenly."""
-    records = _compared(records)
-    copies = np.count_nonzero(records["state"] == _COPY)
-    place_in_anchor = count_up(np.unique(records["anchor"][copies:], return_counts=True)[1])
-    records["state"][copies:][place_in_anchor < _CROWD] = _UNSEEN
-    targets = np.where(records["state"] == _UNSEEN, records["anchor"] >> 32, _spread(records["doc_id"], buckets))
+    """Pack waiting records for the buckets of their anchors. Those that are settled already are spread evenly."""
+    targets = np.where(records["state"] < _OPEN, records["anchor"] >> 32, _spread(records["doc_id"], buckets))
     order = np.argsort(targets << 32 | records["doc_id"] & 0xFFFFFFFF)
     present, firsts = np.unique(targets[order], return_index=True)
     packed = [_packed(part) for part in np.split(records.take(order), firsts[1:])]
     return pa.record_batch({"bucket": present, "records": packed})
 
 
+def _settle_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sift whenever many records have come, so that no anchor, however common, piles up in memory."""
+    waiting, arrived = [], 0
+    for batch in batches:
+        records = np.concatenate([_unpacked(parcel.as_buffer()) for parcel in batch["records"]])
+        yield _as_rows(records[records["state"] >= _OPEN])
+        waiting.append(records[records["state"] < _OPEN])
+        if (arrived := arrived + len(records)) > _RECORDS_AT_ONCE:
+            records = _sifted(np.concatenate(waiting))
+            yield _as_rows(records[records["state"] >= _OPEN])
+            waiting, arrived = [records[records["state"] < _OPEN]], 0
+    records = _sifted(np.concatenate(waiting))
+    yield _as_rows(records[records["state"] != _ALONE])
+
+
+def _as_rows(records: np.ndarray) -> pa.RecordBatch:
+    fields = {name: records[name].copy() for name in ("anchor", "doc_id", "version", "start", "strings")}
+    return pa.record_batch({**fields, "copy": records["state"] == _COPY})
+
+
 def _spread(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
     return (scramble(doc_ids.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
 
