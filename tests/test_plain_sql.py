@@ -47,6 +47,13 @@ def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, sweep, name):
         sweep(partial(check, spark, data_dir=awkward_dir))[name].result()
 
 
+@pytest.mark.parametrize("name", ["song_skip_rates", "next_song_transitions"])
+def test_with_crowded_session_hours_split(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("tunemart.analytics.sequences.CROWDED_HOUR_PLAYS", 3)
+    monkeypatch.setattr("tunemart.operators.joins._SAMPLED_SHARE", 1.0)
+    check(spark, name, awkward_dir)
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("name", EXACT)
 def test_on_the_largest_tables_without_broadcasts(spark, data_root, sweep, name):

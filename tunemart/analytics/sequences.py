@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.clock import HOUR_MS, SECOND_MS
 from tunemart.functions.numbers import floor_to
+from tunemart.operators.joins import has_frequent_key
 from tunemart.operators.ordered import top_per_group, with_next
 from tunemart.operators.pagerank import pagerank
 from tunemart.operators.records import SESSION, TRACK, distinct_plays, having, play_rows
 from tunemart.storage.scratch import materialize
 
+# An hour of one session with this many plays, as a client with a stuck clock sends them, is split further.
+CROWDED_HOUR_PLAYS = 10_000_000
+_ITEMS_PER_BUCKET = 65_536
+
 
 def consecutive_plays(log: DataFrame, *fields: str) -> DataFrame:
     """The plays of each session that have the given fields, each with those of the ``next`` play.
@@ -20,13 +25,14 @@ def consecutive_plays(log: DataFrame, *fields: str) -> DataFrame:
     the fields make no change, so they count once, and the rest of the record is never read.
     """
     plays = play_rows(log, *SESSION, "ts", *fields).select(*SESSION, "ts", "iteminsession", *fields)
-    return _with_next_play(plays.distinct(), fields, fields)
+    return _with_next_play(log, plays.distinct(), fields, fields)
 
 
 def skip_rates(log: DataFrame) -> DataFrame:
     """How often each song is followed by another play before half of its length has passed."""
     plays = distinct_plays(log, "iteminsession", *TRACK, "length", required=(*SESSION, "ts"))
-    judged = having(_with_next_play(plays, (*TRACK, "length"), ["ts"]), *TRACK, "next").where(F.col("length") > 0)
+    followed = _with_next_play(log, plays, (*TRACK, "length"), ["ts"])
+    judged = having(followed, *TRACK, "next").where(F.col("length") > 0)
     skipped = F.try_subtract("next.ts", "ts") < F.col("length") * (SECOND_MS / 2)
     return (
         judged.groupBy(*TRACK)
@@ -69,6 +75,11 @@ def artist_flow(log: DataFrame) -> DataFrame:
     return pagerank(moves).withColumnRenamed("node", "artist")
 
 
-def _with_next_play(plays: DataFrame, tie_breaks: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Plays follow each other by time, then item number. Long sessions are split by hour."""
-    return with_next(plays, SESSION, ["ts", "iteminsession", *tie_breaks], floor_to("ts", HOUR_MS), fields)
+def _with_next_play(log: DataFrame, plays: DataFrame, tie_breaks: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Plays follow each other by time, then item number. Sessions are split by hour, and a crowded hour by both."""
+    hour = floor_to("ts", HOUR_MS)
+    session_hours = play_rows(log, *SESSION, "ts").withColumn("hour", hour)
+    is_crowded = has_frequent_key(session_hours, [*SESSION, "hour"], CROWDED_HOUR_PLAYS)
+    bucket = F.struct("hour", F.when(is_crowded, F.struct("ts", floor_to("iteminsession", _ITEMS_PER_BUCKET))))
+    order = ["ts", "iteminsession", *tie_breaks]
+    return with_next(plays.withColumn("hour", hour), SESSION, order, bucket, fields).drop("hour")

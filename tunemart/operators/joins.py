@@ -60,15 +60,20 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_b
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    key_hash = _key_hash(rows, on)
-    sampled = rows.select(key_hash.alias("hash")).sample(_SAMPLED_SHARE, seed=0).groupBy("hash").count()
-    frequent = [row.hash for row in sampled.orderBy(F.desc("count")).head(_SALTED_KEYS)]
-    salts = F.when(key_hash.isin(frequent), _SALTS_PER_TASK * parallel_tasks(rows.sparkSession)).otherwise(1)
+    salts = F.when(has_frequent_key(rows, on), _SALTS_PER_TASK * parallel_tasks(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def has_frequent_key(rows: DataFrame, on: Sequence[str], least_rows: int = 0) -> Column:
+    """Whether a row has one of the most frequent keys, with about ``least_rows`` or more, going by a sample."""
+    key_hash = _key_hash(rows, on)
+    sampled = rows.select(key_hash.alias("hash")).sample(_SAMPLED_SHARE, seed=0).groupBy("hash").count()
+    frequent = sampled.where(F.col("count") >= least_rows * _SAMPLED_SHARE).orderBy(F.desc("count"))
+    return key_hash.isin([row.hash for row in frequent.head(_SALTED_KEYS)])
+
+
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """The rows of all frames, each with its frame's name in a first column. Columns a frame lacks are null."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
