@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemart.functions.arrays import let
 from tunemart.llm.expressions import merge_spans, or_empty
 from tunemart.llm.segments import SHORTEST_LENGTH, shared_segments
 from tunemart.operators.joins import lookup, measured_lookup
@@ -60,7 +61,8 @@ def remove_repeats(documents: DataFrame, length: int = 50, crowd: int = 256) ->
 
     cut = lookup(texts, removed, _TEXT).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
     size = F.octet_length("content").cast("long")
-    return cut.select("doc_id", size.alias("n_bytes"), "removed_spans", _outside(F.col("removed_spans")).alias("kept"))
+    kept = let(F.col("content"), lambda content: _outside(content, F.col("removed_spans")))
+    return cut.select("doc_id", size.alias("n_bytes"), "removed_spans", kept.alias("kept"))
 
 
 def _versioned(documents: DataFrame) -> DataFrame:
@@ -143,8 +145,8 @@ def _repeats_by_bytes(segments: DataFrame, length: int) -> DataFrame:
     return found.select(*_TEXT, "start", F.array_min("places"), F.array_max("places"))
 
 
-def _outside(spans: Column) -> Column:
-    """The ``content`` between the spans. Casting bytes to text and back leaves them as they are."""
+def _outside(content: Column, spans: Column) -> Column:
+    """The content between the spans. Casting bytes to text and back leaves them as they are."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.octet_length("content"))
-    pieces = F.zip_with(starts, ends, lambda start, end: F.substring("content", start + 1, end - start).cast("string"))
+    pieces = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
     return F.array_join(pieces, "").cast("binary")
