@@ -85,7 +85,7 @@ def test_objects_may_span_lines_and_follow_one_another(spark, tmp_path):
 
 def test_packing_loses_nothing_and_reads_like_the_loose_files(spark, tmp_path):
     loose = {f"song_data/A/{n % 2}/{n}.json": [f"body {n % 5}"] for n in range(40)}
-    loose |= {"song_data/blank.json": [""], "song_data/two.json": ["first", "second"]}
+    loose |= {"song_data/blank.json": [""], "song_data/no bytes.json": [], "song_data/two.json": ["first", "second"]}
     source, target = write_files(tmp_path / "loose", loose), str(tmp_path / "packed")
 
     pack_song_files(spark, source, target)
@@ -95,7 +95,7 @@ def test_packing_loses_nothing_and_reads_like_the_loose_files(spark, tmp_path):
     bodies = {path: (tmp_path / "loose" / path).read_text() for path in loose}
     assert dict(rows_of(packed, "file_path", "body")) == bodies
     assert rows_of(folder_account(packed), "folder", "file_count", "distinct_bodies") == [
-        ("song_data", 2, 2),
+        ("song_data", 3, 3),
         ("song_data/A/0", 20, 5),
         ("song_data/A/1", 20, 5),
     ]

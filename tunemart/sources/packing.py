@@ -4,28 +4,31 @@ Listing and opening millions of tiny files costs more than reading them. Once pa
 serves as the input of every job in place of the loose files.
 """
 
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemart.functions.clock import utc_time
 from tunemart.sources.deliveries import read_table, table_path
 from tunemart.sources.feeds import SONGS
 from tunemart.sources.raw_files import is_packed, read_whole_files
 from tunemart.storage import files
 from tunemart.storage.parquet import sized_for_writing
+from tunemart.storage.scratch import materialize
 
 
 def pack_song_files(spark: SparkSession, input_dir: str, output_dir: str, replace: bool = False) -> DataFrame:
     """Store every song file, blank or broken too, as one row with its path, body and arrival time.
 
-    The number of packed files follows the size of the data. A loose file of zero bytes gives no row,
-    since Spark's readers pass over it. Returns the rows as stored.
+    The number of packed files follows the size of the data. Returns the rows as stored.
     """
     if is_packed(spark, input_dir, SONGS):
         if files.absolute(spark, input_dir) == files.absolute(spark, output_dir):
             raise ValueError("a packed table cannot be packed onto itself")
         bodies = read_table(spark, input_dir, SONGS.packed_table)
     else:
-        bodies = read_whole_files(spark, input_dir, SONGS.prefix)
+        bodies = _with_empty_files(read_whole_files(spark, input_dir, SONGS.prefix), input_dir)
     writer = sized_for_writing(bodies).sortWithinPartitions("file_path").write
     writer.parquet(table_path(output_dir, SONGS.packed_table), mode="overwrite" if replace else "error")
     return read_table(spark, output_dir, SONGS.packed_table)
@@ -39,3 +42,16 @@ def folder_account(packed: DataFrame) -> DataFrame:
         F.count_distinct("body").alias("distinct_bodies"),
         F.max("arrived_at").alias("last_arrived_at"),
     )
+
+
+def _with_empty_files(loose: DataFrame, input_dir: str) -> DataFrame:
+    """Add the files of zero bytes, which Spark lists but gives no row."""
+    spark, bodies = loose.sparkSession, materialize(loose)
+    root = files.absolute(spark, input_dir).rstrip("/") + "/"
+    listed = [(unquote(urlparse(uri).path).removeprefix(root),) for uri in loose.inputFiles()]
+    if bodies.count() == len(listed):
+        return bodies
+    unread = spark.createDataFrame(listed, "file_path string").join(bodies, "file_path", "left_anti").collect()
+    dated = [(path, files.modified_ms(spark, f"{input_dir}/{path}")) for (path,) in unread]
+    empty = spark.createDataFrame(dated, "file_path string, modified bigint")
+    return bodies.union(empty.select("file_path", utc_time("modified"), F.lit("")))

@@ -24,6 +24,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def modified_ms(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in epoch milliseconds."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches just this path."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
