@@ -8,6 +8,7 @@ stochastic gradient descent on a bounded sample. Scoring reads every text whole
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ WORD_GRAMS = (1, 2)
 REPEATED_GRAMS = (2, 3, 4)
 
 _ROWS = (1 << BUCKET_BITS) + len(REPEATED_GRAMS)
+# The features of a text are ten times its size, so only those of a small sample are kept between steps.
+_CACHED_BAGS = 400
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -60,7 +63,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, training: Train
     fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= training.max_bytes)
     examples = sample.join(F.broadcast(fitting), "doc_id", "semi").toArrow().sort_by("doc_id")
     release(sample)
-    return _descend(examples["text"].to_pylist(), examples["label"].to_pylist(), training)
+    return _descend(examples["text"], examples["label"].to_pylist(), training)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -97,14 +100,14 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return weights / weights.sum()
 
 
-def _descend(texts: Sequence[str], labels: Sequence[int], training: Training) -> QualityModel:
+def _descend(texts: pa.ChunkedArray, labels: Sequence[int], training: Training) -> QualityModel:
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((_ROWS, training.dimensions), np.float32)
     output = random.normal(size=(training.dimensions, 2)).astype(np.float32)
-    bags = [_bag(text) for text in texts]
-    order = random.permutation(training.updates) % len(bags) if bags else ()
+    bag_of = lru_cache(_CACHED_BAGS)(lambda example: _bag(texts[example].as_py()))
+    order = random.permutation(training.updates) % len(labels) if labels else ()
     for step, example in enumerate(order):
-        (rows, shares), rate = bags[example], training.learning_rate * (1 - step / training.updates)
+        (rows, shares), rate = bag_of(example), training.learning_rate * (1 - step / training.updates)
         vectors = embeddings.take(rows, axis=0)
         mean = shares @ vectors
         error = _softmax(mean @ output)
