@@ -25,9 +25,13 @@ DOUBT_WORDS = ("build", "invoice", "isbn", "order", "release", "serial", "sku",
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One kind of personal data. ``score`` is that of a confirmed match without telling words nearby."""
+    """One kind of personal data. ``score`` is that of a confirmed match without telling words nearby.
+
+    ``needs`` is a pattern that the digits and the signs @ + : of any match fit. Texts without it are not searched.
+    """
 
     kind: str
+    needs: str
     pattern: str
     score: float
     context: tuple[str, ...]
@@ -83,15 +87,38 @@ def is_social_security_number(match: Column) -> Column:
 RECOGNIZERS = (
     Recognizer(
         "email",
+        "@",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         0.9,
         ("contact", "e-mail", "email", "mailto"),
     ),
-    Recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.8, ("address", "client", "host", "ip"), is_ipv4),
-    Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.8, ("amex", "card", "mastercard", "visa"), is_card_number),
-    Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.8, ("call", "fax", "mobile", "phone", "tel"), is_phone_number),
+    Recognizer(
+        "ip",
+        "[0-9]{4}",
+        r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+        0.8,
+        ("address", "client", "host", "ip"),
+        is_ipv4,
+    ),
+    Recognizer(
+        "card",
+        "[0-9]{12}",
+        r"[0-9](?:[ -]?[0-9])++",
+        0.8,
+        ("amex", "card", "mastercard", "visa"),
+        is_card_number,
+    ),
+    Recognizer(
+        "phone",
+        r"\+[0-9]{9}",
+        r"\+[0-9][ ().0-9-]+[0-9]",
+        0.8,
+        ("call", "fax", "mobile", "phone", "tel"),
+        is_phone_number,
+    ),
     Recognizer(
         "iban",
+        "[0-9]{2}",
         r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
         0.8,
         ("account", "bank", "iban", "transfer"),
@@ -99,6 +126,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "ipv6",
+        ":[0-9]*:",
         r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])",
         0.6,
         ("address", "client", "host", "ip", "ipv6"),
@@ -106,6 +134,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "ssn",
+        "[0-9]{9}",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
         0.4,
         ("social security", "ssn", "taxpayer"),
@@ -113,12 +142,14 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
+        "[0-9]{10}",
         r"(?=[(0-9])(?<![0-9+][ .-]?)(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
         0.3,
         ("call", "fax", "mobile", "phone", "tel"),
     ),
     Recognizer(
         "birth_date",
+        "[0-9]{6}",
         r"(?=[0-9])\b(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})\b",
         0.2,
         ("birthday", "date of birth", "dob"),
@@ -156,12 +187,15 @@ def _digits(match: Column) -> Column:
 
 
 def _spans(text: Column, recognizers: Sequence[Recognizer], threshold: float) -> Column:
-    found = F.concat(*(_spans_of_kind(text, recognizer, rank) for rank, recognizer in enumerate(recognizers)))
+    def search(marks: Column) -> Column:
+        return F.concat(*(_spans_of_kind(text, marks, one, rank) for rank, one in enumerate(recognizers)))
+
+    found = let(F.regexp_replace(text, "[^0-9@+:]+", ""), search)
     likely = F.sort_array(F.filter(found, lambda span: span["score"] >= threshold))
     return F.transform(likely, lambda span: F.struct(*(span[n].alias(n) for n in ("kind", "start", "end", "score"))))
 
 
-def _spans_of_kind(text: Column, recognizer: Recognizer, rank: int) -> Column:
+def _spans_of_kind(text: Column, marks: Column, recognizer: Recognizer, rank: int) -> Column:
     """Every match, with a null score if it is refused. The gaps between matches give offsets and context."""
 
     def locate(matches: Column, gaps: Column) -> Column:
@@ -183,7 +217,8 @@ def _spans_of_kind(text: Column, recognizer: Recognizer, rank: int) -> Column:
         gaps = F.when(F.size(matches) > 0, F.split(text, recognizer.pattern))
         return let(gaps, lambda between: locate(matches, between))
 
-    return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), spans)
+    searched = F.when(marks.rlike(recognizer.needs), text).otherwise("")
+    return let(F.regexp_extract_all(searched, F.lit(recognizer.pattern), 0), spans)
 
 
 def _score(recognizer: Recognizer, nearby: Column) -> Column:
