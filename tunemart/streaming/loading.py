@@ -63,7 +63,8 @@ class LiveSongplays(StreamJob):
         self.fact.add(with_song_id(batch, self._songs), load_id)
 
     def result(self) -> DataFrame:
-        return self.fact.read().select("*", F.year("start_time").alias("year"), F.month("start_time").alias("month"))
+        year, month = F.year("start_time").alias("year"), F.month("start_time").alias("month")
+        return self.fact.read().select(*self.FIELDS.names, year, month)
 
 
 class LiveUsers(StreamJob):
