@@ -29,13 +29,13 @@ _POSITIONS_PER_TASK = 1_000_000
 _TEXT = ["doc_id", "version"]
 
 
-def remove_repeats(documents: DataFrame, length: int = 50, crowd: int = 256) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 50, crowd: int = 4096) -> DataFrame:
     """For each row: ``doc_id``, ``n_bytes``, its maximal ``removed_spans`` and the ``kept`` bytes.
 
     A byte of the UTF-8 text goes if it lies in a string of ``length`` bytes that also occurs in a
     document with a smaller id. A cut may fall inside a character, so what is kept is binary.
-    An anchor with more than ``crowd`` open segments would overload its task; its strings are instead
-    grouped by their bytes across the cluster, with the same result.
+    An anchor with more than ``crowd`` open segments, by default a quarter of a task's work, is not ranked
+    in one task; its strings are grouped by their bytes across the cluster, with the same result.
 
     A null text is empty. Rows that share an id take nothing from each other, and a row without an id
     neither loses nor takes anything. Other columns are ignored.
