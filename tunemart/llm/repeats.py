@@ -1,6 +1,6 @@
 """Removing passages that an earlier document has too, by ranking suffixes with prefix doubling.
 
-Suffixes are first ranked by their leading bytes. Then Spark sorts each position's pair of ranks, its
+A suffix's leading bytes serve as its first rank. Spark sorts each position's pair of ranks, its
 own and that at a growing offset, and ranks them anew, which doubles the bytes that a rank stands for
 (Manber and Myers, "Suffix Arrays", 1993). A position leaves once only one document has its rank. When
 ranks stand for the whole length, every position outside its rank's smallest document starts a repeat.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.arrays import let
 from tunemart.llm.expressions import merge_spans, or_empty
-from tunemart.llm.segments import SHORTEST_LENGTH, shared_segments
+from tunemart.llm.segments import shared_segments
 from tunemart.operators.joins import lookup, measured_lookup
 from tunemart.session import parallel_tasks
 from tunemart.storage.scratch import freeing_shuffles, materialize, materialize_and_measure, release
@@ -40,8 +40,8 @@ def remove_repeats(documents: DataFrame, length: int = 50, crowd: int = 4096) ->
     A null text is empty. Rows that share an id take nothing from each other, and a row without an id
     neither loses nor takes anything. Other columns are ignored.
     """
-    if length < SHORTEST_LENGTH:
-        raise ValueError(f"repeats must be at least {SHORTEST_LENGTH} bytes long")
+    if length <= LEADING_BYTES:
+        raise ValueError(f"repeats must be longer than {LEADING_BYTES} bytes")
     texts = _versioned(documents)
     searched = texts.where(F.isnotnull("doc_id") & (F.octet_length("content") >= length))
     with freeing_shuffles(documents.sparkSession):
@@ -98,18 +98,20 @@ def _repeats_by_rank(segments: DataFrame, length: int) -> DataFrame:
     while (known := LEADING_BYTES + sum(steps)) < length:
         steps.append(min(known, length - known))
 
-    ranks = _reranked(_suffixes(segments, LEADING_BYTES).where(_is_needed(steps)), "leading")
-    for done, step in enumerate(steps, 1):
+    places = _suffixes(segments, LEADING_BYTES + steps[0]).where(_is_needed(steps[1:]))
+    own, further = (F.substring("leading", offset + 1, LEADING_BYTES) for offset in (0, steps[0]))
+    ranks = _reranked(places.withColumns({"rank": own, "rank_ahead": further}).drop("leading"))
+    for done, step in enumerate(steps[1:], 2):
         ahead = Window.partitionBy("anchor", *_TEXT, "start").orderBy("place").rangeBetween(step, step)
         pairs = ranks.withColumn("rank_ahead", F.first("rank").over(ahead))
-        ranks = _reranked(pairs.where(F.isnotnull("rank_ahead") & _is_needed(steps[done:])), "rank", "rank_ahead")
+        ranks = _reranked(pairs.where(F.isnotnull("rank_ahead") & _is_needed(steps[done:])))
     later = ranks.where(F.col("doc_id") > F.col("smallest")).groupBy("anchor", *_TEXT, "start")
     return later.agg(F.min("place").alias("first"), F.max("place").alias("last")).drop("anchor")
 
 
-def _reranked(positions: DataFrame, *keys: str) -> DataFrame:
-    """Sort each anchor's positions and rank them, leaving out those whose rank only one document has."""
-    in_order = Window.partitionBy("anchor").orderBy(*keys)
+def _reranked(positions: DataFrame) -> DataFrame:
+    """Rank each anchor's positions by their pairs of ranks, leaving out those whose rank only one document has."""
+    in_order = Window.partitionBy("anchor").orderBy("rank", "rank_ahead")
     equals = in_order.rangeBetween(Window.currentRow, Window.currentRow)
     ranked = positions.withColumns(
         {

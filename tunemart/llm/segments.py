@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from tunemart.llm.arrays import GOLDEN, blocks, count_up, eight_bytes, hash_spans, joined_bytes, scramble
 from tunemart.session import parallel_tasks
 
-SHORTEST_LENGTH = 16
-
 # A segment waits, alone with its anchor or not, until it is settled as open or as a copy.
 _ALONE, _ACCOMPANIED, _OPEN, _COPY = range(4)
 _RECORD = np.dtype(
@@ -44,7 +42,7 @@ _WAITING = 16
 
 
 def shared_segments(texts: DataFrame, length: int) -> DataFrame:
-    """The segments of ``texts`` (``doc_id``, ``version``, ``content``) that can hold a repeat.
+    """The segments of ``texts`` (``doc_id``, ``version``, ``content``) that can hold a repeat of 16 bytes or more.
 
     Each has its ``anchor``, ``doc_id``, ``version``, the ``start`` and number of its ``strings``, and
     whether it is a ``copy`` of a segment in a smaller document, by a 64-bit digest.
