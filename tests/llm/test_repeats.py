@@ -37,8 +37,9 @@ def test_the_query_matches_brute_force(spark, corpus_dir):
     assert_same_rows(rows_of(repeated_passages(spark, corpus_dir)), expected)
 
 
-@pytest.mark.parametrize(("length", "crowd", "broadcasts"), [(50, 256, "10m"), (17, 3, "-1")])
-def test_periodic_crowded_and_odd_texts_match_brute_force(spark, length, crowd, broadcasts):
+@pytest.mark.parametrize(("length", "crowd", "fan_out"), [(50, 256, 1000), (17, 3, 5), (70, 256, 1000)])
+def test_periodic_crowded_and_odd_texts_match_brute_force(spark, monkeypatch, length, crowd, fan_out):
+    monkeypatch.setattr("tunemart.llm.segments._FAN_OUT", fan_out)
     chance, line, long = random.Random(6), prose(1, 15), prose(2, 30_000)
     texts = ["".join(chance.choices(["ab", "a" * 9, "é😀", "b"], [6, 3, 1, 1], k=60)) for _ in range(40)]
     texts += [f"{prose(seed, 3)} {line} {prose(-seed, 3)}" for seed in range(10, 70)]
@@ -46,7 +47,7 @@ def test_periodic_crowded_and_odd_texts_match_brute_force(spark, length, crowd,
     texts += ["q" * 30, "q" * 30, "q" * 60, "y" * 50, "y" * 50]
     rows = [(number * 37 % 211 - 100, text) for number, text in enumerate(texts)]
     rows += [(None, line), (500, prose(4, 30)), (500, prose(4, 30)), (500, line), (2**62, prose(4, 30))]
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcasts}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1" if crowd == 3 else "10m"}):
         actual = rows_of(remove_repeats(documents(spark, rows), length, crowd))
     assert_same_rows(actual, list(brute_force(rows, length)))
 

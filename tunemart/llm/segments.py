@@ -10,7 +10,7 @@ rows they would outweigh the texts several times.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ _RECORD = np.dtype(
 _BYTES_PER_BUCKET = 8 << 20
 _BYTES_PER_PARCEL = 8 << 20
 _BUCKETS_PER_TASK = 8
+# A parcel is cut into this many pieces at most. More buckets than that are reached in several hops.
+_FAN_OUT = 1 << 14
 _RECORDS_AT_ONCE = 1 << 20
 # Of one anchor, only this many segments wait to meet further ones. The rest are open in any case, and just go on.
 _WAITING = 16
@@ -50,14 +52,22 @@ def shared_segments(texts: DataFrame, length: int) -> DataFrame:
     total = texts.agg(F.sum(F.octet_length("content"))).first()[0] or 0
     tasks = max(parallel_tasks(texts.sparkSession), math.ceil(total / _BYTES_PER_BUCKET / _BUCKETS_PER_TASK))
     buckets = _BUCKETS_PER_TASK * tasks
+    spans = [1]
+    while spans[0] * _FAN_OUT < buckets:
+        spans.insert(0, spans[0] * _FAN_OUT)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for parcel in (batch[rows] for rows in blocks(batch["content"], _BYTES_PER_PARCEL)):
                 parts = [_segments(parcel[rows], length, buckets) for rows in blocks(parcel["content"])]
-                yield _dealt(_sifted(np.concatenate(parts)), buckets)
-
-    parcels = texts.select("doc_id", "version", "content").mapInArrow(send, "bucket bigint, records binary")
+                yield _dealt(_sifted(np.concatenate(parts)), buckets, spans[0])
+
+    # A task that is run again must route its records as before, so its parcels may not depend on the order of rows.
+    in_order = texts.select("doc_id", "version", "content").sortWithinPartitions("doc_id", "version")
+    parcels = in_order.mapInArrow(send, "bucket bigint, records binary")
+    for span in spans[1:]:
+        arrivals = parcels.repartition(tasks, "bucket").groupBy("bucket")
+        parcels = arrivals.applyInArrow(_hop(buckets, span), parcels.schema)
     schema = "anchor bigint, doc_id bigint, version bigint, start int, strings int, copy boolean"
     return parcels.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_settle_bucket, schema)
 
@@ -114,20 +124,31 @@ def _sifted(records: np.ndarray) -> np.ndarray:
     return records
 
 
-def _dealt(records: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Pack waiting records for the buckets of their anchors. Those that are settled already are spread evenly."""
+def _dealt(records: np.ndarray, buckets: int, span: int) -> pa.RecordBatch:
+    """Pack waiting records for the buckets of their anchors. Those that are settled already are spread evenly.
+
+    All records for ``span`` neighbouring buckets go to one of them, which passes them on.
+    """
     targets = np.where(records["state"] < _OPEN, records["anchor"] >> 32, _spread(records["doc_id"], buckets))
+    targets = targets // span * span + int(scramble(records["doc_id"].astype(np.uint64)).sum()) % span
     order = np.argsort(targets << 32 | records["doc_id"] & 0xFFFFFFFF)
     present, firsts = np.unique(targets[order], return_index=True)
     packed = [_packed(part) for part in np.split(records.take(order), firsts[1:])]
     return pa.record_batch({"bucket": present, "records": packed})
 
 
+def _hop(buckets: int, span: int) -> Callable[[pa.Table], pa.Table]:
+    def pass_on(parcels: pa.Table) -> pa.Table:
+        return pa.table(_dealt(_unpacked(parcels["records"]), buckets, span))
+
+    return pass_on
+
+
 def _settle_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sift whenever many records have come, so that no anchor, however common, piles up in memory."""
     waiting, arrived = [], 0
     for batch in batches:
-        records = np.concatenate([_unpacked(parcel.as_buffer()) for parcel in batch["records"]])
+        records = _unpacked(batch["records"])
         yield _as_rows(records[records["state"] >= _OPEN])
         waiting.append(records[records["state"] < _OPEN])
         if (arrived := arrived + len(records)) > _RECORDS_AT_ONCE:
@@ -152,5 +173,6 @@ def _packed(records: np.ndarray) -> bytes:
     return records.view(np.uint8).reshape(-1, _RECORD.itemsize).T.tobytes()
 
 
-def _unpacked(packed: pa.Buffer) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(_RECORD.itemsize, -1).T.copy().view(_RECORD).ravel()
+def _unpacked(parcels: pa.Array) -> np.ndarray:
+    planes = [np.frombuffer(parcel.as_buffer(), np.uint8).reshape(_RECORD.itemsize, -1) for parcel in parcels]
+    return np.concatenate([plane.T.ravel() for plane in planes]).view(_RECORD)
