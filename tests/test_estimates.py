@@ -7,7 +7,7 @@ import pytest
 from tests.compare import rows_of, run_sql
 from tests.samples import frame, play
 from tunemart.analytics import queries
-from tunemart.analytics.sketches import heavy_tracks
+from tunemart.analytics.sketches import daily_listener_sketches, heavy_tracks, listeners_by_period
 from tunemart.plain_sql import with_common_relations
 
 
@@ -74,3 +74,18 @@ def test_a_thinly_spread_heavy_track_is_not_lost_among_rare_ones(spark):
     titles = ["steady" if n % 50 == 0 else "almost" if n % 51 == 1 else f"rare {n}" for n in range(5000)]
     log = frame(spark, "log_records", [play(song=title) for title in titles]).repartition(7)
     assert rows_of(heavy_tracks(log, min_share=0.02)) == [("Alma Reed", "steady", 100, 5000)]
+
+
+def test_heavy_tracks_survive_summaries_that_overflow_in_every_task(spark):
+    title = "CASE WHEN id % 100 = 0 THEN 'spread' WHEN id < 2021 THEN 'early' ELSE concat('rare ', id) END AS song"
+    log = spark.range(200_000, numPartitions=40).selectExpr("'NextSong' AS page", "'Alma Reed' AS artist", title)
+    expected = [("Alma Reed", song, 2000, 200_000) for song in ("early", "spread")]
+    assert rows_of(heavy_tracks(log, min_share=0.01)) == expected
+    assert rows_of(heavy_tracks(log.where("song = 'unheard'"))) == []
+
+
+def test_months_of_a_far_year_are_told_apart(spark):
+    january, february = 253_402_300_800_000, 253_404_979_200_000
+    log = frame(spark, "log_records", [play(ts=january), play(ts=february)])
+    periods = rows_of(listeners_by_period(daily_listener_sketches(log)), "period", "active_days")
+    assert periods == [("10000-01", 1), ("10000-02", 1), ("all", 2)]

@@ -1,5 +1,7 @@
 """Estimates from summaries of bounded size, for questions that are asked too often to answer exactly."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from tunemart.operators.records import TRACK, having, play_rows, timed
 
 # HyperLogLog with 2**14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 _LOG2_REGISTERS = 14
+# Of a million scan tasks' summaries, no task then merges more than about a thousand.
+_MERGE_GROUPS = 1024
 
 
 def daily_listener_sketches(log: DataFrame) -> DataFrame:
@@ -21,7 +25,7 @@ def daily_listener_sketches(log: DataFrame) -> DataFrame:
 
 def listeners_by_period(sketches: DataFrame) -> DataFrame:
     """Each artist's estimated distinct listeners per month and over 'all' time, from daily sketches alone."""
-    month = F.col("date").cast("string").substr(1, len("yyyy-MM"))
+    month = F.regexp_replace(F.col("date").cast("string"), r"\A\+|-\d\d\z", "")
     return (
         sketches.withColumn("period", F.explode(F.array(month, F.lit("all"))))
         .groupBy("artist", "period")
@@ -32,13 +36,13 @@ def listeners_by_period(sketches: DataFrame) -> DataFrame:
 def heavy_tracks(log: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The tracks that hold at least ``min_share`` of all delivered plays, without counting every track.
 
-    A first pass keeps a fixed number of counters per task (the Misra-Gries summary behind
-    ``freqItems``), which cannot lose such a track. A second pass counts just those candidates, and
-    all other plays as one group.
+    A first pass keeps a fixed number of counters per task, enough not to lose such a track. A second
+    pass counts just those candidates, and all other plays as one group. Spark's limit on counters
+    allows shares down to 0.00001.
     """
     plays = play_rows(log, *TRACK).select(*TRACK, F.xxhash64(*TRACK).alias("track"))
-    candidates = plays.freqItems(["track"], min_share).select(F.explode("track_freqItems").alias("candidate"))
-    # There are at most 1 / min_share candidates, which bounds the broadcast and the window.
+    candidates = _frequent_candidates(plays, "track", min_share)
+    # There are at most 2 / min_share candidates, which bounds the broadcast and the window.
     counts = (
         plays.join(F.broadcast(candidates), F.col("track") == F.col("candidate"), "left")
         .groupBy(*(F.when(F.isnotnull("candidate"), F.col(name)).alias(name) for name in TRACK))
@@ -46,3 +50,22 @@ def heavy_tracks(log: DataFrame, min_share: float = 0.001) -> DataFrame:
         .withColumn("total_plays", F.sum("estimated_plays").over(Window.partitionBy()))
     )
     return having(counts, *TRACK).where(F.col("estimated_plays") / F.col("total_plays") >= min_share)
+
+
+def _frequent_candidates(rows: DataFrame, name: str, min_share: float) -> DataFrame:
+    """Each ``candidate`` of a Misra-Gries summary of a column. The tasks' summaries are merged in two levels.
+
+    With 8 / min_share counters a count is off by less than a third of that share, so a value that
+    reaches it ranks among the first 2 / min_share.
+    """
+    counters, listed = F.lit(math.ceil(8 / min_share)), F.lit(math.ceil(2 / min_share))
+    merged = F.call_function("approx_top_k_combine", F.col("summary"), counters).alias("summary")
+    return (
+        rows.select(name, (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(F.call_function("approx_top_k_accumulate", F.col(name), counters).alias("summary"))
+        .groupBy(F.lit("all"))
+        .agg(merged)
+        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("summary"), listed)))
+        .select(F.col("item").alias("candidate"))
+    )
