@@ -7,6 +7,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of, settings
 from tests.llm.corpus import documents, prose, reworded, table_rows
+from tunemart.llm import near_duplicates
 from tunemart.llm.arrays import scramble
 from tunemart.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from tunemart.llm.queries import near_duplicate_groups
@@ -33,7 +34,8 @@ def test_the_query_matches_brute_force(spark, corpus_dir):
     assert_same_rows(rows_of(near_duplicate_groups(spark, corpus_dir)), expected)
 
 
-def test_clusters_of_many_tiles_lose_no_link(spark):
+@pytest.mark.parametrize("crowded_tiles", [0, 1000])
+def test_clusters_of_many_tiles_lose_no_link(spark, crowded_tiles):
     base = prose(1, 120)
     cousins = [reworded(base, seed, 3 + seed % 3) for seed in range(40)]
     chain = [prose(2, 120)]
@@ -42,11 +44,32 @@ def test_clusters_of_many_tiles_lose_no_link(spark):
     texts = [*cousins, *(reworded(text, 99, 1) for text in cousins[::2]), *chain, base, base.upper()]
     texts += [reworded(base, seed, 1) for seed in range(100, 130)]
     rows = [(number * 37 % 211 - 100, text) for number, text in enumerate(texts)]
+    similarity = Similarity(3, 0.85, tile_documents=6, crowded_tiles=crowded_tiles)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        actual = rows_of(group_near_duplicates(documents(spark, rows), Similarity(3, 0.85, tile_documents=6)))
+        actual = rows_of(group_near_duplicates(documents(spark, rows), similarity))
     assert_same_rows(actual, brute_force(rows, 3, 85))
 
 
+def test_pages_of_one_template_meet_only_their_own_near_copies(spark, monkeypatch):
+    template = prose(7, 94)
+    pages = [f"{template} {prose(seed, 10)}" for seed in range(100, 400)]
+    # 102 shingles of 120 just reach the threshold, and of 121 just miss it.
+    longer = [f"{page} {prose(seed, 18 + seed % 2)}" for seed, page in enumerate(pages[:40], start=1000)]
+    rows = list(enumerate([*pages, *longer]))
+    rows += rows[:3]
+    visits, meet_hosts = [], near_duplicates._meet_hosts
+
+    def counting(visitors, similarity):
+        visits.append(visitors.count())
+        return meet_hosts(visitors, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_meet_hosts", counting)
+    actual = rows_of(group_near_duplicates(documents(spark, rows), Similarity(3, 0.85, tile_documents=8)))
+    assert_same_rows(actual, brute_force(rows, 3, 85))
+    assert sum(not kept for *_, kept in actual) == 20
+    assert max(visits) < 1.5 * len(rows)
+
+
 def test_the_threshold_itself_links_and_short_or_long_texts_count_whole(spark):
     words, long = prose(3, 24).split(), prose(4, 60_000)
     texts = [" ".join(words), " ".join(words[:20]), " ".join(words[5:]), None, None, "", " \n"]

@@ -5,6 +5,8 @@
 3. Each cluster's texts are compared on their full sets, in tiles of bounded size. A cluster too large
    for one tile is first compared with one tile's worth of its members, which ties a flood of near
    copies together in linear time. The members that this leaves loose then meet all their bucket mates.
+   Where loose members crowd a bucket, as the pages of one template do, they meet only those whom their
+   rarest shingles do not rule out.
 4. Tiles report spanning trees, never pairs, and the groups are their connected components.
 
 So no bucket is capped, and two documents that share one end up in one group if they are alike.
@@ -18,7 +20,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.llm.arrays import GOLDEN, scramble
@@ -36,7 +38,8 @@ class Similarity:
     """Documents are linked from a Jaccard similarity of ``threshold`` between their sets of word shingles.
 
     A pair just at the threshold shares no bucket with probability ``miss_rate``; closer pairs far less
-    often. A tile holds about ``tile_documents`` or ``tile_bytes`` of text, which changes no result.
+    often. A tile holds about ``tile_documents`` or ``tile_bytes`` of text, and a bucket is crowded when
+    its loose members fill more than ``crowded_tiles``. Those three divide the work and lose no link.
     """
 
     shingle_words: int = 5
@@ -44,11 +47,17 @@ class Similarity:
     miss_rate: float = 1e-6
     tile_documents: int = 1024
     tile_bytes: int = 4 << 20
+    crowded_tiles: int = 4
 
     def __post_init__(self) -> None:
         if not (self.shingle_words > 0 and 0 < self.threshold < 1 and 0 < self.miss_rate < 1):
             raise ValueError("shingles need a word, and the threshold and miss rate must lie between 0 and 1")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a fraction, so that rounding never decides about a pair that just reaches it."""
+        return Fraction(self.threshold).limit_denominator()
+
     def banding(self) -> tuple[int, int]:
         """The number of bands and their width: the widest that keep the miss rate with a few dozen bands."""
 
@@ -137,7 +146,8 @@ def _verified_links(texts: DataFrame, buckets: DataFrame, similarity: Similarity
     links = trees.select("doc_id", "root")
     loose = trees.where("loose").select("doc_id")
     if not loose.isEmpty():
-        mates = materialize(_bucket_mates(lookup(members.drop("text"), loose, ["doc_id"], "semi"), buckets))
+        loose_members = materialize(lookup(members.drop("text"), loose, ["doc_id"], "semi"))
+        mates = materialize(_possible_partners(loose_members, members, buckets, similarity))
         visits = lookup(mates, members, ["doc_id"], "inner")
         links = links.union(materialize(_meet_hosts(_with_tiles(visits, "group"), similarity).drop("loose")))
     release(members)
@@ -154,11 +164,57 @@ def _tile(purpose: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(purpose)), F.col("tiles")).cast("int")
 
 
-def _bucket_mates(loose: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Make each tile of loose documents the hosts of a ``group``, whose guests share a bucket with any of them."""
+def _possible_partners(loose: DataFrame, members: DataFrame, buckets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Groups in which every loose member meets all the members of its cluster that it could be linked with."""
+    filled = lookup(buckets, loose, ["doc_id"], "inner").groupBy("cluster", "bucket").agg(F.sum("room").alias("tiles"))
+    crowded = materialize(filled.where(F.col("tiles") > similarity.crowded_tiles).select("cluster").distinct())
+    if crowded.isEmpty():
+        return _bucket_mates(loose, buckets, buckets)
+
+    rare = materialize(_rarest_shingles(measured_lookup(members, crowded, ["cluster"], "semi"), similarity))
+    sought = rare.select("doc_id", F.xxhash64("shingle", ~F.col("short")).alias("bucket"))
+    offered = rare.select("doc_id", F.xxhash64("shingle", "short").alias("bucket"))
+    by_shingle = _bucket_mates(lookup(loose, crowded, ["cluster"], "semi"), sought, offered)
+    return by_shingle.union(_bucket_mates(lookup(loose, crowded, ["cluster"], "anti"), buckets, buckets))
+
+
+def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``doc_id`` and each ``shingle`` of its long and of its ``short`` list of rare ones, unless no other text has it.
+
+    Sets that are alike at threshold t share t of the larger one and 2t / (1 + t) of the smaller. Counted
+    from the most frequent, their rarest common shingle comes at least that late in each, so it is on the
+    long list of one and the short list of the other (Xiao et al., "Efficient Similarity Joins for Near
+    Duplicate Detection", 2008). A template too small to link its pages never reaches their short lists.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            sets = list(hashed_sets(batch["text"], similarity.shingle_words))
+            digests = np.array([members.sum() for members in sets]).view(np.int64)
+            shingles = pa.array([members.view(np.int64) for members in sets], pa.list_(pa.int64()))
+            yield pa.record_batch([batch["doc_id"], digests, shingles], names=["doc_id", "digest", "shingles"])
+
+    sets = texts.select("doc_id", "text").mapInArrow(listed, "doc_id bigint, digest bigint, shingles array<bigint>")
+    uses = sets.select("doc_id", "digest", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = materialize(uses.groupBy("shingle").count().where(F.col("count") > 1))
+    by_frequency = Window.partitionBy("doc_id", "digest").orderBy(F.desc("count"), "shingle")
+
+    above, below = similarity.exact_threshold.as_integer_ratio()
+    place, size = F.col("place").cast("long"), F.col("size").cast("long")
+    lists = F.when(place * (above + below) >= size * 2 * above, F.lit([False, True])).otherwise(F.lit([False]))
+    return (
+        measured_lookup(uses, shared, ["shingle"], "inner")
+        .withColumn("place", F.dense_rank().over(by_frequency))
+        .where(place * below >= size * above)
+        .select("doc_id", "shingle", F.explode(lists).alias("short"))
+    )
+
+
+def _bucket_mates(loose: DataFrame, sought: DataFrame, offered: DataFrame) -> DataFrame:
+    """Make each tile of loose documents the hosts of a ``group``, whose guests offer a bucket that a host seeks."""
     hosts = _with_tiles(loose, "cluster").select("doc_id", F.xxhash64("cluster", _tile("loose")).alias("group"))
-    visited = lookup(buckets, hosts, ["doc_id"], "inner").select("group", "bucket").distinct()
-    guests = lookup(buckets, visited, ["bucket"], "inner").select("doc_id", "group", F.lit(False).alias("host"))
+    visited = lookup(sought, hosts, ["doc_id"], "inner").select("group", "bucket").distinct()
+    guests = lookup(offered, visited, ["bucket"], "inner").select("doc_id", "group", F.lit(False).alias("host"))
     everyone = guests.unionByName(hosts.withColumn("host", F.lit(True)))
     return everyone.groupBy("doc_id", "group").agg(F.max("host").alias("host"))
 
@@ -169,12 +225,11 @@ def _meet_hosts(rows: DataFrame, similarity: Similarity) -> DataFrame:
     A guest is ``loose`` unless it is connected to the largest family among the hosts. That family is
     the same in every tile, so guests that are not loose need never be compared with each other.
     """
-    threshold = Fraction(similarity.threshold).limit_denominator()
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         ids, hosts = tile["doc_id"].to_numpy(), tile["host"].to_numpy()
-        linked = link_matrix(tile["text"].combine_chunks(), similarity.shingle_words, threshold)
+        linked = link_matrix(tile["text"].combine_chunks(), similarity.shingle_words, similarity.exact_threshold)
         firsts = component_firsts(linked)
         loose = ~hosts
         if hosts.any() and loose.any():
