@@ -153,6 +153,20 @@ def test_moves_made_only_once_lead_to_suggestions(spark, tmp_path):
     assert [name.split()[0] for (name,) in suggested] == ["Rare"] * 10
 
 
+def test_every_link_of_a_hit_artist_counts_by_its_own_moves(spark, tmp_path):
+    moves = {f"Rare {number}": 1 for number in range(300)} | {f"Near {number}": 3 for number in range(10)}
+    rows = [
+        play(userid=user, sessionid=user, artist=name, iteminsession=item)
+        for user, neighbour in enumerate(Counter(moves).elements())
+        for item, name in enumerate(["Hub", neighbour])
+    ]
+    log = frame(spark, "log_records", [*rows, play(userid=999, sessionid=999, artist="Hub")])
+    suggested = recommendations.recommend(log, CUT, str(tmp_path), size=len(moves)).where("user_id = 999")
+    per_move = (1 - recommendations.STAY_CHANCE) / sum(moves.values())
+    expected = {artist: count * per_move for artist, count in moves.items()}
+    assert dict(rows_of(suggested, "artist", "score")) == pytest.approx(expected)
+
+
 def test_without_earlier_plays_the_forecast_is_zero(spark, tmp_path):
     log = frame(spark, "log_records", [play(), play(ts=None)])
     forecast = forecast_hourly_plays(log, datetime(2018, 11, 15), str(tmp_path))

@@ -4,9 +4,9 @@ The model is a short random walk. It starts at one of the listener's tracks, sta
 moves to a related one, and ends at one of the artist's tracks in proportion to their listeners. A
 track's score is the chance of ending there, and never less than a share of its overall popularity.
 
-Every move that a listener ever made between two artists is a way for the walk to go. Following them
-all would multiply a hit artist's listeners by all its neighbours. So an artist's main links are always
-followed, and a fixed number of walks is spread evenly over its other moves, from a start that differs by listener.
+Every move that a listener ever made between two artists is a way for the walk to go, and all are
+followed. That pairs a hit artist's listeners with all its neighbours, so its links are dealt into
+tiles: a row then meets only one tile's links, and Spark can split the work by the size of its input.
 
 Listeners are not scored against all tracks. Within an artist, and on the overall chart, the order is
 the same for everyone, so a listener who has heard ``h`` tracks of such a list finds their best ``n``
@@ -31,12 +31,10 @@ from tunemart.storage.table import store
 STAY_CHANCE = 0.15
 POPULARITY_WEIGHT = 0.3
 
-# A main link has one in this many of an artist's moves, or is one of no more than this many links.
-MAIN_LINKS = 50
-SIDE_WALKS = 16
-
-# Chances are added up as whole millionths, so that scores do not depend on the order of the rows.
-_UNIT = 1_000_000
+# Chances are added up as whole numbers, so that scores do not depend on the order of the rows.
+# The unit is fine enough for one move among billions to count.
+_UNIT = 10**12
+_LINKS_PER_TILE = 64
 _PLACES_PER_BLOCK = 4096
 
 
@@ -106,30 +104,21 @@ def _by_artist(heard: DataFrame, related: DataFrame, tracks: DataFrame, users: D
 def _reached_artists(heard: DataFrame, related: DataFrame) -> DataFrame:
     """Per user and artist, the tracks ``heard`` and the ``weight`` of the walks that get there."""
     own = heard.groupBy("userid", "artist").agg(F.count("*").alias("heard"))
-    totals = related.groupBy("artist").agg(F.sum("moves").alias("total"), F.count("*").alias("links"))
-    links = materialize(lookup(related, totals, ["artist"]))
-    is_main = (F.col("moves") * MAIN_LINKS >= F.col("total")) | (F.col("links") <= MAIN_LINKS)
-    main = lookup(own, links.where(is_main), ["artist"], "inner")
-    ways = main.unionByName(_side_walks(own, links.where(~is_main)), allowMissingColumns=True)
+    tiles = F.ceil(F.count("*") / _LINKS_PER_TILE)
+    totals = related.groupBy("artist").agg(F.sum("moves").alias("total"), tiles.alias("tiles"))
+    chance = F.floor(F.col("moves") / F.col("total") * ((1 - STAY_CHANCE) * _UNIT))
+    links = lookup(related, totals, ["artist"]).select(
+        "artist", F.pmod(F.xxhash64("related"), F.col("tiles")).alias("tile"), "related", chance.alias("chance")
+    )
+    starts = _with_places(lookup(own, totals, ["artist"], "inner"), F.lit(0), F.col("tiles") - 1)
+    ways = lookup(starts.withColumnRenamed("place", "tile"), links, ["artist", "tile"], "inner")
 
-    weight = F.col("heard") * F.floor(F.col("moves") / F.col("total") * ((1 - STAY_CHANCE) * _UNIT))
     stays = own.withColumn("weight", F.col("heard") * int(STAY_CHANCE * _UNIT))
-    walks = stays.union(ways.select("userid", "related", F.lit(0), weight)).groupBy("userid", "artist")
+    moves = ways.select("userid", "related", F.lit(0), F.col("heard") * F.col("chance"))
+    walks = stays.union(moves).groupBy("userid", "artist")
     return walks.agg(F.sum("heard").alias("heard"), F.sum("weight").alias("weight"))
 
 
-def _side_walks(own: DataFrame, links: DataFrame) -> DataFrame:
-    """Where each walk from a listener's artist ends, and for how many ``moves`` it stands."""
-    single_moves = _with_places(links, F.lit(1), F.col("moves")).select("artist", "related", "total")
-    numbered = with_position(single_moves, ["artist", "related"], "move")
-    exits = numbered.groupBy("artist").agg(F.min("move").alias("first_move"), F.count("*").alias("exits"))
-    start = F.pmod(F.xxhash64("userid", "artist"), F.col("exits"))
-    move = F.col("first_move") + F.floor((start + F.col("walk") * F.col("exits")) / SIDE_WALKS)
-    walks = lookup(own, exits, ["artist"], "inner").withColumn("walk", F.explode(F.lit(list(range(SIDE_WALKS)))))
-    taken = walks.select("userid", "heard", move.alias("move"), (F.col("exits") / SIDE_WALKS).alias("moves"))
-    return lookup(taken, numbered, ["move"], "inner")
-
-
 def _by_popularity(tracks: DataFrame, users: DataFrame, size: int) -> DataFrame:
     chart = with_position(tracks, [F.desc("listeners"), *TRACK], "place")
     score = POPULARITY_WEIGHT * F.col("listeners") / users.agg(F.sum("all_heard")).scalar()
