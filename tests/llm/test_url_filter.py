@@ -62,6 +62,28 @@ def test_distrust_falls_on_those_who_link_to_blocked_hosts_unless_they_are_trust
     ]
 
 
+def test_unlinked_allowed_hosts_change_no_verdict(spark):
+    links = {f"spam{number}.bad": [] for number in range(10)}
+    links |= {"chain0.test": list(links)} | {f"chain{place + 1}.test": [f"chain{place}.test"] for place in range(20)}
+    links |= {f"lone{number}.good": [] for number in range(40_000)}
+    pages = [
+        (number, f"http://{host}/", "".join(f'<a href="//{to}/">' for to in targets))
+        for number, (host, targets) in enumerate(links.items())
+    ]
+    rules = spark.createDataFrame([("block", "bad", "/"), ("allow", "good", "/")], RULE_SCHEMA)
+    chain = sorted(judge_pages(documents(spark, pages, PAGES), rules).where("rule IS NULL").collect())
+    assert [row.verdict for row in chain].count("block") == 18
+    assert [row.distrust for row in chain] == pytest.approx([10 * 0.85**steps for steps in range(1, 22)], abs=1e-3)
+
+
+def test_many_small_rises_that_meet_in_one_host_are_awaited(spark):
+    edges = [(f"chain{place}", f"chain{place + 1}") for place in range(9)]
+    edges += [edge for number in range(2000) for edge in (("chain9", f"fan{number}"), (f"fan{number}", "sink"))]
+    seeds = spark.createDataFrame([("allow", "chain0", 1.0), ("allow", "lone", 1e6)], ["verdict", "host", "score"])
+    scores = host_scores(spark.createDataFrame(edges, "host string, target string"), seeds)
+    assert rows_of(scores.where("host = 'sink'"), "trust") == [(pytest.approx(0.85**11, abs=1e-3),)]
+
+
 def test_scores_solve_their_equations_on_a_graph_with_cycles(spark):
     chance, size = random.Random(7), 12
     edges = {tuple(chance.sample(range(size), 2)) for _ in range(30)}

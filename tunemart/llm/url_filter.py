@@ -5,6 +5,8 @@ trust. Hosts whose pages they block seed one against the links, which is distrus
 who link to them (Gyöngyi et al., "Combating Web Spam with TrustRank", 2004; Krishnan and Raj, 2006).
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,16 +58,22 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toler
     """The ``trust`` and ``distrust`` of every ``host`` that seeds (``verdict``, ``host``, ``score``) reach.
 
     Both solve ``score = seed + damping * inflow``, where a host divides its score evenly among its
-    neighbours. Scores only rise; the steps end when their sum rises by less than the share ``tolerance``.
+    neighbours. The steps end when no host's score can be more than ``tolerance`` under its limit.
+
+    Scores only rise, and each step passes on at most the share ``damping`` of the rise before it. So the
+    last rise of all hosts together bounds what any one can still gain, even if all of it flows to that host.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and under 1")
     along = F.struct(F.lit("allow").alias("verdict"), "host", "target")
     against = F.struct(F.lit("block").alias("verdict"), F.col("target").alias("host"), F.col("host").alias("target"))
     edges, node = materialize(links.select(F.inline(F.array(along, against)))), ["verdict", "host"]
     flows = supersede(edges, lookup(edges, edges.groupBy(*node).count(), node))
 
     seeds, seen = materialize_and_measure(seeds.select(*node, "score"), total=F.sum("score"))
-    scores, total, earlier_total = seeds.select("*"), seen["total"] or 0.0, 0.0
-    while total - earlier_total > tolerance * total:
+    scores, total, outstanding = seeds.select("*"), seen["total"], math.inf
+    fading = damping**_STEPS_PER_CHECK
+    while total and outstanding > tolerance:
         later = scores
         for _ in range(_STEPS_PER_CHECK):
             sent = lookup(flows, later, node, "inner")
@@ -73,6 +81,7 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toler
             later = seeds.union(arriving).groupBy(*node).agg(F.sum("score").alias("score"))
         scores = supersede(scores, later)
         earlier_total, total = total, scores.agg(F.sum("score")).first()[0]
+        outstanding = (total - earlier_total) * fading / (1 - fading)
 
     def score_from(verdict: str) -> Column:
         return F.round(F.sum(F.when(F.col("verdict") == verdict, F.col("score")).otherwise(0.0)), 9)
