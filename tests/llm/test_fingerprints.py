@@ -34,6 +34,12 @@ def test_an_update_equals_a_fresh_fingerprint(spark):
     assert [row[0] for row in edits.select(updated == fingerprint("new")).collect()] == [True, True]
 
 
+def test_unrelated_single_lines_do_not_look_like_copies(spark):
+    pairs = spark.createDataFrame([(prose(seed, 5), prose(seed + 2000, 5)) for seed in range(2000)], ["one", "other"])
+    lanes = pairs.select(*(fingerprint(name).alias(name) for name in pairs.columns))
+    assert [row[0] for row in lanes.select(likeness(F.col("one"), F.col("other"))).collect() if row[0] > 0.5] == []
+
+
 def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     lines = [prose(seed, 5) for seed in range(2000)]
     rows = [("\n".join(lines[:1000]), "\n".join(lines[shift:][:1000])) for shift in (0, 250, 1000)]

@@ -4,8 +4,8 @@ Each paragraph is hashed to a wide vector, and a fingerprint is the sum of those
 (Bellare and Micciancio, "A New Paradigm for Collision-Free Hashing", 1997). So the order of the
 paragraphs does not matter, their number does, and an edit costs only the paragraphs that it touches.
 
-The first lanes are filled with hash bits and decide equality. In the others a paragraph is a single
-+1 or -1, which makes their sum a count sketch from which the likeness of two texts can be estimated.
+The first lanes are filled with hash bits and decide equality. In each of the others a paragraph is +1 or -1,
+by one of those bits, which makes their sum a sketch from which the likeness of two texts can be estimated.
 The width guards against accidents, not against someone who searches for a collision.
 """
 
@@ -46,7 +46,7 @@ def delete(lanes: ColumnOrName, paragraphs: ColumnOrName) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """From 0 to 1: the estimated cosine of two texts' paragraph counts. Equal fingerprints give exactly 1."""
+    """From 0 to 1: the cosine of two texts' paragraph counts, give or take 0.1. Equal fingerprints give exactly 1."""
 
     def dot(left: Column, right: Column) -> Column:
         sketches = (F.slice(lanes, HASH_LANES + 1, SKETCH_LANES) for lanes in (left, right))
@@ -63,22 +63,21 @@ def to_hex(lanes: ColumnOrName) -> Column:
 
 
 def _add_paragraph(sums: Column, paragraph: Column) -> Column:
+    def hash_lanes(digits: Column) -> Column:
+        starts = F.lit(list(range(1, HASH_LANES * _LANE_DIGITS, _LANE_DIGITS)))
+        pieces = F.transform(starts, lambda start: F.substring(digits, start, _LANE_DIGITS).cast("string"))
+        return F.transform(pieces, lambda piece: F.conv(piece, 16, 10).cast("long"))
+
     def add(hashed: Column) -> Column:
         def entry(lane: Column) -> Column:
-            digits = F.substring(hashed["digits"], lane * _LANE_DIGITS + 1, _LANE_DIGITS).cast("string")
-            dense = F.when(lane < HASH_LANES, F.conv(digits, 16, 10).cast("long"))
-            return dense.when(lane == hashed["lane"], hashed["sign"]).otherwise(0)
+            bits = hashed[lane % HASH_LANES]
+            is_set = F.getbit(bits, (lane / HASH_LANES).cast("int")) == 1
+            return F.when(lane < HASH_LANES, bits).when(is_set, 1).otherwise(-1)
 
         return F.transform(sums, lambda total, lane: total + entry(lane))
 
     digests = (F.sha2(F.concat(F.lit(f"{block}:"), paragraph), 512) for block in range(HASH_LANES // _LANES_PER_DIGEST))
-    choice = F.xxhash64(paragraph)
-    hashes = F.struct(
-        F.concat(*digests).cast("binary").alias("digits"),
-        (HASH_LANES + F.pmod(choice, SKETCH_LANES)).alias("lane"),
-        F.when(choice < 0, -1).otherwise(1).alias("sign"),
-    )
-    return let(hashes, add)
+    return let(let(F.concat(*digests).cast("binary"), hash_lanes), add)
 
 
 def _reduced(sums: Column) -> Column:
