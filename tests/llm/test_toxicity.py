@@ -33,14 +33,31 @@ def test_the_automaton_finds_the_fewest_edits_of_every_word():
     text = " ".join(words)
     found = {text[start:end]: match.edits for start, end, match in TermMatcher(terms).find(text)}
     for word in words:
-        edits = ((distance(word[1:], term[1:]), term) for term in terms if term[0] == word[0])
+        edits = ((distance(word, term), term) for term in terms)
         assert found.get(word) == min((n for n, term in edits if n <= allowed_edits(term)), default=None)
 
 
+def test_a_stem_matches_by_the_closest_start_of_a_word():
+    stems = ["abcab*", "bbcabc*", "ccc*"]
+    words = ["".join(letters) for length in range(1, 8) for letters in product("abc", repeat=length)]
+    text = " ".join(words)
+    found = {text[start:end]: match.edits for start, end, match in TermMatcher(stems).find(text)}
+    for word in words:
+        edits = ((distance(word[: end + 1], stem[:-1]), stem) for stem in stems for end in range(len(word)))
+        assert found.get(word) == min((n for n, stem in edits if n <= allowed_edits(stem)), default=None)
+
+
+def test_first_letters_short_terms_and_stems_may_be_misspelt():
+    meant = {"klown": "clown", "ydiot": "idiot", "tupid": "stupid", "xidiot": "idiot", "skum": "scum"}
+    meant |= {"blokheaded": "blockhead*", "plockheads": "blockhead*"}
+    found = TermMatcher(sorted(set(meant.values()))).find(" ".join(meant))
+    assert [match for *_, match in found] == [(term, 1) for term in meant.values()]
+
+
 def test_misspellings_lookalikes_and_endings_are_caught(spark):
     caught = ["what an IDIOT!", "such an idiiot", "1d10t", "a nincumpop", "blockheadedness", f"{'fine ' * 200_000}dolt"]
-    assert min(scores_of(spark, CURATED, *caught)) >= 0.7
-    assert scores_of(spark, CURATED, "a doll", "an adiot", "doltish", "", None, None) == [0.0] * 6
+    assert min(scores_of(spark, CURATED, *caught, "an adiot", "blokheadedness")) >= 0.7
+    assert scores_of(spark, CURATED, "a doll", "an adiet", "doltish", "", None, None) == [0.0] * 6
     assert scores_of(spark, CURATED) == []
 
 

@@ -6,7 +6,7 @@ words of a batch advance together, one table lookup per letter.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -30,14 +30,16 @@ class Match(NamedTuple):
 
 
 def allowed_edits(term: str) -> int:
-    """None for stems and short terms, one from five letters on, two from nine."""
-    return 0 if term.endswith(STEM_MARK) else min((len(term) - 1) // 4, 2)
+    """One for a term from four letters on and two from nine. A stem takes any ending, so it gets one from five."""
+    if term.endswith(STEM_MARK):
+        return int(len(term.removesuffix(STEM_MARK)) >= 5)
+    return (len(term) >= 4) + (len(term) >= 9)
 
 
 class TermMatcher:
     """Finds terms among the words of a lower-case text. A stem such as ``fool*`` takes any ending.
 
-    A word must keep a term's first letter. It matches the term with the fewest edits; among those a
+    Any letter may be edited, the first too. A word matches the term with the fewest edits; among those a
     whole term rather than a stem, and then the longest.
     """
 
@@ -45,7 +47,7 @@ class TermMatcher:
         self._terms = set(terms)
         # The trie's nodes are the terms' prefixes. A node affords as many edits as any term below it.
         self._children: dict[str, set[str]] = {"": set()}
-        self._budget: dict[str, int] = {}
+        self._budget = {"": max(map(allowed_edits, terms), default=0)}
         for term in terms:
             for node in (term[:length] for length in range(1, len(term) + 1)):
                 self._children.setdefault(node, set())
@@ -63,7 +65,7 @@ class TermMatcher:
         self._matches: list[Match | None] = []
         self._moves = np.full((1, len(self._letters)), _UNKNOWN, np.int32)
         self._accepts, self._is_final = np.zeros(1, bool), np.zeros(1, bool)
-        self._number(frozenset({("", 0)}))
+        self._number(self._closure([("", 0)]))
 
     def find(self, text: str) -> list[tuple[int, int, Match]]:
         """The start, end and match of every matching run of letters and digits, in order."""
@@ -90,6 +92,12 @@ class TermMatcher:
         return following
 
     def _read(self, state: _State, letter: str) -> _State:
+        stays = [(node, edits + (not node.endswith(STEM_MARK))) for node, edits in state]  # The word has a letter more.
+        steps = [(child, edits + (child[-1] != letter)) for node, edits in state for child in self._children[node]]
+        return self._closure(stays + steps)
+
+    def _closure(self, nodes: Iterable[tuple[str, int]]) -> _State:
+        """The nodes that afford their edits, and all that they reach without reading a letter."""
         reached: dict[str, int] = {}
 
         def reach(node: str, edits: int) -> None:
@@ -98,13 +106,8 @@ class TermMatcher:
                 for child in self._children[node]:  # The word leaves out a letter, or a stem is complete.
                     reach(child, edits + (not child.endswith(STEM_MARK)))
 
-        for node, edits in state:
-            if not node:
-                reach(letter, 0)
-                continue
-            reach(node, edits + (not node.endswith(STEM_MARK)))  # The word has a letter more.
-            for child in self._children[node]:
-                reach(child, edits + (child[-1] != letter))
+        for node, edits in nodes:
+            reach(node, edits)
         return frozenset(reached.items())
 
     def _number(self, state: _State) -> int:

@@ -18,6 +18,7 @@ LEAST_PRECISION = 0.7
 # The share of a term's uses that are expected to have one more typing error.
 TYPO_RATE = 0.05
 _COMMON_USES = 100
+_SHORT_TERM = 4
 
 
 @dataclass(frozen=True)
@@ -29,8 +30,12 @@ class Lexicon:
 
     @classmethod
     def of_terms(cls, terms: Sequence[str], severity: float = 0.9, per_edit: float = 0.9) -> "Lexicon":
-        """A lexicon from a curated list of lower-case terms, for use without labels."""
-        return cls({match: severity * per_edit**match.edits for match in _possible_matches(terms)})
+        """A lexicon from a curated list of lower-case terms, for use without labels.
+
+        Terms of up to four letters count only as spelt: it takes labels to tell their typos from everyday words.
+        """
+        matches = (match for match in _possible_matches(terms) if not match.edits or len(match.term) > _SHORT_TERM)
+        return cls({match: severity * per_edit**match.edits for match in matches})
 
 
 def learn_lexicon(sample: DataFrame, max_terms: int = 5000) -> Lexicon:
