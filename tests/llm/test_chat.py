@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.llm.corpus import documents
 from tunemart.llm.chat_format import DEFAULT_TEMPLATE, Template, format_conversations, masked_text, parse_turns
-from tunemart.llm.chat_layouts import canonical_turns, schema_catalog
+from tunemart.llm.chat_layouts import LAYOUTS, Layout, Turn, canonical_turns, schema_catalog
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 RECORDS = "conv_id bigint, record string"
@@ -43,6 +43,16 @@ def test_every_layout_gives_canonical_turns(spark):
     ]
 
 
+@pytest.mark.parametrize("steps", ["data.chat.messages", "a.b.c.d.e.f.messages"])
+def test_a_layout_may_lie_at_any_depth(spark, steps):
+    record = [{"role": "user", "content": "hi"}, {"role": "assistant", "content": "yo"}]
+    for name in reversed(steps.split(".")):
+        record = {name: record}
+    layouts = [*LAYOUTS, Layout("nested", (Turn("$.role", "$.content", each=f"$.{steps}"),))]
+    turns = canonical_turns(documents(spark, [(1, json.dumps(record))], RECORDS), layouts)
+    assert rows_of(turns) == [(1, "nested", 0, "user", "hi"), (1, "nested", 1, "assistant", "yo")]
+
+
 def test_a_fingerprint_follows_nested_paths_but_not_order_or_values(spark):
     records = ['{"a": [{"b": 1}], "c": 1}', '{"c": "x", "a": [{"b": 2}, {"b": 3}]}', '{"a": [{"d": 1}], "c": 1}']
     catalog = schema_catalog(spark.createDataFrame(list(enumerate(records)), RECORDS))

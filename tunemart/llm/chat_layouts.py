@@ -17,7 +17,8 @@ from tunemart.llm.expressions import or_empty
 from tunemart.operators.joins import measured_lookup
 from tunemart.storage.scratch import materialize
 
-PATH_DEPTH = 4
+# Paths are listed to this many steps even if no layout needs them, to show what an unknown schema holds.
+LEAST_PATH_DEPTH = 4
 
 
 @dataclass(frozen=True)
@@ -75,9 +76,10 @@ def schema_catalog(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> D
     """Each ``fingerprint`` with its ``paths``, its number of ``records`` and its ``layout``.
 
     That is the first layout whose required paths are all there, so further fields do no harm. It is
-    null for schemas that still need one. Null records and broken JSON have no paths.
+    null for schemas that still need one. Null records and broken JSON have no paths. Paths go as deep as
+    the deepest that a layout requires, and at least ``LEAST_PATH_DEPTH`` steps; a field or a list is one step.
     """
-    schemas = _fingerprinted(records).groupBy("fingerprint", "paths").agg(F.count("*").alias("records"))
+    schemas = _fingerprinted(records, layouts).groupBy("fingerprint", "paths").agg(F.count("*").alias("records"))
     fitting = (
         F.when(F.size(F.array_except(F.lit(layout.required_paths()), "paths")) == 0, layout.name) for layout in layouts
     )
@@ -91,17 +93,19 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     turns. A record that no layout fits gives one row with only its ``conv_id``, so that none vanishes.
     """
     catalog = materialize(schema_catalog(records, layouts).select("fingerprint", "layout"))
-    known = measured_lookup(_fingerprinted(records).drop("paths"), catalog, ["fingerprint"])
+    known = measured_lookup(_fingerprinted(records, layouts).drop("paths"), catalog, ["fingerprint"])
     mapped = (F.when(F.col("layout") == layout.name, _turns(F.col("record"), layout)) for layout in layouts)
     return known.select("conv_id", "layout", F.inline_outer(F.coalesce(*mapped)))
 
 
-def _fingerprinted(records: DataFrame) -> DataFrame:
+def _fingerprinted(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    steps = (path.count(".") + path.count("[") for layout in layouts for path in layout.required_paths())
+    depth = max([LEAST_PATH_DEPTH, *steps])
     readers = {StringType: F.try_parse_json, StructType: F.to_variant_object}
     as_variant = readers.get(type(records.schema["record"].dataType), F.col)
     return (
         records.select("conv_id", as_variant("record").alias("record"))
-        .withColumn("paths", F.sort_array(_paths_below(F.col("record"), F.lit("$"), PATH_DEPTH)))
+        .withColumn("paths", F.sort_array(_paths_below(F.col("record"), F.lit("$"), depth)))
         .withColumn("fingerprint", F.xxhash64("paths"))
     )
 
