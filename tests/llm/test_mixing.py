@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.compare import rows_of
+from tests.compare import rows_of, settings
 from tests.llm.corpus import documents, table_rows
 from tunemart.llm.mixing import apply_mix, cycled_weights, plan_mix
 from tunemart.llm.queries import source_mix
@@ -70,3 +70,10 @@ def test_odd_rows_are_weighed_and_repeated(spark):
 def test_no_documents_give_no_plan(spark):
     nothing = documents(spark, [], SOURCED)
     assert apply_mix(nothing, plan_mix(nothing, cycled_weights(nothing, [1]))).collect() == []
+
+
+def test_a_plan_too_large_to_broadcast_is_applied(spark):
+    given = documents(spark, [(1, "a", "w w"), (None, "a", "w"), (3, None, "w w w"), (4, "a", None)], SOURCED)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixed = apply_mix(given, plan_mix(given, cycled_weights(given, [1]), volume=2.0))
+        assert rows_of(mixed, "doc_id", "copy") == [(doc_id, copy) for doc_id in (None, 1, 3, 4) for copy in (1, 2)]
