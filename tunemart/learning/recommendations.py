@@ -4,28 +4,31 @@ The model is a short random walk. It starts at one of the listener's tracks, sta
 moves to a related one, and ends at one of the artist's tracks in proportion to their listeners. A
 track's score is the chance of ending there, and never less than a share of its overall popularity.
 
-Every move that a listener ever made between two artists is a way for the walk to go, and all are
-followed. That pairs a hit artist's listeners with all its neighbours, so its links are dealt into
-tiles: a row then meets only one tile's links, and Spark can split the work by the size of its input.
+Every move that a listener ever made between two artists is a way for the walk to go, and all count.
+``walks`` finds each listener's best artists without pairing a hit's listeners with all its neighbours.
 
 Listeners are not scored against all tracks. Within an artist, and on the overall chart, the order is
 the same for everyone, so a listener who has heard ``h`` tracks of such a list finds their best ``n``
 new ones among its first ``h + n``. Looking only there gives exactly the model's top ``n``.
+
+Names stay out of the shuffles. A ``track`` is its place when all are shelved by artist, the most heard
+first, and an artist is the number of their first track.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.analytics.sequences import consecutive_plays
 from tunemart.functions.clock import to_epoch_ms
 from tunemart.learning.scorecard import write_scorecard
+from tunemart.learning.walks import best_reached
 from tunemart.operators.joins import lookup, stack
 from tunemart.operators.ordered import top_per_group, with_position
 from tunemart.operators.records import TRACK, having, play_rows
 from tunemart.session import run_together
-from tunemart.storage.scratch import materialize
+from tunemart.storage.scratch import materialize, supersede
 from tunemart.storage.table import store
 
 STAY_CHANCE = 0.15
@@ -34,7 +37,6 @@ POPULARITY_WEIGHT = 0.3
 # Chances are added up as whole numbers, so that scores do not depend on the order of the rows.
 # The unit is fine enough for one move among billions to count.
 _UNIT = 10**12
-_LINKS_PER_TILE = 64
 _PLACES_PER_BLOCK = 4096
 
 
@@ -43,17 +45,16 @@ def recommend(log: DataFrame, cut: datetime, model_dir: str, size: int = 10) ->
     spark = log.sparkSession
     plays = play_rows(log, "userid", "ts", *TRACK)
     trains = F.col("ts") < to_epoch_ms(cut)
-    heard, related = run_together(
+    (shelves, artists, heard), related = run_together(
         spark,
-        lambda: materialize(plays.where(trains).select("userid", *TRACK).distinct()),
+        lambda: _numbered(plays.where(trains)),
         lambda: store(related_artists(log.where(trains)), f"{model_dir}/related_artists"),
     )
-    tracks = heard.groupBy(*TRACK).agg(F.count("*").alias("listeners"))
     users = heard.groupBy("userid").agg(F.count("*").alias("all_heard"))
     personal, popular = run_together(
         spark,
-        lambda: _best_unheard(_by_artist(heard, related, tracks, users, size), heard, size),
-        lambda: materialize(_best_unheard(_by_popularity(tracks, users, size), heard, size)),
+        lambda: _best_unheard(_by_artist(heard, related, shelves, artists, users, size), heard, shelves, size),
+        lambda: materialize(_best_unheard(_by_popularity(shelves, users, size), heard, shelves, size)),
     )
     finalists = personal.union(popular).groupBy("userid", *TRACK).agg(F.max("score").alias("score"))
     ranked = _best(finalists, size).select(F.col("userid").alias("user_id"), "suggestion_rank", *TRACK, "score")
@@ -79,51 +80,77 @@ def related_artists(log: DataFrame) -> DataFrame:
     )
 
 
-def _by_artist(heard: DataFrame, related: DataFrame, tracks: DataFrame, users: DataFrame, size: int) -> DataFrame:
-    shelves = with_position(tracks, ["artist", F.desc("listeners"), "song"], "place")
-    artists = shelves.groupBy("artist").agg(
-        F.min("place").alias("first"),
-        F.max("place").alias("last"),
-        F.max("listeners").alias("top_listeners"),
-        F.sum("listeners").alias("artist_listeners"),
+def _numbered(plays: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The shelved tracks, each artist's span on the shelves, and the tracks that each user has heard."""
+    named = materialize(plays.select("userid", *TRACK).distinct())
+    tracks = named.groupBy(*TRACK).agg(F.count("*").alias("listeners"))
+    shelves = materialize(with_position(tracks, ["artist", F.desc("listeners"), "song"], "track"))
+    artists = materialize(
+        shelves.groupBy(F.col("artist").alias("name")).agg(
+            F.min("track").alias("artist"),
+            F.max("track").alias("last"),
+            F.max("listeners").alias("top_listeners"),
+            F.sum("listeners").alias("artist_listeners"),
+        )
+    )
+    numbers = lookup(shelves.withColumnRenamed("artist", "name"), artists, ["name"])
+    heard = lookup(named.withColumnRenamed("artist", "name"), numbers, ["name", "song"])
+    return shelves, artists, supersede(named, heard.select("userid", "artist", "track"))
+
+
+def _by_artist(
+    heard: DataFrame, related: DataFrame, shelves: DataFrame, artists: DataFrame, users: DataFrame, size: int
+) -> DataFrame:
+    own, links = run_together(
+        heard.sparkSession,
+        lambda: materialize(_own_artists(heard, shelves, artists)),
+        lambda: materialize(_links(related, artists)),
     )
+    reached = lookup(lookup(best_reached(own, links, size), users, ["userid"]), artists, ["artist"])
     per_listener = F.col("weight") / _UNIT / F.col("all_heard") / F.col("artist_listeners")
-    reached = lookup(lookup(_reached_artists(heard, related), users, ["userid"]), artists, ["artist"])
     reached = reached.withColumn("per_listener", per_listener)
 
-    # An artist who is new to the listener surely offers their top track, so the best few such artists are enough.
-    by_top_track = [F.desc(F.col("per_listener") * F.col("top_listeners")), "artist"]
-    new_artists = top_per_group(reached.where(F.col("heard") == 0), ["userid"], by_top_track, size, "order")
-    spans = reached.where(F.col("heard") > 0).union(new_artists.drop("order")).drop("artist")
-    places = _with_places(spans, F.col("first"), F.least("last", F.col("first") + F.col("heard") + (size - 1)))
-    return lookup(places, shelves, ["place"], "inner").select(
-        "userid", *TRACK, (F.col("per_listener") * F.col("listeners")).alias("score")
+    # Each artist surely offers their best unheard track, so the best few artists by that track are enough.
+    by_best_track = [F.desc(F.col("per_listener") * F.round(F.col("top_listeners") * F.col("appeal"))), "artist"]
+    spans = top_per_group(reached, ["userid"], by_best_track, size, "order")
+    places = _with_places(spans, F.col("artist"), F.least("last", F.col("artist") + F.col("heard") + (size - 1)))
+    return lookup(places.withColumnRenamed("place", "track"), shelves.drop(*TRACK), ["track"], "inner").select(
+        "userid", "track", (F.col("per_listener") * F.col("listeners")).alias("score")
     )
 
 
-def _reached_artists(heard: DataFrame, related: DataFrame) -> DataFrame:
-    """Per user and artist, the tracks ``heard`` and the ``weight`` of the walks that get there."""
-    own = heard.groupBy("userid", "artist").agg(F.count("*").alias("heard"))
-    tiles = F.ceil(F.count("*") / _LINKS_PER_TILE)
-    totals = related.groupBy("artist").agg(F.sum("moves").alias("total"), tiles.alias("tiles"))
-    chance = F.floor(F.col("moves") / F.col("total") * ((1 - STAY_CHANCE) * _UNIT))
-    links = lookup(related, totals, ["artist"]).select(
-        "artist", F.pmod(F.xxhash64("related"), F.col("tiles")).alias("tile"), "related", chance.alias("chance")
+def _own_artists(heard: DataFrame, shelves: DataFrame, artists: DataFrame) -> DataFrame:
+    """Per user and artist, the tracks ``heard``, and as ``appeal`` the best unheard track against the top one."""
+    earlier = F.row_number().over(Window.partitionBy("userid", "artist").orderBy("track")) - 1
+    own = (
+        heard.withColumn("unbroken", F.col("track") == F.col("artist") + earlier)
+        .groupBy("userid", "artist")
+        .agg(F.count("*").alias("heard"), (F.col("artist") + F.count_if("unbroken")).alias("track"))
     )
-    starts = _with_places(lookup(own, totals, ["artist"], "inner"), F.lit(0), F.col("tiles") - 1)
-    ways = lookup(starts.withColumnRenamed("place", "tile"), links, ["artist", "tile"], "inner")
+    appeals = lookup(shelves.withColumnRenamed("artist", "name"), artists, ["name"]).select(
+        "artist", "track", (F.col("listeners") / F.col("top_listeners")).alias("appeal")
+    )
+    return lookup(own, appeals, ["artist", "track"]).fillna({"appeal": 0.0}).drop("track")
+
 
-    stays = own.withColumn("weight", F.col("heard") * int(STAY_CHANCE * _UNIT))
-    moves = ways.select("userid", "related", F.lit(0), F.col("heard") * F.col("chance"))
-    walks = stays.union(moves).groupBy("userid", "artist")
-    return walks.agg(F.sum("heard").alias("heard"), F.sum("weight").alias("weight"))
+def _links(related: DataFrame, artists: DataFrame) -> DataFrame:
+    """Each way from an artist, staying included: its ``chance``, and as ``promise`` that of ending at the top track."""
+    sources = artists.select("name", "artist")
+    top_share = F.col("top_listeners") / F.col("artist_listeners")
+    targets = artists.select("name", "artist", top_share).toDF("target", "related", "top_share")
+    moves = lookup(related.toDF("name", "target", "moves"), targets, ["target"], "inner")
+    totals = related.groupBy(F.col("artist").alias("name")).agg(F.sum("moves").alias("total")).join(sources, "name")
+    chance = F.floor(F.col("moves") / F.col("total") * ((1 - STAY_CHANCE) * _UNIT))
+    ways = lookup(moves, totals, ["name"], "inner").select("artist", "related", chance.alias("chance"), "top_share")
+    stays = targets.select("related", "related", F.lit(int(STAY_CHANCE * _UNIT)), "top_share")
+    return ways.union(stays).withColumn("promise", F.col("chance") / _UNIT * F.col("top_share")).drop("top_share")
 
 
-def _by_popularity(tracks: DataFrame, users: DataFrame, size: int) -> DataFrame:
-    chart = with_position(tracks, [F.desc("listeners"), *TRACK], "place")
+def _by_popularity(shelves: DataFrame, users: DataFrame, size: int) -> DataFrame:
+    chart = with_position(shelves.drop(*TRACK), [F.desc("listeners"), "track"], "place")
     score = POPULARITY_WEIGHT * F.col("listeners") / users.agg(F.sum("all_heard")).scalar()
     places = _with_places(users, F.lit(1), F.col("all_heard") + size)
-    return lookup(places, chart.withColumn("score", score), ["place"], "inner").select("userid", *TRACK, "score")
+    return lookup(places, chart.withColumn("score", score), ["place"], "inner").select("userid", "track", "score")
 
 
 def _with_places(rows: DataFrame, first: Column, last: Column) -> DataFrame:
@@ -133,8 +160,10 @@ def _with_places(rows: DataFrame, first: Column, last: Column) -> DataFrame:
     return blocks.withColumn("place", F.explode(F.sequence("block", block_end)))
 
 
-def _best_unheard(candidates: DataFrame, heard: DataFrame, size: int) -> DataFrame:
-    return _best(candidates.join(heard, ["userid", *TRACK], "left_anti"), size)
+def _best_unheard(candidates: DataFrame, heard: DataFrame, shelves: DataFrame, size: int) -> DataFrame:
+    unheard = candidates.join(heard, ["userid", "track"], "left_anti")
+    best = top_per_group(unheard, ["userid"], [F.desc("score"), "track"], size, "order")
+    return lookup(best, shelves, ["track"], "inner").select("userid", *TRACK, "score")
 
 
 def _best(candidates: DataFrame, size: int) -> DataFrame:
