@@ -2,23 +2,37 @@
 
 Each song starts with a pseudo-random signature. It then takes on, again and again, the weighted mean
 of the songs played right before and after it (Chen et al., "Fast and Accurate Network Embeddings via
-Very Sparse Random Projection", 2019). Every step is a join and a sum, so unlike word2vec the method
+Very Sparse Random Projection", 2019). Every step is a shuffle and a sum, so unlike word2vec the method
 needs no vocabulary or model in one machine's memory, and it covers songs that were played only once.
+
+Vectors are far larger than links. So the links are dealt into blocks of bounded size once, and a step
+sends a vector once to each block that needs it, however many links it has there.
 """
 
-from collections.abc import Sequence
+import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.analytics.sequences import consecutive_plays
-from tunemart.operators.joins import lookup
+from tunemart.operators.joins import measured_lookup
 from tunemart.operators.records import TRACK, play_rows
-from tunemart.session import run_together
-from tunemart.storage.scratch import materialize, supersede
+from tunemart.session import run_together, ship_with_tasks
+from tunemart.storage.scratch import materialize, release, supersede
+
+ship_with_tasks(__name__)
+
+LINKS_PER_BLOCK = 4_000_000
 
 # How much of its own vector a song keeps in each step, against a total of 1 for its neighbours.
 _OWN_WEIGHT = 0.25
+# A song with more neighbours than this in an average block is summed where they lie, in parts.
+_HIT_LINKS_PER_BLOCK = 32
+_ROUTE = ("track", "degree", "blocks")
+_LISTS = "block int, track bigint, is_hit boolean, moves bigint, sources array<int>, counts array<bigint>"
+_SUMS = "track bigint, degree bigint, blocks array<int>, is_hit boolean, sums array<double>"
 
 
 def song_vectors(log: DataFrame, dimensions: int = 32, steps: int = 6) -> DataFrame:
@@ -27,20 +41,28 @@ def song_vectors(log: DataFrame, dimensions: int = 32, steps: int = 6) -> DataFr
     plays = play_rows(log, *TRACK).withColumn("track", F.xxhash64(*TRACK))
     tracks, links = run_together(
         log.sparkSession,
-        lambda: materialize(plays.select("track", *TRACK).distinct().withColumn("signature", _signature(dimensions))),
+        lambda: materialize(plays.select(*TRACK).distinct().withColumn("track", F.xxhash64(*TRACK))),
         lambda: materialize(_links(plays)),
     )
-    weights = materialize(_neighbour_weights(links).union(tracks.select("track", "track", F.lit(_OWN_WEIGHT))))
-
-    # A column per axis keeps the sums in generated code, which functions over arrays are not.
-    axes = [f"x{index}" for index in range(dimensions)]
-    totals = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
-    signatures = tracks.selectExpr("track", *(f"signature[{index}] AS {axis}" for index, axis in enumerate(axes)))
-    vectors = _normalised(signatures, axes)
-    for _ in range(steps):
-        received = lookup(weights, vectors.withColumnRenamed("track", "neighbour"), ["neighbour"], "inner")
-        vectors = supersede(vectors, _normalised(received.groupBy("track").agg(*totals), axes))
-    return tracks.join(vectors, "track").select(*TRACK, F.array(*axes).alias("embedding"))
+    least_blocks = math.ceil((2 * links.count() + tracks.count()) / LINKS_PER_BLOCK)
+    blocks = max(log.sparkSession.sparkContext.defaultParallelism, least_blocks)
+    neighbours, routes = _dealt(links, tracks, blocks)
+
+    signed = tracks.join(routes, "track").dropDuplicates(["track"]).withColumn("sums", _signature(dimensions))
+    stored = vectors = _with_embedding(signed, dimensions)
+    # Cached in their blocks, the lists are shuffled once instead of in every step.
+    lists = neighbours.repartitionById(blocks, "block").persist()
+    try:
+        lists.count()
+        for _ in range(steps):
+            sent = vectors.select(F.explode("blocks").alias("block"), "track", "degree", "embedding")
+            received = lists.groupBy("block").cogroup(sent.repartitionById(blocks, "block").groupBy("block"))
+            summed = _with_embedding(received.applyInArrow(_sum_block, _SUMS), dimensions)
+            stored = supersede(stored, summed.withColumn("sums", F.when(F.col("is_hit"), F.col("sums"))))
+            vectors = _with_hits_joined_up(stored, dimensions)
+    finally:
+        lists.unpersist()
+    return tracks.join(vectors.select("track", "embedding"), "track").select(*TRACK, "embedding")
 
 
 def more_like_this(vectors: DataFrame, artist: str, song: str, size: int = 10) -> DataFrame:
@@ -55,19 +77,78 @@ def more_like_this(vectors: DataFrame, artist: str, song: str, size: int = 10) -
 
 
 def _links(plays: DataFrame) -> DataFrame:
-    """How often each song is played next to each other song, before or after it."""
-    both_ways = F.stack(F.lit(2), "track", "next.track", "next.track", "track").alias("track", "neighbour")
+    """How often each two songs are played next to each other, in either order."""
     changes = consecutive_plays(plays, "track").where(F.col("next.track") != F.col("track"))
-    return changes.select(both_ways).groupBy("track", "neighbour").count()
+    ends = ("track", "next.track")
+    return changes.groupBy(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).count()
+
+
+def _dealt(links: DataFrame, tracks: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """The lists of neighbours per ``block`` and ``track``, and each track's ``degree`` and the ``blocks`` that need it.
+
+    A list names its ``sources`` by their place among the block's vectors. It includes the song itself, with no count.
+    """
+    both_ways = links.select(F.stack(F.lit(2), "one", "other", "other", "one").alias("track", "neighbour"), "count")
+    popular = both_ways.groupBy("track").count().where(F.col("count") > _HIT_LINKS_PER_BLOCK * blocks)
+    hits = materialize(popular.select("track", F.lit(True).alias("is_hit")))
+    marked = measured_lookup(both_ways.union(tracks.select("track", "track", F.lit(0))), hits, ["track"])
+    host = F.when(F.col("is_hit"), F.col("neighbour")).otherwise(F.col("track"))
+    everywhere = F.when(F.col("is_hit") & (F.col("count") == 0), F.sequence(F.lit(0), F.lit(blocks - 1)))
+    placed = marked.withColumn("block", F.explode(everywhere.otherwise(F.array(F.pmod(host, blocks).cast("int")))))
+    lists = materialize(
+        placed.fillna({"is_hit": False})
+        .repartitionById(blocks, "block")
+        .groupBy("block")
+        .applyInArrow(_list_block, _LISTS)
+    )
+    routes = materialize(
+        lists.repartition("track")
+        .groupBy("track")
+        .agg(F.sum("moves").alias("degree"), F.sort_array(F.collect_list("block")).alias("blocks"))
+    )
+    neighbours = materialize(lists.where(F.size("sources") > 0).drop("moves").join(routes, "track"))
+    release(links, hits, lists)
+    return neighbours, routes
+
+
+def _list_block(links: pa.Table) -> pa.Table:
+    """A row for each song whose vector the block needs. Those that are summed elsewhere have empty lists."""
+    links = links.sort_by([("track", "ascending"), ("neighbour", "ascending")])
+    needed, sources = np.unique(links["neighbour"].to_numpy(), return_inverse=True)
+    starts = np.append(np.searchsorted(links["track"].to_numpy(), needed), len(links)).astype(np.int32)
+    counts = links["count"].to_numpy()
+    return pa.table(
+        {
+            "block": links["block"][: len(needed)],
+            "track": needed,
+            "is_hit": links["is_hit"].to_numpy().take(starts[:-1], mode="clip") & (np.diff(starts) > 0),
+            "moves": np.diff(np.append(0, counts.cumsum())[starts]),
+            "sources": pa.ListArray.from_arrays(starts, sources.astype(np.int32)),
+            "counts": pa.ListArray.from_arrays(starts, counts),
+        }
+    )
+
+
+def _sum_block(lists: pa.Table, vectors: pa.Table) -> pa.Table:
+    """Each list's weighted sum of vectors. A hit that follows everything counts for little."""
+    order = np.argsort(vectors["track"].to_numpy())
+    axes = vectors["embedding"].combine_chunks().flatten().to_numpy().reshape(len(vectors), -1).T
+    places = lists["sources"].combine_chunks()
+    sources, targets = order[places.flatten().to_numpy()], places.value_parent_indices().to_numpy()
+    counts = lists["counts"].combine_chunks().flatten().to_numpy()
+    weights = counts / np.sqrt(vectors["degree"].to_numpy().clip(1))[sources]
+    own_weights = np.where(lists["degree"].to_numpy() > 0, _OWN_WEIGHT * np.bincount(targets, weights), 1.0)
+    weights[counts == 0] = own_weights[targets[counts == 0]]
+    sums = np.column_stack([np.bincount(targets, weights * axis.copy()[sources]) for axis in axes])
+    starts = np.arange(len(lists) + 1, dtype=np.int32) * len(axes)
+    return lists.select([*_ROUTE, "is_hit"]).append_column("sums", pa.ListArray.from_arrays(starts, sums.ravel()))
 
 
-def _neighbour_weights(links: DataFrame) -> DataFrame:
-    """Each song's neighbours with weights that add up to 1. A hit that follows everything counts for little."""
-    degrees = links.groupBy("neighbour").agg(F.sum("count").alias("degree"))
-    damped = lookup(links, degrees, ["neighbour"]).withColumn("weight", F.col("count") / F.sqrt("degree"))
-    totals = damped.groupBy("track").agg(F.sum("weight").alias("total"))
-    share = F.col("weight") / F.col("total")
-    return lookup(damped, totals, ["track"]).select("track", "neighbour", share.alias("weight"))
+def _with_hits_joined_up(summed: DataFrame, dimensions: int) -> DataFrame:
+    totals = ", ".join(f"sum(sums[{axis}])" for axis in range(dimensions))
+    hits = summed.where("is_hit").groupBy(*_ROUTE).agg(F.expr(f"array({totals}) AS sums"))
+    whole = summed.where("NOT is_hit").select(*_ROUTE, "embedding")
+    return whole.unionByName(_with_embedding(hits, dimensions).drop("sums"))
 
 
 def _signature(dimensions: int) -> Column:
@@ -78,7 +159,9 @@ def _signature(dimensions: int) -> Column:
     )
 
 
-def _normalised(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
-    squares = " + ".join(f"{axis} * {axis}" for axis in axes)
-    scaled = vectors.withColumn("scale", F.expr(f"1 / greatest(sqrt({squares}), 1e-12)"))
-    return scaled.selectExpr("track", *(f"float({axis} * scale) AS {axis}" for axis in axes))
+def _with_embedding(rows: DataFrame, dimensions: int) -> DataFrame:
+    """Scale the ``sums`` to length 1. A term per axis stays in generated code, which functions over arrays do not."""
+    squares = " + ".join(f"sums[{axis}] * sums[{axis}]" for axis in range(dimensions))
+    axes = ", ".join(f"float(sums[{axis}] * scale)" for axis in range(dimensions))
+    scaled = rows.withColumn("scale", F.expr(f"1 / greatest(sqrt({squares}), 1e-12)"))
+    return scaled.withColumn("embedding", F.expr(f"array({axes})")).drop("scale")
