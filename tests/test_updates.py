@@ -2,8 +2,9 @@
 
 from datetime import datetime
 
-from tests.compare import rows_of
+from tests.compare import rows_of, settings
 from tests.samples import NOON, at, frame, local, play, song, song_body
+from tests.shuffles import with_shuffled_bytes
 from tunemart.catalog.songs import SongCatalog
 from tunemart.plans.fact_updates import BackfilledFact, MergedFact, MonthlyPlays
 from tunemart.plans.user_updates import CurrentUsers
@@ -38,6 +39,17 @@ def test_the_rest_of_a_half_landed_delivery_is_merged_by_the_next_run(spark, tmp
     assert rows_of(fact.read(), "session_id") == [(10,), (11,)]
 
 
+def test_plays_of_new_days_are_merged_without_being_compared_to_stored_ones(spark, tmp_path):
+    new = [play(sessionid=number, arrived_at=SECOND_RUN) for number in range(10_000)]
+    log, songs = frame(spark, "log_records", [play(ts=OCTOBER), *new]), frame(spark, "song_records", [song()])
+    fact = MergedFact(spark, str(tmp_path))
+    fact.merge(log, songs, FIRST_RUN)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        _, shuffled = with_shuffled_bytes(spark, lambda: fact.merge(log, songs))
+    assert rows_of(fact.read().groupBy("song_id").count()) == [("SO1", 10_001)]
+    assert shuffled < 80 * len(new)
+
+
 def test_only_months_that_gain_a_play_are_rewritten(spark, tmp_path):
     def files():
         return {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}

@@ -45,9 +45,11 @@ def fact_rows() -> Column:
     return F.coalesce("matches", F.lit(1))
 
 
-def match_plays(plays: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
+def match_plays(
+    plays: DataFrame, catalog: DataFrame, how: str = "left", sampled_from: DataFrame | None = None
+) -> DataFrame:
     """Join plays to a catalog whose key columns are named as in the log."""
-    return salted_lookup(plays, catalog, MATCH_KEY, "ts", how)
+    return salted_lookup(plays, catalog, MATCH_KEY, "ts", how, sampled_from)
 
 
 def with_every_match(plays: DataFrame, songs: DataFrame) -> DataFrame:
@@ -55,6 +57,8 @@ def with_every_match(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return match_plays(plays, by_match_key(songs).select(*MATCH_KEY, "song_id", "artist_id"))
 
 
-def with_song_id(plays: DataFrame, songs: DataFrame, how: str = "left") -> DataFrame:
+def with_song_id(
+    plays: DataFrame, songs: DataFrame, how: str = "left", sampled_from: DataFrame | None = None
+) -> DataFrame:
     """Add each play's one ``song_id``. A play without a match gets null, or is left out by an inner join."""
-    return match_plays(plays, song_id_per_key(songs), how)
+    return match_plays(plays, song_id_per_key(songs), how, sampled_from)

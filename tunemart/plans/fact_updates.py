@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.clock import filing_date, seconds_between, time_literal, year_and_month
 from tunemart.functions.keys import FINGERPRINT, fingerprint, play_id
+from tunemart.operators.ordered import top_per_group
 from tunemart.operators.records import fingerprinted_plays, first_deliveries, having
 from tunemart.operators.song_match import MATCH_KEY, match_plays, summary_per_key, with_song_id
 from tunemart.plans.star import keyed_plays
@@ -14,7 +15,7 @@ from tunemart.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, LOG_FIELDS, LOG
 from tunemart.storage import files
 from tunemart.storage.parquet import empty_frame, sized_for_writing
 from tunemart.storage.scratch import materialize, release
-from tunemart.storage.table import Table
+from tunemart.storage.table import Partitions, Table
 
 
 class MergedFact:
@@ -27,6 +28,9 @@ class MergedFact:
     SCHEMA = columns(
         playid=TEXT, start_time=TIME, user_id=BIGINT, session_id=BIGINT, level=TEXT, song_id=TEXT, day=DATE
     )
+    # The two parts of the key take far less room than their hash, which is therefore only added for the write.
+    _KEY = ("session_id", "start_time")
+    _VALUES = ("user_id", "level", "song_id")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path, self.SCHEMA, ("day",)).create_if_missing()
@@ -55,28 +59,35 @@ class MergedFact:
             return
         delivered = pending.where(F.col("arrived_at") <= time_literal(until))
         plays = keyed_plays(delivered).withColumnsRenamed({"userid": "user_id", "sessionid": "session_id"})
-        usable = plays.where(F.isnull("reason")).withColumn("day", filing_date("ts"))
+        usable = plays.where(F.isnull("reason"))
         rejected = having(plays, "reason").select("start_time", "user_id", "session_id", "reason", "raw_text")
 
-        winner = F.max(F.struct("arrived_at", "ts", "user_id", "level", "song", "artist", "length", "song_id"))
-        # The two parts of the key shuffle and compare faster than their hash does.
-        key = ["session_id", "start_time"]
-        latest = materialize(
-            with_song_id(usable, songs)
-            .groupBy(*key, "day")
-            .agg(winner.alias("winner"))
-            .select(play_id(*key).alias("playid"), *key, "day", "winner.*")
-            .select(*self.SCHEMA.names)
-        )
-        rivals = materialize(self.table.read(self.table.partitions_of(latest)).join(latest, key, "left_semi"))
-        days = self.table.partitions_of(rivals.select(latest.columns).subtract(latest))
-        unchanged = self.table.read(days).join(latest, key, "left_anti")
-        fresh = latest.join(rivals.where(~F.col("day").isin([day for (day,) in days])), key, "left_anti")
+        latest = materialize(self._winners(usable, songs))
+        stored = self.table.read(self.table.partitions_of(latest))
+        contested = latest.where(_on_days(self.table.partitions_of(stored)))
+        differs = F.struct(*self._VALUES) != F.col("offer")
+        offers = contested.select(*self._KEY, F.struct(*self._VALUES).alias("offer"))
+        rivals = materialize(stored.join(offers, list(self._KEY)).select(*self._KEY, "day", differs.alias("differs")))
+
+        days = self.table.partitions_of(rivals.where("differs"))
+        known = rivals.where(~_on_days(days))
+        may_be_known = _on_days(self.table.partitions_of(known))
+        unknown = latest.where(may_be_known).join(known, list(self._KEY), "left_anti")
+        fresh = latest.where(~may_be_known).unionByName(unknown)
+        unchanged = self.table.read(days).drop("playid").join(rivals, list(self._KEY), "left_anti")
         set_aside = rejected.distinct().join(self.table.rejected(), "raw_text", "left_anti")
-        merged = unchanged.unionByName(fresh).unionByName(set_aside, allowMissingColumns=True)
+        keyed = unchanged.unionByName(fresh).withColumn("playid", play_id(*self._KEY))
+        merged = keyed.unionByName(set_aside, allowMissingColumns=True)
         self.table.replace_partitions(merged, days, progress=until.isoformat())
         release(latest, rivals)
 
+    def _winners(self, plays: DataFrame, songs: DataFrame) -> DataFrame:
+        """The winning play of each key. It is matched last, so that song ids cross no shuffle along with titles."""
+        ranking = map(F.desc, ("arrived_at", "ts", "user_id", "level", "song", "artist", "length"))
+        winners = top_per_group(plays, list(self._KEY), list(ranking), 1, "place")
+        matched = with_song_id(winners, songs, sampled_from=plays)
+        return matched.select(*self._KEY, *self._VALUES, filing_date("ts").alias("day"))
+
 
 class MonthlyPlays:
     """Distinct plays as plain Parquet by year and month. A load rewrites only months that gain a play.
@@ -185,3 +196,7 @@ class BackfilledFact:
         first = F.min(F.struct("arrived_at", "song_id"))
         record = (first["song_id"].alias("first_song_id"), first["arrived_at"].alias("known_since"))
         return match_plays(plays, summary_per_key(having(songs, "song_id"), *record))
+
+
+def _on_days(days: Partitions) -> Column:
+    return F.col("day").isin([day for (day,) in days])
