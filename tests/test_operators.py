@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, final_plan, rows_of, settings
 from tests.samples import local
+from tests.shuffles import with_shuffled_bytes
 from tunemart.operators.cooccurrence import frequent_pairs, frequent_pairs_and_triples
 from tunemart.operators.edit_distance import within_edit_distance
 from tunemart.operators.joins import lookup, salted_lookup
@@ -177,6 +178,15 @@ def test_giant_baskets_are_counted_without_pairing_their_items(spark):
     assert rows_of(frequent_pairs(members, 3).groupBy("baskets").count()) == [(3, 50_000)]
 
 
+def test_long_items_do_not_travel_with_every_pair(spark, draw):
+    names = [draw.randbytes(100).hex() for _ in range(600)]
+    baskets = [draw.sample(names, 50) for _ in range(40)] + [names[:200]]
+    members = members_of(spark, baskets)
+    found, shuffled = with_shuffled_bytes(spark, lambda: rows_of(frequent_pairs(members, 3)))
+    assert found == frequent_sets(baskets, 2, 3)
+    assert shuffled < 50 * 40 * math.comb(50, 2)
+
+
 def test_similar_sets_are_exact_and_nearly_complete(spark, draw):
     tastes = [draw.sample(range(300), 24) for _ in range(25)]
     sets = [set(draw.sample(taste, draw.randrange(8, 20))) for taste in tastes for _ in range(8)]

@@ -8,13 +8,15 @@ that is stored. Three things keep the work from growing with the square of a bas
   that is not among the ``n - 1`` largest of either. So each item sits out that many of its large
   baskets, and these are only probed for the pairs found elsewhere. The counts stay exact.
 * What is still paired is cut into tiles of bounded size, each a separate piece of work.
+
+Pairs far outnumber items, so items are paired as numbers, and only the frequent sets get their items back.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.operators.joins import lookup
-from tunemart.operators.ordered import top_per_group
+from tunemart.operators.ordered import top_per_group, with_position
 from tunemart.storage.scratch import materialize, supersede
 
 TILE_SIZE = 128
@@ -25,7 +27,8 @@ _MEMBER = ("basket", "item")
 
 def frequent_pairs(members: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Each ``item_a`` < ``item_b`` that at least ``min_baskets`` hold together, with that number of ``baskets``."""
-    return _frequent(_meetings(members, min_baskets, tile_size), min_baskets)
+    common, items = _numbered(members, min_baskets)
+    return _named(_frequent(_meetings(common, min_baskets, tile_size), min_baskets), items)
 
 
 def frequent_pairs_and_triples(members: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -34,7 +37,8 @@ def frequent_pairs_and_triples(members: DataFrame, min_baskets: int, tile_size:
     A triple (a, b, c) is the frequent pairs (a, b) and (a, c) meeting in a basket, so triples are
     mined as pairs of pairs, and only from pairs that are frequent themselves.
     """
-    meetings = materialize(_meetings(members, min_baskets, tile_size))
+    common, items = _numbered(members, min_baskets)
+    meetings = materialize(_meetings(common, min_baskets, tile_size))
     pairs = materialize(_frequent(meetings, min_baskets))
     pairs_as_items = lookup(meetings, pairs, _PAIR, "left_semi").select(
         F.struct("basket", "item_a").alias("basket"), F.struct(*_PAIR).alias("item")
@@ -42,7 +46,7 @@ def frequent_pairs_and_triples(members: DataFrame, min_baskets: int, tile_size:
     triples = frequent_pairs(supersede(meetings, pairs_as_items), min_baskets, tile_size).select(
         "item_a.*", F.col("item_b.item_b").alias("item_c"), "baskets"
     )
-    return triples.unionByName(pairs, allowMissingColumns=True)
+    return _named(triples.unionByName(pairs, allowMissingColumns=True), items)
 
 
 def pairs_in_tiles(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -64,23 +68,41 @@ def _frequent(meetings: DataFrame, min_baskets: int) -> DataFrame:
     return meetings.groupBy(*_PAIR).agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
 
 
-def _meetings(members: DataFrame, min_baskets: int, tile_size: int) -> DataFrame:
+def _numbered(members: DataFrame, min_baskets: int) -> tuple[DataFrame, DataFrame]:
+    """The members whose item is in enough baskets, with numbers in the items' order; and each ``number``'s ``item``."""
+    common_items = members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
+    items = materialize(with_position(common_items, ["item"], "number"))
+    return materialize(lookup(members, items, ["item"], "inner").select("basket", F.col("number").alias("item"))), items
+
+
+def _named(sets: DataFrame, items: DataFrame) -> DataFrame:
+    for side in sets.drop("baskets").columns:
+        joined = lookup(sets.withColumnRenamed(side, "number"), items.withColumnRenamed("item", side), ["number"])
+        sets = joined.select(sets.columns)
+    return sets
+
+
+def _meetings(common: DataFrame, min_baskets: int, tile_size: int) -> DataFrame:
     """One row per basket and pair in it, complete for every pair that can be frequent."""
-    common_items = members.groupBy("item").count().where(F.col("count") >= min_baskets)
-    common = lookup(members, common_items, ["item"], "left_semi")
-    if _large_baskets(members, tile_size).isEmpty():
-        return pairs_in_tiles(common.withColumn("size", F.lit(None).cast("bigint")), tile_size)
+    large = materialize(_large_baskets(common, tile_size))
+    no_size = F.lit(None).cast("bigint")
+    if large.isEmpty():
+        return pairs_in_tiles(common.withColumn("size", no_size), tile_size)
 
-    in_large = materialize(lookup(common, _large_baskets(members, tile_size), ["basket"], "inner"))
+    in_large = materialize(lookup(common, large, ["basket"], "inner"))
     largest_first = [F.desc("size"), "basket"]
-    resting = top_per_group(in_large, ["item"], largest_first, min_baskets - 1, "place").select(*_MEMBER)
-    proposing = materialize(common.join(resting, list(_MEMBER), "left_anti"))
-    proposed = pairs_in_tiles(lookup(proposing, _large_baskets(proposing, tile_size), ["basket"]), tile_size)
-
-    candidates = proposed.select(*_PAIR).distinct()
+    resting = materialize(top_per_group(in_large, ["item"], largest_first, min_baskets - 1, "place").select(*_MEMBER))
+    active = in_large.join(resting, list(_MEMBER), "left_anti").drop("size")
+    in_small = lookup(common, large, ["basket"], "left_anti").withColumn("size", no_size)
+    proposing = materialize(in_small.unionByName(lookup(active, _large_baskets(active, tile_size), ["basket"])))
+    proposed = pairs_in_tiles(proposing, tile_size)
+
+    # A probe finds nothing unless both items are in large baskets.
+    probed = lookup(proposing, in_large.select("item").distinct(), ["item"], "left_semi")
+    candidates = materialize(pairs_in_tiles(probed, tile_size).select(*_PAIR).distinct())
     found_by_a = _probe(candidates, resting, in_large, "item_a", "item_b")
     # A basket that both items sat out has just been found, so the second probe passes over it.
-    found_by_b = _probe(candidates, resting, in_large.join(resting, list(_MEMBER), "left_anti"), "item_b", "item_a")
+    found_by_b = _probe(candidates, resting, active, "item_b", "item_a")
     return proposed.unionByName(found_by_a).unionByName(found_by_b)
 
 
