@@ -103,3 +103,10 @@ def test_songplays_match_plain_sql_and_have_unique_ids(spark, data_root, awkward
         songplays = queries.lake_log_job(spark, data_dir)
         assert_matches_sql(songplays.drop("songplay_id"), with_common_relations(sql), data_dir)
         assert songplays.select("songplay_id").dropna().distinct().count() == songplays.count()
+
+
+def test_an_artist_folder_costs_a_single_file(spark, input_dir, tmp_path):
+    with_checksum_files = {"fs.file.impl": "org.apache.hadoop.fs.LocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    with settings(spark, with_checksum_files):
+        run_song_job(spark, input_dir, str(tmp_path))
+    assert [len(list(folder.iterdir())) for folder in tmp_path.glob("songs/year=*/artist_id=*")] == [1, 1]

@@ -24,6 +24,7 @@ from tunemart.sources.raw_files import PLACE, RAW_TEXTS, read_regular_texts
 from tunemart.storage import files
 from tunemart.storage.parquet import sized_for_writing
 from tunemart.storage.scratch import materialize
+from tunemart.storage.small_partitions import write_small_partitions
 from tunemart.storage.table import REJECT_COLUMNS
 
 
@@ -143,14 +144,13 @@ class Lake:
         return stack(counts, "table_name")
 
     def _write_one(self, name: str, rows: DataFrame) -> None:
-        table = TABLES[name]
-        (
-            rows.select(*table.schema.names)
-            .write.mode("overwrite" if self.replace else "error")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(*(level for level in table.partition_by if self.artist_folders or level != "artist_id"))
-            .parquet(f"{self.root}/{name}")
-        )
+        table, path = TABLES[name], f"{self.root}/{name}"
+        levels = [level for level in table.partition_by if self.artist_folders or level != "artist_id"]
+        stored, mode = rows.select(*table.schema.names), "overwrite" if self.replace else "error"
+        if "artist_id" in levels and files.is_mounted(self.spark, path):
+            write_small_partitions(stored, path, levels, mode)
+        else:
+            stored.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*levels).parquet(path)
 
 
 def run_song_job(
