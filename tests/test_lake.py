@@ -5,12 +5,14 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, rows_of, settings
 from tests.samples import NOON, log_line, song_body, write_files
 from tunemart.plain_sql import plain_sql, with_common_relations
 from tunemart.plans import queries
 from tunemart.plans.lake import run_lake_job, run_log_job, run_song_job
+from tunemart.session import parallel_tasks
 
 # The cut-off texts are made up for the test.
 FILES = {
@@ -110,3 +112,13 @@ def test_an_artist_folder_costs_a_single_file(spark, input_dir, tmp_path):
     with settings(spark, with_checksum_files):
         run_song_job(spark, input_dir, str(tmp_path))
     assert [len(list(folder.iterdir())) for folder in tmp_path.glob("songs/year=*/artist_id=*")] == [1, 1]
+
+
+def test_the_tasks_that_read_songs_do_not_grow_with_the_artists(spark, tmp_path):
+    artists = 3 * parallel_tasks(spark)
+    songs = {f"song_data/A/A/A/{number}.json": [song_body(artist_id=f"AR{number}")] for number in range(artists)}
+    lake = run_song_job(spark, write_files(tmp_path / "raw", songs), str(tmp_path / "lake"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        tasks = rows_of(lake.read("songs").select(F.spark_partition_id()))
+    assert len(tasks) == artists
+    assert len(set(tasks)) <= parallel_tasks(spark)

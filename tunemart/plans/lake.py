@@ -114,7 +114,9 @@ class Lake:
         schema, path = TABLES[name].schema, f"{self.root}/{name}"
         # Given the years, Spark lists them side by side. From the table's root it takes one after another.
         years = [f"{path}/{year}" for year in files.matching(self.spark, path, "year=*")]
-        return self.spark.read.schema(schema).option("basePath", path).parquet(*years or [path]).select(*schema.names)
+        rows = self.spark.read.schema(schema).option("basePath", path).parquet(*years or [path]).select(*schema.names)
+        # Spark counts every file as megabytes, and would start a task for each handful of artists.
+        return rows.coalesce(parallel_tasks(self.spark)) if "artist_id" in TABLES[name].partition_by else rows
 
     def check_writable(self, names: Sequence[str]) -> None:
         """Fail before any work is done if one of the tables exists and may not be replaced."""
