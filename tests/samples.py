@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tunemart.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, to_epoch_ms
 from tunemart.schemas import LOG_KEYS, SONG_FIELDS
-from tunemart.sources.deliveries import SCHEMAS, stream_table
+from tunemart.sources.deliveries import SCHEMAS, read_table, stream_table
 from tunemart.sources.feeds import LOGS
 from tunemart.sources.raw_files import stream_texts
 
@@ -96,6 +96,12 @@ def write_table(path, name, rows):
     pq.write_table(_arrow(name, rows), path)
 
 
+def stored_frame(spark, folder, name, rows):
+    """Like ``frame``, but read from a file in the folder."""
+    write_table(Path(folder) / f"{name}.parquet", name, rows)
+    return read_table(spark, str(folder), name)
+
+
 def write_folder(folder, **tables):
     """A data folder with all input tables; those not given are empty."""
     for name in SCHEMAS:

@@ -1,9 +1,11 @@
 """Incremental loads: what they rewrite, and what happens when they are repeated."""
 
 from datetime import datetime
+from functools import partial
 
 from tests.compare import rows_of, settings
-from tests.samples import NOON, at, frame, local, play, song, song_body
+from tests.samples import NOON, at, frame, local, play, song, song_body, stored_frame
+from tests.scans import with_rows_read
 from tests.shuffles import with_shuffled_bytes
 from tunemart.catalog.songs import SongCatalog
 from tunemart.plans.fact_updates import BackfilledFact, MergedFact, MonthlyPlays
@@ -69,6 +71,35 @@ def test_only_months_that_gain_a_play_are_rewritten(spark, tmp_path):
     assert rows_of(plays.read(), "month", "userid") == [(1, 1), (10, None), (11, 1), (11, 2)]
 
 
+def test_a_month_load_reads_its_delivery_once(spark, tmp_path):
+    browsing = [play(page="Home")] * 50_000
+    first = stored_frame(spark, tmp_path / "first", "log_records", [play(), *browsing])
+    second = stored_frame(spark, tmp_path / "second", "log_records", [play(), play(userid=2), *browsing])
+    plays = MonthlyPlays(spark, str(tmp_path / "plays"))
+    for log in (first, second):
+        months, read = with_rows_read(spark, partial(plays.load, log))
+        assert months == [201811]
+        assert len(browsing) < read < 1.5 * len(browsing)
+
+
+def test_month_loads_of_empty_repeated_and_timeless_plays(spark, tmp_path):
+    def load(*rows):
+        return plays.load(frame(spark, "log_records", list(rows)))
+
+    plays = MonthlyPlays(spark, str(tmp_path / "plays"))
+    blank = dict.fromkeys(play()) | {"page": "NextSong", "ts": -1, "arrived_at": SECOND_RUN}
+    timeless = [play(ts=None), play(ts=2**63 - 1)]
+    assert load() == load(*timeless) == []
+    assert not (tmp_path / "plays").exists()
+
+    assert load(blank, blank, play(length=0.0), play(ts=-(10**14)), *timeless) == [-119898, 196912, 201811]
+    assert load() == load(play(ts=-(2**63))) == load(blank, blank, play(length=-0.0)) == []
+    assert rows_of(plays.read(), "year") == [(None,), (-1199,), (1969,), (2018,)]
+
+    assert load(blank | {"arrived_at": FIRST_RUN}, blank | {"song": ""}, play(length=0.0)) == [196912]
+    assert rows_of(plays.read().where("year = 1969"), "song", "arrived_at") == [(None, SECOND_RUN), ("", SECOND_RUN)]
+
+
 def test_a_backfill_touches_only_rows_without_a_song(spark, tmp_path):
     log = frame(spark, "log_records", [play(), play(song="Late"), play(song="Never")])
     late = [song(song_id=name, title="Late", arrived_at=day) for name, day in (("SO3", FIRST_RUN), ("SO2", SECOND_RUN))]

@@ -1,5 +1,6 @@
 """Keeping a stored fact current without reloading it: merges, month rewrites and backfills."""
 
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -111,31 +112,51 @@ class MonthlyPlays:
     def load(self, log: DataFrame) -> list[int]:
         """Apply a delivery, and return the rewritten months as numbers like 201811.
 
-        Copies of stored plays gain nothing, so repeating a load writes nothing.
+        Copies of stored plays gain nothing, so repeating a load leaves the table as it is.
         """
         plays = fingerprinted_plays(log, "ts").select("*", *year_and_month("ts"))
-        known = self._stored_in(self._months_of(plays)).select(*fingerprint(LOG_FIELDS))
-        identities = plays.select(*FINGERPRINT, "year", "month").distinct()
-        months = self._months_of(identities.join(known, list(FINGERPRINT), "left_anti"))
-        if months:
-            delivered = first_deliveries(plays, *LOG_FIELDS, "year", "month").select("*", *fingerprint(LOG_FIELDS))
-            new_plays = delivered.join(known, list(FINGERPRINT), "left_anti").drop(*FINGERPRINT)
-            (
-                sized_for_writing(self._stored_in(months).unionByName(new_plays), ("year", "month"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("year", "month")
-                .parquet(self.path)
-            )
-        return months
+        delivered = first_deliveries(plays, *LOG_FIELDS, "year", "month")
+        if files.exists(self.spark, self.path):
+            return self._add(delivered)
+        if not having(plays, "year").isEmpty():
+            self._replace_months(delivered)
+        return self._stored_months()
 
     @staticmethod
     def month_number() -> Column:
         """A row's year and month as one number, in the form that ``load`` returns."""
         return F.col("year") * 100 + F.col("month")
 
-    def _months_of(self, plays: DataFrame) -> list[int]:
-        return sorted(month for (month,) in having(plays, "year").select(self.month_number()).distinct().collect())
+    def _add(self, plays: DataFrame) -> list[int]:
+        """Add distinct plays to the stored ones. A month gains if it is given more plays than copies."""
+        delivered = materialize(plays.select("*", *fingerprint(LOG_FIELDS)))
+        given = self._count_by_month(delivered)
+        known = self._stored_in(list(given)).select(*fingerprint(LOG_FIELDS))
+        identities = delivered.select(*FINGERPRINT, "year", "month")
+        copies = materialize(identities.join(known, list(FINGERPRINT), "left_semi"))
+        months = sorted(given - self._count_by_month(copies))
+        if months:
+            new_plays = delivered.join(copies, list(FINGERPRINT), "left_anti").drop(*FINGERPRINT)
+            self._replace_months(self._stored_in(months).unionByName(new_plays))
+        release(delivered, copies)
+        return months
+
+    def _replace_months(self, plays: DataFrame) -> None:
+        (
+            sized_for_writing(plays, ("year", "month"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year", "month")
+            .parquet(self.path)
+        )
+
+    def _count_by_month(self, plays: DataFrame) -> Counter[int]:
+        return Counter(dict(having(plays, "year").groupBy(self.month_number()).count().collect()))
+
+    def _stored_months(self) -> list[int]:
+        folders = files.matching(self.spark, self.path, "year=*/month=[0-9]*")
+        names = (folder.removeprefix("year=").split("/month=") for folder in folders)
+        return sorted(int(year) * 100 + int(month) for year, month in names)
 
     def _stored_in(self, months: list[int]) -> DataFrame:
         return self.read().where(self.month_number().isin(months))
