@@ -36,6 +36,12 @@ def test_creating_again_keeps_the_rows_and_refuses_another_schema(spark, table):
         Table(spark, table.path, columns(name=BIGINT)).read()
 
 
+def test_a_table_names_the_partitions_that_hold_rows(spark, table):
+    rows = local(spark, "name part reason raw_text", [("d", -2, None, None), ("e", 3, "unreadable", "e")])
+    table.replace_partitions(rows, [(11,)])
+    assert table.partitions() == set(table.partitions_of(table.read())) == {(1,), (-2,), (None,)}
+
+
 def test_a_failed_load_leaves_the_earlier_content(table):
     before = rows_of(table.read())
     failing = table.read().withColumn("name", F.when(F.col("name") == "b", F.raise_error("lost")).otherwise("x"))

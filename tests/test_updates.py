@@ -3,12 +3,15 @@
 from datetime import datetime
 from functools import partial
 
+import pytest
+
 from tests.compare import rows_of, settings
-from tests.samples import NOON, at, frame, local, play, song, song_body, stored_frame
+from tests.samples import NOON, at, frame, local, play, song, song_body, stored_frame, write_folder
 from tests.scans import with_rows_read
 from tests.shuffles import with_shuffled_bytes
 from tunemart.catalog.songs import SongCatalog
 from tunemart.plans.fact_updates import BackfilledFact, MergedFact, MonthlyPlays
+from tunemart.plans.queries import songplays_incremental_merge
 from tunemart.plans.user_updates import CurrentUsers
 
 OCTOBER = at("2018-10-05")
@@ -52,6 +55,37 @@ def test_plays_of_new_days_are_merged_without_being_compared_to_stored_ones(spar
     assert shuffled < 80 * len(new)
 
 
+def test_the_runs_of_a_backlog_share_one_search_for_rejects(spark, tmp_path):
+    rows = [play(), play(userid=None), play(level="paid", arrived_at=SECOND_RUN)]
+    rows += [play(page=page, arrived_at=row["arrived_at"]) for page in ("Home", "Upgrade") for row in rows] * 500
+    data_dir = write_folder(tmp_path, log_records=rows, song_records=[song()])
+    fact, read = with_rows_read(spark, lambda: songplays_incremental_merge(spark, data_dir, runs=3))
+    assert rows_of(fact, "level", "song_id") == [("paid", "SO1")]
+    # One pass for the span of the arrivals, one for the rejects and one for each run.
+    assert len(rows) < read < 5.5 * len(rows)
+
+
+@pytest.mark.parametrize("as_backlog", [False, True])
+def test_runs_over_late_repeated_and_incomplete_plays(spark, tmp_path, as_backlog):
+    twice = [play(ts=OCTOBER, song=None, level=None), play(userid=None), play(ts=None), play(ts=2**63 - 1)]
+    early = [play(), play(sessionid=11, arrived_at=FIRST_RUN), play(sessionid=12, arrived_at=None)]
+    late = [play(level=None), play(ts=OCTOBER, sessionid=13), play(ts=-1, sessionid=14), play(sessionid=None)]
+    log = frame(spark, "log_records", [*early, *twice, *(row | {"arrived_at": SECOND_RUN} for row in twice + late * 2)])
+    songs = frame(spark, "song_records", [song(song_id="SO2"), song(), song(), song(song_id=None), song(title=None)])
+    fact = MergedFact(spark, str(tmp_path))
+    if as_backlog:
+        fact.merge(log, songs, cuts=[datetime(2020, 1, 1), FIRST_RUN, FIRST_RUN])
+    else:
+        for until in (FIRST_RUN, SECOND_RUN):
+            fact.merge(log, songs, until)
+
+    assert (fact.table.load_count(), fact.loaded_until()) == (2, SECOND_RUN)
+    others = [(session, "free", "SO1") for session in (11, 13, 14)]
+    assert rows_of(fact.read(), "session_id", "level", "song_id") == [(10, None, None), (10, None, "SO1"), *others]
+    reasons = [(f"missing_{name}", None, None) for name in ("sessionid", "start_time", "ts", "userid")]
+    assert rows_of(fact.table.rejected(), "reason", "playid", "song_id") == reasons
+
+
 def test_only_months_that_gain_a_play_are_rewritten(spark, tmp_path):
     def files():
         return {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}

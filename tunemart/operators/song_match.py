@@ -31,7 +31,12 @@ def summary_per_key(songs: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def song_id_per_key(songs: DataFrame) -> DataFrame:
-    """Each key's one ``song_id``: the smallest among its records."""
+    """Each key's one ``song_id``: the smallest among its records.
+
+    Its own result is passed through, so a job that matches several times can reduce the records once.
+    """
+    if songs.columns == [*MATCH_KEY, "song_id"]:
+        return songs
     return summary_per_key(having(songs, "song_id"), F.min("song_id").alias("song_id"))
 
 

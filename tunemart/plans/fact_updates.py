@@ -1,6 +1,7 @@
 """Keeping a stored fact current without reloading it: merges, month rewrites and backfills."""
 
 from collections import Counter
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from tunemart.functions.clock import filing_date, seconds_between, time_literal,
 from tunemart.functions.keys import FINGERPRINT, fingerprint, play_id
 from tunemart.operators.ordered import top_per_group
 from tunemart.operators.records import fingerprinted_plays, first_deliveries, having
-from tunemart.operators.song_match import MATCH_KEY, match_plays, summary_per_key, with_song_id
+from tunemart.operators.song_match import MATCH_KEY, match_plays, song_id_per_key, summary_per_key, with_song_id
 from tunemart.plans.star import keyed_plays
 from tunemart.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, LOG_FIELDS, LOG_RECORD, TEXT, TIME, columns
 from tunemart.storage import files
@@ -32,6 +33,7 @@ class MergedFact:
     # The two parts of the key take far less room than their hash, which is therefore only added for the write.
     _KEY = ("session_id", "start_time")
     _VALUES = ("user_id", "level", "song_id")
+    _REJECT_FIELDS = ("start_time", "user_id", "session_id", "reason", "raw_text")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path, self.SCHEMA, ("day",)).create_if_missing()
@@ -45,42 +47,52 @@ class MergedFact:
         mark = self.table.progress()
         return datetime.fromisoformat(mark) if mark else None
 
-    def merge(self, log: DataFrame, songs: DataFrame, until: datetime | None = None) -> None:
+    def merge(
+        self, log: DataFrame, songs: DataFrame, until: datetime | None = None, cuts: Sequence[datetime] = ()
+    ) -> None:
         """Merge the plays that arrived after the last run, up to ``until`` or else to the newest delivery.
 
         Among rows that share a key the one that arrived last wins, so a new row always replaces a
         stored one. Plays that cannot be given a key or a user become the table's rejects, each once.
         The last delivery of the run before is read again, as it may have been only half there. A repeated
         run changes nothing.
+
+        ``cuts`` are arrival times that part a backlog into several runs. Each run is committed on its own,
+        but the catalog is reduced and the log is searched for rejects only once for all of them.
         """
         since = self.loaded_until()
-        pending = log.where(F.col("arrived_at") >= time_literal(since)) if since else log
-        until = until or pending.agg(F.max("arrived_at")).first()[0]
+        until = until or _arrived(log, since).agg(F.max("arrived_at")).first()[0]
         if until is None or (since and since > until):
             return
-        delivered = pending.where(F.col("arrived_at") <= time_literal(until))
+        delivered = _arrived(log, since, until)
         plays = keyed_plays(delivered).withColumnsRenamed({"userid": "user_id", "sessionid": "session_id"})
         usable = plays.where(F.isnull("reason"))
-        rejected = having(plays, "reason").select("start_time", "user_id", "session_id", "reason", "raw_text")
-
-        latest = materialize(self._winners(usable, songs))
-        stored = self.table.read(self.table.partitions_of(latest))
-        contested = latest.where(_on_days(self.table.partitions_of(stored)))
+        rejected = materialize(having(plays, "reason").select(*self._REJECT_FIELDS, "arrived_at"))
+        catalog = materialize(song_id_per_key(songs))
+        for end in sorted({until, *(cut for cut in cuts if (since or datetime.min) < cut < until)}):
+            self._run(_arrived(usable, since, end), _arrived(rejected, since, end), catalog, end)
+            since = end
+        release(rejected, catalog)
+
+    def _run(self, usable: DataFrame, rejected: DataFrame, catalog: DataFrame, until: datetime) -> None:
+        """Commit one run. Only its plays of stored days are compared with the table."""
+        latest = materialize(self._winners(usable, catalog))
+        on_stored_day = _on_days(self.table.partitions())
+        contested = materialize(latest.where(on_stored_day))
+        stored = self.table.read(self.table.partitions_of(contested))
         differs = F.struct(*self._VALUES) != F.col("offer")
         offers = contested.select(*self._KEY, F.struct(*self._VALUES).alias("offer"))
         rivals = materialize(stored.join(offers, list(self._KEY)).select(*self._KEY, "day", differs.alias("differs")))
 
         days = self.table.partitions_of(rivals.where("differs"))
-        known = rivals.where(~_on_days(days))
-        may_be_known = _on_days(self.table.partitions_of(known))
-        unknown = latest.where(may_be_known).join(known, list(self._KEY), "left_anti")
-        fresh = latest.where(~may_be_known).unionByName(unknown)
+        unknown = contested.join(rivals.where(~_on_days(days)), list(self._KEY), "left_anti")
+        fresh = latest.where(~on_stored_day).unionByName(unknown)
         unchanged = self.table.read(days).drop("playid").join(rivals, list(self._KEY), "left_anti")
-        set_aside = rejected.distinct().join(self.table.rejected(), "raw_text", "left_anti")
+        set_aside = rejected.drop("arrived_at").distinct().join(self.table.rejected(), "raw_text", "left_anti")
         keyed = unchanged.unionByName(fresh).withColumn("playid", play_id(*self._KEY))
         merged = keyed.unionByName(set_aside, allowMissingColumns=True)
         self.table.replace_partitions(merged, days, progress=until.isoformat())
-        release(latest, rivals)
+        release(latest, contested, rivals)
 
     def _winners(self, plays: DataFrame, songs: DataFrame) -> DataFrame:
         """The winning play of each key. It is matched last, so that song ids cross no shuffle along with titles."""
@@ -219,5 +231,10 @@ class BackfilledFact:
         return match_plays(plays, summary_per_key(having(songs, "song_id"), *record))
 
 
+def _arrived(rows: DataFrame, since: datetime | None, until: datetime | None = None) -> DataFrame:
+    pending = rows.where(F.col("arrived_at") >= time_literal(since)) if since else rows
+    return pending.where(F.col("arrived_at") <= time_literal(until)) if until else pending
+
+
 def _on_days(days: Partitions) -> Column:
     return F.col("day").isin([day for (day,) in days])

@@ -225,8 +225,7 @@ def songplays_incremental_merge(spark: SparkSession, data_dir: str, runs: int =
     fact = MergedFact(spark, scratch_folder(spark, "fact"))
     first, last = log.agg(F.min("arrived_at"), F.max("arrived_at")).first()
     if first is not None:
-        for run in range(1, runs + 1):
-            fact.merge(log, songs, until=first + (last - first) * run / runs)
+        fact.merge(log, songs, until=last, cuts=[first + (last - first) * run / runs for run in range(1, runs)])
     return fact.read()
 
 
