@@ -1,12 +1,13 @@
 """The rule gate and the daily publishing gate."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tests.samples import frame, local, play, song
+from tests.samples import frame, local, play, song, stored_frame
+from tests.scans import with_rows_read
 from tunemart.quality import constraints
 from tunemart.quality.gate import DailyGate
 from tunemart.quality.rules import QualityError, Rule, check_report, enforce, rules_frame
@@ -65,3 +66,31 @@ def test_a_batch_at_exactly_the_allowed_share_is_published(spark, tmp_path):
 
     assert rows_of(gate.run(log).drop("batch_date")) == [(100, 29, "published", 100, 0), (100, 30, "held", 0, 100)]
     assert rows_of(gate.published.read().select("sessionid").distinct()) == [(1,)]
+
+
+def test_a_first_delivery_is_not_copied_before_it_is_filed(spark, tmp_path):
+    rows = [play(iteminsession=number) for number in range(1000)]
+    log, gate = stored_frame(spark, tmp_path, "log_records", rows), DailyGate(spark, str(tmp_path / "gate"))
+    audit, read = with_rows_read(spark, lambda: gate.run(log))
+    assert rows_of(audit, "published_rows", "held_rows") == [(1000, 0)]
+    # One pass each to merge copies, to find the times and days, to audit and to publish.
+    assert len(rows) <= read <= 4 * len(rows)
+
+
+def test_the_gate_on_empty_repeated_and_blank_deliveries(spark, tmp_path):
+    def run(*rows):
+        return rows_of(gate.run(frame(spark, "log_records", list(rows))))
+
+    gate = DailyGate(spark, str(tmp_path))
+    blank = dict.fromkeys(play()) | {"page": "NextSong", "arrived_at": datetime(2018, 11, 1)}
+    assert run() == []
+    assert run(play(arrived_at=None)) == [(None, 1, 0, "published", 1, 0)]
+    assert run(blank, blank) == [(date(2018, 11, 1), 1, 1, "held", 0, 1)]
+    assert run(blank | {"arrived_at": datetime(2018, 11, 2)}) == []
+
+
+def test_a_day_left_in_both_tables_is_filed_again(spark, tmp_path):
+    gate, log = DailyGate(spark, str(tmp_path)), frame(spark, "log_records", [play()])
+    gate.run(log)
+    gate.held.append(gate.published.read())
+    assert rows_of(gate.run(log), "published_rows", "held_rows") == [(1, 0)]

daily_quality_gate: write a first delivery to scratch once

Symptom: The gate copied a whole delivery to scratch a second time even with no stored play to drop, and scanned it twice just to list its days.
Evidence: On 2.0 million log rows the 1.6 million distinct plays were scanned 7 times before the report; the needless copy took 25 of 122 CPU seconds in tasks.
Fix: Empty tables skip the search for copies, and supersede keeps a step that comes back unchanged. The delivery's days are collected in the pass that finds its time span, and stored days come from the tables' folder lists.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 995 -> 753 s, shuffle 5.41 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.54 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4720 -> 3565 s, shuffle 32.14 -> 32.13 GB, spill 9.01 -> 9.01 GB, read 22.64 -> 16.69 GB, longest task 56 -> 48 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 801 -> 712 s, shuffle 5.44 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.56 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -33,25 +33,33 @@ class DailyGate:
     def run(self, log: DataFrame) -> DataFrame:
         """Take in the plays of a log. Returns the audit of its days, measured on the stored tables."""
         plays = first_deliveries(play_rows(log), *LOG_FIELDS).withColumn("batch_date", F.col("arrived_at").cast("date"))
-        delivered, times = materialize_and_measure(plays, first=F.min("ts"), last=F.max("ts"))
-        delivered_days = self.held.partitions_of(delivered)
-        in_reach = self._stored().where(F.col("ts").between(times["first"], times["last"]) | F.isnull("ts"))
-        identified = delivered.select("*", *fingerprint(LOG_FIELDS))
-        copies = in_reach.select(*fingerprint(LOG_FIELDS)).join(identified, list(FINGERPRINT), "left_semi")
-        gained = supersede(delivered, identified.join(copies, list(FINGERPRINT), "left_anti").select(plays.columns))
+        delivered, seen = materialize_and_measure(
+            plays, first=F.min("ts"), last=F.max("ts"), days=F.collect_set(F.struct("batch_date"))
+        )
+        delivered_days = set(map(tuple, seen["days"]))
+        gained = supersede(delivered, self._not_yet_stored(delivered, seen["first"], seen["last"]))
+        gaining_days = delivered_days if gained is delivered else self.held.partitions_of(gained)
 
         # A run that stopped halfway leaves a day in both tables, never in neither.
-        sides = (set(table.partitions_of(table.read(delivered_days))) for table in (self.published, self.held))
-        if days := {*self.held.partitions_of(gained), *set.intersection(*sides)}:
+        unfinished_days = delivered_days & self.published.partitions() & self.held.partitions()
+        if days := {*gaining_days, *unfinished_days}:
             self._file(self._stored(days).drop("side").distinct().unionByName(gained), days)
         release(gained)
         counts = (F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in ("published", "held"))
         return self._stored(delivered_days).groupBy("batch_date").agg(*self._audit(), *counts)
 
+    def _not_yet_stored(self, plays: DataFrame, first_ts: int | None, last_ts: int | None) -> DataFrame:
+        if not (self.published.partitions() or self.held.partitions()):
+            return plays
+        in_reach = self._stored().where(F.col("ts").between(first_ts, last_ts) | F.isnull("ts"))
+        identified = plays.select("*", *fingerprint(LOG_FIELDS))
+        copies = in_reach.select(*fingerprint(LOG_FIELDS)).join(identified, list(FINGERPRINT), "left_semi")
+        return identified.join(copies, list(FINGERPRINT), "left_anti").select(plays.columns)
+
     def _file(self, batches: DataFrame, days: set[tuple]) -> None:
         audit = batches.groupBy("batch_date").agg(*self._audit())
         failing = self.held.partitions_of(audit.where(F.col("status") == "held"))
-        cleared = self.held.partitions_of(self.held.read(days.difference(failing)))
+        cleared = self.held.partitions() & days.difference(failing)
         is_held = F.col("batch_date").isin([day for (day,) in failing])
         self.held.replace_partitions(batches.where(is_held), failing)
         self.published.replace_partitions(batches.where(~is_held), days)

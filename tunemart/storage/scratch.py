@@ -48,7 +48,12 @@ def release(*frames: DataFrame) -> None:
 
 
 def supersede(earlier: DataFrame, rows: DataFrame) -> DataFrame:
-    """``materialize`` the next step of a loop, then ``release`` the step that it was computed from."""
+    """``materialize`` the next step of a loop, then ``release`` the step that it was computed from.
+
+    A step that hands back its stored input is not written again.
+    """
+    if rows is earlier and earlier in _folders:
+        return earlier
     stored = materialize(rows)
     release(earlier)
     return stored
